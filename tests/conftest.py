@@ -4,8 +4,10 @@ import os
 
 import pytest
 
-from tests.support import settings
+from tests.odd_rows import odd_tables
+from tests.support import settings, write_tables
 from tillwater.session import build_session
+from tillwater.sources.batch_tables import BatchFolders
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,31 @@ def as_if_huge(spark):
         },
     ):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_tables_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next commit of a table fail after its rows are written, as if the job had died."""
+
+    def arm(table_name: str = "") -> None:
+        commit = BatchFolders._commit
+
+        def fail_once(table: BatchFolders, batch_id: int) -> None:
+            if not table.path.endswith(table_name):
+                return commit(table, batch_id)
+            monkeypatch.setattr(BatchFolders, "_commit", commit)
+            raise InterruptedError("stopped before the commit")
+
+        monkeypatch.setattr(BatchFolders, "_commit", fail_once)
+
+    return arm

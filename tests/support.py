@@ -84,6 +84,25 @@ def archive(**files: Iterable[str]) -> list[dict]:
     ]
 
 
+def sale(category: str, amount: str) -> str:
+    """A well-formed raw purchase line."""
+    return f"2025-01-02\t10:00\tAville\t{category}\t{amount}\tCard"
+
+
+def deliver(folder: Path, **files: list[str]) -> str:
+    """Write text files into a folder and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in content), encoding="utf-8")
+    return str(folder)
+
+
+def stored_lines(folder: Path | str) -> list[str]:
+    """The lines of all part files below a folder, in the order of their names."""
+    parts = sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").split("\n")[:-1]]
+
+
 def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     numbered = [{"purchase_id": n, "line_id": n, **row} for n, row in enumerate(rows)]
     return pa.Table.from_pylist(numbered, to_arrow_schema(TABLES[name]))
@@ -145,7 +164,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
         for side in (actual, expected)
     )
-    differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
+    differing = [
+        (a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))
+    ]
     assert (len(got), differing[:3]) == (len(wanted), []), f"{len(differing)} rows differ"
 
 

@@ -2,9 +2,48 @@
 
 import pytest
 
-from tests.support import SQL, assert_matches_sql
+from tests.support import QUERIES, SQL, assert_matches_sql
 
+# The queries whose method depends on how large their input is.
+SIZE_DEPENDENT = [
+    "purchase_amount_outliers",
+    "purchases_append_files",
+    "sales_by_city",
+    "sales_report",
+    "sales_top_categories_per_city",
+    "sales_total_strict",
+    "water_country_means",
+    "water_measure_correlations",
+    "water_panel_upsert",
+    "water_per_capita_spread",
+    "water_quality_violations",
+    "water_revision_history",
+    "water_risk_frontier",
+    "water_similar_countries",
+    "water_top_consumers_per_year",
+]
+WHOLE_JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith("stages")]
 
-@pytest.mark.parametrize("name", SQL)
+
+@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in SQL])
 def test_on_sample_tables(spark, sample_tables, name):
     assert_matches_sql(spark, name, sample_tables)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_rows(spark, odd_tables_dir, name):
+    assert_matches_sql(spark, name, odd_tables_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_methods_for_large_inputs(spark, odd_tables_dir, as_if_huge, name):
+    assert_matches_sql(spark, name, odd_tables_dir)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_on_empty_tables(spark, empty_tables_dir, name):
+    if name in SQL:
+        assert_matches_sql(spark, name, empty_tables_dir)
+    else:
+        n_terms = 5 if name == "water_depletion_regression" else 0
+        assert len(QUERIES[name](spark, empty_tables_dir).collect()) == n_terms

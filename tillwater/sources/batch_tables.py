@@ -156,8 +156,8 @@ class MergeTable(_PartitionedTable):
         """Replace the partitions that the changes fall in by ``combine(stored, changes)``."""
         if not self.has_batch(batch_id):
             changes = checkpoint(changes)
-            labels = self.labels_of(changes)
-            self.replace(batch_id, combine(self.read(labels), changes), labels)
+            if labels := self.labels_of(changes):
+                self.replace(batch_id, combine(self.read(labels), changes), labels)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""

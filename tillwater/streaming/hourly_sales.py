@@ -1,5 +1,7 @@
 """Sales per clock hour and category over the purchase stream; untimely rows are set aside."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +13,29 @@ from tillwater.sources.workspace import working_folder
 from tillwater.streaming.runner import catch_up, into_table, replay
 from tillwater.streaming.timeliness import ALLOWED_DELAY_HOURS, timely, untimely
 
+# How far out of order of arrival the files may be read. Beyond it the job fails.
+ALLOWED_DISORDER_HOURS = 48
+
+# A watermark starts at 1970 and drops anything earlier, so the stream's clock runs from year 1.
+_HOURS_BEFORE_1970 = dt.date(1970, 1, 1).toordinal() * 24
+
 
 def hourly_totals(purchases: DataFrame) -> DataFrame:
     """Purchases and sales per hour and category, for a stream in order of arrival.
 
     In such a stream no timely purchase is older than the newest by more than the allowed delay,
-    so the watermark frees the state of finished hours without ever dropping a row. Watermarks
-    need an instant, for which the wall clock is read as if it were UTC.
+    so the watermark frees the state of finished hours without dropping a row.
     """
     hours = (
         timely(purchases)
-        .withColumn("instant", F.timestamp_seconds(F.col("minute") * 60))
-        .withWatermark("instant", f"{ALLOWED_DELAY_HOURS} hours")
-        .groupBy(F.window("instant", "1 hour"), "categorie")
+        .withColumn("clock", F.timestamp_seconds(F.col("minute") * 60 + _HOURS_BEFORE_1970 * 3600))
+        .withWatermark("clock", f"{ALLOWED_DELAY_HOURS + ALLOWED_DISORDER_HOURS} hours")
+        .groupBy(F.window("clock", "1 hour"), "categorie")
         .agg(F.count("*").alias("n_purchases"), total_in_cents("montant").alias("total_ventes"))
     )
-    hour_start = wall_clock_time((F.unix_seconds("window.start") / 60).cast("long"))
-    return hours.select(hour_start.alias("hour_start"), "categorie", "n_purchases", "total_ventes")
+    minute = (F.unix_seconds("window.start") / 60).cast("long") - _HOURS_BEFORE_1970 * 60
+    hour_start = wall_clock_time(minute).alias("hour_start")
+    return hours.select(hour_start, "categorie", "n_purchases", "total_ventes")
 
 
 def _with_updates(stored: DataFrame, updated: DataFrame) -> DataFrame:

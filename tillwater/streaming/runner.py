@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwater.sources.batch_tables import BatchFolders
 from tillwater.sources.replay import successive_batches
@@ -31,6 +31,12 @@ def into_table(
     return stream.writeStream.foreachBatch(sink)
 
 
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError("Files came too far out of order; replay them into a new output folder")
+
+
 def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed all that has arrived.
 
@@ -44,6 +50,7 @@ def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
             running.append(writer.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
+            _refuse_dropped_rows(query)
     finally:
         for query in running:
             query.stop()
