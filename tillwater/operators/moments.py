@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillwater.functions.numbers import is_finite
 
 # Below this eigenvalue of their correlation matrix, columns count as linearly dependent.
-_COLLINEAR = 1e-12
+_COLLINEAR = 1e-11
+_ROWS_FOR_ORIGIN = 31
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,17 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and population covariances of some columns, and which of them vary."""
+    """Row count, means and population covariances of some columns."""
 
     n_rows: int
     means: np.ndarray
     covariances: np.ndarray
-    varies: np.ndarray
+
+    @property
+    def varies(self) -> np.ndarray:
+        """For each column, whether it has a variance: it is neither constant nor overflowing."""
+        variances = self.covariances.diagonal()
+        return np.isfinite(variances) & (variances > 0)
 
     def correlations(self, n_columns: int | None = None) -> np.ndarray:
         """The correlation matrix of the first columns, all of which must vary."""
@@ -76,19 +82,24 @@ def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """Summarise the rows in which all the columns hold a finite number."""
-    pairs = combinations_with_replacement(columns, 2)
-    summary = complete_rows(rows, columns).agg(
-        F.count("*"),
-        F.array(*map(F.avg, columns)),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)),
-        F.array(*(F.min(name) < F.max(name) for name in columns)),
-    )
-    n_rows, means, triangle, varies = summary.first()
-    covariances = np.zeros((len(columns), len(columns)))
-    upper = np.triu_indices(len(columns))
-    covariances[upper] = covariances.T[upper] = np.array(triangle, dtype=float)
-    return Moments(n_rows, np.array(means, dtype=float), covariances, np.array(varies, dtype=bool))
+    """Summarise the rows in which all the columns hold a finite number.
+
+    Plain sums of products are several times faster than one covariance aggregate per pair. They
+    are as accurate when taken around a typical value, which any few rows can supply.
+    """
+    rows, n_columns = complete_rows(rows, columns).select(*columns), len(columns)
+    some_rows = np.array(rows.take(_ROWS_FOR_ORIGIN) or [[0.0] * n_columns])
+    origin = np.quantile(some_rows, 0.5, axis=0, method="nearest")
+    offsets = rows.withColumns({c: F.col(c) - value for c, value in zip(columns, origin.tolist())})
+    products = (f"sum(`{a}` * `{b}`)" for a, b in combinations_with_replacement(columns, 2))
+    n_rows, *sums = offsets.agg(F.count("*"), *map(F.sum, columns), *map(F.expr, products)).first()
+
+    averages = np.array(sums, dtype=float) / max(n_rows, 1)
+    mean_offsets, second_moments = averages[:n_columns], np.zeros((n_columns, n_columns))
+    upper = np.triu_indices(n_columns)
+    second_moments[upper] = second_moments.T[upper] = averages[n_columns:]
+    covariances = second_moments - np.outer(mean_offsets, mean_offsets)
+    return Moments(n_rows, origin + mean_offsets, covariances)
 
 
 def standardise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

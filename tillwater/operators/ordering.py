@@ -28,6 +28,11 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but rows that tie, even identical ones, can go to different tasks."""
+    return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*order, _SLICE).drop(_SLICE)
+
+
 def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows 1, 2, 3... in the given order. Only one count per slice is collected."""
     sliced = _sorted_slices(rows, order)

@@ -16,10 +16,11 @@ def first_arrivals(purchases: DataFrame) -> DataFrame:
     """The first to arrive of each set of rows equal in all six fields, and the size of the set.
 
     An aggregation rather than a window: a purchase re-sent a billion times collapses before
-    the shuffle.
+    the shuffle. Spark sorts to aggregate a struct, and a leading hash settles nearly every
+    comparison of that sort without looking at the text.
     """
     return (
-        purchases.groupBy(PURCHASE_FIELDS.names)
+        purchases.groupBy(F.xxhash64(*PURCHASE_FIELDS.names), *PURCHASE_FIELDS.names)
         .agg(
             F.min(F.struct("received_at", "purchase_id")).alias("first"),
             F.count("*").alias("n_copies"),

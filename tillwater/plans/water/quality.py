@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.nulls import all_present
 from tillwater.operators.joins import join_lookup
 from tillwater.schemas import FIRST_YEAR, LAST_YEAR, WATER_KEY, WATER_MEASURES
+from tillwater.session import side_by_side
 from tillwater.sources.sinks import store_parquet
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -20,37 +21,45 @@ def _rules() -> dict[str, Column]:
     """What breaks each rule; a condition that is null breaks nothing."""
     measures = [F.col(name) for name in WATER_MEASURES]
     shares = [F.col(name) for name in SECTOR_SHARES]
+    all_shares = sum(shares)
     return {
         "missing_key": F.isnull("country") | F.isnull("report_year"),
         "year_out_of_range": ~F.col("report_year").between(FIRST_YEAR, LAST_YEAR),
         "missing_measure": reduce(or_, (measure.isNull() for measure in measures)),
         "negative_measure": F.least(*measures) < 0,
         "share_over_100": F.greatest(*shares) > 100,
-        "shares_dont_add_up": ~F.round(sum(shares), 2).between(99, 101),
+        # Rounding is slow, and only matters for a sum that is out of range unrounded.
+        "shares_dont_add_up": ~(
+            all_shares.between(99, 101) | F.round(all_shares, 2).between(99, 101)
+        ),
         "repeated_key": F.col("n_reports") > 1,
     }
 
 
-def with_broken_rules(panel: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that the row breaks."""
+def split_by_rules(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with the names of their ``broken_rules``."""
     repeated_keys = (
         panel.where(all_present(*WATER_KEY))
         .groupBy(WATER_KEY)
         .agg(F.count("*").alias("n_reports"))
         .where(F.col("n_reports") > 1)
     )
-    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in _rules().items())))
-    return join_lookup(panel, repeated_keys, WATER_KEY, "left").select(
-        *panel.columns, broken.alias("broken_rules")
+    rows, rules = join_lookup(panel, repeated_keys, WATER_KEY, "left"), _rules()
+    is_faulty = F.coalesce(reduce(or_, rules.values()), F.lit(False))
+    broken = F.split(F.concat_ws(" ", *(F.when(test, name) for name, test in rules.items())), " ")
+    return (
+        rows.where(~is_faulty).select(panel.columns),
+        rows.where(is_faulty).select(*panel.columns, broken.alias("broken_rules")),
     )
 
 
 def validate_panel(panel: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Store clean rows and faulty rows apart; return one row per faulty row and rule."""
-    checked = with_broken_rules(panel)
-    is_clean = F.size("broken_rules") == 0
-    store_parquet(checked.where(is_clean).drop("broken_rules"), clean_path)
-    quarantine = store_parquet(checked.where(~is_clean), quarantine_path)
+    clean, faulty = split_by_rules(panel)
+    _, quarantine = side_by_side(
+        panel.sparkSession,
+        [lambda: store_parquet(clean, clean_path), lambda: store_parquet(faulty, quarantine_path)],
+    )
     return quarantine.select(*WATER_KEY, F.explode("broken_rules").alias("rule_name"))
 
 

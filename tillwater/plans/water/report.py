@@ -6,19 +6,21 @@ are stored under the French names that their readers expect.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.risk import STANDARD_RISK, RiskRule
+from tillwater.operators.ordering import sort_evenly
 from tillwater.reporting import preview, report
 from tillwater.schemas import WATER_HEADERS, WATER_KEY
+from tillwater.session import side_by_side
 from tillwater.sources.delimited import find_faulty_headers, read_water_files
 from tillwater.sources.replay import restore_files
 from tillwater.sources.sinks import store_parquet
 from tillwater.sources.tables import read_table
-from tillwater.sources.workspace import store_columns, working_folder
+from tillwater.sources.workspace import checkpoint, store_columns, working_folder
 
 COUNTRIES_SHOWN = 20
 YEARS_SHOWN = 25
@@ -77,7 +79,7 @@ class Dataset:
 
     def store(self, panel: DataFrame, folder: str) -> DataFrame:
         """Compute the dataset, replace an earlier one, and return the stored rows."""
-        rows = self.compute(panel).orderBy(self.order())
+        rows = sort_evenly(self.compute(panel), self.order())
         stored = store_parquet(rows.withColumnsRenamed(self.stored_names), self.path(folder))
         return stored.toDF(*rows.columns)
 
@@ -86,12 +88,10 @@ class Dataset:
         stored = spark.read.parquet(self.path(folder))
         return stored.select(*self.stored_names.values()).toDF(*self.stored_names)
 
-    def show(self, rows: DataFrame) -> int:
-        """Print the size and the first rows of the stored dataset; return its size."""
-        n_rows = rows.count()
+    def show(self, rows: DataFrame, n_rows: int) -> None:
+        """Print the size and the first rows of the stored dataset."""
         first_rows = rows.orderBy(self.order()).withColumnsRenamed(self.stored_names)
         preview(f"{self.name}, {n_rows} rows", first_rows, self.rows_shown)
-        return n_rows
 
 
 TOP_CONSUMERS = Dataset(
@@ -120,8 +120,7 @@ EVOLUTION = Dataset(
 AT_RISK = Dataset(
     name="pays_a_risque",
     compute=risk_list,
-    # The measures only break ties, which lets the sort divide a key that holds many rows.
-    order=lambda: [*WATER_KEY, "total_consumption", "rainfall"],
+    order=lambda: WATER_KEY,
     stored_names={
         "country": "Country",
         "report_year": "Year",
@@ -142,7 +141,14 @@ def _stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def store_datasets(panel: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all three datasets into one folder; return the stored rows by dataset name."""
-    return {dataset.name: dataset.store(panel, folder) for dataset in DATASETS}
+    writes = {dataset.name: partial(dataset.store, panel, folder) for dataset in DATASETS}
+    return dict(zip(writes, side_by_side(panel.sparkSession, list(writes.values()))))
+
+
+def _show_datasets(stored: Mapping[str, DataFrame], sizes: DataFrame) -> None:
+    n_rows = dict(sizes.select("section", "n").collect())
+    for dataset in DATASETS:
+        dataset.show(stored[dataset.name], n_rows[dataset.name])
 
 
 def run_water_report(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, DataFrame]:
@@ -152,15 +158,18 @@ def run_water_report(spark: SparkSession, input_path: str, output_dir: str) -> d
     Returns the stored rows by dataset name.
     """
     parsed = read_water_files(spark, input_path)
-    for file, missing in find_faulty_headers(spark, input_path, WATER_HEADERS).toLocalIterator():
-        report(f"Header of {file} lacks", "; ".join(missing))
-    panel = store_columns(parsed.drop("industrial_use", "household_use"), "panel")
+
+    def report_faulty_headers() -> None:
+        for file, names in find_faulty_headers(spark, input_path, WATER_HEADERS).toLocalIterator():
+            report(f"Header of {file} lacks", "; ".join(names))
+
+    used = parsed.drop("industrial_use", "household_use")
+    panel, _ = side_by_side(spark, [partial(store_columns, used, "panel"), report_faulty_headers])
     report("Rows read", panel.count())
     report(f"Columns ({len(parsed.columns)})", ", ".join(parsed.columns))
 
     stored = store_datasets(panel, output_dir)
-    for dataset in DATASETS:
-        dataset.show(stored[dataset.name])
+    _show_datasets(stored, dataset_sizes(stored))
     return stored
 
 
@@ -196,15 +205,22 @@ def run_readback(spark: SparkSession, folder: str) -> DataFrame:
     Reads nothing but the folder, and fails if a dataset is missing.
     """
     stored = {dataset.name: dataset.open(spark, folder) for dataset in DATASETS}
-    for dataset in DATASETS:
-        dataset.show(stored[dataset.name])
-    by_country = count_rows(stored[AT_RISK.name], "country")
-    by_year = count_rows(stored[AT_RISK.name], "report_year")
+    distributions = {
+        "risk_by_country": count_rows(stored[AT_RISK.name], "country"),
+        "risk_by_year": count_rows(stored[AT_RISK.name], "report_year"),
+    }
+    summary = checkpoint(
+        dataset_sizes(stored)
+        .unionByName(_stack(distributions, "section"), allowMissingColumns=True)
+        .select("section", *WATER_KEY, "n")
+    )
+    section = F.col("section")
+    _show_datasets(stored, summary.where(section.isin(*stored)))
+    by_country = summary.where(section == "risk_by_country").select("country", "n")
+    by_year = summary.where(section == "risk_by_year").select("report_year", "n")
     preview("Risk records by country", by_country.orderBy(F.desc("n"), "country"), COUNTRIES_SHOWN)
     preview("Risk records by year", by_year.orderBy("report_year"), YEARS_SHOWN)
-    distributions = _stack({"risk_by_country": by_country, "risk_by_year": by_year}, "section")
-    summary = dataset_sizes(stored).unionByName(distributions, allowMissingColumns=True)
-    return summary.select("section", *WATER_KEY, "n")
+    return summary
 
 
 def water_report(spark: SparkSession, tables_dir: str) -> DataFrame:

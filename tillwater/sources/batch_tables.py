@@ -113,10 +113,9 @@ class _PartitionedTable(BatchFolders):
         return [folders for label, folders in partitions if labels is None or label in labels]
 
     def _write_partitions(self, batch_id: int, rows: DataFrame) -> None:
-        # Rebalancing gathers a small partition into one file and spreads a hot one over many.
+        # No shuffle: each task writes its own share of every partition, however hot that is.
         name, label = self.partitioning
-        labelled = rows.select(*self.schema.names, label.alias(name))
-        self._write(batch_id, labelled.hint("rebalance", name), name)
+        self._write(batch_id, rows.select(*self.schema.names, label.alias(name)), name)
 
 
 class AppendTable(_PartitionedTable):

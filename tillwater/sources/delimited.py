@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tillwater.functions.numbers import is_finite
 from tillwater.functions.parsing import parse_as
 from tillwater.functions.text import has_content
 from tillwater.schemas import PURCHASE_FIELDS, WATER_FILE, WATER_HEADERS
@@ -82,10 +83,22 @@ def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Comma-separated files as typed rows; each file's header is skipped, whatever it says."""
-    reader = _all_files(spark).options(header=True, **CSV_DIALECT)
-    text = reader.schema(text_schema(schema.names)).csv(path)
-    return text.select([parse_as(text[f.name], f.dataType).alias(f.name) for f in schema])
+    """Comma-separated files as typed rows; each file's header is skipped, whatever it says.
+
+    Spark's reader takes numbers by the same grammar as ``parse_number``, and faster. The other
+    types, where its rules differ, are read as text and converted afterwards.
+    """
+    numbers = {field.name for field in schema if field.dataType == DoubleType()}
+    as_read = [f if f.name in numbers else StructField(f.name, StringType()) for f in schema]
+    rows = _all_files(spark).options(header=True, **CSV_DIALECT).csv(path, StructType(as_read))
+
+    def typed(field: StructField) -> Column:
+        value = rows[field.name]
+        if field.name in numbers:
+            return F.when(is_finite(value), value)
+        return parse_as(value, field.dataType)
+
+    return rows.select([typed(field).alias(field.name) for field in schema])
 
 
 def read_water_files(spark: SparkSession, path: str) -> DataFrame:
@@ -96,30 +109,15 @@ def read_water_files(spark: SparkSession, path: str) -> DataFrame:
 def find_faulty_headers(spark: SparkSession, path: str, expected: Sequence[str]) -> DataFrame:
     """The CSV files whose header lacks an expected name at its position, with the names lacking.
 
-    Only the first block of each file is examined. Its lines shrink to a bit mask before they are
-    grouped, so one number per file is shuffled, and only lines that mention a name are parsed.
+    This passes over the text once more, but only one line per file is shuffled and parsed.
     """
-    line = F.col("line_text")
-    mentions_name = F.lit(False)
-    for name in expected:
-        mentions_name |= line.contains(name)
-    opening_lines = (
+    headers = (
         read_lines(spark, path)
-        .where((F.col("_metadata.file_block_start") == 0) & has_content(line))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("position"),
-            F.when(mentions_name, quoted_fields(line, ",", expected)).alias("fields"),
-        )
-    )
-    found = sum(
-        F.when(F.col("fields")[name] == name, 1 << bit).otherwise(0)
-        for bit, name in enumerate(expected)
-    )
-    lacking = F.filter(F.lit(list(expected)), lambda _, bit: F.getbit("found", bit) == 0)
-    return (
-        opening_lines.groupBy("file")
-        .agg(F.min_by(found, "position").alias("found"))
-        .select("file", lacking.alias("missing_columns"))
-        .where(F.size("missing_columns") > 0)
+        .where((F.col("_metadata.file_block_start") == 0) & has_content(F.col("line_text")))
+        .select("_metadata.file_path", "line_text", F.monotonically_increasing_id().alias("place"))
+        .groupBy(F.xxhash64("file_path"), "file_path")
+        .agg(quoted_fields(F.min_by("line_text", "place"), ",", expected).alias("header"))
     )
+    lacking = (F.when(~F.col("header")[name].eqNullSafe(name), name) for name in expected)
+    faults = headers.select("file_path", F.array_compact(F.array(*lacking)).alias("missing"))
+    return faults.where(F.size("missing") > 0)

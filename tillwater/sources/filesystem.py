@@ -33,6 +33,11 @@ class Folder:
         """Create an empty file."""
         self._storage.create(self._below(relative)).close()
 
+    def move(self, relative: str, destination: str) -> None:
+        """Move an entry to another place below the folder."""
+        if not self._storage.rename(self._below(relative), self._below(destination)):
+            raise OSError(f"Could not move {self._below(relative).toString()} to {destination}")
+
     def create_temporary(self, relative: str) -> None:
         """Create a new subfolder that goes away when the application ends."""
         if self.exists(relative):

@@ -3,10 +3,13 @@
 This is how a job is backfilled or rerun over history. Rows and lines pass through unchanged.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.text import has_content
+from tillwater.sources.filesystem import Folder
 from tillwater.sources.workspace import working_folder
 
 LINES_PER_PIECE = 1_000_000
@@ -14,6 +17,8 @@ REPLAY_BATCHES = 3
 
 # Stands in for a lost or blank header, so that readers don't skip a data line in its place.
 _NAMELESS_HEADER = ","
+# Small row groups let all cores share a delivery that consists of few files.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 def _with_header_per_piece(lines: DataFrame) -> DataFrame:
@@ -56,15 +61,35 @@ def restore_files(
     return folder
 
 
+def _batch_number(rows: DataFrame, arrival: str, n_batches: int) -> Column:
+    shares = [step / n_batches for step in range(1, n_batches)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    passed = (F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or [])
+    return sum((is_later.cast("int") for is_later in passed), F.lit(0))
+
+
 def successive_batches(
     rows: DataFrame, arrival: str, n_batches: int = REPLAY_BATCHES
 ) -> list[DataFrame]:
     """Cut rows into batches of about equal size along the never-null column ``arrival``."""
-    shares = [step / n_batches for step in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    batches, remaining = [], rows
-    for cut in cuts or []:
-        arrived = F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType)
-        batches.append(remaining.where(arrived))
-        remaining = rows.where(~arrived)
-    return [*batches, remaining]
+    number = _batch_number(rows, arrival, n_batches)
+    return [rows.where(number == batch) for batch in range(n_batches)]
+
+
+def replay_as_stream(
+    rows: DataFrame, arrival: str, n_batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
+    """Deliver the same batches to an inbox one by one; yield its stream after each delivery."""
+    spark = rows.sparkSession
+    path = working_folder(spark, "replay")
+    numbered = rows.withColumn("delivery", _batch_number(rows, arrival, n_batches))
+    writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("delivery").parquet(f"{path}/waiting")
+
+    folder = Folder(spark, path)
+    folder.create("inbox")
+    inbox = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    for batch in range(n_batches):
+        if folder.exists(f"waiting/delivery={batch}"):
+            folder.move(f"waiting/delivery={batch}", f"inbox/{batch}")
+        yield inbox.parquet(f"{path}/inbox")

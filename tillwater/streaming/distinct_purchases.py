@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwater.plans.sales.totals import category_totals
 from tillwater.schemas import PURCHASE_FIELDS
 from tillwater.sources.batch_tables import AppendTable, by_month
+from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 from tillwater.streaming.first_seen import unseen_rows
-from tillwater.streaming.runner import catch_up, into_table, replay
+from tillwater.streaming.runner import catch_up, into_table
 
 
 def run_distinct_purchases(purchases: DataFrame, output_dir: str) -> DataFrame:
@@ -33,6 +34,6 @@ def stream_purchases_deduplicate(spark: SparkSession, tables_dir: str) -> DataFr
     """Purchases and sales per category, each purchase counted once, after all have streamed in."""
     output_dir = working_folder(spark, "distinct-purchases")
     purchases = read_table(spark, tables_dir, "purchases").drop("purchase_id")
-    for arrived in replay(purchases, "received_at"):
+    for arrived in replay_as_stream(purchases, "received_at"):
         stored = run_distinct_purchases(arrived, output_dir)
     return category_totals(stored).withColumnRenamed("n_lines", "n_purchases")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillwater.functions.dates import wall_clock_time
 from tillwater.functions.numbers import total_in_cents
 from tillwater.sources.batch_tables import MergeTable, by_year
+from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
-from tillwater.streaming.runner import catch_up, into_table, replay
+from tillwater.streaming.runner import catch_up, into_table
 from tillwater.streaming.timeliness import ALLOWED_DELAY_HOURS, timely, untimely
 
 # How far out of order of arrival the files may be read. Beyond it the job fails.
@@ -69,6 +70,6 @@ def run_hourly_sales(purchases: DataFrame, output_dir: str) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly sales per category after all purchases have streamed in."""
     output_dir = working_folder(spark, "hourly-sales")
-    for arrived in replay(read_table(spark, tables_dir, "purchases"), "received_at"):
+    for arrived in replay_as_stream(read_table(spark, tables_dir, "purchases"), "received_at"):
         hours = run_hourly_sales(arrived, output_dir)
     return hours

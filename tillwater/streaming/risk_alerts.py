@@ -8,10 +8,11 @@ from tillwater.functions.risk import STANDARD_RISK, RiskRule
 from tillwater.operators.joins import Lookup
 from tillwater.schemas import WATER_KEY
 from tillwater.sources.batch_tables import AppendTable, by_month
+from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 from tillwater.streaming.first_seen import unseen_rows
-from tillwater.streaming.runner import catch_up, into_table, replay
+from tillwater.streaming.runner import catch_up, into_table
 
 _SCHEMA = (
     "revision_id bigint, issued_at timestamp_ntz, country string, report_year int, "
@@ -50,6 +51,6 @@ def stream_water_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored alerts after all revisions have streamed in."""
     output_dir = working_folder(spark, "risk-alerts")
     panel = read_table(spark, tables_dir, "water_panel")
-    for arrived in replay(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
+    for arrived in replay_as_stream(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
         alerts = run_risk_alerts(arrived, panel, output_dir)
     return alerts

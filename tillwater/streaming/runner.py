@@ -1,14 +1,12 @@
-"""Run a stream into a batch-numbered table, and replay a stored table as a stream."""
+"""Run streams into batch-numbered tables, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwater.sources.batch_tables import BatchFolders
-from tillwater.sources.replay import successive_batches
 from tillwater.sources.tables import no_rows
-from tillwater.sources.workspace import working_folder
 
 
 def into_table(
@@ -54,12 +52,3 @@ def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def replay(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """Deliver a table to an inbox in order of arrival; yield the stream after each delivery."""
-    spark = rows.sparkSession
-    inbox = working_folder(spark, "inbox")
-    for batch in successive_batches(rows, arrival):
-        batch.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(rows.schema).parquet(inbox)

@@ -15,9 +15,10 @@ from tillwater.functions.nulls import all_present
 from tillwater.functions.numbers import round_cents, sum_amounts
 from tillwater.operators.intervals import merge_intervals
 from tillwater.sources.batch_tables import MergeTable, Partitioning
+from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint, working_folder
-from tillwater.streaming.runner import catch_up, into_table, replay
+from tillwater.streaming.runner import catch_up, into_table
 from tillwater.streaming.timeliness import timely
 
 LONGEST_PAUSE_MINUTES = 120
@@ -76,6 +77,6 @@ def stream_city_trading_sessions(spark: SparkSession, tables_dir: str) -> DataFr
     output_dir = working_folder(spark, "trading-sessions")
     purchases = read_table(spark, tables_dir, "purchases")
     needed = purchases.select("received_at", "date_achat", "heure", "ville", "montant")
-    for arrived in replay(needed, "received_at"):
+    for arrived in replay_as_stream(needed, "received_at"):
         sessions = run_trading_sessions(arrived, output_dir)
     return sessions

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwater.plans.water.report import yearly_evolution
 from tillwater.plans.water.revisions import RevisedPanel
 from tillwater.sources.batch_tables import PublishedResult
+from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
-from tillwater.streaming.runner import catch_up, into_table, replay
+from tillwater.streaming.runner import catch_up, into_table
 
 
 def run_yearly_figures(revisions: DataFrame, panel: DataFrame, output_dir: str) -> DataFrame:
@@ -40,6 +41,6 @@ def stream_water_yearly_evolution(spark: SparkSession, tables_dir: str) -> DataF
     """The published yearly figures after all revisions have streamed in."""
     output_dir = working_folder(spark, "yearly-figures")
     panel = read_table(spark, tables_dir, "water_panel")
-    for arrived in replay(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
+    for arrived in replay_as_stream(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
         figures = run_yearly_figures(arrived, panel, output_dir)
     return figures
