@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import settings, write_tables
-from tillwater.session import build_session
+from tests.support import write_tables
+from tillwater.session import build_session, session_settings
 from tillwater.sources.batch_tables import BatchFolders
 
 
@@ -41,7 +41,7 @@ def large_tables():
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths meant for large ones: many slices, salts, no broadcast."""
-    with settings(
+    with session_settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -54,6 +54,13 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture(params=["small", "huge"])
+def either_method(request):
+    """Run a test twice: by the methods for small inputs, and by those for large ones."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
 @pytest.fixture(scope="session")
 def odd_tables_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

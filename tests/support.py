@@ -2,8 +2,7 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -134,19 +133,6 @@ def run_sql(sql: str, tables_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -3,8 +3,35 @@
 import pytest
 
 from tests.odd_rows import WATER_HEADER
-from tests.support import QUERIES, deliver, sale, stored_lines
+from tests.support import (
+    QUERIES,
+    assert_rows,
+    at_risk,
+    deliver,
+    purchase,
+    revision,
+    sale,
+    stored_lines,
+    water,
+    write_table,
+)
 from tillwater.cli import main
+from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
+from tillwater.plans.water.revisions import RevisedPanel
+
+
+@pytest.fixture
+def inputs(tmp_path):
+    """A folder with one small delivery for each kind of input."""
+    tables = {
+        "purchases": [purchase(), purchase()],
+        "water_panel": [water()],
+        "water_revisions": [revision(1, 5, at_risk()), revision(2, 5, at_risk(None))],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path / name / "delivery.parquet", name, rows)
+    deliver(tmp_path / "raw", week=[sale("Hats", "2.5")])
+    return {name: str(tmp_path / name) for name in [*tables, "raw", "out"]}
 
 
 @pytest.mark.parametrize("arguments", [[], ["sales-total", "in"], ["query", "unknown", "tables"]])
@@ -34,6 +61,58 @@ def test_a_water_report_can_be_read_back_by_a_separate_command(spark, tmp_path,
     assert "Risk records by country" in capsys.readouterr().out
 
 
+def test_risk_thresholds_can_be_changed(spark, tmp_path, capsys):
+    source = deliver(tmp_path / "in", file=[WATER_HEADER, "Aland,2001,4,100,60,20,20,800,4"])
+    assert main(["water-report", source, str(tmp_path / "out"), "--rainfall-below", "800"]) == 0
+    assert "pays_a_risque, 0 rows" in capsys.readouterr().out
+
+
+def test_archived_files_feed_the_named_queries(spark, tmp_path):
+    source = deliver(tmp_path / "in", week=[sale("Hats", "2.5"), sale("Hats", "n/a")])
+    tables, rejected = str(tmp_path / "tables"), str(tmp_path / "tables" / "rejected")
+    assert main(["archive", source, f"{tables}/purchase_lines.parquet"]) == 0
+    assert main(["query", "purchase_lines_quarantine", tables, "--output", tables, "--replace"]) == 1
+    assert main(["query", "purchase_lines_quarantine", tables, "--output", rejected]) == 0
+    found = spark.read.parquet(rejected).select("source_file", "line_no", "reason")
+    assert_rows(found, [("week", 2, "bad_amount")])
+
+
+def test_an_inbox_can_be_appended_again_and_again(spark, tmp_path, inputs):
+    command = ["append-files", inputs["raw"], inputs["out"], "--start-from", inputs["purchases"]]
+    assert main(command) == 0
+    deliver(tmp_path / "raw" / "other shop", week=[sale("Hats", "4")])
+    assert main(command) == 0
+    amounts = PurchaseHistory(spark, inputs["out"]).read().select("montant")
+    assert_rows(amounts, [(10.0,), (10.0,), (2.5,), (4.0,)])
+
+
+def test_a_numbered_batch_counts_once(spark, inputs):
+    totals, panel = f"{inputs['out']}/totals", f"{inputs['out']}/panel"
+    revise = ["revise-panel", inputs["water_revisions"], inputs["water_panel"], panel]
+    for _ in range(2):
+        assert main(["daily-totals", inputs["purchases"], totals, "--batch", "0"]) == 0
+        assert main([*revise, "--batch", "0"]) == 0
+    assert_rows(DailyTotals(spark, totals).read().select("total_ventes"), [(20.0,)])
+    assert_rows(RevisedPanel(spark, panel).read().select("revision_id"), [(1,)])
+    assert_rows(RevisedPanel(spark, panel).quarantine.read().select("revision_id"), [(2,)])
+
+
+@pytest.mark.parametrize(
+    ("command", "sources", "result"),
+    [
+        ("stream-sales-totals", ["raw"], "totals"),
+        ("stream-hourly-sales", ["purchases"], "hourly"),
+        ("stream-distinct-purchases", ["purchases"], "purchases"),
+        ("stream-trading-sessions", ["purchases"], "sessions"),
+        ("stream-risk-alerts", ["water_revisions", "water_panel"], "alerts"),
+        ("stream-yearly-figures", ["water_revisions", "water_panel"], "yearly"),
+    ],
+)
+def test_each_stream_stores_what_has_arrived(spark, inputs, command, sources, result):
+    assert main([command, *(inputs[source] for source in sources), inputs["out"]]) == 0
+    assert spark.read.parquet(f"{inputs['out']}/{result}/batch=0").count() == 1
+
+
 def test_a_named_query_can_be_stored(spark, odd_tables_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "water_risk_threshold_grid", odd_tables_dir, "--output", output]) == 0

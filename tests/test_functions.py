@@ -5,13 +5,13 @@ import math
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 from tillwater.functions import dates, numbers, parsing, text
+from tillwater.session import session_settings
 from tillwater.sources.delimited import count_csv_fields
 from tillwater.sources.tables import small_table
 
@@ -26,7 +26,7 @@ def test_numbers_follow_the_literal_grammar(spark, ansi):
     valid = {"+4.10": 4.1, "4.": 4.0, ".10": 0.1, "410E-2": 4.1, "4.10d": 4.1, "-2F": -2.0}
     padded = {" 7 ": 7.0, "\t7\x1a": 7.0, "0x1p3": 8.0}
     invalid = ["", ".", "-", "12,50", "1e", "1 2", "inf", "nan", "NaN", "7\xa0", "7\x85", "٧", None]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, "string", parsing.parse_number, valid | padded | dict.fromkeys(invalid))
 
 
@@ -67,6 +67,23 @@ def test_the_two_rounding_rules_differ_on_halves(spark):
     check(spark, "double", numbers.round_cents_upward, upward)
 
 
+@pytest.mark.parametrize("decimals", [1, 2, 3])
+def test_quick_rounding_is_identical_to_sparks_own(spark, decimals):
+    half = f"(id - 50000 + 0.5D) / 1e{decimals}"
+    values = [
+        half,
+        f"{half} * (1 + 2e-16)",
+        f"{half} * (1 - 2e-16)",
+        f"{half} + pow(10, id % 17)",
+        "randn(1) * pow(10, id % 40 - 15)",
+        *(f"double('{odd}')" for odd in ("NaN", "-Infinity", "-0.0", "1e308")),
+        "NULL",
+    ]
+    rows = spark.range(100_000).selectExpr(f"explode(array({', '.join(values)})) AS value")
+    quick, plain = numbers.round_as_written("value", decimals), F.round("value", decimals)
+    assert rows.where(~quick.cast("string").eqNullSafe(plain.cast("string"))).take(3) == []
+
+
 def test_clock_times_must_be_exact(spark):
     invalid = dict.fromkeys(["24:00", "9:05", " 11:20", "12:60", "10:15:42", "10:00\n", "--:--"])
     check(spark, "string", dates.minute_of_day, {"00:00": 0, "23:59": 1439} | invalid)
@@ -84,7 +101,7 @@ def summed(spark, amounts):
     return rows.agg(numbers.sum_amounts("amount")).first()[0]
 
 
-@hypothesis_settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-(10**12), 10**12), min_size=1, max_size=200))
 def test_sums_of_amounts_equal_decimal_arithmetic(spark, thousandths):
     amounts = [Decimal(value) / 1000 for value in thousandths]

@@ -8,6 +8,7 @@ import pytest
 from tests.support import archive, assert_rows, frame, purchase, revision, water
 from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
 from tillwater.plans.water.revisions import RevisedPanel
+from tillwater.sources.batch_tables import NULL_LABEL
 
 
 def line(day: str, amount: float) -> str:
@@ -22,7 +23,7 @@ def test_history_loads_each_file_once_even_after_a_stop(spark, tmp_path, stop_be
     history = PurchaseHistory(spark, str(tmp_path))
     known = [purchase(montant=1.0), purchase(date_achat=dt.date(2024, 12, 5), montant=2.0)]
     history.start_from(frame(spark, "purchases", known))
-    march = data_files(tmp_path, "month=2024-03")
+    march = data_files(tmp_path, "month=2024-03-01")
     week_1, week_2 = [line("2025-01-02", 3), line("2024-12-30", 4)], [line("unknown", 5)] * 2
     history.load(frame(spark, "purchase_lines", archive(week_1=week_1)))
 
@@ -39,9 +40,9 @@ def test_history_loads_each_file_once_even_after_a_stop(spark, tmp_path, stop_be
     restarted.load(both)
     assert sorted(row.montant for row in restarted.read().collect()) == [1, 2, 3, 4, 5, 5]
     assert_rows(restarted.loaded_files(), [("week_1",), ("week_2",)])
-    assert march and data_files(tmp_path, "month=2024-03") == march
-    assert len(data_files(tmp_path, "month=2024-12")) == 2
-    assert data_files(tmp_path, "month=undated")
+    assert march and data_files(tmp_path, "month=2024-03-01") == march
+    assert len(data_files(tmp_path, "month=2024-12-01")) == 2
+    assert data_files(tmp_path, f"month={NULL_LABEL}")
 
 
 def test_daily_totals_skip_repeated_batches_and_round_once(spark, tmp_path, stop_before_commit):
@@ -66,6 +67,14 @@ def test_daily_totals_skip_repeated_batches_and_round_once(spark, tmp_path, stop
     assert untouched and data_files(tmp_path, "year=2023") == untouched
 
 
+def test_a_batch_that_was_passed_over_is_refused_rather_than_lost(spark, tmp_path):
+    totals, batch = DailyTotals(spark, str(tmp_path)), frame(spark, "purchases", [purchase()])
+    totals.add(2, batch)
+    with pytest.raises(ValueError, match="comes too late"):
+        totals.add(1, batch)
+    assert_rows(totals.read().select("n_purchases"), [(1,)])
+
+
 def test_an_older_revision_that_arrives_later_loses(spark, tmp_path, stop_before_commit):
     panel = RevisedPanel(spark, str(tmp_path))
     panel.start_from(frame(spark, "water_panel", [water("A"), water("A"), *[water("B", 2001)] * 2]))

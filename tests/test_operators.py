@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 from tillwater.operators import neighbours
 from tillwater.operators.fixed_effects import unit_effects
 from tillwater.operators.intervals import merge_intervals
@@ -13,17 +13,12 @@ from tillwater.operators.joins import Lookup, salted_join
 from tillwater.operators.kmeans import kmeans
 from tillwater.operators.ordering import scan_groups, with_rank
 from tillwater.operators.pareto import pareto_front
+from tillwater.session import session_settings
 from tillwater.sources.tables import small_table
 
 AXES = ["x", "y", "z"]
 
 
-@pytest.fixture(params=["small", "huge"])
-def either_method(request):
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-
-
 @pytest.fixture
 def skewed(spark):
     """600 rows: half share one key, a sixth have none, and some values are null."""
@@ -74,7 +69,7 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge):
 
 
 def test_lookups_are_measured_in_bytes_not_rows(spark):
-    with settings(spark, {"spark.tillwater.broadcastBytes": "1000"}):
+    with session_settings(spark, {"spark.tillwater.broadcastBytes": "1000"}):
         assert Lookup(small_table(spark, [["a"]] * 10, "key string"), ["key"]).is_small
         long_text = small_table(spark, [("a", ["b" * 2000])], "key string, notes array<string>")
         assert not Lookup(long_text, ["key"]).is_small

@@ -1,14 +1,13 @@
 """The sales jobs from files to files. The dirty lines are made up for the tests."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.odd_rows import PURCHASE_LINES
-from tests.support import archive, assert_rows, deliver, frame, sale, stored_lines
-from tillwater.plans.sales import lines, totals
-from tillwater.sources.replay import restore_files
+from tests.support import archive, assert_rows, deliver, frame, purchase, sale, stored_lines
+from tillwater.plans.sales import lines, rejects, timeline, totals
 
 
 @pytest.mark.parametrize(
@@ -45,6 +44,31 @@ def test_every_line_is_either_kept_or_quarantined(spark, tmp_path, capsys):
     assert f"Lines rejected as blank: {n_blank}\n" in capsys.readouterr().out
 
 
+def test_only_lines_with_one_possible_meaning_are_repaired(spark):
+    repairable = {
+        "d;t;c;Hats;1,50;Card": ("other_separator", 1.5),
+        sale("Hats", "-2,25"): ("decimal_comma", -2.25),
+        sale("Hats", "\N{EURO SIGN}3.00"): ("decorated_amount", 3.0),
+        sale("Hats", "4.10 net"): ("decorated_amount", 4.1),
+        "\tt\tc\tHats\t5.00\tCard": ("missing_field", 5.0),
+    }
+    cut_short, thousands = "d\tt\tc\tHats\t17.8", sale("Hats", "1,500")
+    left_alone = [cut_short, thousands, "d,t,c,Hats,1,50,Card", "", sale("Hats", "6.00")]
+    raw = frame(spark, "purchase_lines", archive(week=[*repairable, *left_alone]))
+    assert_rows(rejects.repair_lines(raw).select("repair", "montant"), repairable.values())
+
+
+def test_growth_splits_into_more_purchases_and_larger_ones(spark):
+    sold = [("Tea", 2023, 10), ("Tea", 2024, 12), ("Tea", 2024, 12), ("Fax", 2023, 7)]
+    rows = [
+        purchase(categorie=category, date_achat=dt.date(year, 12, 31), montant=amount)
+        for category, year, amount in [*sold, ("New", 2024, 5), ("Tea", 2022, 99)]
+    ]
+    bridge = timeline.growth_bridge(frame(spark, "purchases", rows))
+    effects = bridge.select("categorie", "volume_effect", "basket_effect")
+    assert_rows(effects, [("Tea", 10.0, 4.0), ("Fax", -7.0, 0.0), ("New", 5.0, 0.0)])
+
+
 def test_strict_job_writes_key_value_text_in_name_order(spark, tmp_path, as_if_huge):
     first = [sale("Toys", "57000000"), sale("", "1"), sale("Deposit", "-0.125"), sale("Odd", "NaN")]
     source = deliver(tmp_path / "in", a=first, b=[sale("Men's Hats", "900.5"), sale("Odd", "3")])
@@ -95,13 +119,9 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, job):
     assert not (tmp_path / "out").exists()
 
 
-def test_restored_files_hold_the_archived_lines_in_order(spark):
-    rows = archive(week=PURCHASE_LINES)
-    shuffled = frame(spark, "purchase_lines", random.Random(2).sample(rows, len(rows)))
-    assert stored_lines(restore_files(shuffled, lines_per_piece=8)) == PURCHASE_LINES
-
-
-def test_every_piece_of_a_restored_file_gets_its_header(spark):
-    raw = frame(spark, "water_lines", archive(file=["header", "a", "b", "c"]))
-    restored = restore_files(raw, with_header=True, lines_per_piece=2)
-    assert stored_lines(restored) == ["header", "a", "header", "b", "c"]
+@pytest.mark.parametrize("output", ["in", "in/", "in/totals", ".", "other/../in"])
+def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path, output):
+    source = deliver(tmp_path / "in", week=[sale("Hats", "1")])
+    with pytest.raises(ValueError, match="overlaps"):
+        totals.run_sales_report(spark, source, f"file://{tmp_path}/{output}")
+    assert_rows(totals.run_sales_report(spark, source, f"{source}put"), [("Hats", 1.0, 1)])

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from tests.odd_rows import WATER_HEADER
 from tests.support import assert_rows, at_risk, deliver, frame, water
 from tillwater.functions.risk import RiskRule
-from tillwater.plans.water import quality, report
+from tillwater.plans.water import adjusted, quality, report
 
 
 def on_disk(path) -> dict[str, list]:
@@ -58,8 +58,8 @@ def test_report_fails_on_a_missing_input_before_any_write(spark, tmp_path):
 
 def test_readback_fails_if_one_dataset_is_missing(spark, tmp_path):
     panel = frame(spark, "water_panel", [water()])
-    report.TOP_CONSUMERS.store(panel, str(tmp_path))
-    report.EVOLUTION.store(panel, str(tmp_path))
+    report.TOP_CONSUMERS.store(report.top_consumers(panel), str(tmp_path))
+    report.EVOLUTION.store(report.yearly_evolution(panel), str(tmp_path))
     with pytest.raises(AnalysisException, match="pays_a_risque"):
         report.run_readback(spark, str(tmp_path))
 
@@ -94,3 +94,23 @@ def test_validation_stores_each_row_whole_on_exactly_one_side(spark, tmp_path):
             (*faulty.values(), ["missing_key", "year_out_of_range", "negative_measure"]),
         ],
     )
+
+
+def test_spellings_merge_and_a_year_counts_once_among_cleaned_consumers(spark):
+    reports = [*[("Aland", 2001, 2.0)] * 5, (" ALAND", 2002, 4.0), ("aland", 2003, -9.0)]
+    rows = [water(c, year, total_consumption=v) for c, year, v in [*reports, ("B", 1900, 50.0)]]
+    cleaned = adjusted.cleaned_top_consumers(frame(spark, "water_panel", rows))
+    assert_rows(cleaned, [("aland", 3.0, 2)])
+
+
+def test_a_country_that_starts_reporting_is_not_growth(spark):
+    rows = [water("A", 2001), water("A", 2002, total_consumption=11.0), water("B", 2002)]
+    growth = adjusted.like_for_like_growth(frame(spark, "water_panel", rows))
+    assert_rows(growth, [(2002, 1, 11.0, 10.0, 0.1)])
+
+
+def test_slips_of_sign_and_unit_are_spikes_and_a_trend_is_not(spark):
+    series = enumerate([8.0, -9.0, 10.0, 11_000.0, 16.0], start=2001)
+    rows = [water("A", year, total_consumption=value) for year, value in series]
+    spikes = adjusted.consumption_spikes(frame(spark, "water_panel", rows))
+    assert_rows(spikes.select("report_year", "ratio"), [(2002, -0.9), (2004, 1100.0)])

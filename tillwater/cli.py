@@ -1,69 +1,183 @@
 """Run a sales or water job. Exit status: 0 on success, 1 if the job failed, 2 on wrong usage."""
 
-import argparse
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.catalog import named_queries
+from tillwater.functions.risk import STANDARD_RISK, RiskRule
+from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
 from tillwater.plans.sales.totals import run_sales_report, run_strict_totals
 from tillwater.plans.water.report import run_readback, run_water_report
+from tillwater.plans.water.revisions import RevisedPanel
 from tillwater.reporting import preview, report
 from tillwater.session import build_session
-from tillwater.sources.sinks import store_parquet
+from tillwater.sources.archive import number_lines
+from tillwater.sources.delimited import read_lines, source_file, stream_lines
+from tillwater.sources.sinks import require_apart, store_parquet
+from tillwater.sources.tables import read_as, stream_as
+from tillwater.streaming.distinct_purchases import run_distinct_purchases
+from tillwater.streaming.hourly_sales import run_hourly_sales
+from tillwater.streaming.risk_alerts import run_risk_alerts
+from tillwater.streaming.sales_totals import run_sales_totals
+from tillwater.streaming.trading_sessions import run_trading_sessions
+from tillwater.streaming.yearly_figures import run_yearly_figures
 
+Command = Callable[[SparkSession, Namespace], None]
 
-def _sales_total(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _risk_rule(args: Namespace) -> RiskRule:
+    return RiskRule(args.depletion_above, args.agri_above, args.rainfall_below)
+
+
+def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return stream_as(spark, args.input, table, args.files_per_batch)
+
+
+def sales_total(spark: SparkSession, args: Namespace) -> None:
+    """Total raw purchase files per category, dropping malformed lines; store key-value text."""
     ranked = run_strict_totals(spark, args.input, args.output, args.replace)
     preview(f"Stored in {args.output}", ranked.orderBy("sales_rank"), args.rows)
 
 
-def _sales_report(spark: SparkSession, args: argparse.Namespace) -> None:
+def sales_report(spark: SparkSession, args: Namespace) -> None:
+    """Total raw purchase files per category, tolerating malformed lines; store ranked CSV."""
     run_sales_report(spark, args.input, args.output)
 
 
-def _water_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_water_report(spark, args.input, args.output)
+def water_report(spark: SparkSession, args: Namespace) -> None:
+    """Turn water-use CSV files into top consumers, yearly evolution and records at risk."""
+    run_water_report(spark, args.input, args.output, _risk_rule(args))
+
+
+def water_readback(spark: SparkSession, args: Namespace) -> None:
+    """Show a stored water report and count its risk records by country and by year."""
+    run_readback(spark, args.input)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Store raw text files as a table of numbered lines, which the named queries read."""
+    stored = store_parquet(number_lines(spark, args.input), args.output, args.replace)
+    report("Lines archived", stored.count())
+
+
+def append_files(spark: SparkSession, args: Namespace) -> None:
+    """Add the raw purchase files that are not loaded yet to a stored purchase history."""
+    history = PurchaseHistory(spark, args.output)
+    if args.start_from:
+        history.start_from(read_as(spark, args.start_from, "purchases"))
+    history.load(read_lines(spark, args.input).select(source_file(spark, args.input), "line_text"))
+    report("Files loaded so far", history.loaded_files().count())
+
+
+def daily_totals(spark: SparkSession, args: Namespace) -> None:
+    """Merge one numbered batch of purchases into the stored totals per day and category."""
+    DailyTotals(spark, args.output).add(args.batch, read_as(spark, args.input, "purchases"))
+
+
+def revise_panel(spark: SparkSession, args: Namespace) -> None:
+    """Merge one numbered batch of revisions into a stored copy of the water panel."""
+    panel = RevisedPanel(spark, args.output)
+    panel.start_from(read_as(spark, args.panel, "water_panel"))
+    panel.take_delivery(args.batch, read_as(spark, args.input, "water_revisions"))
+
+
+def stream_sales_totals(spark: SparkSession, args: Namespace) -> None:
+    """Add newly arrived raw purchase files to the published totals per category."""
+    run_sales_totals(stream_lines(spark, args.input, args.files_per_batch), args.output)
+
+
+def stream_hourly_sales(spark: SparkSession, args: Namespace) -> None:
+    """Add newly arrived purchases to the hourly sales, setting untimely ones aside."""
+    run_hourly_sales(_arrivals(spark, args, "purchases"), args.output)
+
+
+def stream_distinct_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Store those newly arrived purchases that were not sent before."""
+    run_distinct_purchases(_arrivals(spark, args, "purchases"), args.output)
+
+
+def stream_trading_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Extend each city's trading sessions by the newly arrived purchases."""
+    run_trading_sessions(_arrivals(spark, args, "purchases"), args.output)
+
+
+def stream_risk_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert for each newly arrived revision that meets the risk criteria."""
+    panel = read_as(spark, args.panel, "water_panel")
+    run_risk_alerts(_arrivals(spark, args, "water_revisions"), panel, args.output, _risk_rule(args))
 
 
-def _water_readback(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_readback(spark, args.folder)
+def stream_yearly_figures(spark: SparkSession, args: Namespace) -> None:
+    """Apply newly arrived revisions and publish the yearly water figures."""
+    panel = read_as(spark, args.panel, "water_panel")
+    run_yearly_figures(_arrivals(spark, args, "water_revisions"), panel, args.output)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a folder of Parquet tables."""
+    if args.output and args.replace:
+        require_apart(spark, args.tables, args.output)
     result = named_queries()[args.name](spark, args.tables)
     if args.output:
         result = store_parquet(result, args.output, args.replace)
     preview(args.name, result, args.rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwater", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run, summary: str, *paths: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(run=run)
-        for path in paths:
-            options.add_argument(path)
-        return options
-
-    paths = ("input", "output")
-    total = command("sales-total", _sales_total, "strict category totals as text", *paths)
-    command("sales-report", _sales_report, "lenient category totals as ranked CSV", *paths)
-    command("water-report", _water_report, "three Parquet datasets from water CSV files", *paths)
-    command("water-readback", _water_readback, "show and count a stored water report", "folder")
-    command("list", None, "list the named queries")
-
-    query = command("query", _query, "run a named query over a folder of Parquet tables")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("tables")
-    query.add_argument("--output", help="store the result here as Parquet")
-    for options in (total, query):
-        options.add_argument("--replace", action="store_true", help="replace an existing output")
-        options.add_argument("--rows", type=int, default=50, help="how many rows to show")
+_THRESHOLDS = {
+    f"--{name.replace('_', '-')}": {"type": float, "default": value, "help": "default %(default)s"}
+    for name, value in asdict(STANDARD_RISK).items()
+}
+
+_ARGUMENTS = {
+    "name": {"choices": named_queries(), "metavar": "name", "help": "see the command 'list'"},
+    "input": {"help": "file or folder to read"},
+    "tables": {"help": "folder that holds each table as <name>.parquet"},
+    "panel": {"help": "the water panel before any revision, as Parquet"},
+    "output": {"help": "folder to write"},
+    "--output": {"help": "store the result here as Parquet"},
+    "--replace": {"action": "store_true", "help": "replace an existing output"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
+    "--batch": {"type": int, "required": True, "help": "rises from 0; a known one is skipped"},
+    "--start-from": {"help": "Parquet table of the purchases that precede the first load"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "default %(default)s"},
+    **_THRESHOLDS,
+}
+
+_COMMANDS: dict[Command, Sequence[str]] = {
+    sales_total: ["input", "output", "--replace", "--rows"],
+    sales_report: ["input", "output"],
+    water_report: ["input", "output", *_THRESHOLDS],
+    water_readback: ["input"],
+    archive: ["input", "output", "--replace"],
+    append_files: ["input", "output", "--start-from"],
+    daily_totals: ["input", "output", "--batch"],
+    revise_panel: ["input", "panel", "output", "--batch"],
+    stream_sales_totals: ["input", "output", "--files-per-batch"],
+    stream_hourly_sales: ["input", "output", "--files-per-batch"],
+    stream_distinct_purchases: ["input", "output", "--files-per-batch"],
+    stream_trading_sessions: ["input", "output", "--files-per-batch"],
+    stream_risk_alerts: ["input", "panel", "output", "--files-per-batch", *_THRESHOLDS],
+    stream_yearly_figures: ["input", "panel", "output", "--files-per-batch"],
+    query: ["name", "tables", "--output", "--replace", "--rows"],
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillwater", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for run, arguments in _COMMANDS.items():
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("list", help="List the named queries.")
     return parser
 
 
@@ -71,12 +185,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command given by the arguments and return the exit status."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
-        for name, query in named_queries().items():
-            report(name, query.__doc__)
+        for name, function in named_queries().items():
+            report(name, function.__doc__)
         return 0
+    spark = build_session(f"tillwater {args.command}")
     try:
-        args.run(build_session(f"tillwater {args.command}"), args)
-    except PySparkException as error:
+        if "input" in args and "output" in args:
+            require_apart(spark, args.input, args.output)
+        args.run(spark, args)
+    except (PySparkException, Py4JJavaError, RuntimeError, ValueError) as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0

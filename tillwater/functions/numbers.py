@@ -4,7 +4,8 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _UNITS = 1000.0
-_LARGEST_COUNTED_AMOUNT = 1e12
+# Up to this size a double is precise to well under a thousandth.
+_LARGEST_PRECISE = 1e12
 
 
 def _column(value: Column | str) -> Column:
@@ -20,16 +21,29 @@ def sum_amounts(amount: Column | str, over: WindowSpec | None = None) -> Column:
     double per group, where a decimal column would cost an object per row.
     """
     amount = _column(amount)
-    units = F.when(F.abs(amount) < _LARGEST_COUNTED_AMOUNT, F.rint(amount * _UNITS)).otherwise(0.0)
+    units = F.when(F.abs(amount) < _LARGEST_PRECISE, F.rint(amount * _UNITS)).otherwise(0.0)
     counted, rest = F.sum(units), F.sum(amount - units / _UNITS)
     if over is not None:
         counted, rest = counted.over(over), rest.over(over)
     return counted / _UNITS + rest
 
 
+def round_as_written(value: Column | str, decimals: int) -> Column:
+    """Round the number as it is written in decimal, halves away from zero: 3.005 gives 3.01.
+
+    This equals Spark's ``round``, which builds a decimal object for every value. Only a value
+    that is huge or next to a half needs one; the others are rounded several times faster.
+    """
+    value, scale = _column(value), 10.0**decimals
+    scaled = value * scale
+    nearest = F.rint(scaled) + 0.0  # adding zero turns -0.0 into 0.0
+    is_clear = (F.abs(scaled) < _LARGEST_PRECISE) & (F.abs(scaled - nearest) < 0.499)
+    return F.when(is_clear, nearest / scale).otherwise(F.round(value, decimals))
+
+
 def round_cents(amount: Column | str) -> Column:
-    """Round to cents as the number is written, halves away from zero: -0.125 gives -0.13."""
-    return F.round(amount, 2)
+    """Round to cents, halves away from zero: -0.125 gives -0.13."""
+    return round_as_written(amount, 2)
 
 
 def round_cents_upward(amount: Column | str) -> Column:
@@ -37,9 +51,9 @@ def round_cents_upward(amount: Column | str) -> Column:
     return F.floor(_column(amount) * 100.0 + 0.5) / 100.0
 
 
-def total_in_cents(amount: Column | str, over: WindowSpec | None = None) -> Column:
+def rounded_total(amount: Column | str) -> Column:
     """The exact sum of the amounts, rounded once to cents, halves away from zero."""
-    return round_cents(sum_amounts(amount, over))
+    return round_cents(sum_amounts(amount))
 
 
 def mean_of(value: Column | str) -> Column:

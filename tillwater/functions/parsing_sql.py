@@ -36,6 +36,12 @@ def quoted_fields(separator: str) -> str:
         lambda field: nullif(CASE WHEN field LIKE '"%' THEN trim(field, '"') ELSE field END, ''))"""
 
 
+def normalised(name: str) -> str:
+    """A name with white space, case and Unicode form folded; null if nothing is left."""
+    spaced = rf"regexp_replace({name}, '[\t-\r\x85\pZ]+', ' ', 'g')"
+    return f"nullif(nfc_normalize(lower(trim({spaced}, ' '))), '')"
+
+
 def exact_sum(amount: str, clause: str = "") -> str:
     """A sum of amounts in decimal arithmetic; ``clause`` is a FILTER or OVER clause."""
     return f"sum(({amount})::DECIMAL(30, 6)) {clause}"

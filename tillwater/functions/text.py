@@ -16,7 +16,9 @@ _WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f
 
 def strip_padding(text: Column) -> Column:
     """Remove padding from both ends; unlike ``trim``, this takes tabs too."""
-    return F.btrim(text, F.lit(PADDING))
+    # Trimming a set of characters is slow, and nearly every line has nothing to trim.
+    is_bare = (text >= "!") & (text.substr(-1, 1) >= "!")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def has_content(text: Column) -> Column:

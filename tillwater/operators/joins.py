@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from tillwater import limits
 from tillwater.sources.workspace import checkpoint
@@ -17,6 +17,8 @@ _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         content = F.octet_length(value).cast("long")
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value).cast("long") * _BYTES_PER_FIELD
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
             value,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.dates import minute_of_day, month_start
 from tillwater.functions.nulls import all_present
-from tillwater.functions.numbers import sum_amounts, total_in_cents
+from tillwater.functions.numbers import rounded_total, sum_amounts
 from tillwater.operators.joins import join_lookup
 from tillwater.operators.ordering import scan_groups, top_per_group
 from tillwater.sources.tables import read_table
@@ -22,7 +22,7 @@ def rank_cities(purchases: DataFrame) -> DataFrame:
     """Every city by descending sales, with its mean purchase and the share of turnover so far."""
     cities = purchases.groupBy("ville").agg(
         F.count("*").alias("n_purchases"),
-        total_in_cents("montant").alias("total_ventes"),
+        rounded_total("montant").alias("total_ventes"),
         F.avg("montant").alias("mean_montant"),
     )
     # Whole cents add up exactly, so the share ends at exactly 1.
@@ -53,7 +53,7 @@ def cube_of_sales(purchases: DataFrame) -> DataFrame:
     cube = finest.cube(dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("n_purchases").alias("n_purchases"),
-        total_in_cents("montant").alias("total_ventes"),
+        rounded_total("montant").alias("total_ventes"),
     )
     return cube.select("rolled_up", *dimensions, "n_purchases", "total_ventes")
 
@@ -66,7 +66,7 @@ def top_categories_per_city(purchases: DataFrame, limit: int = 3) -> DataFrame:
     cells = checkpoint(
         purchases.where(all_present("ville", "categorie", "montant"))
         .groupBy("ville", "categorie")
-        .agg(F.count("*").alias("n_purchases"), total_in_cents("montant").alias("total_ventes"))
+        .agg(F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes"))
     )
     n_purchases = F.sum("n_purchases")
     n_overall = cells.agg(n_purchases).first()[0]
@@ -84,7 +84,7 @@ def top_categories_per_city(purchases: DataFrame, limit: int = 3) -> DataFrame:
 def payment_mix(purchases: DataFrame) -> DataFrame:
     """Purchases, turnover and share per city and means of payment; the most used one is marked."""
     cells = purchases.groupBy("ville", "paiement").agg(
-        F.count("*").alias("n_purchases"), total_in_cents("montant").alias("total_ventes")
+        F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes")
     )
     most_used_first = Window.partitionBy("ville").orderBy(F.desc("n_purchases"), "paiement")
     city = most_used_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -102,7 +102,7 @@ def hour_by_weekday(purchases: DataFrame) -> DataFrame:
     cells = (
         purchases.where(all_present("date_achat", "montant"))
         .groupBy("categorie", hour.alias("hour_of_day"), F.weekday("date_achat").alias("weekday"))
-        .agg(total_in_cents("montant").alias("total"))
+        .agg(rounded_total("montant").alias("total"))
         .where(F.col("hour_of_day").isNotNull())
     )
     return cells.groupBy("categorie", "hour_of_day").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.nulls import all_present
-from tillwater.functions.numbers import total_in_cents
+from tillwater.functions.numbers import rounded_total
 from tillwater.sources.tables import read_table
 
 TRAINING_START, TRAINING_END = dt.date(2023, 1, 1), dt.date(2024, 12, 3)
@@ -40,7 +40,7 @@ def forecast_sales(
         .agg(
             F.count("*").alias("n"),
             F.avg(credible).alias("mean_amount"),
-            total_in_cents("montant").alias("total"),
+            rounded_total("montant").alias("total"),
         )
     )
     ahead = F.datediff("date_achat", F.lit(end))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwater.functions.dates import month_start
-from tillwater.functions.numbers import round_cents, sum_amounts, total_in_cents
+from tillwater.functions.numbers import round_cents, rounded_total, sum_amounts
 from tillwater.operators.joins import Lookup
 from tillwater.plans.sales.lines import typed_purchases
 from tillwater.schemas import ARCHIVED_LINES, PURCHASE_FIELDS
@@ -37,7 +37,7 @@ class PurchaseHistory:
         self._purchases.append(0, purchases)
 
     def _last_load(self) -> int:
-        return max(self._purchases.batches(), default=0)
+        return self._purchases.last_batch() or 0
 
     def loaded_files(self) -> DataFrame:
         """The name of every file loaded so far."""
@@ -105,7 +105,7 @@ class DailyTotals:
 def monthly_totals(purchases: DataFrame) -> DataFrame:
     """Purchases and sales per month and category; undated purchases form a month of their own."""
     return purchases.groupBy(month_start("date_achat").alias("month_start"), "categorie").agg(
-        F.count("*").alias("n_purchases"), total_in_cents("montant").alias("total_ventes")
+        F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes")
     )
 
 

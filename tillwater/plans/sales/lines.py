@@ -31,30 +31,48 @@ def strict_fields(line: Column) -> Column:
     return F.split(strip_padding(line), "\t")
 
 
-def _inspect(lines: DataFrame) -> DataFrame:
-    """Add ``n_fields``, ``categorie`` and ``montant``, which is null exactly on rejected lines."""
-    amount = parse_number(F.get("fields", AMOUNT_FIELD), allow_non_finite=True)
+def with_strict_reading(lines: DataFrame) -> DataFrame:
+    """Add ``categorie`` and ``montant``, which is null exactly on the lines that are rejected.
+
+    The line is cut off after the amount instead of being split, which leaves the other fields
+    undecoded. It has a sixth field if that cut takes anything away.
+    """
+    line, head = F.col("_line"), F.col("_head")
+    cut = lines.withColumn("_line", strip_padding(F.col("line_text")))
+    cut = cut.withColumn("_head", F.substring_index(line, "\t", AMOUNT_FIELD + 1))
+    amount = parse_number(F.substring_index(head, "\t", -1), allow_non_finite=True)
     return with_columns_once(
-        lines.withColumn("fields", strict_fields(F.col("line_text"))),
-        n_fields=F.size("fields"),
-        categorie=F.get("fields", CATEGORY_FIELD),
-        montant=F.when(F.size("fields") >= N_FIELDS, amount),
-    )
+        cut,
+        categorie=F.substring_index(F.substring_index(head, "\t", -2), "\t", 1),
+        montant=F.when(F.octet_length(head) < F.octet_length(line), amount),
+    ).drop("_line", "_head")
+
+
+def count_strict_fields(line: Column) -> Column:
+    """The number of fields under the strict rules; 0 for a blank line."""
+    return F.when(has_content(line), F.size(strict_fields(line))).otherwise(0)
+
+
+def rejection_reason(n_fields: Column) -> Column:
+    """Why a rejected line with so many fields was rejected."""
+    blank, too_few_fields, bad_amount = REJECTION_REASONS
+    too_short = F.when(n_fields == 0, blank).when(n_fields < N_FIELDS, too_few_fields)
+    return too_short.otherwise(bad_amount)
 
 
 def strict_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Category and amount of every line that the strict rules keep."""
-    return _inspect(lines).where(F.col("montant").isNotNull()).select(*keep, "categorie", "montant")
+    kept = with_strict_reading(lines).where(F.isnotnull("montant"))
+    return kept.select(*keep, "categorie", "montant")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``strict_sales`` drops, whole, with their field count and first fault."""
-    blank, too_few_fields, bad_amount = REJECTION_REASONS
-    n_fields = F.when(has_content(F.col("line_text")), F.col("n_fields")).otherwise(0)
-    reason = F.when(n_fields == 0, blank).when(n_fields < N_FIELDS, too_few_fields)
-    rejected = _inspect(lines).where(F.col("montant").isNull())
-    return rejected.select(
-        *lines.columns, n_fields.alias("n_fields"), reason.otherwise(bad_amount).alias("reason")
+    return (
+        with_strict_reading(lines)
+        .where(F.isnull("montant"))
+        .select(*lines.columns, count_strict_fields(F.col("line_text")).alias("n_fields"))
+        .withColumn("reason", rejection_reason(F.col("n_fields")))
     )
 
 

@@ -11,8 +11,8 @@ from tillwater.functions.text import has_content, strip_padding
 from tillwater.operators.projection import with_columns_once
 from tillwater.plans.sales import lines, totals
 from tillwater.sources import sinks
+from tillwater.sources.archive import restore_files
 from tillwater.sources.delimited import read_lines, read_purchase_files
-from tillwater.sources.replay import restore_files
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 
@@ -21,14 +21,18 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "purchase_lines")
 
 
+def _files(spark: SparkSession, tables_dir: str) -> str:
+    return restore_files(_archive(spark, tables_dir), working_folder(spark, "restored"))
+
+
 def scan_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the raw purchase files, as the strict job reads it."""
-    return read_lines(spark, restore_files(_archive(spark, tables_dir)))
+    return read_lines(spark, _files(spark, tables_dir))
 
 
 def scan_tsv_headerless(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw purchase files as the table of six columns that the lenient job reads."""
-    return read_purchase_files(spark, restore_files(_archive(spark, tables_dir)))
+    return read_purchase_files(spark, _files(spark, tables_dir))
 
 
 def trim_drop_blank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,16 @@ LEFT JOIN months p ON p.categorie IS NOT DISTINCT FROM m.categorie
 LEFT JOIN months y ON y.categorie IS NOT DISTINCT FROM m.categorie
     AND y.month_start = m.month_start - INTERVAL 12 MONTH"""
 
+SALES_GROWTH_BRIDGE = f"""
+SELECT categorie, count(*) FILTER (y = 2023) AS n_before, count(*) FILTER (y = 2024) AS n_after,
+    coalesce({total("montant", "FILTER (y = 2023)")}, 0) AS total_before,
+    coalesce({total("montant", "FILTER (y = 2024)")}, 0) AS total_after,
+    CASE WHEN n_before = 0 THEN total_after ELSE total_before * (n_after - n_before) / n_before END
+        AS volume_effect,
+    total_after - total_before - volume_effect AS basket_effect
+FROM (SELECT *, year(date_achat) AS y FROM purchases)
+WHERE y IN (2023, 2024) AND montant IS NOT NULL GROUP BY categorie"""
+
 SALES_DAILY_RUNNING = f"""
 SELECT DISTINCT ville, date_achat,
     {total("montant", "OVER (PARTITION BY ville, date_achat)")} AS day_total,

@@ -8,14 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.numbers import round_cents, round_cents_upward, sum_amounts, total_in_cents
+from tillwater.functions.numbers import round_cents, round_cents_upward, rounded_total, sum_amounts
 from tillwater.functions.text import normalise_name
 from tillwater.operators.ordering import with_rank
 from tillwater.plans.sales.lines import strict_sales, typed_purchases
 from tillwater.reporting import preview, report
 from tillwater.sources import sinks
+from tillwater.sources.archive import restored_files
 from tillwater.sources.delimited import read_lines, read_purchase_files
-from tillwater.sources.replay import restore_files
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint, working_folder
 
@@ -44,7 +44,7 @@ def strict_totals(lines: DataFrame) -> DataFrame:
 def category_totals(purchases: DataFrame) -> DataFrame:
     """Rows and total per category of typed purchases; the total is null without any amount."""
     return purchases.groupBy("categorie").agg(
-        F.count("*").alias("n_lines"), total_in_cents("montant").alias("total_ventes")
+        F.count("*").alias("n_lines"), rounded_total("montant").alias("total_ventes")
     )
 
 
@@ -61,6 +61,7 @@ def run_strict_totals(
     An existing output folder is refused unless ``replace`` is set. Returns the stored totals,
     ranked.
     """
+    sinks.require_apart(spark, input_path, output_path)
     totals = strict_totals(read_lines(spark, input_path)).drop("n_lines")
     sinks.write_key_value_text(totals.orderBy("categorie"), output_path, replace)
     return rank_categories(sinks.read_key_value_text(spark, output_path, totals.schema))
@@ -72,6 +73,7 @@ def run_sales_report(spark: SparkSession, input_path: str, output_path: str) ->
     An earlier report is replaced. The input is scanned once: the row count comes from the same
     aggregation as the totals. Returns the stored totals, ranked.
     """
+    sinks.require_apart(spark, input_path, output_path)
     purchases = read_purchase_files(spark, input_path)
     counted = checkpoint(category_totals(purchases).orderBy(best_sellers_first()))
     report("Rows read", counted.agg(F.sum("n_lines")).first()[0] or 0)
@@ -127,21 +129,21 @@ def totals_by_normalised_category(purchases: DataFrame) -> DataFrame:
             F.when(F.isnotnull("category_key"), most_frequent).alias("label"),
             F.count("categorie").alias("n_spellings"),
             F.sum("n_purchases").alias("n_purchases"),
-            total_in_cents("montant").alias("total_ventes"),
+            rounded_total("montant").alias("total_ventes"),
         )
     )
 
 
 def sales_total_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict job, from raw files to stored key-value text, ranked by total."""
-    files = restore_files(read_table(spark, tables_dir, "purchase_lines"))
-    return run_strict_totals(spark, files, f"{working_folder(spark, 'sales')}/totals")
+    with restored_files(read_table(spark, tables_dir, "purchase_lines")) as files:
+        return run_strict_totals(spark, files, f"{working_folder(spark, 'sales')}/totals")
 
 
 def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient job, from raw files to a stored CSV, ranked by total."""
-    files = restore_files(read_table(spark, tables_dir, "purchase_lines"))
-    return run_sales_report(spark, files, f"{working_folder(spark, 'sales')}/report")
+    with restored_files(read_table(spark, tables_dir, "purchase_lines")) as files:
+        return run_sales_report(spark, files, f"{working_folder(spark, 'sales')}/report")
 
 
 def sales_rerun_replace(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The totals per category in DuckDB SQL."""
 
-from tillwater.functions.parsing_sql import exact_sum, total
+from tillwater.functions.parsing_sql import exact_sum, normalised, total
 from tillwater.plans.sales.lines_sql import PURCHASE_LINES_PARSE_STRICT, PURCHASES_LOAD
 
 _RANK = "row_number() OVER (ORDER BY total_ventes DESC NULLS LAST, categorie NULLS FIRST)"
@@ -30,11 +30,10 @@ SELECT coalesce(nullif(s.categorie, ''), l.categorie) AS categorie,
 FROM ({STRICT_TOTALS}) s FULL JOIN ({LENIENT_TOTALS}) l
     ON nullif(s.categorie, '') IS NOT DISTINCT FROM l.categorie"""
 
-SALES_TOTAL_NORMALISED = rf"""
+SALES_TOTAL_NORMALISED = f"""
 WITH keyed AS (
     SELECT *, count(*) OVER (PARTITION BY categorie) AS n_spelled,
-        nullif(nfc_normalize(lower(trim(
-            regexp_replace(categorie, '[\t-\r\x85\pZ]+', ' ', 'g'), ' '))), '') AS category_key
+        {normalised("categorie")} AS category_key
     FROM purchases)
 SELECT category_key,
     first(categorie ORDER BY n_spelled DESC, categorie) FILTER (category_key IS NOT NULL) AS label,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.nulls import all_present
+from tillwater.functions.numbers import round_as_written
 from tillwater.operators.distribution import gini, interpolated_percentile, value_positions
 from tillwater.operators.joins import Lookup, join_lookup
 from tillwater.operators.ordering import top_per_group, with_rank
@@ -23,7 +24,8 @@ def _reported(panel: DataFrame) -> DataFrame:
     return panel.where(all_present("country", "report_year", "total_consumption"))
 
 
-def _in_period(panel: DataFrame) -> DataFrame:
+def in_period(panel: DataFrame) -> DataFrame:
+    """The rows of the years that the panel is meant to cover."""
     return panel.where(F.col("report_year").between(FIRST_YEAR, LAST_YEAR))
 
 
@@ -44,7 +46,7 @@ def top_consumers_per_year(panel: DataFrame, limit: int = 10) -> DataFrame:
     behind it then, which an aggregation can count.
     """
     years = checkpoint(
-        yearly_consumption(panel).withColumn("consumption", F.round("consumption", 3))
+        yearly_consumption(panel).withColumn("consumption", round_as_written("consumption", 3))
     )
     leaders = top_per_group(
         years, ["report_year"], [F.desc("consumption"), "country"], limit, "year_rank"
@@ -117,7 +119,7 @@ def per_capita_spread(panel: DataFrame) -> DataFrame:
 def fill_gaps(panel: DataFrame) -> DataFrame:
     """Each country's consumption from its first known year to its last, gaps filled linearly."""
     history = Window.partitionBy("country").orderBy("report_year")
-    known = yearly_consumption(_in_period(panel)).withColumns(
+    known = yearly_consumption(in_period(panel)).withColumns(
         {
             "span": F.lead("report_year").over(history) - F.col("report_year"),
             "rise": F.lead("consumption").over(history) - F.col("consumption"),
@@ -140,7 +142,7 @@ def consumption_trends(panel: DataFrame, horizon: int = 2030) -> DataFrame:
     is_flat = F.min(consumption) == F.max(consumption)
     slope = F.when(is_flat, 0.0).otherwise(F.regr_slope(consumption, year))
     return (
-        _reported(_in_period(panel))
+        _reported(in_period(panel))
         .groupBy("country")
         .agg(
             F.count("*").alias("n_rows"),

@@ -11,16 +11,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwater.functions.numbers import round_as_written
 from tillwater.functions.risk import STANDARD_RISK, RiskRule
 from tillwater.operators.ordering import sort_evenly
 from tillwater.reporting import preview, report
 from tillwater.schemas import WATER_HEADERS, WATER_KEY
 from tillwater.session import side_by_side
+from tillwater.sources.archive import restored_files
 from tillwater.sources.delimited import find_faulty_headers, read_water_files
-from tillwater.sources.replay import restore_files
-from tillwater.sources.sinks import store_parquet
+from tillwater.sources.sinks import require_apart, store_parquet
 from tillwater.sources.tables import read_table
-from tillwater.sources.workspace import checkpoint, store_columns, working_folder
+from tillwater.sources.workspace import checkpoint, scratch_folder, working_folder
 
 COUNTRIES_SHOWN = 20
 YEARS_SHOWN = 25
@@ -58,17 +59,15 @@ def yearly_evolution(panel: DataFrame) -> DataFrame:
 def risk_list(panel: DataFrame, rule: RiskRule = STANDARD_RISK) -> DataFrame:
     """The rows at risk. Figures are rounded after the test, so one may show its own threshold."""
     decimals = {"total_consumption": 3, "groundwater_depletion": 2, "agri_use": 1, "rainfall": 1}
-    return panel.where(rule.condition()).select(
-        *WATER_KEY, *(F.round(name, places).alias(name) for name, places in decimals.items())
-    )
+    figures = (round_as_written(name, places).alias(name) for name, places in decimals.items())
+    return panel.where(rule.condition()).select(*WATER_KEY, *figures)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """One stored result: how it is computed, ordered, named on disk and previewed."""
+    """One stored result: how it is ordered, named on disk and previewed."""
 
     name: str
-    compute: Callable[[DataFrame], DataFrame]
     order: Callable[[], list]
     stored_names: Mapping[str, str]
     rows_shown: int
@@ -77,11 +76,10 @@ class Dataset:
         """Where the dataset lies in a report folder."""
         return f"{folder}/{self.name}.parquet"
 
-    def store(self, panel: DataFrame, folder: str) -> DataFrame:
-        """Compute the dataset, replace an earlier one, and return the stored rows."""
-        rows = sort_evenly(self.compute(panel), self.order())
-        stored = store_parquet(rows.withColumnsRenamed(self.stored_names), self.path(folder))
-        return stored.toDF(*rows.columns)
+    def store(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Write the rows in order, replacing earlier ones, and return them as stored."""
+        renamed = sort_evenly(rows, self.order()).withColumnsRenamed(self.stored_names)
+        return store_parquet(renamed, self.path(folder)).toDF(*rows.columns)
 
     def open(self, spark: SparkSession, folder: str) -> DataFrame:
         """The stored rows under their working names. Fails if the dataset is missing."""
@@ -96,7 +94,6 @@ class Dataset:
 
 TOP_CONSUMERS = Dataset(
     name="top10_consommateurs",
-    compute=top_consumers,
     order=largest_consumers_first,
     stored_names={
         "country": "Country",
@@ -107,7 +104,6 @@ TOP_CONSUMERS = Dataset(
 )
 EVOLUTION = Dataset(
     name="evolution_annuelle",
-    compute=yearly_evolution,
     order=lambda: ["report_year"],
     stored_names={
         "report_year": "Year",
@@ -119,7 +115,6 @@ EVOLUTION = Dataset(
 )
 AT_RISK = Dataset(
     name="pays_a_risque",
-    compute=risk_list,
     order=lambda: WATER_KEY,
     stored_names={
         "country": "Country",
@@ -139,9 +134,16 @@ def _stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def store_datasets(panel: DataFrame, folder: str) -> dict[str, DataFrame]:
+def store_datasets(
+    panel: DataFrame, folder: str, rule: RiskRule = STANDARD_RISK
+) -> dict[str, DataFrame]:
     """Write all three datasets into one folder; return the stored rows by dataset name."""
-    writes = {dataset.name: partial(dataset.store, panel, folder) for dataset in DATASETS}
+    results = (
+        (TOP_CONSUMERS, top_consumers(panel)),
+        (EVOLUTION, yearly_evolution(panel)),
+        (AT_RISK, risk_list(panel, rule)),
+    )
+    writes = {dataset.name: partial(dataset.store, rows, folder) for dataset, rows in results}
     return dict(zip(writes, side_by_side(panel.sparkSession, list(writes.values()))))
 
 
@@ -151,24 +153,28 @@ def _show_datasets(stored: Mapping[str, DataFrame], sizes: DataFrame) -> None:
         dataset.show(stored[dataset.name], n_rows[dataset.name])
 
 
-def run_water_report(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, DataFrame]:
+def run_water_report(
+    spark: SparkSession, input_path: str, output_dir: str, rule: RiskRule = STANDARD_RISK
+) -> dict[str, DataFrame]:
     """Turn water-use CSV files into the three datasets, replacing earlier ones.
 
     The text is parsed once, into Parquet from which each analysis reads only its own columns.
     Returns the stored rows by dataset name.
     """
+    require_apart(spark, input_path, output_dir)
     parsed = read_water_files(spark, input_path)
 
     def report_faulty_headers() -> None:
         for file, names in find_faulty_headers(spark, input_path, WATER_HEADERS).toLocalIterator():
             report(f"Header of {file} lacks", "; ".join(names))
 
-    used = parsed.drop("industrial_use", "household_use")
-    panel, _ = side_by_side(spark, [partial(store_columns, used, "panel"), report_faulty_headers])
-    report("Rows read", panel.count())
-    report(f"Columns ({len(parsed.columns)})", ", ".join(parsed.columns))
-
-    stored = store_datasets(panel, output_dir)
+    with scratch_folder(spark, "panel") as scratch:
+        used = parsed.drop("industrial_use", "household_use")
+        store_panel = partial(store_parquet, used, f"{scratch.path}/rows")
+        panel, _ = side_by_side(spark, [store_panel, report_faulty_headers])
+        report("Rows read", panel.count())
+        report(f"Columns ({len(parsed.columns)})", ", ".join(parsed.columns))
+        stored = store_datasets(panel, output_dir, rule)
     _show_datasets(stored, dataset_sizes(stored))
     return stored
 
@@ -225,8 +231,8 @@ def run_readback(spark: SparkSession, folder: str) -> DataFrame:
 
 def water_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole water job, from raw CSV files to every row of its three stored datasets."""
-    files = restore_files(read_table(spark, tables_dir, "water_lines"), with_header=True)
-    return all_report_rows(run_water_report(spark, files, working_folder(spark, "water")))
+    with restored_files(read_table(spark, tables_dir, "water_lines"), with_header=True) as files:
+        return all_report_rows(run_water_report(spark, files, working_folder(spark, "water")))
 
 
 def water_readback_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,18 +245,18 @@ def water_readback_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def water_top_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten countries with the highest mean consumption, stored as their own dataset."""
     panel = read_table(spark, tables_dir, "water_panel")
-    return TOP_CONSUMERS.store(panel, working_folder(spark, "water"))
+    return TOP_CONSUMERS.store(top_consumers(panel), working_folder(spark, "water"))
 
 
 def water_yearly_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """World consumption, use per head and reports per year, stored as their own dataset."""
     panel = read_table(spark, tables_dir, "water_panel")
-    return EVOLUTION.store(panel, working_folder(spark, "water"))
+    return EVOLUTION.store(yearly_evolution(panel), working_folder(spark, "water"))
 
 
 def water_risk_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country-year records at water risk, stored as their own dataset."""
     panel = read_table(spark, tables_dir, "water_panel")
-    stored = AT_RISK.store(panel, working_folder(spark, "water"))
+    stored = AT_RISK.store(risk_list(panel), working_folder(spark, "water"))
     report("Records at risk", stored.count())
     return stored

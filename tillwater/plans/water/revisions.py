@@ -4,15 +4,19 @@ A revision restates one country-year whole. Among those of one key, the one issu
 the one with the greater id, in whatever order and however often they are delivered.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwater.functions.dates import month_start
 from tillwater.functions.nulls import all_present
 from tillwater.functions.risk import STANDARD_RISK, RiskRule
 from tillwater.operators.joins import join_lookup
 from tillwater.operators.ordering import scan_groups
 from tillwater.schemas import WATER_KEY, WATER_MEASURES, WATER_PANEL, WATER_REVISIONS
+from tillwater.session import side_by_side
 from tillwater.sources.batch_tables import AppendTable, MergeTable, Partitioning, by_year
 from tillwater.sources.replay import successive_batches
 from tillwater.sources.tables import read_table
@@ -25,8 +29,7 @@ REVISED_PANEL = StructType([*WATER_PANEL, *(WATER_REVISIONS[name] for name in IS
 def by_five_years() -> Partitioning:
     """Five-year periods, since revisions mostly touch recent years; implausible years share one."""
     year = F.col("report_year")
-    period = (F.floor(year / 5) * 5).cast("string")
-    return Partitioning("period", F.when(year.between(1950, 2099), period).otherwise("other"))
+    return Partitioning("period", F.when(year.between(1950, 2099), F.floor(year / 5) * 5))
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -78,6 +81,11 @@ class RevisedPanel:
         """Keep the revisions of a batch that ``revise`` cannot place."""
         self.quarantine.append(batch_id, revisions.where(~all_present(*WATER_KEY)).distinct())
 
+    def take_delivery(self, batch_id: int, revisions: DataFrame) -> None:
+        """Both of the above: merge what has a key and set the rest aside."""
+        steps = (self.revise, self.set_aside_keyless)
+        side_by_side(self.table.spark, [partial(step, batch_id, revisions) for step in steps])
+
     def read(self) -> DataFrame:
         """The current panel; ``revision_id`` is null on rows that were never revised."""
         return self.table.read().drop("issued_at")
@@ -108,6 +116,32 @@ def version_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def yearly_vintages(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each year's total consumption as first published (month null) and after each revised month.
+
+    Instead of rebuilding the panel for every month, each key contributes what its last revision
+    of the month changed, and the changes are added up. Windows hold one row per month.
+    """
+    published = panel.where(all_present("report_year")).groupBy(WATER_KEY).agg(
+        F.lit(None).cast("date").alias("month_issued"), F.sum("total_consumption").alias("value")
+    )
+    restated = (
+        revisions.where(all_present(*WATER_KEY))
+        .groupBy(*WATER_KEY, month_start(F.col("issued_at").cast("date")).alias("month_issued"))
+        .agg(F.max(F.struct(*ISSUE_ORDER, "total_consumption"))["total_consumption"].alias("value"))
+    )
+    value, versions = F.zeroifnull("value"), Window.partitionBy(WATER_KEY).orderBy("month_issued")
+    so_far = Window.partitionBy("report_year").orderBy("month_issued")
+    return (
+        published.unionByName(restated)
+        .withColumn("change", value - F.lag(value, default=0.0).over(versions))
+        .groupBy("report_year", "month_issued")
+        .agg(F.count("month_issued").alias("n_revised"), F.sum("change").alias("change"))
+        .withColumn("total_consumption", F.sum("change").over(so_far))
+        .drop("change")
+    )
+
+
 def risk_changes(
     panel: DataFrame, revisions: DataFrame, rule: RiskRule = STANDARD_RISK
 ) -> DataFrame:
@@ -128,8 +162,7 @@ def water_panel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel.start_from(read_table(spark, tables_dir, "water_panel"))
     revisions = read_table(spark, tables_dir, "water_revisions")
     for batch_id, batch in enumerate(successive_batches(revisions, "revision_id", n_batches=2)):
-        panel.set_aside_keyless(batch_id, batch)
-        panel.revise(batch_id, batch)
+        panel.take_delivery(batch_id, batch)
     return panel.read()
 
 
@@ -138,6 +171,12 @@ def water_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(read_table(spark, tables_dir, "water_revisions"))
 
 
+def water_yearly_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each year's world consumption moved from month to month as revisions were issued."""
+    panel = read_table(spark, tables_dir, "water_panel")
+    return yearly_vintages(panel, read_table(spark, tables_dir, "water_revisions"))
+
+
 def water_revision_risk_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country-years that revisions add to or remove from the risk list."""
     panel = read_table(spark, tables_dir, "water_panel")

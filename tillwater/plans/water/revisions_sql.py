@@ -25,6 +25,23 @@ SELECT revision_id, country, report_year, row_number() OVER versions::INTEGER AS
 FROM ({KEYED_REVISIONS})
 WINDOW versions AS (PARTITION BY country, report_year ORDER BY issued_at, revision_id)"""
 
+WATER_YEARLY_VINTAGES = f"""
+WITH issued AS (SELECT *, date_trunc('month', issued_at)::DATE AS month FROM ({KEYED_REVISIONS})),
+vintages AS (
+    SELECT report_year, month AS month_issued, count(DISTINCT country) AS n_revised
+    FROM issued GROUP BY ALL
+    UNION SELECT report_year, NULL, 0 FROM water_panel WHERE report_year IS NOT NULL),
+winners AS (
+    SELECT DISTINCT ON (month_issued, country, report_year) *
+    FROM vintages JOIN issued USING (report_year) WHERE month <= month_issued
+    ORDER BY issued_at DESC, revision_id DESC),
+untouched AS (
+    FROM vintages JOIN water_panel USING (report_year)
+    ANTI JOIN winners USING (month_issued, country, report_year))
+SELECT report_year, month_issued, n_revised,
+    coalesce(sum(total_consumption), 0) AS total_consumption
+FROM (FROM winners UNION ALL BY NAME FROM untouched) GROUP BY ALL"""
+
 WATER_REVISION_RISK_CHANGES = f"""
 WITH old AS (
     SELECT country, report_year, count(*) FILTER {AT_RISK} > 0 AS was

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.risk import STANDARD_RISK
+from tillwater.operators.ordering import sort_evenly
 from tillwater.plans.water import report
 from tillwater.schemas import WATER_FILE
+from tillwater.sources.archive import restore_files
 from tillwater.sources.delimited import read_csv_files, read_water_files
-from tillwater.sources.replay import restore_files
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 
 
 def _files(spark: SparkSession, tables_dir: str) -> str:
-    return restore_files(read_table(spark, tables_dir, "water_lines"), with_header=True)
+    lines = read_table(spark, tables_dir, "water_lines")
+    return restore_files(lines, working_folder(spark, "restored"), with_header=True)
 
 
 def scan_csv_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +63,13 @@ def risk_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The risk list in the order in which it is stored: by country, then year."""
-    return risk_projection(spark, tables_dir).orderBy(report.AT_RISK.order())
+    return sort_evenly(risk_projection(spark, tables_dir), report.AT_RISK.order())
 
 
 def sink_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The risk list as an outside reader finds it on disk, under its stored column names."""
     folder = working_folder(spark, "water")
-    report.AT_RISK.store(scan_parquet(spark, tables_dir), folder)
+    report.AT_RISK.store(risk_projection(spark, tables_dir), folder)
     return spark.read.parquet(report.AT_RISK.path(folder))
 
 

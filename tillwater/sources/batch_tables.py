@@ -2,7 +2,8 @@
 
 Each batch writes a folder of its own, ``batch=<n>/<partition>=<label>/``, and then a marker file.
 Readers ignore folders without the marker, and a retry overwrites them. Nothing committed is ever
-changed, so a job can stop at any point, and readers never see half a batch. One writer at a time.
+changed, so a job can stop at any point, and readers never see half a batch. A table has one writer
+at a time, who offers batches in rising order.
 """
 
 from collections.abc import Callable, Collection
@@ -12,30 +13,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwater.functions.dates import month_start
 from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import no_rows
 from tillwater.sources.workspace import checkpoint
 
 _MARKER = "_COMMITTED"
+# What Spark calls the folder of a partition whose value is null.
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partitioning(NamedTuple):
-    """A folder name, and a never-null, path-safe label that takes a bounded number of values."""
+    """A partition column: a date or whole number that takes a bounded number of values."""
 
     name: str
-    label: Column
+    value: Column
+
+    @property
+    def label(self) -> Column:
+        """The value as it stands in the name of its folder."""
+        return F.coalesce(self.value.cast("string"), F.lit(NULL_LABEL))
 
 
 def by_month(day: Column) -> Partitioning:
     """One partition per calendar month, and one for rows without a date."""
-    label = F.substring_index(day.cast("date").cast("string"), "-", 2)
-    return Partitioning("month", F.coalesce(label, F.lit("undated")))
+    return Partitioning("month", month_start(day.cast("date")))
 
 
 def by_year(day: Column) -> Partitioning:
     """One partition per calendar year, and one for rows without a date."""
-    label = F.year(day.cast("date")).cast("string")
-    return Partitioning("year", F.coalesce(label, F.lit("undated")))
+    return Partitioning("year", F.year(day.cast("date")))
 
 
 class BatchFolders:
@@ -53,7 +60,14 @@ class BatchFolders:
 
     def batches(self) -> list[int]:
         """The committed batches, oldest first."""
-        return sorted(filter(self.has_batch, map(int, self._labels("", "batch"))))
+        return list(filter(self.has_batch, self._started_batches()))
+
+    def last_batch(self) -> int | None:
+        """The latest committed batch, if there is one."""
+        return next(filter(self.has_batch, reversed(self._started_batches())), None)
+
+    def _started_batches(self) -> list[int]:
+        return sorted(map(int, self._labels("", "batch")))
 
     def _labels(self, relative: str, name: str) -> list[str]:
         entries = (entry.partition("=") for entry in self._folder.names(relative))
@@ -66,6 +80,9 @@ class BatchFolders:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, batch_id: int, rows: DataFrame, *partition_by: str) -> None:
+        last = self.last_batch()
+        if last is not None and batch_id < last:
+            raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at batch {last}")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}")
 
@@ -84,7 +101,8 @@ class PublishedResult(BatchFolders):
 
     def read(self) -> DataFrame:
         """The result of the latest committed batch."""
-        return self._read([f"batch={batch_id}" for batch_id in self.batches()[-1:]])
+        last = self.last_batch()
+        return self._read([] if last is None else [f"batch={last}"])
 
 
 class _PartitionedTable(BatchFolders):
@@ -114,8 +132,8 @@ class _PartitionedTable(BatchFolders):
 
     def _write_partitions(self, batch_id: int, rows: DataFrame) -> None:
         # No shuffle: each task writes its own share of every partition, however hot that is.
-        name, label = self.partitioning
-        self._write(batch_id, rows.select(*self.schema.names, label.alias(name)), name)
+        name, value = self.partitioning
+        self._write(batch_id, rows.select(*self.schema.names, value.alias(name)), name)
 
 
 class AppendTable(_PartitionedTable):

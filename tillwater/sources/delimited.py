@@ -14,6 +14,7 @@ from tillwater.functions.numbers import is_finite
 from tillwater.functions.parsing import parse_as
 from tillwater.functions.text import has_content
 from tillwater.schemas import PURCHASE_FIELDS, WATER_FILE, WATER_HEADERS
+from tillwater.sources.filesystem import Folder
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character. Spark's parser fails on
 # a line with more fields than maxColumns, which lines that ran together can reach at its default.
@@ -71,6 +72,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _all_files(spark).schema("line_text string").text(path)
 
 
+def source_file(spark: SparkSession, path: str) -> Column:
+    """For rows read from a path, the name of their file, with any folders below that path."""
+    root = Folder(spark, path).full_path
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below_root = F.when(file.startswith(root), F.substr(file, F.lit(len(root) + 1)))
+    return below_root.otherwise(F.substring_index(file, "/", -1)).alias("source_file")
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that arrive below a folder."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

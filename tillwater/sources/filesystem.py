@@ -1,5 +1,7 @@
 """Folder operations on any storage that Spark can reach, through Hadoop's FileSystem."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on the cluster's storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._storage = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -14,6 +17,11 @@ class Folder:
     def _below(self, relative: str):
         return self._new_path(self._root, relative) if relative else self._root
 
+    @property
+    def full_path(self) -> str:
+        """The path in one spelling: absolute, with its scheme and a closing slash."""
+        return self._storage.makeQualified(self._root).toString().rstrip("/") + "/"
+
     def exists(self, relative: str = "") -> bool:
         """Whether the folder, or the given entry below it, exists."""
         return self._storage.exists(self._below(relative))
@@ -38,9 +46,20 @@ class Folder:
         if not self._storage.rename(self._below(relative), self._below(destination)):
             raise OSError(f"Could not move {self._below(relative).toString()} to {destination}")
 
-    def create_temporary(self, relative: str) -> None:
-        """Create a new subfolder that goes away when the application ends."""
-        if self.exists(relative):
-            raise FileExistsError(f"{self._below(relative).toString()} already exists")
-        self.create(relative)
-        self._storage.deleteOnExit(self._below(relative))
+
+class TemporaryFolder(Folder):
+    """A new, empty folder below another, and the only kind that this library ever deletes.
+
+    It goes away at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._storage.deleteOnExit(self._root)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._storage.delete(self._root, True)

@@ -1,95 +1,53 @@
-"""Feed archived data to jobs that expect deliveries: as raw files, or as successive batches.
+"""Feed a table to jobs that expect deliveries: as successive batches, or as a stream of them.
 
-This is how a job is backfilled or rerun over history. Rows and lines pass through unchanged.
+This is how a job is backfilled or rerun over history. Rows pass through unchanged.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.text import has_content
-from tillwater.sources.filesystem import Folder
-from tillwater.sources.workspace import working_folder
+from tillwater.session import side_by_side
+from tillwater.sources.workspace import scratch_folder
 
-LINES_PER_PIECE = 1_000_000
 REPLAY_BATCHES = 3
 
-# Stands in for a lost or blank header, so that readers don't skip a data line in its place.
-_NAMELESS_HEADER = ","
 # Small row groups let all cores share a delivery that consists of few files.
 _ROW_GROUP_BYTES = 4 << 20
 
 
-def _with_header_per_piece(lines: DataFrame) -> DataFrame:
-    is_header = F.col("line_no") == 1
-    headers = (
-        lines.where(is_header & has_content(F.col("line_text")))
-        .groupBy("source_file")
-        .agg(F.min("line_text").alias("line_text"))
-    )
-    piece_headers = (
-        lines.select("source_file", "piece")
-        .distinct()
-        .join(headers, "source_file", "left")
-        .fillna({"line_text": _NAMELESS_HEADER})
-    )
-    return lines.where(~is_header).unionByName(piece_headers, allowMissingColumns=True)
-
-
-def restore_files(
-    lines: DataFrame, with_header: bool = False, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
-    """Write archived lines out as text, per source file in line order; return the new folder.
-
-    A long file is cut into pieces so that no task has to sort and write all of it.
-    ``with_header`` opens every piece with line 1 of its file.
-    """
-    folder = f"{working_folder(lines.sparkSession, 'restored')}/files"
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    pieces = lines.select("source_file", piece.alias("piece"), "line_no", "line_text")
-    if with_header:
-        pieces = _with_header_per_piece(pieces)
-    (
-        pieces.withColumn("source_file", F.url_encode("source_file"))
-        .repartition("source_file", "piece")
-        .sortWithinPartitions("source_file", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("source_file", "piece")
-        .text(folder)
-    )
-    return folder
-
-
-def _batch_number(rows: DataFrame, arrival: str, n_batches: int) -> Column:
-    shares = [step / n_batches for step in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    passed = (F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or [])
-    return sum((is_later.cast("int") for is_later in passed), F.lit(0))
-
-
 def successive_batches(
     rows: DataFrame, arrival: str, n_batches: int = REPLAY_BATCHES
 ) -> list[DataFrame]:
     """Cut rows into batches of about equal size along the never-null column ``arrival``."""
-    number = _batch_number(rows, arrival, n_batches)
-    return [rows.where(number == batch) for batch in range(n_batches)]
+    shares = [step / n_batches for step in range(1, n_batches)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    batches, remaining = [], rows
+    for cut in cuts or []:
+        is_due = F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType)
+        batches.append(remaining.where(is_due))
+        remaining = rows.where(~is_due)
+    return [*batches, remaining]
 
 
 def replay_as_stream(
     rows: DataFrame, arrival: str, n_batches: int = REPLAY_BATCHES
 ) -> Iterator[DataFrame]:
     """Deliver the same batches to an inbox one by one; yield its stream after each delivery."""
-    spark = rows.sparkSession
-    path = working_folder(spark, "replay")
-    numbered = rows.withColumn("delivery", _batch_number(rows, arrival, n_batches))
-    writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("delivery").parquet(f"{path}/waiting")
-
-    folder = Folder(spark, path)
-    folder.create("inbox")
-    inbox = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for batch in range(n_batches):
-        if folder.exists(f"waiting/delivery={batch}"):
-            folder.move(f"waiting/delivery={batch}", f"inbox/{batch}")
-        yield inbox.parquet(f"{path}/inbox")
+    spark, batches = rows.sparkSession, successive_batches(rows, arrival, n_batches)
+    with scratch_folder(spark, "replay") as folder:
+
+        def prepare(number: int) -> None:
+            writer = batches[number].write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(f"{folder.path}/waiting-{number}")
+
+        numbers = range(len(batches))
+        side_by_side(spark, [partial(prepare, number) for number in numbers])
+        folder.create("inbox")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        arrived = reader.parquet(f"{folder.path}/inbox")
+        for number in numbers:
+            folder.move(f"waiting-{number}", f"inbox/{number}")
+            yield arrived

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwater.sources.delimited import CSV_DIALECT
+from tillwater.sources.filesystem import Folder
 
 # Spark's CSV writer trims values unless told not to, which would merge names that differ.
 _FAITHFUL_CSV = {
@@ -19,6 +20,13 @@ def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output that would replace the input, or that the next run would read as input."""
+    source, target = (Folder(spark, path).full_path for path in (input_path, output_path))
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError(f"The output {output_path} overlaps the input {input_path}")
+
+
 def write_key_value_text(pairs: DataFrame, path: str, replace: bool = False) -> None:
     """Write two columns as headerless lines of key, tab, value. Keys must hold no tab."""
     key, value = pairs.columns

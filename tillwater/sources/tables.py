@@ -16,9 +16,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open Parquet under a table's declared schema, which saves the job that reads its footers."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    """Like ``read_as``, as a stream of the files that arrive below a folder, oldest first."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Open a table under its declared schema, which saves the job that would read its footers."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    """Open one table of a folder of tables."""
+    return read_as(spark, table_path(tables_dir, name), name)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,22 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.sources.filesystem import Folder
+from tillwater.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _temporary_subfolder(spark: SparkSession, parent: str, purpose: str) -> str:
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, parent).create_temporary(name)
-    return f"{parent.rstrip('/')}/{name}"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
@@ -28,25 +21,23 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = _temporary_subfolder(spark, Path(tempfile.gettempdir()).as_uri(), "tillwater")
+        folder = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "tillwater").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty folder on shared storage, for data needed only within a ``with`` block."""
+    return TemporaryFolder(spark, shared_folder(spark), purpose)
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return _temporary_subfolder(spark, shared_folder(spark), purpose)
+    """The path of a new, empty folder on shared storage that lasts until the application ends."""
+    return scratch_folder(spark, purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and keep them on shared storage for every later use."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def store_columns(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for large results whose readers want few columns."""
-    path = f"{working_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

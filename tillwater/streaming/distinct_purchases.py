@@ -26,7 +26,7 @@ def run_distinct_purchases(purchases: DataFrame, output_dir: str) -> DataFrame:
         table.append(batch_id, unseen_rows(table, batch, "date_achat"))
 
     fields = purchases.select(PURCHASE_FIELDS.names)
-    catch_up(output_dir, purchases=into_table(fields, table, append_new))
+    catch_up(table.spark, output_dir, purchases=into_table(fields, table, append_new))
     return table.read()
 
 

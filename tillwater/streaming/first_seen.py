@@ -2,26 +2,35 @@
 
 ``dropDuplicates`` without a watermark would keep a second copy of the whole table as state, and
 would shuffle every copy of a flooded row to one task. Here the table is its own memory: copies
-within a batch collapse before the shuffle, and only the stored days that the batch names are read.
+within a batch collapse before the shuffle, and only the stored days that the batch names take part.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.sources.batch_tables import AppendTable
-from tillwater.sources.workspace import checkpoint
+
+
+def _stored_on_days_of(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
+    """The stored rows that could equal one of ``rows``. One row per calendar day is collected."""
+    date = F.col(day).cast("date")
+    days = rows.select(date).distinct().select(table.partitioning.label, F.unix_date(day)).collect()
+    on_named_day = date.isNull() | F.unix_date(date).isin([number for _, number in days])
+    return table.read({label for label, _ in days}).where(on_named_day)
 
 
 def unseen_rows(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
     """The distinct rows that match no stored row in all of their own columns; null equals null.
 
-    ``day`` is the date or timestamp column from which the table's partitions are derived.
+    ``day`` is the date or timestamp column from which the table's partitions are derived. A single
+    aggregation does the work of both a ``distinct`` and an anti-join.
     """
-    rows = checkpoint(rows.distinct())
-    date = F.col(day).cast("date")
-    named = rows.select(table.partitioning.label, date.cast("string")).distinct().collect()
-    days = ", ".join(f"DATE '{text}'" for _, text in named if text) or "NULL"
-    on_named_day = date.isNull() | F.expr(f"CAST(`{day}` AS DATE) IN ({days})")
-    stored = table.read({label for label, _ in named}).where(on_named_day)
-    same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-    return rows.join(stored, same, "left_anti")
+    stored = _stored_on_days_of(table, rows, day).select(*rows.columns, F.lit(False))
+    return (
+        rows.withColumn("is_new", F.lit(True))
+        .union(stored)
+        .groupBy(rows.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.dates import wall_clock_time
-from tillwater.functions.numbers import total_in_cents
+from tillwater.functions.numbers import rounded_total
 from tillwater.sources.batch_tables import MergeTable, by_year
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
@@ -32,7 +32,7 @@ def hourly_totals(purchases: DataFrame) -> DataFrame:
         .withColumn("clock", F.timestamp_seconds(F.col("minute") * 60 + _HOURS_BEFORE_1970 * 3600))
         .withWatermark("clock", f"{ALLOWED_DELAY_HOURS + ALLOWED_DISORDER_HOURS} hours")
         .groupBy(F.window("clock", "1 hour"), "categorie")
-        .agg(F.count("*").alias("n_purchases"), total_in_cents("montant").alias("total_ventes"))
+        .agg(F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes"))
     )
     minute = (F.unix_seconds("window.start") / 60).cast("long") - _HOURS_BEFORE_1970 * 60
     hour_start = wall_clock_time(minute).alias("hour_start")
@@ -60,6 +60,7 @@ def run_hourly_sales(purchases: DataFrame, output_dir: str) -> DataFrame:
 
     side_output = untimely(purchases).writeStream.format("parquet")
     catch_up(
+        table.spark,
         output_dir,
         hourly=into_table(totals, table, merge).outputMode("update"),
         set_aside=side_output.option("path", f"{output_dir}/set_aside"),

@@ -43,7 +43,7 @@ def run_risk_alerts(
         alerts.append(batch_id, new.withColumn("n_earlier_risk_years", n_earlier))
 
     raised = revisions.where(alarming).select("revision_id", "issued_at", *WATER_KEY)
-    catch_up(output_dir, alerts=into_table(raised, alerts, append_new))
+    catch_up(alerts.spark, output_dir, alerts=into_table(raised, alerts, append_new))
     return alerts.read()
 
 

@@ -2,12 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwater.session import session_settings
 from tillwater.sources.batch_tables import BatchFolders
 from tillwater.sources.tables import no_rows
 
+# No output waits for a watermark here, so old state can wait for the next batch that has data.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def into_table(
     stream: DataFrame, table: BatchFolders, commit: Callable[[int, DataFrame], None]
@@ -35,7 +39,7 @@ def _refuse_dropped_rows(query: StreamingQuery) -> None:
         raise RuntimeError("Files came too far out of order; replay them into a new output folder")
 
 
-def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed all that has arrived.
 
     Progress is kept in the output folder, because batch ids only mean something beside the
@@ -43,9 +47,10 @@ def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     """
     running = []
     try:
-        for name, writer in writers.items():
-            writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
-            running.append(writer.trigger(availableNow=True).start())
+        with session_settings(spark, _STREAM_SETTINGS):
+            for name, writer in writers.items():
+                writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
+                running.append(writer.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
             _refuse_dropped_rows(query)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.plans.sales.totals import strict_totals
+from tillwater.sources.archive import restored_files
 from tillwater.sources.batch_tables import PublishedResult
 from tillwater.sources.delimited import read_lines, stream_lines
-from tillwater.sources.replay import REPLAY_BATCHES, restore_files
+from tillwater.sources.replay import REPLAY_BATCHES
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 from tillwater.streaming.runner import catch_up, into_table
@@ -19,13 +20,13 @@ def run_sales_totals(lines: DataFrame, output_dir: str) -> DataFrame:
     totals = strict_totals(lines)
     published = PublishedResult(lines.sparkSession, f"{output_dir}/totals", totals.schema)
     writer = into_table(totals, published, published.publish).outputMode("complete")
-    catch_up(output_dir, totals=writer)
+    catch_up(published.spark, output_dir, totals=writer)
     return published.read()
 
 
 def stream_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published totals after all raw purchase files have streamed in, a few at a time."""
-    files = restore_files(read_table(spark, tables_dir, "purchase_lines"))
-    files_per_batch = len(read_lines(spark, files).inputFiles()) // REPLAY_BATCHES + 1
-    lines = stream_lines(spark, files, files_per_batch)
-    return run_sales_totals(lines, working_folder(spark, "sales-totals"))
+    with restored_files(read_table(spark, tables_dir, "purchase_lines")) as files:
+        files_per_batch = len(read_lines(spark, files).inputFiles()) // REPLAY_BATCHES + 1
+        lines = stream_lines(spark, files, files_per_batch)
+        return run_sales_totals(lines, working_folder(spark, "sales-totals"))

@@ -1,9 +1,11 @@
 """When a purchase took place, and whether it arrived soon enough after that to be counted live."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.dates import wall_clock_minute, wall_clock_time
+from tillwater.functions.dates import time_since, wall_clock_minute
 from tillwater.operators.projection import with_columns_once
 
 ALLOWED_DELAY_HOURS = 24
@@ -15,16 +17,15 @@ def with_timeliness(purchases: DataFrame) -> DataFrame:
     The fault is ``untimed``, ``future_dated`` or ``late``. It depends on the row alone, so batch
     sizes can't change it and a mistyped date can't push a watermark forward.
     """
-    minute, received = F.col("minute"), F.col("received_at")
+    timed = purchases.withColumn("minute", wall_clock_minute(F.col("date_achat"), F.col("heure")))
+    timed = with_columns_once(timed, delay=time_since(F.col("minute"), F.col("received_at")))
+    delay = F.col("delay")
     fault = (
-        F.when(minute.isNull(), "untimed")
-        .when(received < wall_clock_time(minute), "future_dated")
-        .when(received > wall_clock_time(minute + 60 * ALLOWED_DELAY_HOURS), "late")
-    )
-    timed = with_columns_once(
-        purchases, minute=wall_clock_minute(F.col("date_achat"), F.col("heure"))
+        F.when(delay.isNull(), "untimed")
+        .when(delay < dt.timedelta(0), "future_dated")
+        .when(delay > dt.timedelta(hours=ALLOWED_DELAY_HOURS), "late")
     )
-    return timed.withColumn("fault", fault)
+    return timed.withColumn("fault", fault).drop("delay")
 
 
 def timely(purchases: DataFrame) -> DataFrame:

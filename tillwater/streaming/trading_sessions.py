@@ -59,10 +59,11 @@ def _extend_sessions(table: MergeTable, batch_id: int, purchases: DataFrame) ->
 
 def run_trading_sessions(purchases: DataFrame, output_dir: str) -> DataFrame:
     """Fold a stream's timely purchases into the stored sessions and return all, open ones too."""
-    span = Partitioning("span", F.floor(F.col("last_minute") / _SPAN_MINUTES).cast("string"))
+    span = Partitioning("span", F.floor(F.col("last_minute") / _SPAN_MINUTES))
     table = MergeTable(purchases.sparkSession, f"{output_dir}/sessions", _SCHEMA, span)
     located = timely(purchases).where(all_present("ville")).select("ville", "minute", "montant")
-    catch_up(output_dir, sessions=into_table(located, table, partial(_extend_sessions, table)))
+    writer = into_table(located, table, partial(_extend_sessions, table))
+    catch_up(table.spark, output_dir, sessions=writer)
     return table.read().select(
         "ville",
         wall_clock_time(F.col("first_minute")).alias("first_at"),

@@ -33,7 +33,7 @@ def run_yearly_figures(revisions: DataFrame, panel: DataFrame, output_dir: str)
     if not figures.has_batch(RevisedPanel.ORIGINAL):
         revised.start_from(panel)
         publish(RevisedPanel.ORIGINAL)
-    catch_up(output_dir, yearly=into_table(revisions, figures, revise_and_publish))
+    catch_up(spark, output_dir, yearly=into_table(revisions, figures, revise_and_publish))
     return figures.read()
 
 
