@@ -1,8 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,9 @@ SQL = {
     if module.__name__.endswith("_sql") and hasattr(module, name.upper())
 }
 
+# Comparing all pairs of rows, or calling Python once per row.
+_RUINOUS_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -156,9 +161,18 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert (len(got), differing[:3]) == (len(wanted), []), f"{len(differing)} rows differ"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(spark: SparkSession, name: str, tables_dir: str) -> None:
-    """A named query gives the columns, types and rows of its SQL."""
+    """A named query gives the columns, types and rows of its SQL, with no ruinous step."""
     result, expected = QUERIES[name](spark, tables_dir), run_sql(SQL[name], tables_dir)
+    plan = plan_of(result)
+    assert [step for step in _RUINOUS_STEPS if step in plan] == []
     columns = [(column, _DUCKDB_TYPES[kind]) for column, kind in result.dtypes]
     assert columns == list(zip(expected.columns, map(str, expected.types)))
     assert_rows(result, expected.fetchall())
