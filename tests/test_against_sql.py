@@ -12,11 +12,15 @@ SIZE_DEPENDENT = [
     "sales_report",
     "sales_top_categories_per_city",
     "sales_total_strict",
+    "stream_purchases_deduplicate",
+    "stream_water_risk_alerts",
+    "stream_water_yearly_evolution",
     "water_country_means",
     "water_measure_correlations",
     "water_panel_upsert",
     "water_per_capita_spread",
     "water_quality_violations",
+    "water_report",
     "water_revision_history",
     "water_risk_frontier",
     "water_similar_countries",

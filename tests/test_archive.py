@@ -30,12 +30,14 @@ def test_a_single_file_is_archived_under_its_own_name(spark, tmp_path):
 def test_restored_files_hold_the_archived_lines_in_order(spark, tmp_path):
     rows = archive(week=PURCHASE_LINES)
     shuffled = frame(spark, "purchase_lines", random.Random(2).sample(rows, len(rows)))
-    assert stored_lines(restore_files(shuffled, str(tmp_path), lines_per_piece=8)) == PURCHASE_LINES
+    with session_settings(spark, {"spark.tillwater.rowsPerTask": "8"}):
+        assert stored_lines(restore_files(shuffled, str(tmp_path))) == PURCHASE_LINES
 
 
 def test_every_piece_of_a_restored_file_gets_its_header(spark, tmp_path):
     raw = frame(spark, "water_lines", archive(file=["header", "a", "b", "c"]))
-    restored = restore_files(raw, str(tmp_path), with_header=True, lines_per_piece=2)
+    with session_settings(spark, {"spark.tillwater.rowsPerTask": "2"}):
+        restored = restore_files(raw, str(tmp_path), with_header=True)
     assert stored_lines(restored) == ["header", "a", "header", "b", "c"]
 
 

@@ -1,15 +1,28 @@
 """Streams give the result of one batch computation, wherever they are stopped and resumed."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
-from tests.support import SQL, assert_rows, deliver, purchase, run_sql, sale, write_table
+from tests.support import (
+    SQL,
+    assert_rows,
+    deliver,
+    frame,
+    purchase,
+    revision,
+    run_sql,
+    sale,
+    water,
+    write_table,
+)
 from tillwater.plans.sales.totals import category_totals
 from tillwater.schemas import TABLES
+from tillwater.session import session_settings
 from tillwater.sources.batch_tables import BatchFolders
 from tillwater.sources.delimited import stream_lines
 from tillwater.sources.tables import read_table
@@ -115,6 +128,15 @@ def test_untimely_rows_are_set_aside_and_do_not_move_the_watermark(spark, tmp_pa
     assert Counter(row.fault for row in set_aside) == {"future_dated": 1, "untimed": 1, "late": 1}
 
 
+def test_copies_are_found_on_quiet_and_on_busy_days_alike(spark, tmp_path, arrive):
+    busy = [purchase(montant=amount) for amount in range(20)]
+    stragglers = [purchase(date_achat=dt.date(2024, 3, 1)), purchase(date_achat=None)]
+    with session_settings(spark, {"spark.tillwater.broadcastBytes": "200"}):
+        for delivery in (busy[:15] + stragglers, busy[5:] + stragglers):
+            stored = run_distinct_purchases(arrive("purchases", delivery), str(tmp_path / "out"))
+    assert stored.count() == stored.distinct().count() == 22
+
+
 def test_a_late_purchase_bridges_two_stored_sessions(spark, tmp_path, arrive):
     def sessions(*times):
         stream = arrive("purchases", [purchase(heure=time) for time in times])
@@ -123,3 +145,41 @@ def test_a_late_purchase_bridges_two_stored_sessions(spark, tmp_path, arrive):
 
     assert len(sessions("08:00", "12:00", "14:01")) == 3
     assert sessions("10:00") == [("08:00", "12:00", 3), ("14:01", "14:01", 1)]
+
+
+def test_sessions_come_out_the_same_when_files_arrive_out_of_order(
+    spark, tmp_path, arrive, odd_tables_dir
+):
+    rows = sorted(odd_tables()["purchases"], key=lambda row: row["received_at"], reverse=True)
+    for delivery in (rows[:200:2], rows[200::2], rows[201::2], rows[1:200:2]):
+        sessions = run_trading_sessions(arrive("purchases", delivery), str(tmp_path / "out"))
+    assert_rows(sessions, run_sql(SQL["stream_city_trading_sessions"], odd_tables_dir).fetchall())
+
+
+def test_a_batch_rewrites_only_the_sessions_that_it_could_extend(spark, tmp_path, arrive):
+    for days in ([1, 5, 9], [13]):
+        stream = arrive("purchases", [purchase(date_achat=dt.date(2024, 3, day)) for day in days])
+        sessions = run_trading_sessions(stream, str(tmp_path / "out"))
+    assert sessions.count() == 4
+    assert spark.read.parquet(str(tmp_path / "out/sessions/batch=1")).count() == 2
+
+
+def test_the_hourly_stream_fails_rather_than_drop_rows_that_come_out_of_order(tmp_path, arrive):
+    def run(day: int) -> None:
+        delivery = [purchase(date_achat=dt.date(2024, 3, day))]
+        run_hourly_sales(arrive("purchases", delivery), str(tmp_path / "out"))
+
+    run(20)
+    run(21)
+    with pytest.raises(RuntimeError, match="out of order"):
+        run(1)
+
+
+@pytest.mark.parametrize("absurd", [1e30, math.inf, math.nan])
+def test_an_absurd_value_leaves_no_trace_once_it_is_revised(spark, tmp_path, arrive, absurd):
+    rows = [water("A", total_consumption=absurd), water("B", total_consumption=0.25)]
+    panel = frame(spark, "water_panel", [*rows, water("A", 2011)])
+    unknown = water("A", 2011, total_consumption=None, per_capita=None)
+    stream = arrive("water_revisions", [revision(1, 1, water("A")), revision(2, 1, unknown)])
+    figures = run_yearly_figures(stream, panel, str(tmp_path / "out"))
+    assert_rows(figures, [(2010, 10.25, 200.0, 2), (2011, None, None, 1)])

@@ -25,6 +25,9 @@ from tillwater.sources.workspace import working_folder
 ISSUE_ORDER = ["issued_at", "revision_id"]
 REVISED_PANEL = StructType([*WATER_PANEL, *(WATER_REVISIONS[name] for name in ISSUE_ORDER)])
 
+# In a stored table, the original panel comes before batch 0 of the revisions.
+PANEL_BATCH = -1
+
 
 def by_five_years() -> Partitioning:
     """Five-year periods, since revisions mostly touch recent years; implausible years share one."""
@@ -32,6 +35,12 @@ def by_five_years() -> Partitioning:
     return Partitioning("period", F.when(year.between(1950, 2099), F.floor(year / 5) * 5))
 
 
+def as_unrevised(panel: DataFrame) -> DataFrame:
+    """Panel rows with a null issue time and id, which sort before those of any revision."""
+    nulls = {name: F.lit(None).cast(REVISED_PANEL[name].dataType) for name in ISSUE_ORDER}
+    return panel.withColumns(nulls)
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The winning revision of each country-year; revisions without a full key are left out."""
     content = [name for name in revisions.columns if name not in (*WATER_KEY, *ISSUE_ORDER)]
@@ -59,9 +68,6 @@ class RevisedPanel:
     Revisions without a full key go to a quarantine beside the table.
     """
 
-    # The original panel comes before batch 0 of the revisions.
-    ORIGINAL = -1
-
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergeTable(spark, f"{path}/panel", REVISED_PANEL, by_five_years())
         self.quarantine = AppendTable(
@@ -70,8 +76,7 @@ class RevisedPanel:
 
     def start_from(self, panel: DataFrame) -> None:
         """Store the original panel. Does nothing the second time."""
-        unrevised = {name: F.lit(None).cast(REVISED_PANEL[name].dataType) for name in ISSUE_ORDER}
-        self.table.replace(self.ORIGINAL, panel.withColumns(unrevised))
+        self.table.replace(PANEL_BATCH, as_unrevised(panel))
 
     def revise(self, batch_id: int, revisions: DataFrame) -> None:
         """Merge a batch, rewriting only the periods it touches; a batch seen before is skipped."""

@@ -10,13 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwater import limits
 from tillwater.functions.text import has_content
 from tillwater.operators.joins import join_lookup
 from tillwater.schemas import ARCHIVED_LINES
 from tillwater.sources.delimited import read_lines, source_file
 from tillwater.sources.workspace import scratch_folder
 
-LINES_PER_PIECE = 1_000_000
+# Each core gets several pieces, so that pieces of uneven size still share the work evenly.
+_PIECES_PER_CORE = 4
+_SHORTEST_PIECE = 20_000
 
 # Stands in for a lost or blank header, so that readers don't skip a data line in its place.
 _NAMELESS_HEADER = ","
@@ -62,16 +65,20 @@ def _with_header_per_piece(lines: DataFrame) -> DataFrame:
     return lines.where(~is_header).unionByName(piece_headers, allowMissingColumns=True)
 
 
-def restore_files(
-    lines: DataFrame, folder: str, with_header: bool = False, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
+def _lines_per_piece(lines: DataFrame) -> int:
+    spark = lines.sparkSession
+    even_share = lines.count() // (_PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(max(even_share, _SHORTEST_PIECE), limits.rows_per_task(spark))
+
+
+def restore_files(lines: DataFrame, folder: str, with_header: bool = False) -> str:
     """Write archived lines as text below a folder, per source file in line order; return the path.
 
     A long file is cut into pieces so that no task has to sort and write all of it.
     ``with_header`` opens every piece with line 1 of its file.
     """
     path = f"{folder}/files"
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
+    piece = F.floor((F.col("line_no") - 1) / _lines_per_piece(lines))
     pieces = lines.select("source_file", piece.alias("piece"), "line_no", "line_text")
     if with_header:
         pieces = _with_header_per_piece(pieces)

@@ -180,10 +180,6 @@ class MergeTable(_PartitionedTable):
         """The current rows of all partitions, or of the given ones."""
         return self._read([folders[-1] for folders in self._histories(labels)])
 
-    def labels_replaced_by(self, batch_id: int) -> list[str]:
-        """The partitions that a batch rewrote."""
-        return self._labels(f"batch={batch_id}", self.partitioning.name)
-
     def superseded_paths(self) -> list[str]:
         """Folders that no new reader will open, for a retention job to expire."""
         return [f"{self.path}/{old}" for folders in self._histories(None) for old in folders[:-1]]

@@ -2,21 +2,43 @@
 
 ``dropDuplicates`` without a watermark would keep a second copy of the whole table as state, and
 would shuffle every copy of a flooded row to one task. Here the table is its own memory: copies
-within a batch collapse before the shuffle, and only the stored days that the batch names take part.
+within a batch collapse before the shuffle, and only stored rows that might match take part in it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater import limits
 from tillwater.sources.batch_tables import AppendTable
 
+_BYTES_PER_HASH = 40
+_UNDATED = -(1 << 31)
 
-def _stored_on_days_of(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
-    """The stored rows that could equal one of ``rows``. One row per calendar day is collected."""
+
+def _possible_matches(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
+    """The stored rows that might equal one of ``rows``. One count per calendar day is collected.
+
+    A batch has most of its rows on a few days and stragglers on many. Lest each straggler drag a
+    whole stored day into the shuffle, the hashes of the quietest days are broadcast, as many as
+    fit, and sift those days where they lie.
+    """
     date = F.col(day).cast("date")
-    days = rows.select(date).distinct().select(table.partitioning.label, F.unix_date(day)).collect()
-    on_named_day = date.isNull() | F.unix_date(date).isin([number for _, number in days])
-    return table.read({label for label, _ in days}).where(on_named_day)
+    day_number = F.coalesce(F.unix_date(date), F.lit(_UNDATED))
+    per_day = rows.groupBy(date.alias(day)).count()
+    days = sorted(per_day.select("count", day_number, table.partitioning.label).collect())
+
+    stored_labels, quiet_days, busy_days = table.partitions(), [], []
+    room = limits.broadcast_bytes(table.spark) // _BYTES_PER_HASH
+    for n_rows, number, label in days:
+        if label in stored_labels:
+            room -= n_rows
+            (quiet_days if room >= 0 else busy_days).append(number)
+
+    stored = table.read({label for _, _, label in days}).select(rows.columns)
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = F.broadcast(rows.where(day_number.isin(quiet_days)).select(row_hash.alias("_hash")))
+    sifted = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    return sifted.union(stored.where(day_number.isin(busy_days)))
 
 
 def unseen_rows(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
@@ -25,10 +47,11 @@ def unseen_rows(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
     ``day`` is the date or timestamp column from which the table's partitions are derived. A single
     aggregation does the work of both a ``distinct`` and an anti-join.
     """
-    stored = _stored_on_days_of(table, rows, day).select(*rows.columns, F.lit(False))
+    if table.last_batch() is None:
+        return rows.distinct()
     return (
         rows.withColumn("is_new", F.lit(True))
-        .union(stored)
+        .union(_possible_matches(table, rows, day).withColumn("is_new", F.lit(False)))
         .groupBy(rows.columns)
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")

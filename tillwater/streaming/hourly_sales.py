@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.dates import wall_clock_time
 from tillwater.functions.numbers import rounded_total
-from tillwater.sources.batch_tables import MergeTable, by_year
+from tillwater.sources.batch_tables import MergeTable, by_month
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -51,9 +51,8 @@ def run_hourly_sales(purchases: DataFrame, output_dir: str) -> DataFrame:
     Returns the hourly table, hours that are still open included.
     """
     totals = hourly_totals(purchases)
-    table = MergeTable(
-        purchases.sparkSession, f"{output_dir}/hourly", totals.schema, by_year(F.col("hour_start"))
-    )
+    months = by_month(F.col("hour_start"))
+    table = MergeTable(purchases.sparkSession, f"{output_dir}/hourly", totals.schema, months)
 
     def merge(batch_id: int, updated: DataFrame) -> None:
         table.merge(batch_id, updated, _with_updates)

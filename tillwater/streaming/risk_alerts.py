@@ -51,6 +51,7 @@ def stream_water_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored alerts after all revisions have streamed in."""
     output_dir = working_folder(spark, "risk-alerts")
     panel = read_table(spark, tables_dir, "water_panel")
-    for arrived in replay_as_stream(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
+    revisions = read_table(spark, tables_dir, "water_revisions")
+    for arrived in replay_as_stream(revisions, "revision_id"):
         alerts = run_risk_alerts(arrived, panel, output_dir)
     return alerts

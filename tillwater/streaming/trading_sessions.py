@@ -1,8 +1,9 @@
 """Each city's periods of uninterrupted trading, derived from the purchase stream.
 
 Spark's session windows only release a session once it has ended, and a busy city's may never end.
-So the stored table itself holds the open sessions, and each batch extends or joins them. That also
-makes the result independent of the order in which purchases arrive.
+So the stored table itself holds the open sessions, in a partition that each batch rewrites. Those
+that no timely purchase can reach any more move to a partition named after a minute by which they
+had all ended. Only a batch that comes out of order reopens one, so order never changes the result.
 """
 
 from functools import partial
@@ -10,21 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.dates import MINUTES_PER_DAY, wall_clock_time
+from tillwater.functions.dates import wall_clock_time
 from tillwater.functions.nulls import all_present
 from tillwater.functions.numbers import round_cents, sum_amounts
 from tillwater.operators.intervals import merge_intervals
-from tillwater.sources.batch_tables import MergeTable, Partitioning
+from tillwater.sources.batch_tables import NULL_LABEL, MergeTable, Partitioning
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
-from tillwater.sources.workspace import checkpoint, working_folder
+from tillwater.sources.workspace import working_folder
 from tillwater.streaming.runner import catch_up, into_table
-from tillwater.streaming.timeliness import timely
+from tillwater.streaming.timeliness import ALLOWED_DELAY_HOURS, timely
 
 LONGEST_PAUSE_MINUTES = 120
 
-# Sessions are stored by the span in which they end: a batch can only extend recent ones.
-_SPAN_MINUTES = 64 * MINUTES_PER_DAY
 _SCHEMA = "ville string, first_minute long, last_minute long, n_purchases long, montant double"
 
 
@@ -41,26 +40,27 @@ def _fragments(purchases: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(table: MergeTable, batch_id: int, purchases: DataFrame) -> None:
-    fragments = checkpoint(_fragments(purchases))
-    earliest = fragments.agg(F.min("first_minute")).first()[0]
+    earliest, latest = purchases.agg(F.min("minute"), F.max("minute")).first()
     if earliest is None:
         return
-    first_span = (earliest - LONGEST_PAUSE_MINUTES) // _SPAN_MINUTES
-    within_reach = [span for span in table.partitions() if int(span) >= first_span]
+    settled_by = latest - 60 * ALLOWED_DELAY_HOURS - LONGEST_PAUSE_MINUTES - 1
+    reach = min(earliest - LONGEST_PAUSE_MINUTES, settled_by)
+    reopened = [label for label in table.partitions() if label == NULL_LABEL or int(label) >= reach]
     sessions = merge_intervals(
-        table.read(within_reach).unionByName(fragments),
+        table.read(reopened).unionByName(_fragments(purchases)),
         ["ville"],
         ("first_minute", "last_minute"),
         LONGEST_PAUSE_MINUTES,
         [F.sum("n_purchases").alias("n_purchases"), sum_amounts("montant").alias("montant")],
     )
-    table.replace(batch_id, sessions, within_reach)
+    ended_by = F.when(F.col("last_minute") <= settled_by, settled_by)
+    table.replace(batch_id, sessions.withColumn("ended_by", ended_by), reopened)
 
 
 def run_trading_sessions(purchases: DataFrame, output_dir: str) -> DataFrame:
     """Fold a stream's timely purchases into the stored sessions and return all, open ones too."""
-    span = Partitioning("span", F.floor(F.col("last_minute") / _SPAN_MINUTES))
-    table = MergeTable(purchases.sparkSession, f"{output_dir}/sessions", _SCHEMA, span)
+    by_end = Partitioning("ended_by", F.col("ended_by"))
+    table = MergeTable(purchases.sparkSession, f"{output_dir}/sessions", _SCHEMA, by_end)
     located = timely(purchases).where(all_present("ville")).select("ville", "minute", "montant")
     writer = into_table(located, table, partial(_extend_sessions, table))
     catch_up(table.spark, output_dir, sessions=writer)

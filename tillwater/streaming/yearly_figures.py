@@ -1,46 +1,118 @@
 """The yearly water figures, kept current as revisions stream in.
 
-Replaced values are taken back by summing the touched periods afresh from the revised panel.
-Subtracting them from running sums would let rounding errors, or one infinite value, stay for good.
+A ledger records what every version of a country-year adds to its year. A batch looks up the keys
+that it names, takes back what their last version added and adds the new one. The ledger is never
+rewritten, and only the versions of those keys are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwater.plans.water.report import yearly_evolution
-from tillwater.plans.water.revisions import RevisedPanel
-from tillwater.sources.batch_tables import PublishedResult
+from tillwater.functions.nulls import all_present
+from tillwater.operators.joins import Lookup
+from tillwater.plans.water.revisions import (
+    ISSUE_ORDER,
+    PANEL_BATCH,
+    as_unrevised,
+    by_five_years,
+    latest_revisions,
+)
+from tillwater.schemas import WATER_KEY
+from tillwater.sources.batch_tables import AppendTable, PublishedResult
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 from tillwater.streaming.runner import catch_up, into_table
 
+_MEASURES = ["total_consumption", "per_capita"]
+_SUMS = ["n_rows", "n_countries", *(f"n_{name}" for name in _MEASURES), *_MEASURES]
+
+
+def _contributions(rows: DataFrame) -> DataFrame:
+    """What the rows of each key and version add to their year."""
+    return rows.groupBy(*WATER_KEY, *ISSUE_ORDER).agg(
+        F.count("*").alias("n_rows"),
+        F.count("country").alias("n_countries"),
+        *(F.count(name).alias(f"n_{name}") for name in _MEASURES),
+        *(F.sum(name).alias(name) for name in _MEASURES),
+    )
+
+
+def _corrections(recorded: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per key, the version that holds now, and with a minus sign the one that held before."""
+    version = F.struct(*ISSUE_ORDER, *_SUMS)
+    before, after = F.max(F.when(F.col("is_recorded"), version)), F.max(version)
+    signed = ((F.col("sign") * F.col("version")[name]).alias(name) for name in _SUMS)
+    return (
+        recorded.withColumn("is_recorded", F.lit(True))
+        .unionByName(offered, allowMissingColumns=True)
+        .groupBy(WATER_KEY)
+        .agg(F.create_map(F.lit(-1), before, F.lit(1), after).alias("versions"))
+        .select("report_year", F.explode("versions").alias("sign", "version"))
+        .where(all_present("version"))
+        .select("report_year", *signed)
+    )
+
+
+def _terms(contributions: DataFrame) -> DataFrame:
+    """Contributions as terms of the running sums, which are kept apart by order of magnitude.
+
+    A sum that holds no row any more is dropped, so an absurd or infinite value leaves no trace in
+    the ordinary sums once it is taken back.
+    """
+    magnitude = F.rint(F.log10(F.greatest(F.lit(1.0), *map(F.abs, _MEASURES))) / 4)
+    return contributions.select("report_year", magnitude.alias("magnitude"), *_SUMS)
+
+
+def _figures(terms: DataFrame) -> DataFrame:
+    """The rounded figures of each year, and the ``sums`` from which the next batch carries on."""
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col(f"n_{measure}") > 0, F.col(measure)))
+
+    mean_per_capita = F.try_divide(total("per_capita"), F.sum("n_per_capita"))
+    return (
+        terms.groupBy("report_year", "magnitude")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .where(F.col("n_rows") > 0)
+        .groupBy("report_year")
+        .agg(
+            F.round(total("total_consumption"), 2).alias("total_consumption"),
+            F.round(mean_per_capita, 1).alias("mean_per_capita"),
+            F.sum("n_countries").alias("n_countries"),
+            F.collect_list(F.struct("magnitude", *_SUMS)).alias("sums"),
+        )
+    )
+
 
 def run_yearly_figures(revisions: DataFrame, panel: DataFrame, output_dir: str) -> DataFrame:
     """Start from the panel, apply each batch of revisions and publish; return the last figures."""
-    spark = revisions.sparkSession
-    revised = RevisedPanel(spark, output_dir)
-    figures = PublishedResult(spark, f"{output_dir}/yearly", yearly_evolution(panel).schema)
-
-    def publish(batch_id: int) -> None:
-        periods = revised.table.labels_replaced_by(batch_id)
-        unchanged = figures.read().where(~revised.table.partitioning.label.isin(periods))
-        figures.publish(batch_id, unchanged.union(yearly_evolution(revised.table.read(periods))))
+    spark, original = revisions.sparkSession, _contributions(as_unrevised(panel))
+    ledger = AppendTable(spark, f"{output_dir}/ledger", original.schema, by_five_years())
+    figures = PublishedResult(spark, f"{output_dir}/yearly", _figures(_terms(original)).schema)
 
-    def revise_and_publish(batch_id: int, batch: DataFrame) -> None:
-        revised.revise(batch_id, batch)
-        publish(batch_id)
+    # The ledger is written last, so that a repeated batch never finds itself in it.
+    def revise(batch_id: int, batch: DataFrame) -> None:
+        offered = Lookup(_contributions(latest_revisions(batch)), WATER_KEY)
+        recorded = offered.join_to(ledger.read(ledger.labels_of(offered.rows)), "left_semi")
+        carried = figures.read().select("report_year", F.inline("sums"))
+        corrections = _terms(_corrections(recorded, offered.rows))
+        figures.publish(batch_id, _figures(carried.union(corrections)))
+        ledger.append(batch_id, offered.rows)
 
-    if not figures.has_batch(RevisedPanel.ORIGINAL):
-        revised.start_from(panel)
-        publish(RevisedPanel.ORIGINAL)
-    catch_up(spark, output_dir, yearly=into_table(revisions, figures, revise_and_publish))
-    return figures.read()
+    if not figures.has_batch(PANEL_BATCH):
+        ledger.append(PANEL_BATCH, original)
+        figures.publish(PANEL_BATCH, _figures(_terms(ledger.read())))
+    needed = revisions.select(*WATER_KEY, *ISSUE_ORDER, *_MEASURES)
+    catch_up(spark, output_dir, yearly=into_table(needed, ledger, revise))
+    return figures.read().drop("sums")
 
 
 def stream_water_yearly_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published yearly figures after all revisions have streamed in."""
     output_dir = working_folder(spark, "yearly-figures")
     panel = read_table(spark, tables_dir, "water_panel")
-    for arrived in replay_as_stream(read_table(spark, tables_dir, "water_revisions"), "revision_id"):
+    revisions = read_table(spark, tables_dir, "water_revisions")
+    for arrived in replay_as_stream(revisions, "revision_id"):
         figures = run_yearly_figures(arrived, panel, output_dir)
     return figures
