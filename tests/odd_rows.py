@@ -75,7 +75,8 @@ _CATEGORIES = [
     "",
     "remark " * 400,
 ]
-_TIMES = ["00:00", "08:00", "10:00", "12:01", "22:30", "23:59", "24:00", "9:05", " 11:20", "10:00\n"]
+_BAD_TIMES = ["24:00", "9:05", " 11:20", "10:00\n"]
+_TIMES = ["00:00", "08:00", "10:00", "12:01", "22:30", "23:59", *_BAD_TIMES]
 _AMOUNTS = [0.0, -0.125, -3.5, 1.005, 2.5, 2.5, 4.0, 5.25, 7.0, 9.99, 12.0, 12.0, 14.0, 9999.99]
 _DAYS = [
     *(dt.date(2023, 12, 27) + dt.timedelta(days) for days in (0, 1, 4, 5, 6, 10, 11, 40)),
@@ -147,7 +148,8 @@ def odd_tables() -> dict[str, list[dict]]:
     return {
         "purchases": _purchases(draw),
         "purchase_lines": archive(
-            **{"week 1=a.txt": PURCHASE_LINES, "_wéek/2": PURCHASE_LINES[::3], "empty": [""]}
+            **{"week 1=a.txt": PURCHASE_LINES, "_wéek/2": PURCHASE_LINES[::3], "empty": [""]},
+            **{"half sent._COPYING_": PURCHASE_LINES[:1]},
         ),
         "water_panel": [*panel, *panel[:20], {}, {"country": "Silent", "report_year": 2005}],
         "water_lines": [*water_lines, *archive(lost_header=["", WATER_LINES[3]])[1:]],

@@ -5,7 +5,7 @@ import random
 from tests.odd_rows import PURCHASE_LINES
 from tests.support import archive, assert_rows, deliver, frame, stored_lines
 from tillwater.session import session_settings
-from tillwater.sources.archive import number_lines, restore_files, restored_files
+from tillwater.sources.archive import archive_files, restore_files, restored_files
 from tillwater.sources.filesystem import Folder
 
 
@@ -14,7 +14,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_
     inbox = deliver(tmp_path / "in box", **files)
     deliver(tmp_path / "in box" / "nested", long=PURCHASE_LINES)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        numbered = number_lines(spark, inbox).collect()
+        numbered = archive_files(spark, inbox, str(tmp_path / "out")).collect()
 
     expected = archive(**files, **{"nested/long": PURCHASE_LINES})
     assert_rows([row[1:] for row in numbered], [line.values() for line in expected])
@@ -23,7 +23,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_
 
 def test_a_single_file_is_archived_under_its_own_name(spark, tmp_path):
     deliver(tmp_path, week=["only"])
-    numbered = number_lines(spark, f"file://{tmp_path}/week")
+    numbered = archive_files(spark, f"file://{tmp_path}/week", str(tmp_path / "out"))
     assert_rows(numbered.drop("line_id"), [("week", 1, "only")])
 
 

@@ -71,8 +71,9 @@ def test_archived_files_feed_the_named_queries(spark, tmp_path):
     source = deliver(tmp_path / "in", week=[sale("Hats", "2.5"), sale("Hats", "n/a")])
     tables, rejected = str(tmp_path / "tables"), str(tmp_path / "tables" / "rejected")
     assert main(["archive", source, f"{tables}/purchase_lines.parquet"]) == 0
-    assert main(["query", "purchase_lines_quarantine", tables, "--output", tables, "--replace"]) == 1
-    assert main(["query", "purchase_lines_quarantine", tables, "--output", rejected]) == 0
+    query = ["query", "purchase_lines_quarantine", tables]
+    assert main([*query, "--output", tables, "--replace"]) == 1
+    assert main([*query, "--output", rejected]) == 0
     found = spark.read.parquet(rejected).select("source_file", "line_no", "reason")
     assert_rows(found, [("week", 2, "bad_amount")])
 

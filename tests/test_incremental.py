@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import archive, assert_rows, frame, purchase, revision, water
+from tests.support import archive, assert_rows, deliver, frame, purchase, revision, water
 from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
 from tillwater.plans.water.revisions import RevisedPanel
 from tillwater.sources.batch_tables import NULL_LABEL
+from tillwater.sources.delimited import read_new_files
+from tillwater.sources.tables import small_table
 
 
 def line(day: str, amount: float) -> str:
@@ -45,6 +47,13 @@ def test_history_loads_each_file_once_even_after_a_stop(spark, tmp_path, stop_be
     assert data_files(tmp_path, f"month={NULL_LABEL}")
 
 
+def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path):
+    # Made up to fail if it were read: the name promises compression that the content lacks.
+    inbox = deliver(tmp_path, **{"old.gz": ["plain text"], "new week": ["a line"]})
+    known = small_table(spark, [["old.gz"]], "source_file string")
+    assert_rows(read_new_files(spark, inbox, known), [("new week", "a line")])
+
+
 def test_daily_totals_skip_repeated_batches_and_round_once(spark, tmp_path, stop_before_commit):
     old_day = dt.date(2023, 5, 1)
     first = frame(spark, "purchases", [purchase(montant=0.004), purchase(date_achat=old_day)])

@@ -158,7 +158,8 @@ def test_clusters_do_not_depend_on_partitioning(spark):
 
 
 def test_unit_effects_equal_least_squares_in_each_component(spark, either_method):
-    components = [["Ax", "Ax", "Ay", "Bx", "By", "By", "Cy", "Cz", "Dz"], ["Ev", "Fv", "Fv"], ["Gw"]]
+    chain = ["Ax", "Ax", "Ay", "Bx", "By", "By", "Cy", "Cz", "Dz"]
+    components = [chain, ["Ev", "Fv", "Fv"], ["Gw"]]
     random, rows, expected = np.random.default_rng(4), [], []
     for cells in components:
         units, items = (sorted({cell[side] for cell in cells}) for side in (0, 1))

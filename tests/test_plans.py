@@ -8,7 +8,7 @@ import pytest
 from tests.support import QUERIES, deliver, plan_of
 from tillwater.operators.joins import Lookup
 from tillwater.operators.ordering import top_per_group
-from tillwater.sources.archive import number_lines
+from tillwater.sources.archive import _numbered_lines
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import shared_folder
 
@@ -81,7 +81,7 @@ def test_a_small_lookup_spares_the_large_side_a_shuffle(spark, sample_tables):
 
 
 def test_numbering_lines_shuffles_none_of_them(spark, tmp_path):
-    assert "Exchange" not in steps_of(number_lines(spark, deliver(tmp_path, week=["a", "b"])))
+    assert "Exchange" not in steps_of(_numbered_lines(spark, deliver(tmp_path, week=["a", "b"])))
 
 
 def test_a_cluster_gets_no_machine_local_working_folder():

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import archive, assert_rows, deliver, frame, purchase, sale, stored_lines
 from tillwater.plans.sales import lines, rejects, timeline, totals
+from tillwater.sources.delimited import typed_purchases
 
 
 @pytest.mark.parametrize(
@@ -28,7 +29,7 @@ from tillwater.plans.sales import lines, rejects, timeline, totals
 def test_where_strict_and_lenient_rules_part(spark, line, strict, lenient):
     raw = frame(spark, "purchase_lines", archive(week=[line]))
     assert_rows(lines.strict_sales(raw), strict)
-    assert_rows(lines.typed_purchases(raw).select("categorie", "montant"), lenient)
+    assert_rows(typed_purchases(raw).select("categorie", "montant"), lenient)
 
 
 def test_every_line_is_either_kept_or_quarantined(spark, tmp_path, capsys):

@@ -171,8 +171,9 @@ def test_the_hourly_stream_fails_rather_than_drop_rows_that_come_out_of_order(tm
 
     run(20)
     run(21)
-    with pytest.raises(RuntimeError, match="out of order"):
-        run(1)
+    for day in (1, 22):
+        with pytest.raises(RuntimeError, match="out of order"):
+            run(day)
 
 
 @pytest.mark.parametrize("absurd", [1e30, math.inf, math.nan])

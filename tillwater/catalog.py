@@ -1,4 +1,4 @@
-"""The named queries: every public function of the job modules that takes ``(spark, tables_dir)``."""
+"""The named queries: each public function of a job module that takes ``(spark, tables_dir)``."""
 
 import importlib
 import inspect

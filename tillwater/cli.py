@@ -17,8 +17,8 @@ from tillwater.plans.water.report import run_readback, run_water_report
 from tillwater.plans.water.revisions import RevisedPanel
 from tillwater.reporting import preview, report
 from tillwater.session import build_session
-from tillwater.sources.archive import number_lines
-from tillwater.sources.delimited import read_lines, source_file, stream_lines
+from tillwater.sources.archive import archive_files
+from tillwater.sources.delimited import read_new_files, stream_lines
 from tillwater.sources.sinks import require_apart, store_parquet
 from tillwater.sources.tables import read_as, stream_as
 from tillwater.streaming.distinct_purchases import run_distinct_purchases
@@ -62,7 +62,7 @@ def water_readback(spark: SparkSession, args: Namespace) -> None:
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Store raw text files as a table of numbered lines, which the named queries read."""
-    stored = store_parquet(number_lines(spark, args.input), args.output, args.replace)
+    stored = archive_files(spark, args.input, args.output, args.replace)
     report("Lines archived", stored.count())
 
 
@@ -71,7 +71,7 @@ def append_files(spark: SparkSession, args: Namespace) -> None:
     history = PurchaseHistory(spark, args.output)
     if args.start_from:
         history.start_from(read_as(spark, args.start_from, "purchases"))
-    history.load(read_lines(spark, args.input).select(source_file(spark, args.input), "line_text"))
+    history.load(read_new_files(spark, args.input, history.loaded_files()))
     report("Files loaded so far", history.loaded_files().count())
 
 

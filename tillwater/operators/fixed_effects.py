@@ -21,6 +21,8 @@ from tillwater.sources.workspace import checkpoint
 RELATIVE_TOLERANCE = 1e-11
 MOST_STEPS = 10_000
 
+_ENTRY_SCHEMA = "row long, column long, entry double"
+
 
 def _weighted_mean(value: Column) -> Column:
     return F.sum(F.col("n") * value) / F.sum("n")
@@ -51,7 +53,7 @@ def _solve_directly(cells: DataFrame, items: list[str]) -> DataFrame:
         .groupBy("unit")
         .agg(F.collect_list(F.struct("number", "n", "mean")).alias("cells"))
         .select("cells")
-        .mapInArrow(lambda part: _partial_system(part, n_items), "row long, column long, entry double")
+        .mapInArrow(lambda part: _partial_system(part, n_items), _ENTRY_SCHEMA)
         .groupBy("row", "column")
         .agg(F.sum("entry"))
     )
@@ -138,7 +140,8 @@ def unit_effects(rows: DataFrame, unit: str, item: str, value: Column) -> DataFr
     )
     most_items = limits.dense_unknowns(rows.sparkSession)
     items = sorted(row.item for row in cells.select("item").distinct().take(most_items + 1))
-    solved = _solve_directly(cells, items) if len(items) <= most_items else _solve_iteratively(cells)
+    has_few_items = len(items) <= most_items
+    solved = _solve_directly(cells, items) if has_few_items else _solve_iteratively(cells)
 
     remainder = _weighted_mean(F.col("mean") - F.col("item_effect"))
     units = solved.groupBy("unit", "component").agg(

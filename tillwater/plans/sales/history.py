@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from tillwater.functions.dates import month_start
 from tillwater.functions.numbers import round_cents, rounded_total, sum_amounts
 from tillwater.operators.joins import Lookup
-from tillwater.plans.sales.lines import typed_purchases
 from tillwater.schemas import ARCHIVED_LINES, PURCHASE_FIELDS
 from tillwater.sources.batch_tables import AppendTable, MergeTable, by_month, by_year
+from tillwater.sources.delimited import typed_purchases
 from tillwater.sources.replay import successive_batches
 from tillwater.sources.sinks import store_parquet
 from tillwater.sources.tables import no_rows, read_table

@@ -11,7 +11,8 @@ from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint
 
 _NEARBY_DAYS = 14
-_THIN_SHARE = 0.02
+# A day is thin if it has under this share of what each of the busiest days has.
+_THIN_SHARE, _BUSY_DAYS = 0.02, 28
 
 
 def _daily_sales(purchases: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def _trading_days(daily: DataFrame) -> np.ndarray:
     counts = daily.groupBy("day").agg(F.sum("n").alias("n")).toArrow().sort_by("day")
     days, n = counts["day"].to_numpy(), counts["n"].to_numpy()
     n_nearby = days.searchsorted(days + _NEARBY_DAYS) - days.searchsorted(days - _NEARBY_DAYS)
-    days, n = days[n_nearby > _NEARBY_DAYS / 2], n[n_nearby > _NEARBY_DAYS / 2]
-    busiest = np.sort(n)[-2 * _NEARBY_DAYS :]
-    return days[n >= _THIN_SHARE * busiest[:1].sum()]
+    has_company = n_nearby > _NEARBY_DAYS / 2
+    on_a_busy_day = min(np.sort(n[has_company])[-_BUSY_DAYS:], default=0)
+    return days[has_company & (n >= _THIN_SHARE * on_a_busy_day)]
 
 
 def level_shifts(purchases: DataFrame, rule: StepRule = StepRule()) -> DataFrame:

@@ -15,7 +15,7 @@ from tillwater.functions.text import has_content, strip_padding
 from tillwater.operators.projection import with_columns_once
 from tillwater.reporting import report
 from tillwater.schemas import PURCHASE_FIELDS
-from tillwater.sources.delimited import parse_lines
+from tillwater.sources.delimited import typed_purchases
 from tillwater.sources.sinks import store_parquet
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -76,11 +76,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The six typed fields of every line that is not blank."""
-    return parse_lines(lines, "\t", PURCHASE_FIELDS, keep)
-
-
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store the rejected lines for repair and report how many there are per reason."""
     stored = store_parquet(rejected_lines(lines), path)

@@ -12,7 +12,7 @@ from tillwater.operators.projection import with_columns_once
 from tillwater.plans.sales import lines, totals
 from tillwater.sources import sinks
 from tillwater.sources.archive import restore_files
-from tillwater.sources.delimited import read_lines, read_purchase_files
+from tillwater.sources.delimited import read_lines, read_purchase_files, typed_purchases
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 
@@ -64,7 +64,7 @@ def arity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positional_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category and amount of those lines, the amount still as text."""
+    """Category and amount, still as text, of each line with enough fields for the strict job."""
     return _with_enough_fields(spark, tables_dir).select(
         "line_id",
         F.get("fields", lines.CATEGORY_FIELD).alias("categorie"),
@@ -74,7 +74,7 @@ def positional_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_amount_null_bad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category and amount of every line under the lenient rules: a bad amount is null."""
-    typed = lines.typed_purchases(_archive(spark, tables_dir), keep=["line_id"])
+    typed = typed_purchases(_archive(spark, tables_dir), keep=["line_id"])
     return typed.select("line_id", "categorie", "montant")
 
 
@@ -90,11 +90,11 @@ def rounding_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_total_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and total per category under the lenient rules, before ordering and storing."""
-    return totals.category_totals(lines.typed_purchases(_archive(spark, tables_dir)))
+    return totals.category_totals(typed_purchases(_archive(spark, tables_dir)))
 
 
 def sales_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same totals over the purchases already loaded, highest first."""
+    """Total sales per category over the purchases already loaded, highest first."""
     loaded = totals.category_totals(read_table(spark, tables_dir, "purchases"))
     return loaded.drop("n_lines").orderBy(totals.best_sellers_first())
 

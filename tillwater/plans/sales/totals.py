@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillwater.functions.numbers import round_cents, round_cents_upward, rounded_total, sum_amounts
 from tillwater.functions.text import normalise_name
 from tillwater.operators.ordering import with_rank
-from tillwater.plans.sales.lines import strict_sales, typed_purchases
+from tillwater.plans.sales.lines import strict_sales
 from tillwater.reporting import preview, report
 from tillwater.sources import sinks
 from tillwater.sources.archive import restored_files
-from tillwater.sources.delimited import read_lines, read_purchase_files
+from tillwater.sources.delimited import read_lines, read_purchase_files, typed_purchases
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint, working_folder
 
@@ -159,6 +159,8 @@ def sales_rerun_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
         if error.getCondition() != "PATH_ALREADY_EXISTS":
             raise
         report("Refused to write into an occupied folder", path)
+    else:
+        raise RuntimeError(f"A run that may not replace anything wrote into {path}")
     return spark.read.schema(replaced.schema).parquet(path)
 
 

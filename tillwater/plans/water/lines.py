@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.text import has_content
 from tillwater.schemas import WATER_HEADERS, WATER_PANEL
-from tillwater.sources.delimited import count_csv_fields, parse_lines, quoted_fields
+from tillwater.sources.delimited import count_csv_fields, quoted_fields, typed_csv_lines
 from tillwater.sources.sinks import store_parquet
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -13,7 +13,12 @@ from tillwater.sources.workspace import working_folder
 
 def typed_panel(lines: DataFrame) -> DataFrame:
     """The nine typed fields, under ``line_id``, of every line but first lines and blank ones."""
-    return parse_lines(lines.where(F.col("line_no") != 1), ",", WATER_PANEL, keep=["line_id"])
+    return typed_csv_lines(lines.where(F.col("line_no") != 1), WATER_PANEL, keep=["line_id"])
+
+
+def load_panel(lines: DataFrame, path: str) -> DataFrame:
+    """Store raw lines as a typed Parquet table, replacing an earlier one."""
+    return store_parquet(typed_panel(lines), path)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -42,8 +47,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def water_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw water lines as a typed, stored table in which bad values are null."""
-    panel = typed_panel(read_table(spark, tables_dir, "water_lines"))
-    return store_parquet(panel, working_folder(spark, "panel"))
+    return load_panel(read_table(spark, tables_dir, "water_lines"), working_folder(spark, "panel"))
 
 
 def water_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

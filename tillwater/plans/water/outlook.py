@@ -32,7 +32,7 @@ def _margins(rule: RiskRule) -> dict[str, Column]:
 
 
 def risk_examples(panel: DataFrame, rule: RiskRule = STANDARD_RISK) -> DataFrame:
-    """Country-years that follow an assessed year: ``at_risk`` and features of earlier years only."""
+    """Country-years that follow an assessed year: ``at_risk`` and features of earlier years."""
     margins = _margins(rule)
     years = (
         assessable(panel)

@@ -53,7 +53,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Stored rows after revisions: a revised key keeps one row, its winner; others are untouched."""
+    """Stored rows after revisions: a revised key keeps only its winner; others are untouched."""
     is_revised = F.col("revision_id").isNotNull()
     untouched = join_lookup(
         stored.where(~is_revised), revisions.select(WATER_KEY), WATER_KEY, "left_anti"

@@ -133,13 +133,18 @@ def threshold_grid(
     }
     loosest = RiskRule(**{axis: values[0] for axis, values in loosest_first.items()})
 
-    def n_passed(index: int, axis: str) -> Column:
+    def n_passed(axis: str, criterion: str) -> Column:
         rules = (RiskRule(**{axis: value}) for value in loosest_first[axis])
-        return sum(list(rule.criteria().values())[index].cast("int") for rule in rules).alias(axis)
+        return sum(rule.criteria()[criterion].cast("int") for rule in rules).alias(axis)
 
     reach = (
         panel.where(loosest.condition())
-        .groupBy("country", *(n_passed(index, axis) for index, axis in enumerate(loosest_first)))
+        .groupBy(
+            "country",
+            n_passed("depletion_above", "high_depletion"),
+            n_passed("agri_above", "high_agri"),
+            n_passed("rainfall_below", "low_rainfall"),
+        )
         .agg(F.count("*").alias("n_risk"))
     )
     # A weightless entry that reaches every cell keeps the empty cells in the result.

@@ -27,7 +27,7 @@ def scan_csv_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same rows under the short names that the analyses use."""
+    """The water-use CSV files as typed rows, under the short names that the analyses use."""
     return read_water_files(spark, _files(spark, tables_dir))
 
 

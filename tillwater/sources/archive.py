@@ -14,7 +14,9 @@ from tillwater import limits
 from tillwater.functions.text import has_content
 from tillwater.operators.joins import join_lookup
 from tillwater.schemas import ARCHIVED_LINES
+from tillwater.session import session_settings
 from tillwater.sources.delimited import read_lines, source_file
+from tillwater.sources.sinks import store_parquet
 from tillwater.sources.workspace import scratch_folder
 
 # Each core gets several pieces, so that pieces of uneven size still share the work evenly.
@@ -25,12 +27,8 @@ _SHORTEST_PIECE = 20_000
 _NAMELESS_HEADER = ","
 
 
-def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line below a path with a unique id, the name of its file and its position there.
-
-    No line is shuffled, and a huge file is still read in parallel: ids rise by one within each
-    split of a file, so counting the lines per split is enough to turn ids into positions.
-    """
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Ids rise by one within each split of a file, so a count per split makes them positions."""
     split = ["source_file", "split_start"]
     lines = read_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -49,6 +47,19 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", line_no).select(ARCHIVED_LINES.names)
 
 
+def archive_files(
+    spark: SparkSession, input_path: str, output_path: str, replace: bool = False
+) -> DataFrame:
+    """Store every line below a path with a unique id, the name of its file and its position there.
+
+    The files are read twice, huge ones in parallel too, and no line is shuffled.
+    """
+    # Both passes must split the files alike, even if executors come or go between them.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, same_splits):
+        return store_parquet(_numbered_lines(spark, input_path), output_path, replace)
+
+
 def _with_header_per_piece(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     headers = (
@@ -82,12 +93,13 @@ def restore_files(lines: DataFrame, folder: str, with_header: bool = False) -> s
     pieces = lines.select("source_file", piece.alias("piece"), "line_no", "line_text")
     if with_header:
         pieces = _with_header_per_piece(pieces)
+    name = F.concat_ws("-", F.url_encode("source_file"), "piece")
     (
         pieces.repartition("source_file", "piece")
-        .withColumn("source_file", F.url_encode("source_file"))
-        .sortWithinPartitions("source_file", "piece", F.asc_nulls_first("line_no"))
+        .select(name.alias("file"), "line_no", "line_text")
+        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("source_file", "piece")
+        .write.partitionBy("file")
         .text(path)
     )
     return path

@@ -5,6 +5,7 @@ that does not fit its type becomes null, so no dirty line stops a job.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,10 @@ from tillwater.sources.filesystem import Folder
 CSV_DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
 
 
-def text_schema(names: Sequence[str]) -> StructType:
-    """A schema that leaves every field as text."""
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def quoted_fields(line: Column, separator: str, names: Sequence[str]) -> Column:
     """The leading fields of a line as a struct of text, honouring double quotes."""
-    return F.from_csv(line, text_schema(names).toDDL(), {"sep": separator, **CSV_DIALECT})
+    all_text = StructType([StructField(name, StringType()) for name in names])
+    return F.from_csv(line, all_text.toDDL(), {"sep": separator, **CSV_DIALECT})
 
 
 def count_csv_fields(line: Column) -> Column:
@@ -37,30 +34,50 @@ def count_csv_fields(line: Column) -> Column:
     return F.size(F.split(F.when(line.contains('"'), unquoted).otherwise(line), ","))
 
 
-def parse_lines(
-    lines: DataFrame, separator: str, schema: StructType, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Turn each non-blank ``line_text`` into a typed row, after the columns in ``keep``.
+def typed_purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The six typed fields of each non-blank ``line_text``, after the columns in ``keep``.
 
     Only lines in which a field opens with a quote need the CSV parser. The others, nearly all,
-    are cut with a plain split, which is markedly faster.
+    are cut with a plain split, which is faster on lines that are mostly text.
     """
-    line = F.col("line_text")
-    opens_quote = line.startswith('"') | line.contains(f'{separator}"')
+    line, quoted = F.col("line_text"), F.col("quoted")
+    opens_quote = line.startswith('"') | line.contains('\t"')
     cut = lines.where(has_content(line)).select(
         *keep,
-        F.split(line, separator, len(schema) + 1).alias("plain"),
-        F.when(opens_quote, quoted_fields(line, separator, schema.names)).alias("quoted"),
+        F.split(line, "\t", len(PURCHASE_FIELDS) + 1).alias("plain"),
+        F.when(opens_quote, quoted_fields(line, "\t", PURCHASE_FIELDS.names)).alias("quoted"),
     )
-    quoted, empty = F.col("quoted"), F.lit("")
-    is_quoted = quoted.isNotNull()
 
     def typed(position: int, field: StructField) -> Column:
-        plain = F.nullif(F.get("plain", position), empty)
-        text = F.when(is_quoted, quoted[field.name]).otherwise(plain)
+        plain = F.nullif(F.get("plain", position), F.lit(""))
+        text = F.when(quoted.isNotNull(), quoted[field.name]).otherwise(plain)
         return parse_as(text, field.dataType).alias(field.name)
 
-    return cut.select(*keep, *(typed(position, field) for position, field in enumerate(schema)))
+    return cut.select(*keep, *starmap(typed, enumerate(PURCHASE_FIELDS)))
+
+
+def _for_csv_parser(schema: StructType) -> StructType:
+    """Numbers as they are, since Spark reads them by the same grammar as ``parse_number``.
+
+    The other types, where its rules differ, are read as text and left to ``_converted``.
+    """
+    return StructType(
+        [f if f.dataType == DoubleType() else StructField(f.name, StringType()) for f in schema]
+    )
+
+
+def _converted(field: StructField) -> Column:
+    value = F.col(field.name)
+    if field.dataType == DoubleType():
+        return F.when(is_finite(value), value).alias(field.name)
+    return parse_as(value, field.dataType).alias(field.name)
+
+
+def typed_csv_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed, comma-separated fields of each non-blank ``line_text``, after ``keep``."""
+    fields = F.from_csv("line_text", _for_csv_parser(schema).toDDL(), CSV_DIALECT)
+    rows = lines.where(has_content(F.col("line_text"))).select(*keep, fields.alias("fields"))
+    return rows.select(*keep, "fields.*").select(*keep, *map(_converted, schema))
 
 
 def _all_files(spark: SparkSession) -> DataFrameReader:
@@ -80,6 +97,18 @@ def source_file(spark: SparkSession, path: str) -> Column:
     return below_root.otherwise(F.substring_index(file, "/", -1)).alias("source_file")
 
 
+def read_new_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """``source_file`` and ``line_text`` of the files below a path that ``known`` does not name.
+
+    Only the listing is compared, so known files are never opened.
+    """
+    address = F.col("_metadata.file_path")
+    listed = _all_files(spark).load(path, "binaryFile").select(source_file(spark, path), address)
+    new = [row.file_path for row in listed.join(known, "source_file", "left_anti").collect()]
+    lines = read_lines(spark, path).where(address.isin(new))
+    return lines.select(source_file(spark, path), "line_text")
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that arrive below a folder."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
@@ -88,26 +117,13 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
 
 def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
     """Headerless tab-separated purchase files as typed rows of six columns."""
-    return parse_lines(read_lines(spark, path), "\t", PURCHASE_FIELDS)
+    return typed_purchases(read_lines(spark, path))
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Comma-separated files as typed rows; each file's header is skipped, whatever it says.
-
-    Spark's reader takes numbers by the same grammar as ``parse_number``, and faster. The other
-    types, where its rules differ, are read as text and converted afterwards.
-    """
-    numbers = {field.name for field in schema if field.dataType == DoubleType()}
-    as_read = [f if f.name in numbers else StructField(f.name, StringType()) for f in schema]
-    rows = _all_files(spark).options(header=True, **CSV_DIALECT).csv(path, StructType(as_read))
-
-    def typed(field: StructField) -> Column:
-        value = rows[field.name]
-        if field.name in numbers:
-            return F.when(is_finite(value), value)
-        return parse_as(value, field.dataType)
-
-    return rows.select([typed(field).alias(field.name) for field in schema])
+    """Comma-separated files as typed rows; each file's header is skipped, whatever it says."""
+    rows = _all_files(spark).options(header=True, **CSV_DIALECT).csv(path, _for_csv_parser(schema))
+    return rows.select(*map(_converted, schema))
 
 
 def read_water_files(spark: SparkSession, path: str) -> DataFrame:

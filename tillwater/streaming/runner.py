@@ -7,10 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwater.session import session_settings
 from tillwater.sources.batch_tables import BatchFolders
+from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import no_rows
 
-# No output waits for a watermark here, so old state can wait for the next batch that has data.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STREAM_SETTINGS = {
+    # No output waits for a watermark here, so old state can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Dropped rows show only in these reports, so even a long backlog must keep all of its own.
+    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+}
+_INCOMPLETE = "_INCOMPLETE"
 
 
 def into_table(
@@ -33,27 +39,29 @@ def into_table(
     return stream.writeStream.foreachBatch(sink)
 
 
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
+def _dropped_rows(query: StreamingQuery) -> bool:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError("Files came too far out of order; replay them into a new output folder")
+    return any(state.numRowsDroppedByWatermark for state in states)
 
 
 def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed all that has arrived.
 
     Progress is kept in the output folder, because batch ids only mean something beside the
-    tables that took those batches.
+    tables that took those batches. Once a watermark has dropped a row, every run on it fails.
     """
-    running = []
-    try:
-        with session_settings(spark, _STREAM_SETTINGS):
+    output, running = Folder(spark, output_dir), []
+    with session_settings(spark, _STREAM_SETTINGS):
+        try:
             for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
                 running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
-            _refuse_dropped_rows(query)
-    finally:
-        for query in running:
-            query.stop()
+            for query in running:
+                query.awaitTermination()
+        finally:
+            for query in running:
+                query.stop()
+            if any(map(_dropped_rows, running)):
+                output.touch(_INCOMPLETE)
+    if output.exists(_INCOMPLETE):
+        raise RuntimeError("Files came too far out of order; replay them into a new output folder")
