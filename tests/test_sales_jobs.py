@@ -90,13 +90,20 @@ def test_strict_job_replaces_only_when_told(spark, tmp_path):
     output = str(tmp_path / "out")
     totals.run_strict_totals(spark, deliver(tmp_path / "old", a=[sale("Old", "1")]), output)
     newer = deliver(tmp_path / "new", a=[sale("New", "2")])
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="already exists"):
         totals.run_strict_totals(spark, newer, output)
     assert stored_lines(output) == ["Old\t1.0"]
     totals.run_strict_totals(spark, newer, output, replace=True)
     assert stored_lines(output) == ["New\t2.0"]
 
 
+def test_an_occupied_output_is_refused_before_the_input_is_read(spark, tmp_path):
+    # Made up to fail if it were read: the name promises compression that the content lacks.
+    source = deliver(tmp_path / "in", **{"week.gz": ["plain text"]})
+    with pytest.raises(FileExistsError):
+        totals.run_strict_totals(spark, source, deliver(tmp_path / "out"))
+
+
 def test_report_replaces_leftovers_with_ranked_csv(spark, tmp_path, capsys, as_if_huge):
     content = [sale("Small", "1"), "", sale(" Pots, Pans ", "30"), sale("None", "?"), sale("", "2")]
     output = deliver(tmp_path / "out", **{"part-99999.csv": ["left,over"]})

@@ -19,7 +19,7 @@ from tillwater.reporting import preview, report
 from tillwater.session import build_session
 from tillwater.sources.archive import archive_files
 from tillwater.sources.delimited import read_new_files, stream_lines
-from tillwater.sources.sinks import require_apart, store_parquet
+from tillwater.sources.sinks import require_apart, require_free, store_parquet
 from tillwater.sources.tables import read_as, stream_as
 from tillwater.streaming.distinct_purchases import run_distinct_purchases
 from tillwater.streaming.hourly_sales import run_hourly_sales
@@ -123,6 +123,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     if args.output and args.replace:
         require_apart(spark, args.tables, args.output)
+    elif args.output:
+        require_free(spark, args.output)
     result = named_queries()[args.name](spark, args.tables)
     if args.output:
         result = store_parquet(result, args.output, args.replace)
@@ -193,7 +195,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "input" in args and "output" in args:
             require_apart(spark, args.input, args.output)
         args.run(spark, args)
-    except (PySparkException, Py4JJavaError, RuntimeError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, OSError, RuntimeError, ValueError) as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0

@@ -3,6 +3,7 @@
 Only the matrix, whose size depends on the number of columns, leaves the cluster.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,7 @@ from itertools import combinations_with_replacement
 from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.numbers import is_finite
@@ -105,12 +106,11 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
 def standardise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rescale finite columns to mean 0 and population deviation 1; a constant one becomes 0."""
     moments = moments_of(rows, columns)
-    deviations = np.sqrt(moments.covariances.diagonal())
-    return rows.withColumns(
-        {
-            name: (F.col(name) - float(mean)) / float(deviation) if varies else F.lit(0.0)
-            for name, mean, deviation, varies in zip(
-                columns, moments.means, deviations, moments.varies
-            )
-        }
-    )
+    means, variances = moments.means.tolist(), moments.covariances.diagonal().tolist()
+
+    def rescaled(index: int, value: Column) -> Column:
+        if not moments.varies[index]:
+            return value - value  # a literal 0 could not serve as a join key
+        return (value - means[index]) / math.sqrt(variances[index])
+
+    return rows.withColumns({name: rescaled(i, F.col(name)) for i, name in enumerate(columns)})

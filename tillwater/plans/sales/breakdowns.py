@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.dates import minute_of_day, month_start
 from tillwater.functions.nulls import all_present
 from tillwater.functions.numbers import rounded_total, sum_amounts
-from tillwater.operators.joins import join_lookup
+from tillwater.operators.joins import Lookup
 from tillwater.operators.ordering import scan_groups, top_per_group
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint
@@ -69,14 +69,15 @@ def top_categories_per_city(purchases: DataFrame, limit: int = 3) -> DataFrame:
         .agg(F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes"))
     )
     n_purchases = F.sum("n_purchases")
-    n_overall = cells.agg(n_purchases).first()[0]
+    per_category = cells.groupBy("categorie").agg(n_purchases.alias("n_in_category"))
+    categories = Lookup(per_category, ["categorie"])
+    n_overall = categories.rows.agg(F.sum("n_in_category")).first()[0]
     best = top_per_group(
         cells, ["ville"], [F.desc("total_ventes"), "categorie"], limit, "category_rank"
     )
     best = best.join(cells.groupBy("ville").agg(n_purchases.alias("n_in_city")), "ville")
-    per_category = cells.groupBy("categorie").agg(n_purchases.alias("n_in_category"))
     lift = (F.col("n_purchases") / F.col("n_in_city")) / (F.col("n_in_category") / n_overall)
-    return join_lookup(best, per_category, ["categorie"]).select(
+    return categories.join_to(best).select(
         "ville", "category_rank", "categorie", "n_purchases", "total_ventes", lift.alias("lift")
     )
 

@@ -4,7 +4,6 @@ The two answer one question under different rules for dirty lines (see ``lines``
 differently: the strict total takes half cents upward, the lenient one away from zero.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,9 +154,7 @@ def sales_rerun_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaced = store_category_totals(purchases.where(one_year), path, replace=True)
     try:
         store_category_totals(purchases, path, replace=False)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_ALREADY_EXISTS":
-            raise
+    except FileExistsError:
         report("Refused to write into an occupied folder", path)
     else:
         raise RuntimeError(f"A run that may not replace anything wrote into {path}")

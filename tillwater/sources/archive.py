@@ -16,7 +16,7 @@ from tillwater.operators.joins import join_lookup
 from tillwater.schemas import ARCHIVED_LINES
 from tillwater.session import session_settings
 from tillwater.sources.delimited import read_lines, source_file
-from tillwater.sources.sinks import store_parquet
+from tillwater.sources.sinks import require_free, store_parquet
 from tillwater.sources.workspace import scratch_folder
 
 # Each core gets several pieces, so that pieces of uneven size still share the work evenly.
@@ -54,6 +54,8 @@ def archive_files(
 
     The files are read twice, huge ones in parallel too, and no line is shuffled.
     """
+    if not replace:
+        require_free(spark, output_path)
     # Both passes must split the files alike, even if executors come or go between them.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with session_settings(spark, same_splits):

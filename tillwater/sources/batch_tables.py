@@ -58,10 +58,6 @@ class BatchFolders:
         """Whether the batch is committed."""
         return self._folder.exists(f"batch={batch_id}/{_MARKER}")
 
-    def batches(self) -> list[int]:
-        """The committed batches, oldest first."""
-        return list(filter(self.has_batch, self._started_batches()))
-
     def last_batch(self) -> int | None:
         """The latest committed batch, if there is one."""
         return next(filter(self.has_batch, reversed(self._started_batches())), None)
@@ -113,12 +109,16 @@ class _PartitionedTable(BatchFolders):
     ):
         super().__init__(spark, path, schema)
         self.partitioning = partitioning
+        # A committed batch never changes, so a long run has to list each of them only once.
+        self._labels_by_batch: dict[int, list[str]] = {}
 
     def partitions(self) -> dict[str, list[str]]:
         """For each partition label, the committed folders that carry it, oldest first."""
         name, folders = self.partitioning.name, {}
-        for batch_id in self.batches():
-            for label in self._labels(f"batch={batch_id}", name):
+        for batch_id in self._started_batches():
+            if batch_id not in self._labels_by_batch and self.has_batch(batch_id):
+                self._labels_by_batch[batch_id] = self._labels(f"batch={batch_id}", name)
+            for label in self._labels_by_batch.get(batch_id, []):
                 folders.setdefault(label, []).append(f"batch={batch_id}/{name}={label}")
         return folders
 

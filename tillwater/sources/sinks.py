@@ -1,6 +1,6 @@
 """Result formats: key-value text, CSV with a header, and Parquet, each with its reader."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +16,10 @@ _FAITHFUL_CSV = {
 }
 
 
-def _mode(replace: bool) -> str:
-    return "overwrite" if replace else "errorifexists"
+def require_free(spark: SparkSession, path: str) -> None:
+    """Refuse an occupied output at once. Spark does so only after it has run every shuffle."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"The output {path} already exists")
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -27,11 +29,17 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
+def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
+    if not replace:
+        require_free(rows.sparkSession, path)
+    return rows.write.mode("overwrite" if replace else "errorifexists")
+
+
 def write_key_value_text(pairs: DataFrame, path: str, replace: bool = False) -> None:
     """Write two columns as headerless lines of key, tab, value. Keys must hold no tab."""
     key, value = pairs.columns
     line = F.concat_ws("\t", key, F.col(value).cast("string"))
-    pairs.select(line).write.mode(_mode(replace)).text(path)
+    _writer(pairs.select(line), path, replace).text(path)
 
 
 def read_key_value_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,7 +53,7 @@ def read_key_value_text(spark: SparkSession, path: str, schema: StructType) -> D
 
 def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     """Write CSV with a header, keeping padding, quotes and separators inside values."""
-    rows.write.mode(_mode(replace)).options(**_FAITHFUL_CSV).csv(path)
+    _writer(rows, path, replace).options(**_FAITHFUL_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,5 +63,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def store_parquet(rows: DataFrame, path: str, replace: bool = True) -> DataFrame:
     """Write Parquet and return the stored rows, so that later steps don't recompute them."""
-    rows.write.mode(_mode(replace)).parquet(path)
+    _writer(rows, path, replace).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
