@@ -24,19 +24,6 @@ SQL = {
     if module.__name__.endswith("_sql") and hasattr(module, name.upper())
 }
 
-# Comparing all pairs of rows, or calling Python once per row.
-_RUINOUS_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-_DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE",
-    "boolean": "BOOLEAN",
-    "date": "DATE",
-    "timestamp_ntz": "TIMESTAMP",
-}
-
 
 def purchase(**fields) -> dict:
     """An ordinary purchase, received the same evening, with some fields changed."""
@@ -166,13 +153,3 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
-
-
-def assert_matches_sql(spark: SparkSession, name: str, tables_dir: str) -> None:
-    """A named query gives the columns, types and rows of its SQL, with no ruinous step."""
-    result, expected = QUERIES[name](spark, tables_dir), run_sql(SQL[name], tables_dir)
-    plan = plan_of(result)
-    assert [step for step in _RUINOUS_STEPS if step in plan] == []
-    columns = [(column, _DUCKDB_TYPES[kind]) for column, kind in result.dtypes]
-    assert columns == list(zip(expected.columns, map(str, expected.types)))
-    assert_rows(result, expected.fetchall())

@@ -1,8 +1,10 @@
 """Every query that SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import QUERIES, SQL, assert_matches_sql
+from tests.support import QUERIES, SQL, assert_rows, plan_of, run_sql
 
 # The queries whose method depends on how large their input is.
 SIZE_DEPENDENT = [
@@ -28,26 +30,78 @@ SIZE_DEPENDENT = [
 ]
 WHOLE_JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith("stages")]
 
+# Comparing all pairs of rows, or calling Python once per row.
+RUINOUS_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+DUCKDB_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+
+@pytest.fixture(scope="module")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def run_query(request, spark, finished_queries):
+    """Give a query's result and its rows.
+
+    One query on small tables leaves most cores idle, so the first case of a test runs the queries
+    of all its selected cases, four at a time. A query that fails still fails only its own case.
+    """
+    test = request.node.originalname
+
+    def compute(name: str, tables_dir: str):
+        result = QUERIES[name](spark, tables_dir)
+        return result, result.collect()
+
+    def run(name: str, tables_dir: str):
+        if test not in finished_queries:
+            cases = (item for item in request.session.items if item.originalname == test)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished_queries[test] = {n: pool.submit(compute, n, tables_dir) for n in names}
+        return finished_queries[test].pop(name).result()
+
+    return run
+
+
+def assert_matches_sql(run_query, name: str, tables_dir: str) -> None:
+    """A named query gives the columns, types and rows of its SQL, with no ruinous step."""
+    (result, rows), expected = run_query(name, tables_dir), run_sql(SQL[name], tables_dir)
+    plan = plan_of(result)
+    assert [step for step in RUINOUS_STEPS if step in plan] == []
+    columns = [(column, DUCKDB_TYPES[kind]) for column, kind in result.dtypes]
+    assert columns == list(zip(expected.columns, map(str, expected.types)))
+    assert_rows(rows, expected.fetchall())
+
 
 @pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in SQL])
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(spark, name, sample_tables)
+def test_on_sample_tables(run_query, sample_tables, name):
+    assert_matches_sql(run_query, name, sample_tables)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, odd_tables_dir, name):
-    assert_matches_sql(spark, name, odd_tables_dir)
+def test_on_odd_rows(run_query, odd_tables_dir, name):
+    assert_matches_sql(run_query, name, odd_tables_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_methods_for_large_inputs(spark, odd_tables_dir, as_if_huge, name):
-    assert_matches_sql(spark, name, odd_tables_dir)
+def test_methods_for_large_inputs(run_query, odd_tables_dir, as_if_huge, name):
+    assert_matches_sql(run_query, name, odd_tables_dir)
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_tables_dir, name):
+def test_on_empty_tables(run_query, empty_tables_dir, name):
     if name in SQL:
-        assert_matches_sql(spark, name, empty_tables_dir)
+        assert_matches_sql(run_query, name, empty_tables_dir)
     else:
-        n_terms = 5 if name == "water_depletion_regression" else 0
-        assert len(QUERIES[name](spark, empty_tables_dir).collect()) == n_terms
+        _, rows = run_query(name, empty_tables_dir)
+        assert len(rows) == (5 if name == "water_depletion_regression" else 0)
