@@ -82,7 +82,7 @@ def test_an_inbox_can_be_appended_again_and_again(spark, tmp_path, inputs):
     command = ["append-files", inputs["raw"], inputs["out"], "--start-from", inputs["purchases"]]
     assert main(command) == 0
     deliver(tmp_path / "raw" / "other shop", week=[sale("Hats", "4")])
-    assert main(command) == 0
+    assert [main(command), main(command)] == [0, 0]
     amounts = PurchaseHistory(spark, inputs["out"]).read().select("montant")
     assert_rows(amounts, [(10.0,), (10.0,), (2.5,), (4.0,)])
 

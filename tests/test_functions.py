@@ -3,16 +3,18 @@
 import datetime as dt
 import math
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import assert_rows
 from tillwater.functions import dates, numbers, parsing, text
 from tillwater.session import session_settings
-from tillwater.sources.delimited import count_csv_fields
+from tillwater.sources.delimited import count_csv_fields, typed_csv_lines
 from tillwater.sources.tables import small_table
 
 
@@ -30,6 +32,16 @@ def test_numbers_follow_the_literal_grammar(spark, ansi):
         check(spark, "string", parsing.parse_number, valid | padded | dict.fromkeys(invalid))
 
 
+def test_the_csv_parser_reads_numbers_by_the_same_grammar(spark):
+    pieces = ["", " ", "\x1a", "\xa0", "-", "+", "1", ".", "e", "d", "0x1p", "%", "NaN", "Inf"]
+    texts = sorted({"".join(parts) for parts in product(pieces, repeat=4)})
+    lines = small_table(spark, ((t, f"{t},x") for t in texts), "text string, line_text string")
+    parsed = typed_csv_lines(lines, StructType.fromDDL("number double"), keep=["text"])
+    agree = F.col("number").eqNullSafe(parsing.parse_number(F.col("text")))
+    assert parsed.where(~agree).take(3) == []
+    assert parsed.where("number IS NOT NULL").count() > 100
+
+
 def test_non_finite_words_count_only_on_request_and_only_as_spelled(spark):
     expected = {"NaN": math.nan, " -Infinity": -math.inf, "infinity": None, "NaNd": None}
     check(spark, "string", lambda value: parsing.parse_number(value, True), expected)

@@ -45,6 +45,20 @@ def test_every_line_is_either_kept_or_quarantined(spark, tmp_path, capsys):
     assert f"Lines rejected as blank: {n_blank}\n" in capsys.readouterr().out
 
 
+def test_strict_reading_equals_stripping_and_splitting_each_line(spark):
+    draw = random.Random(4)
+    values = ["", " ", "\x1a", "7", " 2.5 ", "-1e2", "x", '"', "\N{GRINNING FACE}", "caf\xe9"]
+    scrambled = ["\t".join(draw.choices(values, k=draw.randrange(10))) for _ in range(5000)]
+    expected = []
+    for line_id, line in enumerate(scrambled):
+        fields = line.strip(" \t\x1a").split("\t")
+        if len(fields) >= 6 and fields[4] in ("7", " 2.5 ", "-1e2"):
+            expected.append((line_id, fields[3], float(fields[4])))
+    raw = frame(spark, "purchase_lines", archive(week=scrambled))
+    assert len(expected) > 100
+    assert_rows(lines.strict_sales(raw, ["line_id"]), expected)
+
+
 def test_only_lines_with_one_possible_meaning_are_repaired(spark):
     repairable = {
         "d;t;c;Hats;1,50;Card": ("other_separator", 1.5),
@@ -104,6 +118,13 @@ def test_an_occupied_output_is_refused_before_the_input_is_read(spark, tmp_path)
         totals.run_strict_totals(spark, source, deliver(tmp_path / "out"))
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    source = deliver(tmp_path / "in", week=[sale("Hats", "1")])
+    with pytest.raises(FileExistsError, match="notes"):
+        totals.run_sales_report(spark, source, deliver(tmp_path / "home", notes=["keep me"]))
+    assert (tmp_path / "home" / "notes").read_text() == "keep me\n"
+
+
 def test_report_replaces_leftovers_with_ranked_csv(spark, tmp_path, capsys, as_if_huge):
     content = [sale("Small", "1"), "", sale(" Pots, Pans ", "30"), sale("None", "?"), sale("", "2")]
     output = deliver(tmp_path / "out", **{"part-99999.csv": ["left,over"]})

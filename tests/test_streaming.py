@@ -184,3 +184,11 @@ def test_an_absurd_value_leaves_no_trace_once_it_is_revised(spark, tmp_path, arr
     stream = arrive("water_revisions", [revision(1, 1, water("A")), revision(2, 1, unknown)])
     figures = run_yearly_figures(stream, panel, str(tmp_path / "out"))
     assert_rows(figures, [(2010, 10.25, 200.0, 2), (2011, None, None, 1)])
+
+
+def test_state_is_not_spread_over_all_shuffle_partitions(spark, tmp_path):
+    lines = stream_lines(spark, deliver(tmp_path / "inbox", week=[sale("Hats", "1")]), 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert_rows(run_sales_totals(lines, str(tmp_path / "out")), [("Hats", 1, 1.0)])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("out/progress/totals/state/0/[0-9]*"))) == 8

@@ -23,3 +23,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def dense_unknowns(spark: SparkSession) -> int:
     """The most unknowns of a linear system that is solved directly instead of iteratively."""
     return _setting(spark, "denseUnknowns", 1024)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """How many tasks share the state of a stream. It is fixed when the stream first starts."""
+    return _setting(spark, "statePartitions", 8)

@@ -15,6 +15,9 @@ _FAITHFUL_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# How the names begin of data files, markers, checksums and the leftovers of a stopped write.
+_WRITTEN_BY_SPARK = ("part-", "_", ".part-", "._", ".spark-staging")
+
 
 def require_free(spark: SparkSession, path: str) -> None:
     """Refuse an occupied output at once. Spark does so only after it has run every shuffle."""
@@ -30,9 +33,14 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
 
 
 def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
+    """Even when told to replace, a mistyped path must cost nothing but an earlier result."""
     if not replace:
         require_free(rows.sparkSession, path)
-    return rows.write.mode("overwrite" if replace else "errorifexists")
+        return rows.write.mode("errorifexists")
+    for name in Folder(rows.sparkSession, path).names():
+        if not name.startswith(_WRITTEN_BY_SPARK):
+            raise FileExistsError(f"The output {path} holds {name}, which is no earlier result")
+    return rows.write.mode("overwrite")
 
 
 def write_key_value_text(pairs: DataFrame, path: str, replace: bool = False) -> None:

@@ -1,10 +1,12 @@
 """Run streams into batch-numbered tables, exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwater import limits
 from tillwater.session import session_settings
 from tillwater.sources.batch_tables import BatchFolders
 from tillwater.sources.filesystem import Folder
@@ -17,6 +19,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.numRecentProgressUpdates": "100000",
 }
 _INCOMPLETE = "_INCOMPLETE"
+_STARTING = threading.Lock()
 
 
 def into_table(
@@ -39,6 +42,14 @@ def into_table(
     return stream.writeStream.foreachBatch(sink)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
+    # State here is a few sums per category. Spread over all the shuffle partitions of a large
+    # cluster, it would cost thousands of near-empty files in every batch.
+    few_partitions = {"spark.sql.shuffle.partitions": str(limits.state_partitions(spark))}
+    with _STARTING, session_settings(spark, few_partitions):
+        return writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
+
+
 def _dropped_rows(query: StreamingQuery) -> bool:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
     return any(state.numRowsDroppedByWatermark for state in states)
@@ -54,8 +65,7 @@ def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter)
     with session_settings(spark, _STREAM_SETTINGS):
         try:
             for name, writer in writers.items():
-                writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
-                running.append(writer.trigger(availableNow=True).start())
+                running.append(_start(spark, writer, f"{output_dir}/progress/{name}"))
             for query in running:
                 query.awaitTermination()
         finally:
