@@ -34,7 +34,15 @@ def inputs(tmp_path):
     return {name: str(tmp_path / name) for name in [*tables, "raw", "out"]}
 
 
-@pytest.mark.parametrize("arguments", [[], ["sales-total", "in"], ["query", "unknown", "tables"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["sales-total", "in"],
+        ["query", "unknown", "tables"],
+        ["daily-totals", "in", "out", "--batch", "-1"],
+    ],
+)
 def test_wrong_arguments_print_usage_and_fail(arguments, capsys):
     with pytest.raises(SystemExit) as stop:
         main(arguments)

@@ -1,7 +1,7 @@
 """Run a sales or water job. Exit status: 0 on success, 1 if the job failed, 2 on wrong usage."""
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -31,6 +31,12 @@ from tillwater.streaming.yearly_figures import run_yearly_figures
 Command = Callable[[SparkSession, Namespace], None]
 
 
+def _batch_number(text: str) -> int:
+    if not text.isdecimal():
+        raise ArgumentTypeError("must be a whole number from 0")
+    return int(text)
+
+
 def _risk_rule(args: Namespace) -> RiskRule:
     return RiskRule(args.depletion_above, args.agri_above, args.rainfall_below)
 
@@ -145,7 +151,7 @@ _ARGUMENTS = {
     "--output": {"help": "store the result here as Parquet"},
     "--replace": {"action": "store_true", "help": "replace an existing output"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
-    "--batch": {"type": int, "required": True, "help": "rises from 0; a known one is skipped"},
+    "--batch": {"type": _batch_number, "required": True, "help": "rising; a known one is skipped"},
     "--start-from": {"help": "Parquet table of the purchases that precede the first load"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "default %(default)s"},
     **_THRESHOLDS,
