@@ -43,6 +43,9 @@ _CONTENT_WORDS = set("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" says something about an element, not what it is.
 _REMARK = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# No character has such a number, and Python refuses to convert thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -123,8 +126,14 @@ class _BlockParser(HTMLParser):
             self._holder = element
             self._linked += len(data.strip()) * element.in_link
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Browsers read "<![...>" as a comment. The base class fails on keywords that it lacks.
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the page never finishes is not text.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _end_block(self) -> None:
@@ -137,6 +146,6 @@ class _BlockParser(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space reduced."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.blocks
