@@ -1,9 +1,9 @@
 """The pairs of n-gram sets that may be similar enough. No filter here can lose a link.
 
-Two similar sets share an n-gram of their prefixes, the rarest few of each. A *posting* is one such
-n-gram of a set, with the set's ``size`` and the ``rest`` of it from that n-gram on. From their
-first common n-gram, two sets overlap by at most the smaller rest, and they differ in at least as
-many n-grams as their bitmaps do in bits.
+Two similar sets share several n-grams of their prefixes, the rarest few of each. A *posting* is one
+such n-gram of a set, with the set's ``size`` and the ``rest`` of it from that n-gram on. From a
+common n-gram on, two sets overlap by at most the smaller rest, and they differ in at least as many
+n-grams as their bitmaps do in bits.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,9 @@ from tillwater.operators.ordering import top_per_group
 
 _PAIRS_AT_ONCE = 1 << 18
 _HUBS_PER_SET = 2
+# Prefixes are long enough to hold this many of the n-grams that similar sets share. Long texts
+# fill their bitmaps and often have one rare n-gram in common by chance, but hardly ever several.
+_WITNESSES = 4
 
 
 class Threshold:
@@ -38,8 +41,12 @@ class Threshold:
         return overlap * self._below >= (size_a + size_b - overlap) * self._above
 
     def prefix_sizes(self, sizes: np.ndarray) -> np.ndarray:
-        """One more than the n-grams of a set that a similar one can lack."""
-        return np.minimum(sizes, sizes * (self._below - self._above) // self._below + 1)
+        """As many n-grams as a similar set can lack, and the witnesses."""
+        return np.minimum(sizes, sizes * (self._below - self._above) // self._below + _WITNESSES)
+
+    def witnessed_by(self, rest: np.ndarray, size: np.ndarray, a, b) -> np.ndarray:
+        """Whether postings ``a`` and ``b`` can be among the first that similar sets share."""
+        return self.met_by(np.minimum(rest[a], rest[b]) + _WITNESSES - 1, size[a], size[b])
 
 
 def shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -60,7 +67,7 @@ def shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
             run = np.cumsum(np.append(True, ~joins)[kept])
             ngram, doc_id, size, rest = ngram[kept], doc_id[kept], size[kept], (size - position)[kept]
             hub = np.lexsort((doc_id, -rest / size, run))[run_offsets(run)[run - 1]]
-            likely = threshold.met_by(np.minimum(rest, rest[hub]), size, size[hub])
+            likely = threshold.witnessed_by(rest, size, slice(None), hub)
             no_hub = ~likely | (doc_id[hub] == doc_id)
             yield [ngram, doc_id, size, rest, pa.array(doc_id[hub], mask=no_hub)]
 
@@ -75,7 +82,8 @@ def shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def hub_pairs(postings: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs ``a``, ``b`` of each set with its likeliest hubs: few, yet enough to form most groups."""
-    pairs = postings.where(F.col("hub").isNotNull()).selectExpr("doc_id AS a", "hub AS b").distinct()
+    proposals = postings.where(F.col("hub").isNotNull()).selectExpr("doc_id AS a", "hub AS b")
+    pairs = proposals.groupBy("a", "b").count().where(F.col("count") >= _WITNESSES - 1)
     for end in "ab":
         described = sets.select("doc_id", "size", "bitmap").toDF(end, f"size_{end}", f"bits_{end}")
         pairs = pairs.join(described, end)
@@ -101,7 +109,7 @@ def _cell_pairs(batch: pa.RecordBatch, threshold: Threshold, best_only: bool) ->
     for rows in balanced_slices(n_partners, _PAIRS_AT_ONCE):
         a = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
         b = ranges(first_partner[rows], n_partners[rows])
-        likely = threshold.met_by(np.minimum(rest[a], rest[b]), size[a], size[b])
+        likely = threshold.witnessed_by(rest, size, a, b)
         likely &= group[a] != group[b]
         a, b = a[likely], b[likely]
         differing = np.bitwise_count(bitmap[a] ^ bitmap[b]).sum(axis=1, dtype=np.int64)
@@ -112,7 +120,7 @@ def _cell_pairs(batch: pa.RecordBatch, threshold: Threshold, best_only: bool) ->
             order = np.lexsort((np.tile(differing, 2), group[a]))
             best = order[run_offsets(group[a][order])[:-1]]
             a, b = a[best], b[best]
-        yield [doc_id[a], doc_id[b]]
+        yield [np.minimum(doc_id[a], doc_id[b]), np.maximum(doc_id[a], doc_id[b]), size[a] + size[b]]
 
 
 class PairsBetweenGroups:
@@ -175,4 +183,9 @@ class PairsBetweenGroups:
             for batch in whole_groups(batches, cell):
                 yield from _cell_pairs(batch, threshold, best_only)
 
-        return map_batches(in_cells, propose_pairs, "a long, b long")
+        proposals = map_batches(in_cells, propose_pairs, "a long, b long, sizes long")
+        if not best_only:
+            n_common = F.col("count")
+            enough = (n_common >= _WITNESSES) | threshold.met_by(n_common, F.col("sizes"), 0)
+            proposals = proposals.groupBy(proposals.columns).count().where(enough)
+        return proposals.select("a", "b")
