@@ -43,7 +43,7 @@ class JoinLayout:
     # 2 ** counter_bits counters order the n-grams by frequency; each costs a task eight bytes.
     counter_bits: int = 22
     # The most sets with a common rare n-gram that a task compares with as many others.
-    block_size: int = 1024
+    block_size: int = 256
 
 
 class _SelfJoin:
