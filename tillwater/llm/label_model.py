@@ -1,9 +1,9 @@
 """A generative model of noisy, correlated voters, as in Ratner et al., "Data Programming" (2016).
 
 A hidden label makes each voter fire with some probability. Voters that rest on the same evidence
-fire together, and would be counted twice if taken as independent. So each also depends on one
-other voter, along the tree of strongest correlations given the label (Chow and Liu). Both the tree
-and the probabilities are estimated by expectation-maximisation from counts of vote patterns.
+fire together, and would be counted twice if taken as independent. So each may also depend on one
+other voter, along the forest of the strongest correlations given the label (Chow and Liu). Forest
+and probabilities are both estimated by expectation-maximisation from counts of vote patterns.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,8 @@ import numpy as np
 from tillwater.llm.linear import sigmoid
 
 _SMOOTHING = 0.5
+# Weaker agreement is left for the label to explain; otherwise the forest could take its place.
+_MIN_CORRELATION = 0.3
 
 
 @dataclass
@@ -42,21 +44,24 @@ class LabelModel:
 
     def correlations(self) -> np.ndarray:
         """The correlation of every two voters that remains once the label is known."""
-        both = self.joint[..., 1, 1]
-        alone = np.diagonal(both, axis1=1, axis2=2)
-        within_label = both - alone[:, :, None] * alone[:, None, :]
-        covariance = np.tensordot([1 - self.prior, self.prior], within_label, 1)
-        spread = np.sqrt(np.diagonal(covariance))
-        return covariance / np.outer(spread, spread)
-
-
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """The parent of each node in a maximum spanning tree, by Prim's algorithm; -1 for the root."""
-    parents, in_tree = np.full(len(strength), -1), np.arange(len(strength)) == 0
-    while not in_tree.all():
-        outgoing = np.where(np.outer(in_tree, ~in_tree), strength, -np.inf)
+        return _correlations(self.prior, self.joint)
+
+
+def _correlations(prior: float, joint: np.ndarray) -> np.ndarray:
+    both = joint[..., 1, 1]
+    alone = np.diagonal(both, axis1=1, axis2=2)
+    covariance = np.tensordot([1 - prior, prior], both - alone[:, :, None] * alone[:, None, :], 1)
+    spread = np.sqrt(np.diagonal(covariance))
+    return covariance / np.outer(spread, spread)
+
+
+def _strongest_forest(correlations: np.ndarray) -> np.ndarray:
+    """The parent of each voter in a maximum spanning forest, by Prim's algorithm; -1 for roots."""
+    parents, placed = np.full(len(correlations), -1), np.arange(len(correlations)) == 0
+    while not placed.all():
+        outgoing = np.where(np.outer(placed, ~placed), correlations, -np.inf)
         parent, child = np.unravel_index(outgoing.argmax(), outgoing.shape)
-        parents[child], in_tree[child] = parent, True
+        parents[child], placed[child] = parent if outgoing.max() >= _MIN_CORRELATION else -1, True
     return parents
 
 
@@ -70,8 +75,7 @@ def _estimate(votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> La
     joint += _SMOOTHING * shares.reshape(2, 1, 1, 1, 1)
     joint /= joint.sum(axis=(3, 4), keepdims=True)
 
-    independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
-    parents = _strongest_tree(np.einsum("y,yijvw->ij", shares, joint * np.log(joint / independent)))
+    parents = _strongest_forest(_correlations(shares[1], joint))
     with_parent = joint[:, np.arange(len(parents)), parents]
     with_parent[:, parents < 0] = with_parent[:, parents < 0].sum(axis=3, keepdims=True)
     return LabelModel(shares[1], parents, with_parent[:, :, 1] / with_parent.sum(axis=2), joint)

@@ -31,7 +31,8 @@ _MIN_EVIDENCE, _MIN_RATIO = 10.0, 8.0
 class TextTerms:
     """The distinct words of each text, and their terms.
 
-    Text ``text[i]`` holds word ``word[i]``. Row ``w`` of ``terms`` has word w itself and its stems.
+    Text ``text[i]`` holds word ``word[i]``, ``repeats[i]`` times. Row ``w`` of ``terms`` has word w
+    itself and its stems.
     """
 
     def __init__(self, texts: pa.Array):
@@ -50,7 +51,9 @@ class TextTerms:
             self.terms[fits, index] = stems | _IS_STEM
 
         pairs = np.sort(owners(words.offsets) << 32 | word)
-        self.text, self.word = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
+        runs = run_offsets(pairs)
+        self.text, self.word = np.divmod(pairs[runs[:-1]], 1 << 32)
+        self.repeats = np.diff(runs)
         self.n_distinct = np.bincount(self.text, minlength=len(texts))
 
     def places_in(self, lexicon: np.ndarray) -> np.ndarray:
@@ -58,9 +61,16 @@ class TextTerms:
         return pd.Index(lexicon).get_indexer(self.terms.ravel()).reshape(self.terms.shape)
 
     def count(self, is_wanted: np.ndarray) -> np.ndarray:
-        """How many of the marked words each text has."""
+        """How many different marked words each text has."""
         return np.bincount(self.text[is_wanted[self.word]], minlength=len(self.n_distinct))
 
+    def share(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The marked share of each text's words, with or without repeats, whichever is more."""
+        hits = is_wanted[self.word]
+        n_hits = np.bincount(self.text[hits], self.repeats[hits], len(self.n_distinct))
+        of_distinct = self.count(is_wanted) / np.maximum(1, self.n_distinct)
+        return np.maximum(of_distinct, n_hits / np.maximum(1, self.words.counts))
+
 
 def word_terms(words: Sequence[str]) -> np.ndarray:
     """The terms that match exactly these words."""
@@ -92,8 +102,11 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
     return checkpoint(sketched.groupBy("min_hash", F.round("target")).agg(first).select("example.*"))
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The terms most clearly tied to a high ``target``, from 0 to 1, of ``distinct_examples``."""
+def learn_lexicon(examples: DataFrame, max_terms: int, suspects: np.ndarray) -> Lexicon:
+    """The terms most clearly tied to a high ``target``, from 0 to 1, of ``distinct_examples``.
+
+    Among so many terms some look telling by chance, so all but the ``suspects`` need strong proof.
+    """
     target, n_words = F.col("target"), F.col("n_distinct")
     totals = examples.agg(F.sum(target * n_words), F.sum((1 - target) * n_words)).first()
     if not all(totals):
@@ -121,8 +134,10 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         for hits, total in zip((positive, negative), totals)
     )
     ratio = positive / (negative + 0.5) * totals[1] / totals[0]
+    is_proven = (F.col("texts") > 1.5) & (evidence >= _MIN_EVIDENCE)
+    is_suspect = F.col("term").isin(suspects.view(np.int64).tolist())
     best = (
-        counted.where((F.col("texts") > 1.5) & (evidence >= _MIN_EVIDENCE) & (ratio >= _MIN_RATIO))
+        counted.where((is_proven | is_suspect) & (ratio >= _MIN_RATIO))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
         .select("term", ratio.alias("ratio"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillwater.llm.arrays import offsets_of
 from tillwater.llm.batches import annotate, clean_text, share
 from tillwater.llm.label_model import LabelModel, fit_label_model
-from tillwater.llm.lexicons import Lexicon, TextTerms, distinct_examples, learn_lexicon
+from tillwater.llm.lexicons import Lexicon, TextTerms, distinct_examples, learn_lexicon, word_terms
 from tillwater.llm.linear import SparseRows, cross_entropy, fit_weights, sigmoid
 from tillwater.llm.sampling import sample_per_class
 from tillwater.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
@@ -30,8 +30,8 @@ from tillwater.sources.workspace import checkpoint
 # This bounds the distinct patterns of votes, which are collected.
 MAX_VOTERS = 20
 
-# Steps at which the pooled features switch on: a term's ratio, and the number and the share of a
-# text's different words that have such a term.
+# Steps at which the pooled features switch on: a term's ratio, the number of different words with
+# such a term, and their share of the text.
 _RATIO_STEPS = (0, 30, 200)
 _COUNT_STEPS = (1, 2, 3)
 _SHARE_STEPS = (0.005, 0.01, 0.02)
@@ -49,9 +49,9 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> SparseRows:
     ratio = np.append(lexicon.ratios, -1.0)[places].max(axis=1)
     pooled = [np.ones(len(texts), bool)]
     for min_ratio in _RATIO_STEPS:
-        n_words = found.count(ratio >= min_ratio)
-        pooled += [n_words >= count for count in _COUNT_STEPS]
-        pooled += [n_words >= np.maximum(2, share * found.n_distinct) for share in _SHARE_STEPS]
+        n_words, of_text = found.count(ratio >= min_ratio), found.share(ratio >= min_ratio)
+        pooled += [n_words >= step for step in _COUNT_STEPS]
+        pooled += [(n_words > 1) & (of_text >= step) for step in _SHARE_STEPS]
     pooled_text, pooled_column = np.nonzero(np.column_stack(pooled))
 
     hits = ratio[found.word] >= 0
@@ -148,16 +148,17 @@ def train_toxicity_model(
     known = labels.groupBy("doc_id").agg(is_toxic.alias("target")).dropna()
     known = checkpoint(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
 
-    learnt = learn_lexicon(_examples(docs, known, examples_per_class), max_terms)
+    listed = np.unique(word_terms([word for words in word_lists.values() for word in words]))
+    learnt = learn_lexicon(_examples(docs, known, examples_per_class), max_terms, listed)
     voters = Voters(word_lists, patterns, learnt)
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are supported, not {len(voters.names)}")
     posteriors, label_model = _posterior_labels(docs, known, voters)
 
     examples = _examples(docs, posteriors, examples_per_class)
-    wider = learn_lexicon(examples, max_terms)
+    wider = learn_lexicon(examples, max_terms, listed)
     # Listed words that the examples do not bear out still count, among the weakest terms.
-    unproven = np.setdiff1d(voters.listed_terms(), wider.terms)
+    unproven = np.setdiff1d(listed, wider.terms)
     lexicon = Lexicon(np.append(wider.terms, unproven), np.pad(wider.ratios, (0, len(unproven))))
     weights = _fit_classifier(examples, lexicon, label_model.prior)
     return ToxicityModel(lexicon, weights, voters.names, label_model)

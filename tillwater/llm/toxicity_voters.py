@@ -28,7 +28,7 @@ PATTERNS = {
 }
 
 # Voters on a learnt lexicon: the terms that count, by their least ratio and their columns in
-# ``TextTerms.terms``, and how many different words, and what share of them, must have such a term.
+# ``TextTerms.terms``, and how many different words, and what share of all, must have such a term.
 _WORDS, _STEMS, _ANY = slice(0, 1), slice(1, None), slice(None)
 _LEARNT = {
     "telling_word": (30, _WORDS, 1, 0.0),
@@ -49,10 +49,6 @@ class Voters:
         self._lists = [word_terms(words) for words in word_lists.values()]
         self._patterns, self._learnt = list(patterns.values()), learnt
 
-    def listed_terms(self) -> np.ndarray:
-        """The terms of all word lists."""
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *self._lists]))
-
     def cast(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text, with bit ``i`` set if voter ``names[i]`` fires."""
         found = TextTerms(texts)
@@ -63,6 +59,6 @@ class Voters:
         ]
         ratios = np.append(self._learnt.ratios, -1.0)[found.places_in(self._learnt.terms)]
         for min_ratio, columns, min_words, min_share in _LEARNT.values():
-            n_words = found.count((ratios[:, columns] >= min_ratio).any(axis=1))
-            votes.append(n_words >= np.maximum(min_words, min_share * found.n_distinct))
+            marked = (ratios[:, columns] >= min_ratio).any(axis=1)
+            votes.append((found.count(marked) >= min_words) & (found.share(marked) >= min_share))
         return np.column_stack(votes) @ (1 << np.arange(len(votes)))
