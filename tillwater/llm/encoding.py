@@ -6,7 +6,6 @@ equal bytes. That is several times faster, and a long text needs no more memory
 """
 
 import os
-from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -25,48 +24,77 @@ TEXT_BATCH_BYTES = 4 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _ENCODE_BYTES = 32 << 10
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 96 << 20
 
 # The characters before which texts may be cut, from the boldest choice to not cutting at all.
-_CUT_CHOICES = (b" \n", b" ", b"")
-# Texts on which a choice must give the ids of the uncut text before it is used.
-_PROBES = (
-    "One of the words in a line.\nIt's 12 345,6 (or so)!\n\n  Indented:\ttab \n end ",
-    " lead  two   three   hard  　 wide ΟΔΟΣ Σ e ́ 中文 字 😀 ?\n\n\nx\n",
+_CUT_CHOICES = (b" \n,.!?", b" \n", b" ", b"")
+# A choice is used only if it changes neither the pre-tokens nor the ids of this text.
+_PROBE = (
+    " One of the words, in a line.\nIt's 12 345,6 (or so)!\n\n  Indented:\ttab \n e.g.!? a.b,c "
+    "two  three   hard\N{NO-BREAK SPACE} \N{IDEOGRAPHIC SPACE} wide ΟΔΟΣ Σ e "
+    "\N{COMBINING ACUTE ACCENT} 中文 字 😀 ?\n\n\nx\n"
 )
 
 
-def _load(vocabulary: bytes, suffix: str) -> tuple[Callable[[list[str]], list[list[int]]], str]:
-    """A batch encoder, and the prefix that it expects before every text."""
-    if suffix == ".model":
-        # SentencePiece puts a space before its input, which stands in for the one cut off here.
-        model = SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: model.encode([text[1:] for text in texts], num_threads=1), " "
+class _TokenizersModel:
+    """A ``.json`` vocabulary of the tokenizers library."""
 
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    prefix = ""
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __init__(self, vocabulary: bytes):
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.unusual_tokens = [token.content for token in added]
 
-    return encode, ""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+
+class _SentencePieceModel:
+    """A ``.model`` vocabulary. The space that it puts before its input stands in for a real one."""
+
+    prefix = " "
+
+    def __init__(self, vocabulary: bytes):
+        self._model = SentencePieceProcessor(model_proto=vocabulary)
+        pieces = self._model.id_to_piece(list(range(len(self._model))))
+        spelt = (piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").lstrip(" ") for piece in pieces)
+        self.unusual_tokens = [text for text in spelt if " " in text]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode([text[1:] for text in texts], num_threads=1)
+
+    def pre_tokens(self, text: str) -> list[str]:
+        return self._model.encode(text[1:], out_type=str)
+
+
+_MODELS = {".json": _TokenizersModel, ".model": _SentencePieceModel}
 
 
 def safe_cuts(data: bytes, offsets: np.ndarray, cut_before: bytes) -> np.ndarray:
-    """The offsets of segments: each text is cut where a word ends and white space begins."""
+    """The offsets of segments: where white space begins, or punctuation after a letter."""
     codes = np.frombuffer(data, np.uint8)
-    is_cut = np.zeros(len(codes) + 1, bool)
-    for code in cut_before:
-        is_cut[:-1] |= codes == code
+    marks = data.translate(bytes(code in cut_before for code in range(256)))
+    is_cut = np.append(np.frombuffer(marks, bool), False)
     at = np.flatnonzero(is_cut)
     last, second, third = (codes.take(at - back, mode="clip") for back in (1, 2, 3))
     # White space beyond ASCII has two bytes starting with C2, or three starting with E1 to E3.
     wide_space = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
-    is_cut[at[(last <= SPACE) | wide_space]] = False
-    is_cut[offsets[offsets > 0] - 1] = False
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_cut[at] = after_letter | (codes[at] <= SPACE) & (last > SPACE) & ~wide_space
+    # A lone space at the end would be an empty input to SentencePiece.
+    final = offsets[offsets > 0] - 1
+    is_cut[final[codes[final] == SPACE]] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -75,15 +103,25 @@ class Encoder:
     """A tokenizer with a bounded memo of the segments that it has encoded."""
 
     def __init__(self, vocabulary: bytes, suffix: str, memo_bytes: int = _MEMO_BYTES):
-        self._encode, self._prefix = _load(vocabulary, suffix)
-        self._memo_bytes = memo_bytes
+        self._model, self._memo_bytes = _MODELS[suffix](vocabulary), memo_bytes
         self._known = pa.array([], pa.large_string())
         self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, "<u4")
-        uncut = list(chain(*self._encode([self._prefix + probe for probe in _PROBES])))
-        for choice in _CUT_CHOICES:
-            self.cut_before = choice
-            if self.ids(pa.array(_PROBES))[0].tolist() == uncut:
-                break
+        self.cut_before = next(filter(self._is_safe, _CUT_CHOICES), b"")
+
+    def _is_safe(self, cut_before: bytes) -> bool:
+        model = self._model
+        probe = _PROBE + "".join(f"a {token} a{token}\n" for token in model.unusual_tokens)
+        whole, parts = model.prefix + probe, self._split(pa.array([probe]), cut_before)[0].to_pylist()
+        same_words = list(chain(*map(model.pre_tokens, parts))) == model.pre_tokens(whole)
+        return same_words and [list(chain(*model.encode(parts)))] == model.encode([whole])
+
+    def _split(self, texts: pa.Array, cut_before: bytes) -> tuple[pa.Array, np.ndarray]:
+        """The segments of all texts, and the offsets of each text's segments."""
+        data, text_offsets = text_bytes(texts, before=self._model.prefix)
+        cuts = safe_cuts(data, text_offsets, cut_before)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        return segments, np.searchsorted(cuts, text_offsets)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -100,23 +138,20 @@ class Encoder:
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The memo entry of every segment, and the offsets of each text's segments."""
         self._make_room()
-        data, text_offsets = text_bytes(texts, before=self._prefix)
-        cuts = safe_cuts(data, text_offsets, self.cut_before)
-        segments = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
+        segments, offsets = self._split(texts, self.cut_before)
+        segments = segments.dictionary_encode()
         place = pc.index_in(self._known, value_set=segments.dictionary).fill_null(-1).to_numpy()
         entry = np.full(len(segments.dictionary), -1)
         entry[place[place >= 0]] = np.flatnonzero(place >= 0)
         unknown = np.flatnonzero(entry < 0)
         entry[unknown] = len(self._known) + np.arange(len(unknown))
         self._learn(segments.dictionary.take(unknown))
-        return entry[segments.indices.to_numpy()], np.searchsorted(cuts, text_offsets)
+        return entry[segments.indices.to_numpy()], offsets
 
     def _learn(self, segments: pa.Array) -> None:
         sizes, ids = [self._sizes], [self._ids]
         for batch in balanced_slices(pc.binary_length(segments).to_numpy(), _ENCODE_BYTES):
-            encoded = self._encode(segments[batch].to_pylist())
+            encoded = self._model.encode(segments[batch].to_pylist())
             sizes.append(np.fromiter(map(len, encoded), np.int64))
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
         self._known = pa.concat_arrays([self._known, segments])
@@ -140,7 +175,7 @@ def tokenizer_path(file_name: str) -> str:
 def shared_encoder(spark: SparkSession, tokenizer: str) -> PerWorker:
     """An ``Encoder`` on every worker, from a ``.json`` or ``.model`` file on this machine."""
     path = Path(tokenizer)
-    if path.suffix not in (".json", ".model"):
+    if path.suffix not in _MODELS:
         raise ValueError(f"Expected a tokenizers .json or a SentencePiece .model file: {path}")
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"A vocabulary may have at most {MAX_VOCABULARY_BYTES} bytes: {path}")
