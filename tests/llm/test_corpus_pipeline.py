@@ -32,7 +32,11 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     planted = {
         "toxicity": {n: f"{prose(90, n)} stupid worthless idiot" for n in range(200, 230)},
         "language_id": {240: None, 241: "", 242: "1234 --- 5678"},
-        "ngram_jaccard_join": {250: texts[0], 251: texts[1].upper().replace("É", "é"), 252: f"{texts[2]} ab"},
+        "ngram_jaccard_join": {
+            250: texts[0],
+            251: texts[1].upper().replace("É", "é"),
+            252: f"{texts[2]} ab",
+        },
         "decontamination": {260: f"{prose(300, 260, letters['en'])}\n{exam.title()}"},
     }
     clean = dict(texts)
@@ -40,7 +44,9 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
         texts |= cases
     rows = [(n, text, None if n == 5 else langs[n], None, None) for n, text in texts.items()]
     labels = [(n, int(n in planted["toxicity"])) for n in range(0, 230, 2)]
-    folder = write_corpus(spark, tmp_path, documents=[*rows, rows[7]], labels=labels, benchmark=[(1, exam)])
+    folder = write_corpus(
+        spark, tmp_path, documents=[*rows, rows[7]], labels=labels, benchmark=[(1, exam)]
+    )
 
     received = []
 

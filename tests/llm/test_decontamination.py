@@ -55,11 +55,16 @@ def test_hits_are_the_same_with_one_automaton_and_with_several(spark):
 
 def test_spans_point_into_the_original_text(spark):
     text = "😀 é: WHAT is,  the\nanswer?  Surely not… It is Forty-Two, née six."
-    items = small_table(spark, [("q1", "What is the answer?", "forty two née")], "id string, q string, a string")
+    items = small_table(
+        spark, [("q1", "What is the answer?", "forty two née")], "id string, q string, a string"
+    )
     docs = documents(spark, [text]).withColumn("spans", F.lit("clash"))
     found = find_contamination(docs, items, item_id="id", item_texts=["q", "a"], keep=docs.columns)
     [row] = found.collect()
-    assert [row.text[s.start : s.end] for s in row.spans] == ["WHAT is,  the\nanswer", "Forty-Two, née"]
+    assert [row.text[s.start : s.end] for s in row.spans] == [
+        "WHAT is,  the\nanswer",
+        "Forty-Two, née",
+    ]
     assert (row.n_hit, row.item_ids) == (7, ["q1"])
     assert "Exchange" not in plan_of(found)
 

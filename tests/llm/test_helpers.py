@@ -40,7 +40,9 @@ def test_ngrams_have_equal_hashes_exactly_if_they_are_equal(pieces):
 @given(st.lists(st.integers(0, 5)), st.integers(1, 4), st.integers(1, 9))
 def test_recut_batches_never_split_a_group(keys, batch_rows, min_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    batches = [b["key"].to_pylist() for b in whole_groups(table.to_batches(batch_rows), ["key"], min_rows)]
+    batches = [
+        b["key"].to_pylist() for b in whole_groups(table.to_batches(batch_rows), ["key"], min_rows)
+    ]
     assert sum(batches, []) == sorted(keys)
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
 

@@ -30,9 +30,15 @@ def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
 
 @given(st.lists(TOKENS, min_size=1, max_size=5), st.integers(1, 5))
 def test_repeats_equal_searching_every_page(pages, length):
-    runs = [[tuple(page[at : at + length]) for at in range(len(page) - length + 1)] for page in pages]
+    runs = [
+        [tuple(page[at : at + length]) for at in range(len(page) - length + 1)] for page in pages
+    ]
     expected = [
-        max([1] + [sum(run in other for other in runs) for run in own[max(0, at - length + 1) : at + 1]])
+        max(
+            [1] + [
+                sum(run in other for other in runs) for run in own[max(0, at - length + 1) : at + 1]
+            ]
+        )
         for page, own in zip(pages, runs)
         for at in range(len(page))
     ]
@@ -47,10 +53,16 @@ def test_repeats_equal_searching_every_page(pages, length):
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c -->x < y", "x < y"),
         ("<header><h1>Site</h1></header><nav>n</nav>a<aside>s</aside><footer>f</footer>", "a"),
         ("<p class='cookie-notice'>c<p>a<p hidden>h<p style='display: none'>h", "a"),
-        ("x<article><header><h1>T</h1>by</header>a<form>f</form><div id=ad1>b</div></article>", "T a"),
+        (
+            "x<article><header><h1>T</h1>by</header>a<form>f</form><div id=ad1>b</div></article>",
+            "T a",
+        ),
         ("<article>a</article><div id=comments><article>reader</article></div>", "a"),
         ("<body class=menu><form><div class=has-sidebar>x<main>a</main></div></form>", "a"),
-        ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a>it</a> now", "see it now"),
+        (
+            "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a>it</a> now",
+            "see it now",
+        ),
         ("<h1>T</h1><div class=post>the long story</div><div>end</div>", "T the long story"),
         ("a<![if x]>b<![?]>&#" + "9" * 5000 + ";<a href='cut", "ab\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -61,7 +73,9 @@ def test_markup_decides_on_a_lone_page(source, text):
     assert main_texts([page_blocks(source)], 6) == [text]
 
 
-@given(st.lists(st.sampled_from([*"<>/!-&#[]=\"' x1;", "<![", "<p", "</", "<li>", "<script>", "&#x"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!-&#[]=\"' x1;", "<![", "<p", "</", "<li>", "<script>", "&#x"]))
+)
 def test_no_broken_markup_stops_the_parser(pieces):
     assert all(block.text for block in page_blocks("".join(pieces)))
 

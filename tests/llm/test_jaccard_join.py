@@ -38,7 +38,9 @@ def families() -> list[str | None]:
     draw, chain = random.Random(8), [prose(40, 0)]
     for _ in range(25):
         chain.append(altered(chain[-1], 2, draw))
-    copies = [altered(prose(n, n), draw.randint(0, 4), draw) for n in (8, 30, 70) for _ in range(25)]
+    copies = [
+        altered(prose(n, n), draw.randint(0, 4), draw) for n in (8, 30, 70) for _ in range(25)
+    ]
     tiny = [" ".join(draw.choices("abB", k=draw.randint(1, 7))) for _ in range(40)]
     on_the_threshold = ["p q r s t u", "p q r s t", "P  q\nr s"]
     texts = [*chain, *copies, *tiny, *on_the_threshold, *ODD_TEXTS, prose(9000, 3), prose(8000, 3)]

@@ -14,7 +14,13 @@ from tillwater.llm.tables import read_corpus_table
 from tillwater.sources.tables import small_table
 
 # Invented languages under real codes. Relatives share their letters and nine words in ten.
-ALPHABETS = {"es": "aeiolnrs", "pt": "aeiolnrs", "it": "aeiolnrs", "ru": "аеиклмно", "uk": "аеиклмно"}
+ALPHABETS = {
+    "es": "aeiolnrs",
+    "pt": "aeiolnrs",
+    "it": "aeiolnrs",
+    "ru": "аеиклмно",
+    "uk": "аеиклмно",
+}
 ALPHABETS["xx"] = "qwxyzkuv"
 
 
@@ -46,7 +52,9 @@ def test_close_relatives_are_told_apart(model):
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     mostly_russian = f"{speech('es', 1, 5000)} {speech('ru', 1, 50_000)}"
-    alone, among_others = (model.predict(pa.array([*others, mostly_russian])) for others in ([], ["a"]))
+    alone, among_others = (
+        model.predict(pa.array([*others, mostly_russian])) for others in ([], ["a"])
+    )
     assert [values[-1] for values in among_others] == ["ru", alone[1][0]]
 
 
@@ -55,11 +63,15 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     docs = documents(spark, texts).withColumn("score", F.lit("clash"))
     rows = sorted(identify_languages(docs, model, keep=["doc_id", "score"]).collect())
     letterless = [not any(map(str.isalpha, text or "")) for text in texts]
-    assert [row.lang_pred == "und" for row in rows] == [row.score == 0 for row in rows] == letterless
+    assert [
+        row.lang_pred == "und" for row in rows
+    ] == [row.score == 0 for row in rows] == letterless
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("fi", "sana")], ("fi", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([("fi", "sana")], ("fi", 1.0))]
+)
 def test_no_language_and_a_single_one(spark, rows, expected):
     few = train_language_model(small_table(spark, rows, "lang string, text string"))
     assert_rows(identify_languages(documents(spark, ["word"]), few), [(0, *expected)])
@@ -67,6 +79,8 @@ def test_no_language_and_a_single_one(spark, rows, expected):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_tables):
     docs = read_corpus_table(spark, sample_tables, "documents")
-    held_out = queries.document_languages(spark, sample_tables).where("held_out").join(docs, "doc_id")
+    held_out = queries.document_languages(spark, sample_tables).where("held_out").join(
+        docs, "doc_id"
+    )
     n_rows, accuracy = held_out.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert n_rows > 200 and accuracy >= 0.98

@@ -15,7 +15,9 @@ SCANNER = LicenseScanner(list(TEMPLATES), "|".join(CUES), 0.8)
 
 
 def verdicts(text: str) -> list[tuple]:
-    return [(found.license, found.match, found.missing, found.added) for found in SCANNER.scan(text)]
+    return [
+        (found.license, found.match, found.missing, found.added) for found in SCANNER.scan(text)
+    ]
 
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
@@ -38,7 +40,9 @@ def test_differences_in_wording_are_reported_and_decisive_ones_conflict():
     assert verdicts("Licensed under the terms of the Apache License, Version 2.0") == [
         ("Apache-2.0", "reworded", [], ["the", "terms", "of"])
     ]
-    assert verdicts("It is not licensed under the MIT License") == [("MIT", "conflicting", [], ["not"])]
+    assert verdicts("It is not licensed under the MIT License") == [
+        ("MIT", "conflicting", [], ["not"])
+    ]
     assert verdicts("Licensed under the Apache License, Version 1.1") == [
         ("Apache-2.0", "conflicting", ["2"], [])
     ]

@@ -21,7 +21,11 @@ from tillwater.llm.encoding import Encoder, tokenizer_path
 from tillwater.llm.packing import pack_documents, write_buckets
 from tillwater.llm.token_counts import count_tokens
 
-BYTE_BPE, WORD_BPE, PIECES = VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
+BYTE_BPE, WORD_BPE, PIECES = VOCABULARIES = (
+    "byte_bpe_50k.json",
+    "word_bpe_49k.json",
+    "piece_bpe_32k.model",
+)
 FRAGMENTS = [*" \n\t\r\x85\xa0 　́'.,!1Aé中😀Σ▁", "  ", "the", "s", "<|endoftext|>"]
 
 
@@ -68,12 +72,16 @@ def test_odd_and_long_texts_are_counted_whole(spark, name):
 def test_sequences_are_the_binary_digits_of_each_document(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(n, n) for n in range(40))]
     docs = documents(spark, texts).withColumn("length", F.lit("clash")).repartition(2)
-    packed = pack_documents(docs, tokenizer_path(WORD_BPE), end_id=2, max_length=32, keep=["doc_id", "length"])
+    packed = pack_documents(
+        docs, tokenizer_path(WORD_BPE), end_id=2, max_length=32, keep=["doc_id", "length"]
+    )
     write_buckets(packed.coalesce(1), str(tmp_path / "buckets"))
     rows = spark.read.parquet(str(tmp_path / "buckets")).orderBy("start").collect()
 
     for number, text in enumerate(texts):
-        ids, own = [*library_encoder(WORD_BPE)(text or ""), 2], [r for r in rows if r.doc_id == number]
+        ids, own = [*library_encoder(WORD_BPE)(text or ""), 2], [
+            r for r in rows if r.doc_id == number
+        ]
         lengths = [32] * (len(ids) // 32) + [bit for bit in (16, 8, 4, 2, 1) if len(ids) & bit]
         assert [(row.length, row.doc_tokens) for row in own] == [(n, len(ids)) for n in lengths]
         assert [row.start for row in own] == np.cumsum([0, *lengths[:-1]]).tolist()
@@ -109,7 +117,9 @@ def test_the_queries_agree_with_the_libraries_without_a_shuffle(spark, sample_ta
     pieces = queries.packed_sequences(spark, sample_tables)
     assert "Exchange" not in plan_of(counts) + plan_of(pieces)
 
-    sizes = ((n, len(text.encode()), len(library_encoder(BYTE_BPE)(text))) for n, text in texts.items())
+    sizes = (
+        (n, len(text.encode()), len(library_encoder(BYTE_BPE)(text))) for n, text in texts.items()
+    )
     assert_rows(counts, [(*size, size[2] > 1024) for size in sizes])
     ids = {n: np.array([*library_encoder(WORD_BPE)(text), 2], "<u4") for n, text in texts.items()}
     rows = pieces.collect()

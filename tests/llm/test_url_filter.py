@@ -57,7 +57,9 @@ def test_the_most_specific_entry_in_force_at_the_fetch_decides(spark):
         (None, 12, "unknown"),
     ]
     rows = [(number, url, day(fetched)) for number, (url, fetched, _) in enumerate(cases)]
-    captures = small_table(spark, rows, CAPTURES).withColumns({"host": F.lit(1), "decision": F.lit(2)})
+    captures = small_table(spark, rows, CAPTURES).withColumns(
+        {"host": F.lit(1), "decision": F.lit(2)}
+    )
     judged = judge_captures(captures, entries, keep=["page_id", "host", "decision"])
     expected = [(number, 1, decision) for number, (*_, decision) in enumerate(cases)]
     assert_rows(judged.select("page_id", "host", "decision"), expected)
@@ -67,9 +69,16 @@ def test_random_histories_with_a_hot_host_equal_the_sql(spark, either_method):
     pick, days = random.Random(6).choice, [None, *range(1, 25)]
     hosts = [*["hot.example"] * 3, "m.hot.example", "example", "other.test"]
     paths = ["", "/a", "/a/", "/a//b", "/ab"]
-    fields = [["x", "y", None], [*hosts, None], [*paths, None], ["block", "ALLOW", "remove", "?", None]]
+    fields = [
+        ["x", "y", None],
+        [*hosts, None],
+        [*paths, None],
+        ["block", "ALLOW", "remove", "?", None],
+    ]
     entries = entries_of(spark, *(tuple(map(pick, [*fields, days, days])) for _ in range(150)))
-    rows = [(pick([n, None]), f"http://{pick(hosts)}{pick(paths)}", day(pick(days))) for n in range(300)]
+    rows = [
+        (pick([n, None]), f"http://{pick(hosts)}{pick(paths)}", day(pick(days))) for n in range(300)
+    ]
     captures = small_table(spark, rows + rows[:9], CAPTURES)
 
     connection = duckdb.connect()

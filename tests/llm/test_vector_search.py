@@ -23,7 +23,9 @@ def clusters(n_points: int, width: int, spread: int) -> np.ndarray:
 
 
 def best_of_all(query_id: int, query: np.ndarray, points: np.ndarray, k: int) -> list[tuple]:
-    scored = [(other, score) for other, score in enumerate((points @ query).tolist()) if other != query_id]
+    scored = [
+        (other, score) for other, score in enumerate((points @ query).tolist()) if other != query_id
+    ]
     return sorted(scored, key=lambda entry: (-entry[1], entry[0]))[:k]
 
 
@@ -61,7 +63,9 @@ def test_pruning_loses_no_result(points, most_scored):
 def test_blocks_on_both_sides_change_nothing(spark):
     points = clusters(300, 4, 3)
     vectors = small_table(spark, enumerate((points / 4 + 0.1).tolist()), SCHEMA)
-    found = top_inner_products(vectors.where("vec_id < 120"), vectors, k=3, scale=4, block_values=256)
+    found = top_inner_products(
+        vectors.where("vec_id < 120"), vectors, k=3, scale=4, block_values=256
+    )
     assert_rows(
         found,
         [
@@ -73,8 +77,23 @@ def test_blocks_on_both_sides_change_nothing(spark):
 
 
 def test_odd_vectors_and_empty_sides(spark):
-    left_out = [(7, None), (8, [1, None]), (9, [math.nan]), (10, [-math.inf]), (11, [1e30]), (None, [9])]
-    rows = [(0, [1.9, -0.5]), (0, [1.9, -0.5]), (1, [3]), (2, []), (3, [2, 2]), (3, [2, 2]), *left_out]
+    left_out = [
+        (7, None),
+        (8, [1, None]),
+        (9, [math.nan]),
+        (10, [-math.inf]),
+        (11, [1e30]),
+        (None, [9]),
+    ]
+    rows = [
+        (0, [1.9, -0.5]),
+        (0, [1.9, -0.5]),
+        (1, [3]),
+        (2, []),
+        (3, [2, 2]),
+        (3, [2, 2]),
+        *left_out,
+    ]
     vectors = small_table(spark, rows, SCHEMA).withColumns({"score": F.lit(0), "vector": F.lit(0)})
     asked = vectors.where("vec_id NOT IN (1, 2, 3)")
     expected = [(0, 1, 1, 3), (0, 2, 2, 0), (0, 3, 3, 0), (0, 4, 3, 0)]

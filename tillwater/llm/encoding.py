@@ -111,7 +111,8 @@ class Encoder:
     def _is_safe(self, cut_before: bytes) -> bool:
         model = self._model
         probe = _PROBE + "".join(f"a {token} a{token}\n" for token in model.unusual_tokens)
-        whole, parts = model.prefix + probe, self._split(pa.array([probe]), cut_before)[0].to_pylist()
+        whole = model.prefix + probe
+        parts = self._split(pa.array([probe]), cut_before)[0].to_pylist()
         same_words = list(chain(*map(model.pre_tokens, parts))) == model.pre_tokens(whole)
         return same_words and [list(chain(*model.encode(parts)))] == model.encode([whole])
 

@@ -139,7 +139,8 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder, is_links = self._holder, 3 * self._linked >= 2 * len(text)
-            self.blocks.append(Block(text, holder.slot, holder.zone, holder.block_tag == "h1", is_links))
+            is_title = holder.block_tag == "h1"
+            self.blocks.append(Block(text, holder.slot, holder.zone, is_title, is_links))
         self._pieces, self._linked = [], 0
 
 

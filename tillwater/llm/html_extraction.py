@@ -81,8 +81,8 @@ def _is_template(blocks: _HostBlocks, min_repeat: int) -> np.ndarray:
     in_article = blocks.zone == IN_ARTICLE
     certain = in_layout & ~in_article
     doubtful = (everywhere | in_layout & mostly_on(_OVERRULING_PAGES)) & ~certain & ~blocks.is_title
-    is_minor = 2 * blocks.per_page(np.add, sizes * doubtful) < blocks.per_page(np.add, sizes * ~certain)
-    return certain | doubtful & is_minor
+    in_doubt, remaining = (blocks.per_page(np.add, sizes * part) for part in (doubtful, ~certain))
+    return certain | doubtful & (2 * in_doubt < remaining)
 
 
 def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
@@ -146,7 +146,9 @@ def extract_main_text(
 
     def remove_template(shard: pa.Table) -> pa.Table:
         packed = shard["blocks"].combine_chunks().dictionary_encode()
-        distinct = [json.loads(zstandard.decompress(page)) for page in packed.dictionary.to_pylist()]
+        distinct = [
+            json.loads(zstandard.decompress(page)) for page in packed.dictionary.to_pylist()
+        ]
         texts = main_texts(distinct, min_repeat if shard["host"][0].as_py() else None)
         return shard.select(carried).append_column("text", pa.array(texts).take(packed.indices))
 

@@ -65,7 +65,8 @@ def shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
             # The first and the last row may have a neighbour in another batch.
             kept = np.append(True, joins) | np.append(joins, True)
             run = np.cumsum(np.append(True, ~joins)[kept])
-            ngram, doc_id, size, rest = ngram[kept], doc_id[kept], size[kept], (size - position)[kept]
+            ngram, doc_id, size = ngram[kept], doc_id[kept], size[kept]
+            rest = size - position[kept]
             hub = np.lexsort((doc_id, -rest / size, run))[run_offsets(run)[run - 1]]
             likely = threshold.witnessed_by(rest, size, slice(None), hub)
             no_hub = ~likely | (doc_id[hub] == doc_id)
@@ -81,7 +82,7 @@ def shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def hub_pairs(postings: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pairs ``a``, ``b`` of each set with its likeliest hubs: few, yet enough to form most groups."""
+    """Pairs ``a``, ``b`` of each set with its likeliest hubs: few, yet they form most groups."""
     proposals = postings.where(F.col("hub").isNotNull()).selectExpr("doc_id AS a", "hub AS b")
     pairs = proposals.groupBy("a", "b").count().where(F.col("count") >= _WITNESSES - 1)
     for end in "ab":
@@ -95,7 +96,8 @@ def hub_pairs(postings: DataFrame, sets: DataFrame, threshold: Threshold) -> Dat
     likely = pairs.where(
         threshold.met_by(F.shiftright(size_a + size_b - differing, 1), size_a, size_b)
     ).select("a", "b", differing.alias("differing"))
-    return top_per_group(likely, ["a"], ["differing", "b"], _HUBS_PER_SET, "choice").select("a", "b")
+    nearest = top_per_group(likely, ["a"], ["differing", "b"], _HUBS_PER_SET, "choice")
+    return nearest.select("a", "b")
 
 
 def _cell_pairs(batch: pa.RecordBatch, threshold: Threshold, best_only: bool) -> Iterator[list]:
@@ -120,7 +122,8 @@ def _cell_pairs(batch: pa.RecordBatch, threshold: Threshold, best_only: bool) ->
             order = np.lexsort((np.tile(differing, 2), group[a]))
             best = order[run_offsets(group[a][order])[:-1]]
             a, b = a[best], b[best]
-        yield [np.minimum(doc_id[a], doc_id[b]), np.maximum(doc_id[a], doc_id[b]), size[a] + size[b]]
+        ends = doc_id[a], doc_id[b]
+        yield [np.minimum(*ends), np.maximum(*ends), size[a] + size[b]]
 
 
 class PairsBetweenGroups:

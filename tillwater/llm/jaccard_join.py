@@ -115,10 +115,11 @@ class _SelfJoin:
                 stands = np.array([a == b for a, b in zip(sets.fingerprints(), expected)])
                 wanted = stands[text[cuts[:-1]]]
                 text, fragment = text[cuts[:-1]][wanted], fragment[cuts[:-1]][wanted]
-                yield [batch["doc_id"].take(text), fragment, sets.sizes[text], ngrams.filter(wanted)]
+                doc_id = batch["doc_id"].take(text)
+                yield [doc_id, fragment, sets.sizes[text], ngrams.filter(wanted)]
 
-        wanted = self._documents.join(doc_ids, "doc_id", "left_semi").select("doc_id", "fingerprint")
-        texts = join_lookup(self._texts, wanted, ["doc_id"]).select("text", "doc_id", "fingerprint")
+        chosen = self._documents.select("doc_id", "fingerprint").join(doc_ids, "doc_id")
+        texts = join_lookup(self._texts, chosen, ["doc_id"]).select("text", "doc_id", "fingerprint")
         schema = "doc_id long, fragment int, size long, ngrams array<long>"
         return map_batches(texts, cut_segments, schema).dropDuplicates(["doc_id", "fragment"])
 

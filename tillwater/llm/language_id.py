@@ -138,7 +138,9 @@ def train_language_model(
     the fewer features each gets, so that a model never exceeds 64 MB.
     """
     spark = docs.sparkSession
-    labelled = docs.select(column(label).cast("string").alias("lang"), clean_text(text).alias("text"))
+    labelled = docs.select(
+        column(label).cast("string").alias("lang"), clean_text(text).alias("text")
+    )
     passages = _training_passages(labelled, documents_per_language, passages_per_class)
     codes = [row.lang for row in passages.select("lang").distinct().head(MAX_LANGUAGES + 1)]
     if len(codes) > MAX_LANGUAGES:
@@ -166,8 +168,9 @@ def train_language_model(
         signs = examples["sign"].to_numpy()
         balance = 0.5 / np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
         rows = _features(examples["text"].combine_chunks(), bits)
-        weights = fit_weights(rows, squared_hinge(signs, _COST * balance), np.ones(1 << bits), _STEPS)
-        return pa.table({"duel": examples["duel"][:1], "weights": [weights.astype("<f4").tobytes()]})
+        loss = squared_hinge(signs, _COST * balance)
+        weights = fit_weights(rows, loss, np.ones(1 << bits), _STEPS).astype("<f4")
+        return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
     draw = small_table(spark, entrants, "duel int, lang string, sign double, quota int")
     examples = passages.join(F.broadcast(draw), "lang").where(F.col("number") <= F.col("quota"))

@@ -99,7 +99,8 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
     schema = "min_hash long, n_distinct long"
     sketched = annotate(examples, "text", ["text", "target"], sketch, schema)
     first = F.min(F.struct("text", "target", "n_distinct")).alias("example")
-    return checkpoint(sketched.groupBy("min_hash", F.round("target")).agg(first).select("example.*"))
+    alike = sketched.groupBy("min_hash", F.round("target"))
+    return checkpoint(alike.agg(first).select("example.*"))
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int, suspects: np.ndarray) -> Lexicon:
@@ -126,8 +127,8 @@ def learn_lexicon(examples: DataFrame, max_terms: int, suspects: np.ndarray) ->
             yield [terms.view(np.int64), *(np.bincount(term, x, len(terms)) for x in amounts)]
 
     schema = "term long, texts double, positive double, negative double"
-    counted = map_batches(examples.select("text", "target"), count_terms, schema)
-    counted = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    partial = map_batches(examples.select("text", "target"), count_terms, schema)
+    counted = partial.groupBy("term").sum(*partial.columns[1:]).toDF(*partial.columns)
     positive, negative = F.col("positive"), F.col("negative")
     evidence = sum(
         F.zeroifnull(hits * F.log(hits / (positive + negative + 1e-12) * sum(totals) / total))

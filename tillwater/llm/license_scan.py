@@ -67,13 +67,14 @@ def _aligned(template: list[str], words: list[str]) -> list[tuple[int, int, int]
         return []
     first = last = max(range(len(stretches)), key=lambda index: stretches[index].size)
 
-    def bridges(left, right, gain: int) -> bool:
+    def bridges(inner: int, outer: int) -> bool:
+        left, right = sorted([stretches[inner], stretches[outer]])
         surplus = (right.b - left.b) - (right.a - left.a)
-        return surplus <= min(_MAX_GAP, 2 * gain)
+        return surplus <= min(_MAX_GAP, 2 * stretches[outer].size)
 
-    while first > 0 and bridges(*stretches[first - 1 : first + 1], stretches[first - 1].size):
+    while first > 0 and bridges(first, first - 1):
         first -= 1
-    while last + 1 < len(stretches) and bridges(*stretches[last : last + 2], stretches[last + 1].size):
+    while last + 1 < len(stretches) and bridges(last, last + 1):
         last += 1
     return stretches[first : last + 1]
 
@@ -88,14 +89,15 @@ class LicenseScanner:
         self._primed = [_compressor(_encoded(words)) for words in self._wordings]
         self._cues, self._min_similarity = re.compile(cues, re.IGNORECASE), min_similarity
         # Twice the length in the templates leaves room for indents and comment marks.
-        self._margin = 2 * max(len(part) for _, text in templates for part in self._cues.split(text))
+        between_cues = (part for _, text in templates for part in self._cues.split(text))
+        self._margin = 2 * max(map(len, between_cues))
         self._longest = 2 * max(len(text) for _, text in templates)
 
     def scan(self, text: str) -> list[Finding]:
         """All notices of a text, in order and without overlaps."""
         findings = []
         for start, end in self._candidate_blocks(text):
-            # A long block is searched in windows, and a notice near a window's end left to the next.
+            # A long block is searched in windows; a notice near the end waits for the next.
             while start < end:
                 stop = min(end, start + 3 * self._longest)
                 next_start = stop if stop == end else stop - self._longest
@@ -133,7 +135,8 @@ class LicenseScanner:
             if confirmed := [each for entry in winners if (each := self._confirm(words, *entry))]:
                 best = max(confirmed, key=_merit)
                 yield from self._notices(matches[: best.start])
-                yield best._replace(start=matches[best.start].start(), end=matches[best.end - 1].end())
+                first, last = matches[best.start], matches[best.end - 1]
+                yield best._replace(start=first.start(), end=last.end())
                 yield from self._notices(matches[best.end :])
                 return
 

@@ -86,7 +86,9 @@ TEMPLATES = (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 

@@ -50,7 +50,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat ten consecutive words of a benchmark item."""
-    docs, items = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    items = read_corpus_table(spark, tables_dir, "benchmark")
     return find_contamination(docs, items, window_words=10).select(
         "doc_id",
         "n_words",
@@ -88,7 +89,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity of each document, by a model that has not seen a held-out third of the labels."""
+    """The toxicity of each document, by a model from which a third of the labels is held out."""
     docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(3, 1)
     return score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out))).select(

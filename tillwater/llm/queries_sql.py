@@ -1,6 +1,8 @@
 """The results of ``queries`` that DuckDB SQL can state, by brute force."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAREST_VECTORS = """
 WITH vectors AS (
@@ -12,7 +14,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 10
@@ -70,5 +73,6 @@ WITH RECURSIVE docs AS (
     SELECT doc_id, b FROM reach JOIN links ON other = a
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+FROM sets
+LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """

@@ -115,7 +115,8 @@ def _fit_classifier(examples: DataFrame, lexicon: Lexicon, prior: float) -> np.n
         rows = _features(texts, shared.get())
         return [pa.LargeListArray.from_arrays(rows.offsets, rows.columns)]
 
-    sample = annotate(examples, "text", ["target"], extract_features, "columns array<int>").toArrow()
+    featured = annotate(examples, "text", ["target"], extract_features, "columns array<int>")
+    sample = featured.toArrow()
     targets, columns = sample["target"].to_numpy(), sample["columns"].combine_chunks()
     rows = SparseRows(columns.flatten().to_numpy(), offsets_of(columns.value_lengths().to_numpy()))
     sampled = (np.sum(targets >= 0.5) + prior) / (len(targets) + 1)

@@ -40,9 +40,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     labels = F.split(normal_host(F.col("domain")), r"\.")
     segments = path_segments(F.col("path"))
-    strength = F.array_position(F.lit(list(ACTIONS)), F.lower("action"))
+    action = F.lower("action")
+    strength = F.array_position(F.lit(list(ACTIONS)), action)
     expiry = F.col("expires_at").cast("timestamp_ntz")
-    terms = F.struct(strength, expiry.isNull(), expiry.alias("expiry"), F.lower("action").alias("action"))
+    terms = F.struct(strength, expiry.isNull(), expiry.alias("expiry"), action.alias("action"))
     versions = (
         entries.where(labels.isNotNull() & F.col("effective_at").isNotNull() & (strength > 0))
         .groupBy(
@@ -72,7 +73,8 @@ def _covering_patterns(fetches: DataFrame, max_labels: int) -> DataFrame:
     n_labels = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max_labels)))
     suffix = F.slice("labels", -F.col("n_labels"), F.col("n_labels"))
     return (
-        fetches.withColumns({"labels": F.split("host", r"\."), "segments": path_segments(F.col("path"))})
+        fetches.withColumn("labels", F.split("host", r"\."))
+        .withColumn("segments", path_segments(F.col("path")))
         .withColumn("n_labels", F.explode(n_labels))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size("segments"))))
         .select(

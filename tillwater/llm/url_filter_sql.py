@@ -24,7 +24,8 @@ WITH cleaned AS (
     FROM captures
 )
 SELECT page_id, url, fetched_at,
-       coalesce(action, if(host <> '' AND fetched_at IS NOT NULL, 'unlisted', 'unknown')) AS decision,
+       coalesce(action, if(host <> '' AND fetched_at IS NOT NULL, 'unlisted', 'unknown'))
+           AS decision,
        list_name, domain || path AS pattern, effective_at AS valid_from, valid_to,
        count(action) OVER (PARTITION BY number) AS n_active
 FROM fetches LEFT JOIN intervals

@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_PARTS = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*"  # host and port
+    r"([^?#\s]*)"  # path
+)
 
 
 def normal_host(host: Column) -> Column:
