@@ -112,7 +112,8 @@ def test_planted_shifts_are_found_and_seasons_and_peaks_are_not(spark):
         amounts = (price * np.full(len(days), 10.0))[sold] * random.lognormal(0, 0.3, len(sold))
         amounts[::2000] = 9999.99
         dates = np.append(days.date[sold[1:]], dt.date(2000, 1, 1))
-        parts.append(pd.DataFrame({"categorie": category, "date_achat": dates, "montant": amounts}))
+        columns = {"received_at": days.date[sold], "date_achat": dates, "montant": amounts}
+        parts.append(pd.DataFrame({"categorie": category, **columns}))
 
     found = sorted(level_shifts.level_shifts(spark.createDataFrame(pd.concat(parts))).collect())
     start = days[0].date()
@@ -125,3 +126,30 @@ def test_planted_shifts_are_found_and_seasons_and_peaks_are_not(spark):
     ]
     ratios = [shift.ratio for shift in found]
     assert [ratios[0], *ratios[2:]] == pytest.approx([1.5, 0.5, 1.6, 0], abs=0.12)
+
+
+def test_the_end_of_a_dominant_category_hides_no_later_shift(spark):
+    day = F.col("id").cast("int")
+    per_day = {
+        "dominant": F.when(day < 365, 400).otherwise(0),
+        "small": F.when(day < 547, 2).otherwise(5),
+        "rare": F.when(day % 100 == 0, 1).otherwise(0),
+        "steady": F.lit(3),
+    }
+    sold = F.concat(*(F.array_repeat(F.lit(name), count) for name, count in per_day.items()))
+    date = F.date_add(F.lit(dt.date(2023, 1, 1)), day)
+    purchases = spark.range(731).select(
+        F.explode(sold).alias("categorie"),
+        date.alias("date_achat"),
+        F.date_add(date, F.when(day == 730, 60).otherwise(0)).alias("received_at"),
+        F.lit(10.0).alias("montant"),
+    )
+
+    def shifts(**period):
+        return level_shifts.level_shifts(purchases, **period).drop("ratio", "score")
+
+    rise, unjudged = ("small", dt.date(2024, 7, 1), "up"), ("rare", None, "too_sparse")
+    assert_rows(shifts(), [("dominant", dt.date(2024, 1, 1), "down"), rise, unjudged])
+    assert_rows(
+        shifts(first_day=dt.date(2024, 1, 1)), [("dominant", *unjudged[1:]), rise, unjudged]
+    )

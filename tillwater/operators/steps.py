@@ -100,15 +100,18 @@ def _steps_in(values: np.ndarray, days: np.ndarray, rule: StepRule) -> pd.DataFr
 def find_steps(series: DataFrame, key: str, days: np.ndarray, rule: StepRule) -> DataFrame:
     """Per key, the ``day`` of each step, the ``ratio`` of new to old level, and a ``score``.
 
-    ``series`` has a positive ``value`` per key and ``day`` number. Only the given ``days`` are
-    used; on those that a key lacks, its value is zero.
+    ``series`` has a ``value`` from zero up per key and ``day`` number. Only the given ``days`` are
+    used; on those that a key lacks, its value is zero. A series that is too short for two levels,
+    or too sparse for one, gets a single row of nulls, unlike one that has no step.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         values = rows.set_index("day")["value"].reindex(days, fill_value=0.0).to_numpy()
-        if np.count_nonzero(values) < rule.min_days / 2:  # too sparse to have a level at all
-            return pd.DataFrame()
-        return _steps_in(values, days, rule).assign(**{key: rows[key].iloc[0]})
+        if len(days) < 2 * rule.min_days or np.count_nonzero(values) < rule.min_days / 2:
+            found = pd.DataFrame({"day": [None], "ratio": [None], "score": [None]})
+        else:
+            found = _steps_in(values, days, rule)
+        return found.assign(**{key: rows[key].iloc[0]})
 
     schema = f"{key} string, day int, ratio double, score double"
     return series.select(key, "day", "value").groupBy(key).applyInPandas(search, schema)

@@ -1,5 +1,7 @@
 """Dates from which a category's sales changed for good: launches, withdrawals, rises and falls."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,6 @@ from tillwater.functions.nulls import all_present
 from tillwater.functions.numbers import is_finite
 from tillwater.operators.steps import StepRule, find_steps
 from tillwater.sources.tables import read_table
-from tillwater.sources.workspace import checkpoint
-
-_NEARBY_DAYS = 14
-# A day is thin if it has under this share of what each of the busiest days has.
-_THIN_SHARE, _BUSY_DAYS = 0.02, 28
 
 
 def _daily_sales(purchases: DataFrame) -> DataFrame:
@@ -20,39 +17,51 @@ def _daily_sales(purchases: DataFrame) -> DataFrame:
 
     That follows both volume and price, yet hardly moves for one mistyped amount.
     """
-    amount = F.col("montant")
+    amount = F.when((F.col("montant") > 0) & is_finite("montant"), F.col("montant"))
     return (
-        purchases.where(all_present("categorie", "date_achat") & (amount > 0) & is_finite(amount))
+        purchases.where(all_present("categorie", "date_achat"))
         .groupBy("categorie", F.unix_date("date_achat").alias("day"))
-        .agg(F.count("*").alias("n"), (F.count("*") * F.exp(F.avg(F.log(amount)))).alias("value"))
+        .agg(F.zeroifnull(F.count(amount) * F.exp(F.avg(F.log(amount)))).alias("value"))
     )
 
 
-def _trading_days(daily: DataFrame) -> np.ndarray:
-    """The days on which the business ran, from one collected count per calendar day.
+def _calendar(
+    purchases: DataFrame, first_day: dt.date | None, last_day: dt.date | None
+) -> np.ndarray:
+    """The numbers of all days of the period, whatever was or was not sold on them.
 
-    A day that stands alone, or has a sliver of the usual purchases, comes from mistyped dates.
+    By default it begins with the first receipt and ends with the last purchase that is not dated
+    after its own receipt; the latecomers that trickle in after that are no trading days.
     """
-    counts = daily.groupBy("day").agg(F.sum("n").alias("n")).toArrow().sort_by("day")
-    days, n = counts["day"].to_numpy(), counts["n"].to_numpy()
-    n_nearby = days.searchsorted(days + _NEARBY_DAYS) - days.searchsorted(days - _NEARBY_DAYS)
-    has_company = n_nearby > _NEARBY_DAYS / 2
-    on_a_busy_day = min(np.sort(n[has_company])[-_BUSY_DAYS:], default=0)
-    return days[has_company & (n >= _THIN_SHARE * on_a_busy_day)]
+    bought, received = F.col("date_achat"), F.col("received_at").cast("date")
+    first = F.lit(first_day) if first_day else F.min(received)
+    last = F.lit(last_day) if last_day else F.max(F.when(bought <= received, bought))
+    first, last = purchases.agg(F.unix_date(first), F.unix_date(last)).first()
+    return np.arange(0) if None in (first, last) else np.arange(first, last + 1)
 
 
-def level_shifts(purchases: DataFrame, rule: StepRule = StepRule()) -> DataFrame:
-    """One row per lasting change in a category's daily sales.
+def level_shifts(
+    purchases: DataFrame,
+    rule: StepRule = StepRule(),
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+) -> DataFrame:
+    """One row per lasting change in a category's daily sales, ``up`` or ``down``.
 
     ``shift_date`` is the first day of the new level and ``ratio`` that level over the old one,
     with trend, season, weekday and peak days taken out. ``score`` is the strength of the
-    evidence in standard deviations.
+    evidence in standard deviations. A category that sold on too few days to have a level gets
+    one row without these, whose ``direction`` is ``too_sparse``.
+
+    The period is that in which purchases were received; dates outside it are taken as mistyped.
+    For history that was loaded later, name its ``first_day``.
     """
-    daily = checkpoint(_daily_sales(purchases))
-    return find_steps(daily, "categorie", _trading_days(daily), rule).select(
+    days, ratio = _calendar(purchases, first_day, last_day), F.col("ratio")
+    direction = F.when(ratio > 1, "up").when(ratio <= 1, "down").otherwise("too_sparse")
+    return find_steps(_daily_sales(purchases), "categorie", days, rule).select(
         "categorie",
         F.date_from_unix_date("day").alias("shift_date"),
-        F.when(F.col("ratio") > 1, "up").otherwise("down").alias("direction"),
+        direction.alias("direction"),
         "ratio",
         "score",
     )
