@@ -5,16 +5,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tillwater.operators import neighbours
 from tillwater.operators.fixed_effects import unit_effects
 from tillwater.operators.intervals import merge_intervals
 from tillwater.operators.joins import Lookup, salted_join
 from tillwater.operators.kmeans import kmeans
 from tillwater.operators.ordering import scan_groups, with_rank
-from tillwater.operators.pareto import pareto_front
+from tillwater.operators.pareto import not_outdone_by_champions, pareto_front
 from tillwater.session import session_settings
 from tillwater.sources.tables import small_table
+from tillwater.sources.workspace import checkpoint
 
 AXES = ["x", "y", "z"]
 
@@ -101,6 +102,13 @@ def test_pareto_front_equals_comparing_all_pairs(spark, either_method):
     assert_rows(pareto_front(points, "g", AXES), expected)
 
 
+def test_champions_leave_few_points_for_python(spark):
+    axes = [(F.rand(seed) * 100**seed).alias(axis) for seed, axis in enumerate(AXES)]
+    points = spark.range(40_000, numPartitions=1).select((F.col("id") % 2).alias("g"), *axes)
+    survivors = not_outdone_by_champions(checkpoint(points), "g", AXES)
+    assert "Pandas" not in plan_of(survivors) and 0 < survivors.count() < 4000
+
+
 def clouds(n_points: int, seed: int = 5) -> np.ndarray:
     random = np.random.default_rng(seed)
     centres = random.normal(0, 4, (6, 3))

@@ -6,16 +6,23 @@ on one. Outdoing is transitive, so outdone points can be discarded wherever they
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import product
+from operator import and_, or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater import limits
+from tillwater.operators.joins import join_lookup
 from tillwater.operators.ordering import scan_groups
 from tillwater.sources.workspace import checkpoint
 
+# Champions are the best all-rounders, once one or two axes are let off by so many spreads.
+_HANDICAPS = [shift for shift in product((0.0, 0.6), repeat=3) if not all(shift)]
+
 
 def _sweep(points: pd.DataFrame, axes: list[str]) -> pd.DataFrame:
     """The distinct points that are not outdone, in one pass down the first axis.
@@ -78,14 +85,40 @@ def _front_by_slabs(points: DataFrame, group: str, axes: list[str], slab_size: i
     return remaining.select(points.columns)
 
 
+def not_outdone_by_champions(points: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
+    """Discard, in the JVM, the points that one of a few strong points of their group outdoes.
+
+    Any choice of champions is safe. These are high on all axes at once, measured from each axis's
+    median in its interquartile range, so together they outdo all but a few percent of the points.
+    """
+    quartiles = points.agg(*(F.percentile_approx(axis, [0.25, 0.5, 0.75], 100) for axis in axes))
+    scaled = []
+    for axis, found in zip(axes, quartiles.first()):
+        low, median, high = found or (0, 0, 0)
+        scaled.append((F.col(axis) - median) / (high - low or 1))
+
+    def champion(handicap: Sequence[float]) -> Column:
+        weakest = F.least(*(value + shift for value, shift in zip(scaled, handicap)))
+        return F.max_by(F.struct(*axes), weakest)
+
+    def outdone_by(name: str) -> Column:
+        no_greater = reduce(and_, (F.col(axis) <= F.col(name)[axis] for axis in axes))
+        return no_greater & (F.struct(*axes) != F.col(name))
+
+    names = [f"_champion_{number}" for number in range(len(_HANDICAPS))]
+    champions = points.groupBy(group).agg(*map(champion, _HANDICAPS)).toDF(group, *names)
+    judged = join_lookup(points, champions, [group])
+    return judged.where(~reduce(or_, map(outdone_by, names))).select(points.columns)
+
+
 def pareto_front(points: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
     """The distinct points of each group that no other outdoes. No value may be null or NaN.
 
-    Every batch is thinned where it is read, which usually leaves few candidates to shuffle. If a
-    group still has more than one task should hold, it is divided further.
+    What the champions leave is thinned batch by batch where it is read, so that few candidates are
+    shuffled. If a group still has more than one task should hold, it is divided further.
     """
     axes = list(axes)
-    points = points.select(group, *axes)
+    points = not_outdone_by_champions(points.select(group, *axes), group, axes)
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
