@@ -62,6 +62,8 @@ def test_strict_reading_equals_stripping_and_splitting_each_line(spark):
 def test_only_lines_with_one_possible_meaning_are_repaired(spark):
     repairable = {
         "d;t;c;Hats;1,50;Card": ("other_separator", 1.5),
+        "d;t;c;Dep;-0.125;Card": ("other_separator", -0.125),
+        "d;t;c;Hats;12;Card": ("other_separator", 12.0),
         sale("Hats", "-2,25"): ("decimal_comma", -2.25),
         sale("Hats", "\N{EURO SIGN}3.00"): ("decorated_amount", 3.0),
         sale("Hats", "4.10 net"): ("decorated_amount", 4.1),
@@ -69,6 +71,7 @@ def test_only_lines_with_one_possible_meaning_are_repaired(spark):
     }
     cut_short, thousands = "d\tt\tc\tHats\t17.8", sale("Hats", "1,500")
     left_alone = [cut_short, thousands, "d,t,c,Hats,1,50,Card", "", sale("Hats", "6.00")]
+    left_alone += [sale("Hats", "1.20 million"), sale("Hats", "12.50 refund"), "d,t,c,Hats,1,50"]
     raw = frame(spark, "purchase_lines", archive(week=[*repairable, *left_alone]))
     assert_rows(rejects.repair_lines(raw).select("repair", "montant"), repairable.values())
 

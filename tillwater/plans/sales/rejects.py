@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.numbers import rounded_total
+from tillwater.functions.numbers import is_finite, rounded_total
+from tillwater.functions.parsing import parse_number
 from tillwater.operators.projection import with_columns_once
 from tillwater.plans.sales.lines import (
     AMOUNT_FIELD,
@@ -18,9 +19,12 @@ from tillwater.sources.tables import read_table
 
 OTHER_SEPARATORS = (";", ",")
 
+# Words after an amount that leave its size and sign as they are.
+HARMLESS_WORDS = ("eur", "euro", "euros", "gbp", "net", "paid", "total", "ttc", "usd")
+
 # A price as people write it: a currency sign, a number with a point or comma, a word after it.
 # Both decimals are required, since a line may have been cut in the middle of its amount.
-_WRITTEN_PRICE = r"\A *+\p{Sc}?+(-?+\d++[.,]\d\d)(?: \p{L}++)? *+\z"
+_WRITTEN_PRICE = rf"\A *+\p{{Sc}}?+(-?+\d++[.,]\d\d)(?i: (?:{'|'.join(HARMLESS_WORDS)}))? *+\z"
 
 
 def audit_purchase_files(lines: DataFrame) -> DataFrame:
@@ -44,8 +48,9 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     """Category and amount of each rejected line whose meaning is beyond doubt.
 
     ``repair`` names the first fault mended: ``other_separator``, ``decimal_comma``,
-    ``decorated_amount`` (a currency sign or a word) or ``missing_field`` (the date or the means
-    of payment). Lines that would need a guess stay in the quarantine.
+    ``decorated_amount`` (a currency sign or a harmless word) or ``missing_field`` (the date or the
+    means of payment). Where a sixth field shows that the amount was not cut, it may be any number.
+    Lines that would need a guess stay in the quarantine.
     """
     line, amount_text, price = F.col("line_text"), F.col("amount_text"), F.col("price")
     has_tabs = line.contains("\t")
@@ -59,15 +64,23 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         rejected.withColumn("fields", fields),
         categorie=F.get("fields", CATEGORY_FIELD),
         amount_text=F.get("fields", AMOUNT_FIELD),
-    ).withColumn("price", F.regexp_extract(amount_text, _WRITTEN_PRICE, 1))
+    )
+    candidates = with_columns_once(
+        candidates,
+        price=F.regexp_extract(amount_text, _WRITTEN_PRICE, 1),
+        number=parse_number(amount_text),
+    )
     repair = (
         F.when(~has_tabs, "other_separator")
         .when(price.contains(","), "decimal_comma")
-        .when(price != F.trim(amount_text), "decorated_amount")
+        .when(F.isnull("number"), "decorated_amount")
         .otherwise("missing_field")
     )
-    amount = F.translate(price, ",", ".").cast("double")
-    return candidates.where(price != "").select(
+    # Between commas, digits in the sixth field may be the decimals of the fifth.
+    is_whole = (F.size("fields") == N_FIELDS) & ~F.get("fields", N_FIELDS - 1).rlike(r"\A\d")
+    amount = F.when(price != "", F.translate(price, ",", ".").cast("double"))
+    amount = amount.when(is_whole, F.col("number"))
+    return candidates.where(is_finite(amount)).select(
         "line_id", repair.alias("repair"), "categorie", amount.alias("montant")
     )
 

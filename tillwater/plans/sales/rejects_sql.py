@@ -1,6 +1,6 @@
 """The audit and the repair of raw purchase lines in DuckDB SQL."""
 
-from tillwater.functions.parsing_sql import total
+from tillwater.functions.parsing_sql import number, total
 from tillwater.plans.sales.lines_sql import PURCHASE_LINES_PARSE_STRICT, PURCHASE_LINES_QUARANTINE
 
 PURCHASE_FILE_AUDIT = f"""
@@ -20,11 +20,17 @@ WITH cut AS (
             WHEN len(string_split(line_text, ';')) = 6 THEN ';'
             WHEN len(string_split(line_text, ',')) = 6 THEN ',' END AS separator,
         split_part(line_text, separator, 4) AS categorie,
-        trim(split_part(line_text, separator, 5), ' ') AS amount
+        trim(split_part(line_text, separator, 5), ' ') AS amount,
+        len(string_split(line_text, separator)) = 6
+            AND NOT regexp_matches(split_part(line_text, separator, 6), '^\d') AS is_whole
     FROM ({PURCHASE_LINES_QUARANTINE}) WHERE separator IS NOT NULL)
 SELECT line_id,
     CASE WHEN separator <> chr(9) THEN 'other_separator' WHEN amount LIKE '%,%' THEN 'decimal_comma'
-        WHEN regexp_matches(amount, '[^-\d.]') THEN 'decorated_amount'
+        WHEN {number("amount")} IS NULL THEN 'decorated_amount'
         ELSE 'missing_field' END AS repair,
-    categorie, regexp_replace(replace(amount, ',', '.'), '[^-\d.]', '', 'g')::DOUBLE AS montant
-FROM cut WHERE regexp_full_match(amount, '\p{{Sc}}?-?\d+[.,]\d\d( \pL+)?')"""
+    categorie,
+    CASE WHEN regexp_full_match(
+            lower(amount), '\p{{Sc}}?-?\d+[.,]\d\d( (eur|euros?|gbp|net|paid|total|ttc|usd))?')
+        THEN regexp_replace(replace(amount, ',', '.'), '[^-\d.]', '', 'g')::DOUBLE
+        WHEN is_whole THEN {number("amount")} END AS montant
+FROM cut WHERE isfinite(montant)"""
