@@ -76,6 +76,7 @@ def test_quoted_commas_do_not_separate_fields(spark):
 def test_the_two_rounding_rules_differ_on_halves(spark):
     check(spark, "double", numbers.round_cents, {-0.125: -0.13, 0.125: 0.13, 1.005: 1.01})
     upward = {-0.125: -0.12, 0.125: 0.13, 1.005: 1.0, math.nan: 0.0, None: None}
+    upward |= {huge: huge for huge in (1e18, -3e20, 1e308)}
     check(spark, "double", numbers.round_cents_upward, upward)
 
 

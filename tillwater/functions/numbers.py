@@ -47,8 +47,13 @@ def round_cents(amount: Column | str) -> Column:
 
 
 def round_cents_upward(amount: Column | str) -> Column:
-    """Round to cents, halves towards plus infinity: -0.125 gives -0.12 and NaN gives 0."""
-    return F.floor(_column(amount) * 100.0 + 0.5) / 100.0
+    """Round to cents, halves towards plus infinity: -0.125 gives -0.12 and NaN gives 0.
+
+    An amount too large to have a fraction stays as it is.
+    """
+    amount = _column(amount)
+    is_whole = ~F.isnan(amount) & (F.abs(amount) >= 2.0**52)
+    return F.when(is_whole, amount).otherwise(F.floor(amount * 100.0 + 0.5) / 100.0)
 
 
 def rounded_total(amount: Column | str) -> Column:
