@@ -74,6 +74,10 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, sample_tables):
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_the_sketches_of_cities_are_merged_in_two_levels(spark, sample_tables):
+    assert steps_of(QUERIES["approx_frequent_cities"](spark, sample_tables)).count("Exchange") == 2
+
+
 def test_a_small_lookup_spares_the_large_side_a_shuffle(spark, sample_tables):
     purchases = read_table(spark, sample_tables, "purchases")
     cities = Lookup(purchases.groupBy("ville").count(), ["ville"])
