@@ -5,39 +5,70 @@ counts twice, and a year looks larger if more countries reported it. These jobs
 when it does not. Each starts from one value per country and year of the panel's period.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.nulls import all_present
 from tillwater.functions.numbers import is_finite
 from tillwater.functions.text import normalise_name
+from tillwater.operators.joins import join_lookup
 from tillwater.plans.water.consumption import in_period, yearly_consumption
 from tillwater.schemas import WATER_KEY
 from tillwater.sources.tables import read_table
+from tillwater.sources.workspace import checkpoint
+
+# A spike is over this many times above or below the median of a country with enough years. The
+# factor leaves room for a trend that doubles consumption.
+SPIKE_FACTOR, MIN_YEARS = 3.0, 5
+
+# A registry number after a name, as in "Aland (code 248)".
+_CODE_REMARK = r" ?\(code \d+\)$"
+
+
+def _credible_reports(panel: DataFrame) -> DataFrame:
+    is_credible = (F.col("total_consumption") > 0) & is_finite("total_consumption")
+    return in_period(panel).where(is_credible).select(*WATER_KEY, "total_consumption")
 
 
 def credible_years(panel: DataFrame) -> DataFrame:
     """One ``consumption`` per country and year of the period, from positive, finite reports."""
-    is_credible = (F.col("total_consumption") > 0) & is_finite("total_consumption")
-    return yearly_consumption(in_period(panel).where(is_credible))
+    return yearly_consumption(_credible_reports(panel))
 
 
-def cleaned_top_consumers(panel: DataFrame, limit: int = 10) -> DataFrame:
-    """The largest consumers, with spellings of a name merged and every year weighing the same.
+def _name_key(name: str) -> Column:
+    return F.regexp_replace(normalise_name(F.col(name)), _CODE_REMARK, "")
 
-    A spelling's years are gathered in one row first, so that each is normalised only once.
+
+def _country_keys(reports: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """The ``country_key`` of each spelling, which is normalised only once."""
+    keys = reports.select("country").distinct().withColumn("country_key", _name_key("country"))
+    if aliases is not None:
+        pairs = aliases.withColumns({name: _name_key(name) for name in ("name", "canonical_name")})
+        targets = pairs.groupBy("name").agg(F.min("canonical_name")).toDF("country_key", "target")
+        keys = keys.join(targets, "country_key", "left")
+        keys = keys.select("country", F.coalesce("target", "country_key").alias("country_key"))
+    return keys.where(all_present("country_key"))
+
+
+def cleaned_top_consumers(
+    panel: DataFrame, limit: int = 10, aliases: DataFrame | None = None
+) -> DataFrame:
+    """The largest consumers: spellings are merged, spikes removed, and then years averaged.
+
+    A repeated report counts once and every year weighs the same. ``aliases`` may give a
+    ``canonical_name`` for each other ``name`` of a country.
     """
-    spellings = credible_years(panel).groupBy("country").agg(
-        F.collect_list(F.struct("report_year", "consumption")).alias("years")
-    )
+    reports = _credible_reports(panel)
+    keyed = join_lookup(reports, _country_keys(reports, aliases), ["country"]).drop("country")
+    reports = checkpoint(keyed.withColumnRenamed("country_key", "country").distinct())
+    usual = F.when(F.count("*") >= MIN_YEARS, F.median("consumption")).alias("usual")
+    countries = yearly_consumption(reports).groupBy("country").agg(usual)
+    judged = join_lookup(reports, countries, ["country"])
+    ratio = F.coalesce(F.col("total_consumption") / F.col("usual"), F.lit(1.0))
     return (
-        spellings.select(normalise_name(F.col("country")).alias("country_key"), "years")
-        .select("country_key", F.inline("years"))
-        .groupBy("country_key", "report_year")
-        .agg(F.avg("consumption").alias("consumption"))
-        .groupBy("country_key")
+        yearly_consumption(judged.where(ratio.between(1 / SPIKE_FACTOR, SPIKE_FACTOR)))
+        .groupBy(F.col("country").alias("country_key"))
         .agg(F.avg("consumption").alias("mean_consumption"), F.count("*").alias("n_years"))
-        .where(all_present("country_key"))
         .orderBy(F.desc("mean_consumption"), "country_key")
         .limit(limit)
     )
@@ -61,12 +92,13 @@ def like_for_like_growth(panel: DataFrame) -> DataFrame:
     )
 
 
-def consumption_spikes(panel: DataFrame, factor: float = 3.0, min_years: int = 5) -> DataFrame:
+def consumption_spikes(
+    panel: DataFrame, factor: float = SPIKE_FACTOR, min_years: int = MIN_YEARS
+) -> DataFrame:
     """Country-years more than ``factor`` times above or below the country's median year.
 
-    The default leaves room for a trend that doubles consumption. Zero and negative reports take
-    part here, since finding them is the point. A country needs ``min_years`` years and a positive
-    median to be judged.
+    Zero and negative reports take part here, since finding them is the point. A country needs
+    ``min_years`` years and a positive median to be judged.
     """
     country, ratio = Window.partitionBy("country"), F.col("ratio")
     years = yearly_consumption(in_period(panel)).withColumns(

@@ -8,13 +8,21 @@ WHERE country IS NOT NULL AND report_year BETWEEN 2000 AND 2024 AND total_consum
 
 _CREDIBLE = f"{_REPORTS} AND total_consumption > 0 AND isfinite(total_consumption) GROUP BY ALL"
 
-WATER_TOP_CONSUMERS_CLEANED = f"""
+WATER_TOP_CONSUMERS_CLEANED = rf"""
+WITH reports AS (
+    SELECT DISTINCT regexp_replace({normalised("country")}, ' ?\(code \d+\)$', '') AS country_key,
+        report_year, total_consumption AS value
+    FROM water_panel WHERE report_year BETWEEN 2000 AND 2024 AND value > 0 AND isfinite(value)),
+countries AS (
+    SELECT country_key, median(consumption) AS usual, count(*) AS n_known
+    FROM (SELECT country_key, report_year, avg(value) AS consumption FROM reports GROUP BY ALL)
+    GROUP BY ALL)
 SELECT country_key, avg(consumption) AS mean_consumption, count(*) AS n_years
 FROM (
-    SELECT {normalised("country")} AS country_key, report_year, avg(consumption) AS consumption
-    FROM ({_CREDIBLE}) GROUP BY ALL)
-WHERE country_key IS NOT NULL GROUP BY country_key
-ORDER BY mean_consumption DESC, country_key LIMIT 10"""
+    SELECT country_key, report_year, avg(value) AS consumption
+    FROM reports JOIN countries USING (country_key)
+    WHERE n_known < 5 OR value / usual BETWEEN 1 / 3 AND 3 GROUP BY ALL)
+GROUP BY country_key ORDER BY mean_consumption DESC, country_key LIMIT 10"""
 
 WATER_LIKE_FOR_LIKE_GROWTH = f"""
 WITH years AS ({_CREDIBLE})
