@@ -78,9 +78,9 @@ def stop_before_commit(monkeypatch):
     def arm(table_name: str = "") -> None:
         commit = BatchFolders._commit
 
-        def fail_once(table: BatchFolders, batch_id: int) -> None:
+        def fail_once(table: BatchFolders, *batch) -> None:
             if not table.path.endswith(table_name):
-                return commit(table, batch_id)
+                return commit(table, *batch)
             monkeypatch.setattr(BatchFolders, "_commit", commit)
             raise InterruptedError("stopped before the commit")
 

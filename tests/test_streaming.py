@@ -2,10 +2,14 @@
 
 import datetime as dt
 import math
+import os
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -13,6 +17,7 @@ from tests.support import (
     assert_rows,
     deliver,
     frame,
+    plan_of,
     purchase,
     revision,
     run_sql,
@@ -21,17 +26,18 @@ from tests.support import (
     write_table,
 )
 from tillwater.plans.sales.totals import category_totals
-from tillwater.schemas import TABLES
+from tillwater.schemas import PURCHASE_FIELDS, TABLES
 from tillwater.session import session_settings
-from tillwater.sources.batch_tables import BatchFolders
+from tillwater.sources.batch_tables import AppendTable, BatchFolders, by_month
 from tillwater.sources.delimited import stream_lines
-from tillwater.sources.tables import read_table
+from tillwater.sources.tables import read_table, stream_as
 from tillwater.streaming.distinct_purchases import run_distinct_purchases
+from tillwater.streaming.first_seen import possible_matches
 from tillwater.streaming.hourly_sales import run_hourly_sales
 from tillwater.streaming.risk_alerts import run_risk_alerts
 from tillwater.streaming.sales_totals import run_sales_totals
 from tillwater.streaming.trading_sessions import run_trading_sessions
-from tillwater.streaming.yearly_figures import run_yearly_figures
+from tillwater.streaming.yearly_figures import Ledger, run_yearly_figures
 
 JOBS = {
     "stream_hourly_sales": lambda rows, _, out: run_hourly_sales(rows, out),
@@ -63,9 +69,9 @@ def stop_after_commit(monkeypatch):
     def arm() -> None:
         commit = BatchFolders._commit
 
-        def fail_once(table: BatchFolders, batch_id: int) -> None:
+        def fail_once(table: BatchFolders, *batch) -> None:
             monkeypatch.setattr(BatchFolders, "_commit", commit)
-            commit(table, batch_id)
+            commit(table, *batch)
             raise InterruptedError("stopped after the commit")
 
         monkeypatch.setattr(BatchFolders, "_commit", fail_once)
@@ -110,7 +116,7 @@ def test_sales_totals_are_published_per_batch_and_resume(spark, tmp_path, stop_a
     assert_rows(run(c=[sale("", "2")]), [("Deposit", 2, -0.25), ("", 1, 2.0)])
 
 
-def test_untimely_rows_are_set_aside_and_do_not_move_the_watermark(spark, tmp_path, arrive):
+def test_untimely_rows_are_set_aside_and_affect_nothing(spark, tmp_path, arrive):
     bought = dt.datetime(2024, 3, 4, 10, 0)
     day, second = dt.timedelta(days=1), dt.timedelta(seconds=1)
     early = [
@@ -164,16 +170,70 @@ def test_a_batch_rewrites_only_the_sessions_that_it_could_extend(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "out/sessions/batch=1")).count() == 2
 
 
-def test_the_hourly_stream_fails_rather_than_drop_rows_that_come_out_of_order(tmp_path, arrive):
-    def run(day: int) -> None:
-        delivery = [purchase(date_achat=dt.date(2024, 3, day))]
-        run_hourly_sales(arrive("purchases", delivery), str(tmp_path / "out"))
+@pytest.mark.parametrize(
+    ("files_per_batch", "newest_first"), [(1000, False), (1, False), (1, True)]
+)
+def test_hourly_sales_depend_on_neither_batch_size_nor_file_order(
+    spark, tmp_path, odd_tables_dir, stop_after_commit, files_per_batch, newest_first
+):
+    rows = sorted(odd_tables()["purchases"], key=lambda row: row["received_at"])
+    for number in range(3):
+        file = tmp_path / "inbox" / f"{number}.parquet"
+        write_table(
+            file, "purchases", rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3]
+        )
+        modified = file.stat().st_mtime + (-60 if newest_first else 60) * number
+        os.utime(file, (modified, modified))
+    stream = stream_as(spark, str(tmp_path / "inbox"), "purchases", files_per_batch)
+
+    stop_after_commit()
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run_hourly_sales(stream, str(tmp_path / "out"))
+    hours = run_hourly_sales(stream, str(tmp_path / "out"))
+    assert_rows(hours, run_sql(SQL["stream_hourly_sales"], odd_tables_dir).fetchall())
+
+
+def test_stored_rows_are_scanned_once_and_only_on_the_days_of_a_batch(spark, tmp_path):
+    def bought(*days: tuple[int, int]):
+        rows = [purchase(date_achat=dt.date(2024, *day), montant=n) for n, day in enumerate(days)]
+        return frame(spark, "purchases", rows).select(PURCHASE_FIELDS.names).coalesce(1)
+
+    months = by_month(F.col("date_achat"))
+    table = AppendTable(spark, str(tmp_path), PURCHASE_FIELDS, months, sort_by=["date_achat"])
+    straggler_and_busy_day = [(3, 1), *[(3, 9)] * 9]
+    table.append(0, bought(*straggler_and_busy_day, (3, 5), (4, 1)))
+    with session_settings(spark, {"spark.tillwater.broadcastBytes": "200"}):
+        matches = possible_matches(table, bought(*straggler_and_busy_day), "date_achat")
+
+    [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(matches))
+    assert "In(date_achat, [2024-03-01,2024-03-09])" in pushed
+    [march] = matches.inputFiles()
+    days = pq.read_table(march, columns=["date_achat"])["date_achat"].to_pylist()
+    assert (matches.count(), len(days), days) == (10, 11, sorted(days))
+
+
+def test_the_ledger_is_read_only_in_the_years_and_buckets_of_a_batch(spark, tmp_path):
+    rows = [water(country, year) for country in "ABCDEF" for year in (2010, 2011)]
+    ledger = Ledger(frame(spark, "water_panel", rows), str(tmp_path))
+    ledger.append(0, ledger.original)
+    nearby = ledger.around(ledger.original.where("country = 'B' AND report_year = 2011"))
+
+    [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(nearby))
+    assert "EqualTo(bucket," in pushed
+    assert all("year=2011" in file for file in nearby.inputFiles())
+    assert_rows(nearby.select("country", "report_year"), [("B", 2011)])
+
+
+def test_compaction_keeps_only_the_current_version_in_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "fan_in", 2)
+    for number, day in enumerate([5, 9, 1]):
+        restated = revision(number, day, water("A", total_consumption=float(day)))
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "water_revisions", [restated])
+    stream = stream_as(spark, str(tmp_path / "inbox"), "water_revisions", 1)
+    panel = frame(spark, "water_panel", [water("A"), water("B")])
 
-    run(20)
-    run(21)
-    for day in (1, 22):
-        with pytest.raises(RuntimeError, match="out of order"):
-            run(day)
+    assert_rows(run_yearly_figures(stream, panel, str(tmp_path / "out")), [(2010, 19.0, 200.0, 2)])
+    assert Ledger(panel, str(tmp_path / "out" / "ledger")).read().count() == 4
 
 
 @pytest.mark.parametrize("absurd", [1e30, math.inf, math.nan])
@@ -186,9 +246,11 @@ def test_an_absurd_value_leaves_no_trace_once_it_is_revised(spark, tmp_path, arr
     assert_rows(figures, [(2010, 10.25, 200.0, 2), (2011, None, None, 1)])
 
 
-def test_state_is_not_spread_over_all_shuffle_partitions(spark, tmp_path):
+def test_state_gets_few_partitions_without_a_change_to_the_session(spark, tmp_path, monkeypatch):
     lines = stream_lines(spark, deliver(tmp_path / "inbox", week=[sale("Hats", "1")]), 1)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        assert_rows(run_sales_totals(lines, str(tmp_path / "out")), [("Hats", 1, 1.0)])
+        with monkeypatch.context() as patch:
+            patch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was changed"))
+            assert_rows(run_sales_totals(lines, str(tmp_path / "out")), [("Hats", 1, 1.0)])
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(list(tmp_path.glob("out/progress/totals/state/0/[0-9]*"))) == 8

@@ -17,7 +17,7 @@ from tillwater.operators.joins import join_lookup
 from tillwater.operators.ordering import scan_groups
 from tillwater.schemas import WATER_KEY, WATER_MEASURES, WATER_PANEL, WATER_REVISIONS
 from tillwater.session import side_by_side
-from tillwater.sources.batch_tables import AppendTable, MergeTable, Partitioning, by_year
+from tillwater.sources.batch_tables import AppendTable, Partitioning, PublishedResult, by_year
 from tillwater.sources.replay import successive_batches
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -52,35 +52,36 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Stored rows after revisions: a revised key keeps only its winner; others are untouched."""
-    is_revised = F.col("revision_id").isNotNull()
-    untouched = join_lookup(
-        stored.where(~is_revised), revisions.select(WATER_KEY), WATER_KEY, "left_anti"
-    )
-    return untouched.unionByName(latest_revisions(stored.where(is_revised).unionByName(revisions)))
+def apply_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The panel after revisions: a revised key keeps only its winner; others are untouched."""
+    untouched = join_lookup(panel, revisions.select(WATER_KEY).distinct(), WATER_KEY, "left_anti")
+    return as_unrevised(untouched).unionByName(latest_revisions(revisions))
 
 
 class RevisedPanel:
     """The stored panel, kept current by numbered batches of revisions.
 
-    Revised rows remember when they were issued, so an older revision that arrives later loses.
+    The original panel is written once. A batch appends only its own winners, and readers resolve
+    them, so an older revision that arrives later loses. Compaction drops the losers now and then.
     Revisions without a full key go to a quarantine beside the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, f"{path}/panel", REVISED_PANEL, by_five_years())
+        self.original = PublishedResult(spark, f"{path}/original", WATER_PANEL)
+        self.winners = AppendTable(
+            spark, f"{path}/winners", REVISED_PANEL, by_five_years(), tidy=latest_revisions
+        )
         self.quarantine = AppendTable(
             spark, f"{path}/quarantine", WATER_REVISIONS, by_year(F.col("issued_at"))
         )
 
     def start_from(self, panel: DataFrame) -> None:
         """Store the original panel. Does nothing the second time."""
-        self.table.replace(PANEL_BATCH, as_unrevised(panel))
+        self.original.publish(PANEL_BATCH, panel)
 
     def revise(self, batch_id: int, revisions: DataFrame) -> None:
-        """Merge a batch, rewriting only the periods it touches; a batch seen before is skipped."""
-        self.table.merge(batch_id, latest_revisions(revisions), apply_revisions)
+        """Merge a batch by writing one row per revised key; a batch seen before is skipped."""
+        self.winners.append(batch_id, latest_revisions(revisions))
 
     def set_aside_keyless(self, batch_id: int, revisions: DataFrame) -> None:
         """Keep the revisions of a batch that ``revise`` cannot place."""
@@ -89,11 +90,11 @@ class RevisedPanel:
     def take_delivery(self, batch_id: int, revisions: DataFrame) -> None:
         """Both of the above: merge what has a key and set the rest aside."""
         steps = (self.revise, self.set_aside_keyless)
-        side_by_side(self.table.spark, [partial(step, batch_id, revisions) for step in steps])
+        side_by_side(self.winners.spark, [partial(step, batch_id, revisions) for step in steps])
 
     def read(self) -> DataFrame:
         """The current panel; ``revision_id`` is null on rows that were never revised."""
-        return self.table.read().drop("issued_at")
+        return apply_revisions(self.original.read(), self.winners.read()).drop("issued_at")
 
 
 def version_history(revisions: DataFrame) -> DataFrame:
@@ -124,8 +125,9 @@ def version_history(revisions: DataFrame) -> DataFrame:
 def yearly_vintages(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each year's total consumption as first published (month null) and after each revised month.
 
-    Instead of rebuilding the panel for every month, each key contributes what its last revision
-    of the month changed, and the changes are added up. Windows hold one row per month.
+    Instead of rebuilding the panel for every month, values are summed by the months from and
+    until which they held, and a vintage adds up the sums that span it. Nothing is ever subtracted,
+    so an absurd value leaves no trace once it is revised. Windows hold one row per month.
     """
     published = panel.where(all_present("report_year")).groupBy(WATER_KEY).agg(
         F.lit(None).cast("date").alias("month_issued"), F.sum("total_consumption").alias("value")
@@ -135,15 +137,24 @@ def yearly_vintages(panel: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy(*WATER_KEY, month_start(F.col("issued_at").cast("date")).alias("month_issued"))
         .agg(F.max(F.struct(*ISSUE_ORDER, "total_consumption"))["total_consumption"].alias("value"))
     )
-    value, versions = F.zeroifnull("value"), Window.partitionBy(WATER_KEY).orderBy("month_issued")
-    so_far = Window.partitionBy("report_year").orderBy("month_issued")
-    return (
+    versions = Window.partitionBy(WATER_KEY).orderBy("month_issued")
+    spans = (
         published.unionByName(restated)
-        .withColumn("change", value - F.lag(value, default=0.0).over(versions))
-        .groupBy("report_year", "month_issued")
-        .agg(F.count("month_issued").alias("n_revised"), F.sum("change").alias("change"))
-        .withColumn("total_consumption", F.sum("change").over(so_far))
-        .drop("change")
+        .withColumn("until", F.lead("month_issued").over(versions))
+        .groupBy("report_year", F.col("month_issued").alias("since"), "until")
+        .agg(F.count("month_issued").alias("n_keys"), F.sum("value").alias("value"))
+    )
+    month, since, until = F.col("month_issued"), F.col("since"), F.col("until")
+    vintages = spans.groupBy("report_year", since.alias("month_issued")).agg(
+        F.sum("n_keys").alias("n_revised")
+    )
+    has_begun = since.isNull() | (since <= month)
+    has_ended = F.coalesce(until <= month, F.lit(False))
+    return (
+        vintages.join(spans, "report_year")
+        .where(has_begun & ~has_ended)
+        .groupBy(vintages.columns)
+        .agg(F.zeroifnull(F.sum("value")).alias("total_consumption"))
     )
 
 

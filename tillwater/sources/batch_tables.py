@@ -4,11 +4,17 @@ Each batch writes a folder of its own, ``batch=<n>/<partition>=<label>/``, and t
 Readers ignore folders without the marker, and a retry overwrites them. Nothing committed is ever
 changed, so a job can stop at any point, and readers never see half a batch. A table has one writer
 at a time, who offers batches in rising order.
+
+A marker lists the folders that make up the table after its batch, and one small file names the
+latest batch. Opening a table reads those two, however long its history.
 """
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,10 +24,13 @@ from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import no_rows
 from tillwater.sources.workspace import checkpoint
 
-_MARKER = "_COMMITTED"
+_MARKER, _LATEST = "_COMMITTED", "_LATEST"
 # What Spark calls the folder of a partition whose value is null.
 NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+# For each partition label its folders, oldest first: the batch, and how often it was compacted.
+Manifest = dict[str, list[tuple[int, int]]]
+
 
 class Partitioning(NamedTuple):
     """A partition column: a date or whole number that takes a bounded number of values."""
@@ -60,10 +69,12 @@ class BatchFolders:
 
     def last_batch(self) -> int | None:
         """The latest committed batch, if there is one."""
-        return next(filter(self.has_batch, reversed(self._started_batches())), None)
-
-    def _started_batches(self) -> list[int]:
-        return sorted(map(int, self._labels("", "batch")))
+        try:
+            candidates = json.loads(self._folder.read_text(_LATEST))
+        except (Py4JJavaError, ValueError):
+            # The file is missing, or a job was stopped in the middle of replacing it.
+            candidates = sorted(map(int, self._labels("", "batch")), reverse=True)
+        return next(filter(self.has_batch, candidates), None)
 
     def _labels(self, relative: str, name: str) -> list[str]:
         entries = (entry.partition("=") for entry in self._folder.names(relative))
@@ -79,11 +90,15 @@ class BatchFolders:
         last = self.last_batch()
         if last is not None and batch_id < last:
             raise ValueError(f"Batch {batch_id} comes too late: {self.path} is at batch {last}")
+        candidates = [batch_id] if last is None else [batch_id, last]
+        self._folder.write_text(_LATEST, json.dumps(candidates))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}")
 
-    def _commit(self, batch_id: int) -> None:
-        self._folder.touch(f"batch={batch_id}/{_MARKER}")
+    def _commit(self, batch_id: int, manifest: Manifest) -> None:
+        marker = f"batch={batch_id}/{_MARKER}"
+        self._folder.write_text(f"{marker}.draft", json.dumps(manifest))
+        self._folder.move(f"{marker}.draft", marker)
 
 
 class PublishedResult(BatchFolders):
@@ -93,7 +108,7 @@ class PublishedResult(BatchFolders):
         """Make the rows the current result, unless this batch is already published."""
         if not self.has_batch(batch_id):
             self._write(batch_id, rows.select(self.schema.names))
-            self._commit(batch_id)
+            self._commit(batch_id, {})
 
     def read(self) -> DataFrame:
         """The result of the latest committed batch."""
@@ -102,52 +117,108 @@ class PublishedResult(BatchFolders):
 
 
 class _PartitionedTable(BatchFolders):
-    """Batch folders divided into partitions, so that a batch reads only those it concerns."""
+    """Batch folders divided into partitions, so that a batch reads only those it concerns.
+
+    Within a file, rows are in the order of ``sort_by``, so that a filter on those columns lets
+    Parquet skip most of it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partitioning: Partitioning,
+        sort_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self.partitioning = partitioning
-        # A committed batch never changes, so a long run has to list each of them only once.
-        self._labels_by_batch: dict[int, list[str]] = {}
-
-    def partitions(self) -> dict[str, list[str]]:
-        """For each partition label, the committed folders that carry it, oldest first."""
-        name, folders = self.partitioning.name, {}
-        for batch_id in self._started_batches():
-            if batch_id not in self._labels_by_batch and self.has_batch(batch_id):
-                self._labels_by_batch[batch_id] = self._labels(f"batch={batch_id}", name)
-            for label in self._labels_by_batch.get(batch_id, []):
-                folders.setdefault(label, []).append(f"batch={batch_id}/{name}={label}")
-        return folders
+        self.partitioning, self._sort_by = partitioning, sort_by
+
+    def partitions(self) -> Manifest:
+        """The folders that make up the table now."""
+        last = self.last_batch()
+        return {} if last is None else json.loads(self._folder.read_text(f"batch={last}/{_MARKER}"))
 
     def labels_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.select(self.partitioning.label).distinct().collect()}
 
-    def _histories(self, labels: Collection[str] | None) -> list[list[str]]:
-        partitions = self.partitions().items()
-        return [folders for label, folders in partitions if labels is None or label in labels]
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all partitions, or of the given ones."""
+        manifest = self.partitions()
+        wanted = manifest.keys() if labels is None else manifest.keys() & set(labels)
+        return self._read(self._folders({label: manifest[label] for label in wanted}))
 
-    def _write_partitions(self, batch_id: int, rows: DataFrame) -> None:
+    def superseded_paths(self) -> list[str]:
+        """Folders that no new reader will open, for a retention job to expire."""
+        batches = sorted(filter(self.has_batch, map(int, self._labels("", "batch"))))
+        current = set(self._folders(self.partitions()))
+        written = (folder for number in batches for folder in self._folders(self._written(number)))
+        return [f"{self.path}/{folder}" for folder in written if folder not in current]
+
+    def _folders(self, manifest: Manifest) -> list[str]:
+        return [
+            f"batch={batch_id}/{self.partitioning.name}={label}"
+            for label, entries in sorted(manifest.items())
+            for batch_id, _ in entries
+        ]
+
+    def _written(self, batch_id: int) -> Manifest:
+        labels = self._labels(f"batch={batch_id}", self.partitioning.name)
+        return {label: [(batch_id, 0)] for label in labels}
+
+    def _write_partitions(self, batch_id: int, rows: DataFrame) -> Manifest:
         # No shuffle: each task writes its own share of every partition, however hot that is.
         name, value = self.partitioning
-        self._write(batch_id, rows.select(*self.schema.names, value.alias(name)), name)
+        labelled = rows.select(*self.schema.names, value.alias(name))
+        self._write(batch_id, labelled.sortWithinPartitions(name, *self._sort_by), name)
+        return self._written(batch_id)
 
 
 class AppendTable(_PartitionedTable):
-    """A table to which batches only add rows."""
+    """A table to which batches only add rows. Its partitions must derive from stored columns.
+
+    Once a partition ends in ``fan_in`` folders that were compacted equally often, the next batch
+    rewrites them as one. So the folders of a partition, and the times that a row is written, grow
+    only with the logarithm of the batches. ``tidy`` may drop superseded rows on that occasion.
+    """
+
+    fan_in = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partitioning: Partitioning,
+        sort_by: Sequence[str] = (),
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, path, schema, partitioning, sort_by)
+        self._tidy = tidy
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch is already in the table."""
-        if not self.has_batch(batch_id):
-            self._write_partitions(batch_id, rows)
-            self._commit(batch_id)
-
-    def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        return self._read([folder for folders in self._histories(labels) for folder in folders])
+        if self.has_batch(batch_id):
+            return
+        manifest = self.partitions()
+        if due := self._due_for_compaction(manifest):
+            earlier = self._tidy(self._read(self._folders(due)))
+            rows = rows.select(self.schema.names).unionByName(earlier)
+        written = self._write_partitions(batch_id, rows)
+        for label, entries in due.items():
+            del manifest[label][-len(entries) :]
+        for label in written:
+            level = due[label][0][1] + 1 if label in due else 0
+            manifest.setdefault(label, []).append((batch_id, level))
+        self._commit(batch_id, manifest)
+
+    def _due_for_compaction(self, manifest: Manifest) -> Manifest:
+        def newest_of_one_level(entries: list) -> list:
+            return list(takewhile(lambda entry: entry[1] == entries[-1][1], reversed(entries)))
+
+        tails = {label: newest_of_one_level(entries) for label, entries in manifest.items()}
+        return {label: tail for label, tail in tails.items() if len(tail) >= self.fan_in}
 
 
 class MergeTable(_PartitionedTable):
@@ -159,10 +230,8 @@ class MergeTable(_PartitionedTable):
         Partitions named in ``labels`` are replaced even if no row is left for them.
         """
         if not self.has_batch(batch_id):
-            self._write_partitions(batch_id, rows)
-            for label in labels:
-                self._folder.create(f"batch={batch_id}/{self.partitioning.name}={label}")
-            self._commit(batch_id)
+            others = {label: at for label, at in self.partitions().items() if label not in labels}
+            self._commit(batch_id, others | self._write_partitions(batch_id, rows))
 
     def merge(
         self,
@@ -175,11 +244,3 @@ class MergeTable(_PartitionedTable):
             changes = checkpoint(changes)
             if labels := self.labels_of(changes):
                 self.replace(batch_id, combine(self.read(labels), changes), labels)
-
-    def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all partitions, or of the given ones."""
-        return self._read([folders[-1] for folders in self._histories(labels)])
-
-    def superseded_paths(self) -> list[str]:
-        """Folders that no new reader will open, for a retention job to expire."""
-        return [f"{self.path}/{old}" for folders in self._histories(None) for old in folders[:-1]]

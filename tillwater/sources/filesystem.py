@@ -1,6 +1,7 @@
 """Folder operations on any storage that Spark can reach, through Hadoop's FileSystem."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,9 +38,15 @@ class Folder:
         """Create the folder or a subfolder."""
         self._storage.mkdirs(self._below(relative))
 
-    def touch(self, relative: str) -> None:
-        """Create an empty file."""
-        self._storage.create(self._below(relative)).close()
+    def write_text(self, relative: str, text: str) -> None:
+        """Create or replace a small file."""
+        with closing(self._storage.create(self._below(relative))) as file:
+            file.write(text.encode())
+
+    def read_text(self, relative: str) -> str:
+        """The content of a small file."""
+        with closing(self._storage.open(self._below(relative))) as file:
+            return file.readAllBytes().decode()
 
     def move(self, relative: str, destination: str) -> None:
         """Move an entry to another place below the folder."""

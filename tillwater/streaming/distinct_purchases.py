@@ -20,13 +20,14 @@ def run_distinct_purchases(purchases: DataFrame, output_dir: str) -> DataFrame:
         f"{output_dir}/purchases",
         PURCHASE_FIELDS,
         by_month(F.col("date_achat")),
+        sort_by=["date_achat"],
     )
 
     def append_new(batch_id: int, batch: DataFrame) -> None:
         table.append(batch_id, unseen_rows(table, batch, "date_achat"))
 
     fields = purchases.select(PURCHASE_FIELDS.names)
-    catch_up(table.spark, output_dir, purchases=into_table(fields, table, append_new))
+    catch_up(output_dir, purchases=into_table(fields, table, append_new))
     return table.read()
 
 

@@ -5,7 +5,10 @@ would shuffle every copy of a flooded row to one task. Here the table is its own
 within a batch collapse before the shuffle, and only stored rows that might match take part in it.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater import limits
@@ -15,16 +18,22 @@ _BYTES_PER_HASH = 40
 _UNDATED = -(1 << 31)
 
 
-def _possible_matches(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
+def _is_among(day: str, numbers: list[int]) -> Column:
+    """Whether a date column holds one of the numbered days, in a form that reaches Parquet."""
+    dates = ", ".join(f"date_from_unix_date({number})" for number in numbers if number != _UNDATED)
+    tests = [F.expr(f"{day} IN ({dates})")] if dates else []
+    return reduce(or_, tests, F.isnull(day) if _UNDATED in numbers else F.lit(False))
+
+
+def possible_matches(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
     """The stored rows that might equal one of ``rows``. One count per calendar day is collected.
 
-    A batch has most of its rows on a few days and stragglers on many. Lest each straggler drag a
-    whole stored day into the shuffle, the hashes of the quietest days are broadcast, as many as
-    fit, and sift those days where they lie.
+    One scan reads the stored rows of the batch's own days. A batch has most of its rows on a few
+    days and stragglers on many. Lest each straggler drag a whole stored day into the shuffle, the
+    hashes of the quietest days are broadcast, as many as fit, and sift those days where they lie.
     """
-    date = F.col(day).cast("date")
-    day_number = F.coalesce(F.unix_date(date), F.lit(_UNDATED))
-    per_day = rows.groupBy(date.alias(day)).count()
+    day_number = F.coalesce(F.unix_date(day), F.lit(_UNDATED))
+    per_day = rows.groupBy(day).count()
     days = sorted(per_day.select("count", day_number, table.partitioning.label).collect())
 
     stored_labels, quiet_days, busy_days = table.partitions(), [], []
@@ -34,24 +43,28 @@ def _possible_matches(table: AppendTable, rows: DataFrame, day: str) -> DataFram
             room -= n_rows
             (quiet_days if room >= 0 else busy_days).append(number)
 
-    stored = table.read({label for _, _, label in days}).select(rows.columns)
+    stored = table.read({label for _, _, label in days})
     row_hash = F.xxhash64(*rows.columns)
-    hashes = F.broadcast(rows.where(day_number.isin(quiet_days)).select(row_hash.alias("_hash")))
-    sifted = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
-    return sifted.union(stored.where(day_number.isin(busy_days)))
+    hashes = rows.where(_is_among(day, quiet_days)).select(row_hash.alias("_hash")).distinct()
+    return (
+        stored.where(_is_among(day, quiet_days + busy_days))
+        .join(F.broadcast(hashes), row_hash == F.col("_hash"), "left")
+        .where(F.isnotnull("_hash") | _is_among(day, busy_days))
+        .select(rows.columns)
+    )
 
 
 def unseen_rows(table: AppendTable, rows: DataFrame, day: str) -> DataFrame:
     """The distinct rows that match no stored row in all of their own columns; null equals null.
 
-    ``day`` is the date or timestamp column from which the table's partitions are derived. A single
-    aggregation does the work of both a ``distinct`` and an anti-join.
+    ``day`` is the date column by which the table is partitioned and sorted. A single aggregation
+    does the work of both a ``distinct`` and an anti-join.
     """
     if table.last_batch() is None:
         return rows.distinct()
     return (
         rows.withColumn("is_new", F.lit(True))
-        .union(_possible_matches(table, rows, day).withColumn("is_new", F.lit(False)))
+        .union(possible_matches(table, rows, day).withColumn("is_new", F.lit(False)))
         .groupBy(rows.columns)
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")

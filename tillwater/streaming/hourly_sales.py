@@ -1,70 +1,60 @@
-"""Sales per clock hour and category over the purchase stream; untimely rows are set aside."""
+"""Sales per clock hour and category over the purchase stream; untimely rows are set aside.
 
-import datetime as dt
+Each batch is summed by itself and added to the stored, unrounded sums under its batch id. There
+is no watermark, so files may come in any order and in batches of any size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.dates import wall_clock_time
-from tillwater.functions.numbers import rounded_total
+from tillwater.functions.numbers import round_cents, sum_amounts
 from tillwater.sources.batch_tables import MergeTable, by_month
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
 from tillwater.streaming.runner import catch_up, into_table
-from tillwater.streaming.timeliness import ALLOWED_DELAY_HOURS, timely, untimely
+from tillwater.streaming.timeliness import timely, untimely
 
-# How far out of order of arrival the files may be read. Beyond it the job fails.
-ALLOWED_DISORDER_HOURS = 48
+_SCHEMA = "hour_start timestamp_ntz, categorie string, n_purchases bigint, montant double"
 
-# A watermark starts at 1970 and drops anything earlier, so the stream's clock runs from year 1.
-_HOURS_BEFORE_1970 = dt.date(1970, 1, 1).toordinal() * 24
 
-
-def hourly_totals(purchases: DataFrame) -> DataFrame:
-    """Purchases and sales per hour and category, for a stream in order of arrival.
-
-    In such a stream no timely purchase is older than the newest by more than the allowed delay,
-    so the watermark frees the state of finished hours without dropping a row.
-    """
-    hours = (
-        timely(purchases)
-        .withColumn("clock", F.timestamp_seconds(F.col("minute") * 60 + _HOURS_BEFORE_1970 * 3600))
-        .withWatermark("clock", f"{ALLOWED_DELAY_HOURS + ALLOWED_DISORDER_HOURS} hours")
-        .groupBy(F.window("clock", "1 hour"), "categorie")
-        .agg(F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes"))
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour_start", "categorie").agg(
+        F.sum("n_purchases").alias("n_purchases"), sum_amounts("montant").alias("montant")
     )
-    minute = (F.unix_seconds("window.start") / 60).cast("long") - _HOURS_BEFORE_1970 * 60
-    hour_start = wall_clock_time(minute).alias("hour_start")
-    return hours.select(hour_start, "categorie", "n_purchases", "total_ventes")
 
 
-def _with_updates(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    # An hour's count only grows, so the greater one marks the later version.
-    latest = (F.max_by(name, "n_purchases").alias(name) for name in ("n_purchases", "total_ventes"))
-    return stored.unionByName(updated).groupBy("hour_start", "categorie").agg(*latest)
+class HourlyTotals:
+    """The stored purchases and sales per hour and category."""
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        months = by_month(F.col("hour_start"))
+        self.table = MergeTable(spark, f"{output_dir}/hourly", _SCHEMA, months)
 
-def run_hourly_sales(purchases: DataFrame, output_dir: str) -> DataFrame:
-    """Merge changed hours into ``hourly`` and append untimely rows to ``set_aside``.
+    def add(self, batch_id: int, purchases: DataFrame) -> None:
+        """Add the timely purchases of a batch; a batch seen before is skipped."""
+        hour_start = wall_clock_time(F.floor(F.col("minute") / 60) * 60)
+        parts = timely(purchases).withColumns({"hour_start": hour_start, "n_purchases": F.lit(1)})
+        self.table.merge(batch_id, _add_up(parts), lambda old, new: _add_up(old.unionByName(new)))
 
-    Returns the hourly table, hours that are still open included.
-    """
-    totals = hourly_totals(purchases)
-    months = by_month(F.col("hour_start"))
-    table = MergeTable(purchases.sparkSession, f"{output_dir}/hourly", totals.schema, months)
+    def read(self) -> DataFrame:
+        """The totals as of the last completed batch, hours that are still open included."""
+        total = round_cents("montant").alias("total_ventes")
+        return self.table.read().select("hour_start", "categorie", "n_purchases", total)
 
-    def merge(batch_id: int, updated: DataFrame) -> None:
-        table.merge(batch_id, updated, _with_updates)
 
+def run_hourly_sales(purchases: DataFrame, output_dir: str) -> DataFrame:
+    """Add timely rows to ``hourly`` and append the others to ``set_aside``; return the totals."""
+    totals = HourlyTotals(purchases.sparkSession, output_dir)
+    needed = purchases.select("received_at", "date_achat", "heure", "categorie", "montant")
     side_output = untimely(purchases).writeStream.format("parquet")
     catch_up(
-        table.spark,
         output_dir,
-        hourly=into_table(totals, table, merge).outputMode("update"),
+        hourly=into_table(needed, totals.table, totals.add),
         set_aside=side_output.option("path", f"{output_dir}/set_aside"),
     )
-    return table.read()
+    return totals.read()
 
 
 def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillwater.streaming.runner import catch_up, into_table
 
 _SCHEMA = (
     "revision_id bigint, issued_at timestamp_ntz, country string, report_year int, "
-    "n_earlier_risk_years bigint"
+    "n_earlier_risk_years bigint, issued_on date"
 )
 
 
@@ -32,19 +32,19 @@ def run_risk_alerts(
         panel.where(alarming).groupBy("country").agg(F.collect_set("report_year").alias("years")),
         ["country"],
     )
-    alerts = AppendTable(
-        revisions.sparkSession, f"{output_dir}/alerts", _SCHEMA, by_month(F.col("issued_at"))
-    )
+    spark, months = revisions.sparkSession, by_month(F.col("issued_on"))
+    alerts = AppendTable(spark, f"{output_dir}/alerts", _SCHEMA, months, sort_by=["issued_on"])
     earlier = F.filter("years", lambda year: year < F.col("report_year"))
     n_earlier = F.zeroifnull(F.array_size(earlier)).cast("long")
 
     def append_new(batch_id: int, batch: DataFrame) -> None:
-        new = risk_years.join_to(unseen_rows(alerts, batch, "issued_at"), "left")
+        new = risk_years.join_to(unseen_rows(alerts, batch, "issued_on"), "left")
         alerts.append(batch_id, new.withColumn("n_earlier_risk_years", n_earlier))
 
-    raised = revisions.where(alarming).select("revision_id", "issued_at", *WATER_KEY)
-    catch_up(alerts.spark, output_dir, alerts=into_table(raised, alerts, append_new))
-    return alerts.read()
+    issued_on = F.col("issued_at").cast("date").alias("issued_on")
+    raised = revisions.where(alarming).select("revision_id", "issued_at", *WATER_KEY, issued_on)
+    catch_up(output_dir, alerts=into_table(raised, alerts, append_new))
+    return alerts.read().drop("issued_on")
 
 
 def stream_water_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

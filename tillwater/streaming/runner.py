@@ -1,26 +1,15 @@
 """Run streams into batch-numbered tables, exactly once."""
 
-import threading
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwater import limits
-from tillwater.session import session_settings
 from tillwater.sources.batch_tables import BatchFolders
-from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import no_rows
 
-_STREAM_SETTINGS = {
-    # No output waits for a watermark here, so old state can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Dropped rows show only in these reports, so even a long backlog must keep all of its own.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-}
-_INCOMPLETE = "_INCOMPLETE"
-_STARTING = threading.Lock()
-
 
 def into_table(
     stream: DataFrame, table: BatchFolders, commit: Callable[[int, DataFrame], None]
@@ -42,36 +31,38 @@ def into_table(
     return stream.writeStream.foreachBatch(sink)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
-    # State here is a few sums per category. Spread over all the shuffle partitions of a large
-    # cluster, it would cost thousands of near-empty files in every batch.
-    few_partitions = {"spark.sql.shuffle.partitions": str(limits.state_partitions(spark))}
-    with _STARTING, session_settings(spark, few_partitions):
-        return writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
-
-
-def _dropped_rows(query: StreamingQuery) -> bool:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return any(state.numRowsDroppedByWatermark for state in states)
+def with_few_state_partitions(stream: DataFrame) -> DataFrame:
+    """The same stream on a session of its own, so that the caller's settings are never touched.
 
-
-def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
+    State here is a few sums per category. Spread over all the shuffle partitions of a large
+    cluster, it would cost thousands of near-empty files in every batch.
+    """
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", limits.state_partitions(spark))
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed all that has arrived.
 
     Progress is kept in the output folder, because batch ids only mean something beside the
-    tables that took those batches. Once a watermark has dropped a row, every run on it fails.
+    tables that took those batches.
     """
-    output, running = Folder(spark, output_dir), []
-    with session_settings(spark, _STREAM_SETTINGS):
-        try:
-            for name, writer in writers.items():
-                running.append(_start(spark, writer, f"{output_dir}/progress/{name}"))
-            for query in running:
-                query.awaitTermination()
-        finally:
-            for query in running:
-                query.stop()
-            if any(map(_dropped_rows, running)):
-                output.touch(_INCOMPLETE)
-    if output.exists(_INCOMPLETE):
-        raise RuntimeError("Files came too far out of order; replay them into a new output folder")
+    running = []
+    try:
+        for name, writer in writers.items():
+            progress_dir = f"{output_dir}/progress/{name}"
+            running.append(writer.trigger(availableNow=True).start(checkpointLocation=progress_dir))
+        for query in running:
+            query.awaitTermination()
+    finally:
+        for query in running:
+            query.stop()

@@ -9,7 +9,7 @@ from tillwater.sources.delimited import read_lines, stream_lines
 from tillwater.sources.replay import REPLAY_BATCHES
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
-from tillwater.streaming.runner import catch_up, into_table
+from tillwater.streaming.runner import catch_up, into_table, with_few_state_partitions
 
 
 def run_sales_totals(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -17,10 +17,10 @@ def run_sales_totals(lines: DataFrame, output_dir: str) -> DataFrame:
 
     The state is one unrounded sum per category; rounding happens only on the way out.
     """
-    totals = strict_totals(lines)
+    totals = strict_totals(with_few_state_partitions(lines))
     published = PublishedResult(lines.sparkSession, f"{output_dir}/totals", totals.schema)
     writer = into_table(totals, published, published.publish).outputMode("complete")
-    catch_up(published.spark, output_dir, totals=writer)
+    catch_up(output_dir, totals=writer)
     return published.read()
 
 

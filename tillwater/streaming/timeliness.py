@@ -14,8 +14,8 @@ ALLOWED_DELAY_HOURS = 24
 def with_timeliness(purchases: DataFrame) -> DataFrame:
     """Add ``minute``, the wall-clock minute of the purchase, and ``fault``, null if it is timely.
 
-    The fault is ``untimed``, ``future_dated`` or ``late``. It depends on the row alone, so batch
-    sizes can't change it and a mistyped date can't push a watermark forward.
+    The fault is ``untimed``, ``future_dated`` or ``late``. It depends on the row alone, so neither
+    batch sizes nor the order of files can change it.
     """
     timed = purchases.withColumn("minute", wall_clock_minute(F.col("date_achat"), F.col("heure")))
     timed = with_columns_once(timed, delay=time_since(F.col("minute"), F.col("received_at")))

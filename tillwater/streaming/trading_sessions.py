@@ -63,7 +63,7 @@ def run_trading_sessions(purchases: DataFrame, output_dir: str) -> DataFrame:
     table = MergeTable(purchases.sparkSession, f"{output_dir}/sessions", _SCHEMA, by_end)
     located = timely(purchases).where(all_present("ville")).select("ville", "minute", "montant")
     writer = into_table(located, table, partial(_extend_sessions, table))
-    catch_up(table.spark, output_dir, sessions=writer)
+    catch_up(output_dir, sessions=writer)
     return table.read().select(
         "ville",
         wall_clock_time(F.col("first_minute")).alias("first_at"),

@@ -1,8 +1,9 @@
 """The yearly water figures, kept current as revisions stream in.
 
 A ledger records what every version of a country-year adds to its year. A batch looks up the keys
-that it names, takes back what their last version added and adds the new one. The ledger is never
-rewritten, and only the versions of those keys are shuffled.
+that it names, takes back what their last version added and adds the new one. The ledger is
+partitioned by year and sorted by a hash bucket of the country, so a small batch reads little of
+it, and only the versions of its keys are shuffled. Compaction drops superseded versions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.nulls import all_present
 from tillwater.operators.joins import Lookup
-from tillwater.plans.water.revisions import (
-    ISSUE_ORDER,
-    PANEL_BATCH,
-    as_unrevised,
-    by_five_years,
-    latest_revisions,
-)
+from tillwater.plans.water.revisions import ISSUE_ORDER, PANEL_BATCH, as_unrevised, latest_revisions
 from tillwater.schemas import WATER_KEY
-from tillwater.sources.batch_tables import AppendTable, PublishedResult
+from tillwater.sources.batch_tables import AppendTable, Partitioning, PublishedResult
 from tillwater.sources.replay import replay_as_stream
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
@@ -26,11 +21,13 @@ from tillwater.streaming.runner import catch_up, into_table
 
 _MEASURES = ["total_consumption", "per_capita"]
 _SUMS = ["n_rows", "n_countries", *(f"n_{name}" for name in _MEASURES), *_MEASURES]
+_COUNTRY_BUCKETS = 1024
 
 
 def _contributions(rows: DataFrame) -> DataFrame:
     """What the rows of each key and version add to their year."""
-    return rows.groupBy(*WATER_KEY, *ISSUE_ORDER).agg(
+    bucket = F.pmod(F.hash("country"), F.lit(_COUNTRY_BUCKETS)).alias("bucket")
+    return rows.groupBy(*WATER_KEY, bucket, *ISSUE_ORDER).agg(
         F.count("*").alias("n_rows"),
         F.count("country").alias("n_countries"),
         *(F.count(name).alias(f"n_{name}") for name in _MEASURES),
@@ -38,6 +35,28 @@ def _contributions(rows: DataFrame) -> DataFrame:
     )
 
 
+def _current_versions(recorded: DataFrame) -> DataFrame:
+    key, latest = [*WATER_KEY, "bucket"], F.max(F.struct(*ISSUE_ORDER, *_SUMS)).alias("latest")
+    return recorded.groupBy(key).agg(latest).select(*key, "latest.*")
+
+
+class Ledger(AppendTable):
+    """The contributions of the panel's rows and of their revisions."""
+
+    def __init__(self, panel: DataFrame, path: str):
+        self.original = _contributions(as_unrevised(panel))
+        year = F.col("report_year")
+        by_year = Partitioning("year", F.when(year.between(1950, 2099), year))
+        layout = {"sort_by": ["bucket", "country"], "tidy": _current_versions}
+        super().__init__(panel.sparkSession, path, self.original.schema, by_year, **layout)
+
+    def around(self, contributions: DataFrame) -> DataFrame:
+        """The recorded versions in the years and country buckets of the given ones."""
+        places = (F.collect_set(place) for place in (self.partitioning.label, F.col("bucket")))
+        labels, buckets = contributions.agg(*places).first()
+        return self.read(labels).where(f"bucket IN ({', '.join(map(str, buckets or ['NULL']))})")
+
+
 def _corrections(recorded: DataFrame, offered: DataFrame) -> DataFrame:
     """Per key, the version that holds now, and with a minus sign the one that held before."""
     version = F.struct(*ISSUE_ORDER, *_SUMS)
@@ -87,24 +106,24 @@ def _figures(terms: DataFrame) -> DataFrame:
 
 def run_yearly_figures(revisions: DataFrame, panel: DataFrame, output_dir: str) -> DataFrame:
     """Start from the panel, apply each batch of revisions and publish; return the last figures."""
-    spark, original = revisions.sparkSession, _contributions(as_unrevised(panel))
-    ledger = AppendTable(spark, f"{output_dir}/ledger", original.schema, by_five_years())
-    figures = PublishedResult(spark, f"{output_dir}/yearly", _figures(_terms(original)).schema)
+    ledger = Ledger(panel, f"{output_dir}/ledger")
+    schema = _figures(_terms(ledger.original)).schema
+    figures = PublishedResult(ledger.spark, f"{output_dir}/yearly", schema)
 
     # The ledger is written last, so that a repeated batch never finds itself in it.
     def revise(batch_id: int, batch: DataFrame) -> None:
         offered = Lookup(_contributions(latest_revisions(batch)), WATER_KEY)
-        recorded = offered.join_to(ledger.read(ledger.labels_of(offered.rows)), "left_semi")
+        recorded = offered.join_to(ledger.around(offered.rows), "left_semi")
         carried = figures.read().select("report_year", F.inline("sums"))
         corrections = _terms(_corrections(recorded, offered.rows))
         figures.publish(batch_id, _figures(carried.union(corrections)))
         ledger.append(batch_id, offered.rows)
 
     if not figures.has_batch(PANEL_BATCH):
-        ledger.append(PANEL_BATCH, original)
+        ledger.append(PANEL_BATCH, ledger.original)
         figures.publish(PANEL_BATCH, _figures(_terms(ledger.read())))
     needed = revisions.select(*WATER_KEY, *ISSUE_ORDER, *_MEASURES)
-    catch_up(spark, output_dir, yearly=into_table(needed, ledger, revise))
+    catch_up(output_dir, yearly=into_table(needed, ledger, revise))
     return figures.read().drop("sums")
 
 
