@@ -4,12 +4,14 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import archive, assert_rows, deliver, frame, purchase, revision, water
 from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
 from tillwater.plans.water.revisions import RevisedPanel
-from tillwater.sources.batch_tables import NULL_LABEL
+from tillwater.sources.batch_tables import NULL_LABEL, AppendTable, Partitioning
 from tillwater.sources.delimited import read_new_files
+from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import small_table
 
 
@@ -51,7 +53,15 @@ def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path):
     # Made up to fail if it were read: the name promises compression that the content lacks.
     inbox = deliver(tmp_path, **{"old.gz": ["plain text"], "new week": ["a line"]})
     known = small_table(spark, [["old.gz"]], "source_file string")
-    assert_rows(read_new_files(spark, inbox, known), [("new week", "a line")])
+    [lines] = read_new_files(spark, inbox, known)
+    assert_rows(lines, [("new week", "a line")])
+
+
+def test_a_large_delivery_is_taken_in_groups_of_files(spark, tmp_path):
+    inbox = deliver(tmp_path, **{name: [name] for name in "abcdef"})
+    groups = read_new_files(spark, inbox, small_table(spark, [["b"]], "source_file string"), 2)
+    names = [sorted(row.source_file for row in lines.collect()) for lines in groups]
+    assert names == [["a", "c"], ["d", "e"], ["f"]]
 
 
 def test_daily_totals_skip_repeated_batches_and_round_once(spark, tmp_path, stop_before_commit):
@@ -106,5 +116,41 @@ def test_an_older_revision_that_arrives_later_loses(spark, tmp_path, stop_before
         [("A", None, 1), ("B", 10.0, None), ("B", 10.0, None), ("C", 10.0, 3)],
     )
     assert_rows(panel.quarantine.read().select("revision_id"), [(4,)])
-    superseded = [Path(path).relative_to(tmp_path) for path in panel.table.superseded_paths()]
-    assert superseded == [Path(f"panel/batch={n}/period=2010") for n in (-1, 0, 1)]
+
+
+def test_a_batch_of_revisions_writes_one_row_per_key_and_losers_are_compacted(spark, tmp_path):
+    panel = RevisedPanel(spark, str(tmp_path))
+    panel.winners.fan_in = 2
+    panel.start_from(frame(spark, "water_panel", [water(f"C{n}") for n in range(500)]))
+    for batch_id, countries in enumerate([["C1", "C1", "C2"], ["C1", "C3"], ["C4"]]):
+        rows = [revision(10 * batch_id + n, 1, water(name)) for n, name in enumerate(countries)]
+        panel.revise(batch_id, frame(spark, "water_revisions", rows))
+
+    written = [
+        spark.read.parquet(str(batch)).count() for batch in sorted(tmp_path.glob("*/batch=*"))
+    ]
+    assert written == [500, 2, 2, 1 + 3]
+    assert panel.winners.read().count() == 4
+    revised = panel.read().where("revision_id IS NOT NULL").select("country", "revision_id")
+    assert_rows(revised, [("C1", 10), ("C2", 2), ("C3", 11), ("C4", 20)])
+    superseded = [Path(path).relative_to(tmp_path) for path in panel.winners.superseded_paths()]
+    assert superseded == [Path(f"winners/batch={n}/period=2010") for n in (0, 1)]
+
+
+def test_a_long_history_leaves_few_folders_and_is_opened_without_a_listing(
+    spark, tmp_path, monkeypatch
+):
+    def open_table() -> AppendTable:
+        return AppendTable(spark, str(tmp_path), "id long", Partitioning("odd", F.col("id") % 2))
+
+    monkeypatch.setattr(AppendTable, "fan_in", 2)
+    for batch_id in range(16):
+        open_table().append(batch_id, spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=1))
+
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert [len(folders) for folders in open_table().partitions().values()] == [2, 2]
+        assert_rows(open_table().read(), [(n,) for n in range(32)])
+    # Made up: what a job leaves that dies while it replaces the pointer to the latest batch.
+    Folder(spark, str(tmp_path)).write_text("_LATEST", "[1")
+    assert open_table().last_batch() == 15

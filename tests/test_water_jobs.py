@@ -1,13 +1,27 @@
 """What the water jobs store and report. The countries and figures are made up for the tests."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.odd_rows import WATER_HEADER
-from tests.support import assert_rows, at_risk, deliver, frame, water
+from tests.support import (
+    archive,
+    assert_rows,
+    at_risk,
+    deliver,
+    frame,
+    revision,
+    water,
+    write_tables,
+)
 from tillwater.functions.risk import RiskRule
-from tillwater.plans.water import adjusted, quality, report
+from tillwater.plans.water import adjusted, quality, report, revisions
+from tillwater.session import session_settings
+from tillwater.sources import delimited
+from tillwater.sources.tables import small_table
 
 
 def on_disk(path) -> dict[str, list]:
@@ -50,6 +64,42 @@ def test_report_stores_three_ordered_datasets_and_names_faulty_headers(spark, tm
     assert "top10_consommateurs, 2 rows" in printed
 
 
+def test_report_skips_exactly_line_one_in_a_single_scan(spark, tmp_path, capsys, monkeypatch):
+    rows = [f"C{n},2001,4,100,60,20,20,800,4" for n in range(300)]
+    source = deliver(tmp_path / "in", blank=["", *rows[:2]], long=[WATER_HEADER, "", *rows[2:]])
+    store_datasets = report.store_datasets
+
+    def store_without_the_text(*arguments):
+        deliver(tmp_path / "in", blank=[], long=[])
+        return store_datasets(*arguments)
+
+    monkeypatch.setattr(report, "store_datasets", store_without_the_text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        stored = report.run_water_report(spark, source, str(tmp_path / "out"))
+
+    assert_rows(stored["pays_a_risque"].select("country"), [(f"C{n}",) for n in range(300)])
+    printed = capsys.readouterr().out
+    assert "Rows read: 300\n" in printed
+    assert printed.count("Header of") == printed.count("Header of blank lacks: Country; Year") == 1
+
+
+def test_a_faulty_file_is_named_once_however_it_was_cut(spark, tmp_path, capsys):
+    lines = [WATER_HEADER.replace("Year", "Yr"), *["A,2001,4,100,60,20,20,800,4"] * 9]
+    tables = write_tables(tmp_path, water_lines=archive(**{"odd/a b+c%-1.csv": lines}))
+    with session_settings(spark, {"spark.tillwater.rowsPerTask": "2"}):
+        report.water_report(spark, tables)
+    printed = capsys.readouterr().out.splitlines()
+    assert [line for line in printed if "Header" in line] == [
+        "Header of odd/a b+c%-1.csv lacks: Year"
+    ]
+
+
+def test_a_line_of_millions_of_fields_stops_nothing(spark, tmp_path):
+    source = deliver(tmp_path, wide=[WATER_HEADER, '"A,B",2001,4' + "," * (1 << 21)])
+    rows = delimited.read_water_files(spark, source)
+    assert_rows(rows.select("country", "total_consumption", "rainfall"), [("A,B", 4.0, None)])
+
+
 def test_report_fails_on_a_missing_input_before_any_write(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         report.run_water_report(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
@@ -103,6 +153,28 @@ def test_spellings_merge_and_a_year_counts_once_among_cleaned_consumers(spark):
     assert_rows(cleaned, [("aland", 3.0, 2)])
 
 
+def test_a_mistyped_year_does_not_make_a_top_consumer(spark):
+    levels = {"Modest": 10.0, "Steady": 300.0, "Steady (code 7)": 300.0, "Old Name": 300.0}
+    rows = [
+        water(c, year, total_consumption=v) for c, v in levels.items() for year in range(2001, 2025)
+    ]
+    panel = frame(spark, "water_panel", [*rows, water("modest", 2000, total_consumption=10_000.0)])
+    aliases = small_table(spark, [("OLD NAME", "Steady")], "name string, canonical_name string")
+    cleaned = adjusted.cleaned_top_consumers(panel, aliases=aliases)
+    assert cleaned.collect() == [("steady", 300.0, 24), ("modest", 10.0, 24)]
+
+
+def test_an_absurd_value_leaves_no_trace_in_later_vintages(spark):
+    rows = [water("A", total_consumption=1e30), water("B", total_consumption=0.25)]
+    in_march = {**revision(2, 1, water("B")), "issued_at": dt.datetime(2026, 3, 9)}
+    issued = frame(spark, "water_revisions", [revision(1, 5, water("A")), in_march])
+    vintages = revisions.yearly_vintages(frame(spark, "water_panel", rows), issued)
+    january, march = dt.date(2026, 1, 1), dt.date(2026, 3, 1)
+    assert_rows(
+        vintages, [(2010, None, 0, 1e30), (2010, january, 1, 10.25), (2010, march, 1, 20.0)]
+    )
+
+
 def test_a_country_that_starts_reporting_is_not_growth(spark):
     rows = [water("A", 2001), water("A", 2002, total_consumption=11.0), water("B", 2002)]
     growth = adjusted.like_for_like_growth(frame(spark, "water_panel", rows))

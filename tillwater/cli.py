@@ -77,7 +77,8 @@ def append_files(spark: SparkSession, args: Namespace) -> None:
     history = PurchaseHistory(spark, args.output)
     if args.start_from:
         history.start_from(read_as(spark, args.start_from, "purchases"))
-    history.load(read_new_files(spark, args.input, history.loaded_files()))
+    for lines in read_new_files(spark, args.input, history.loaded_files()):
+        history.load(lines)
     report("Files loaded so far", history.loaded_files().count())
 
 

@@ -15,10 +15,10 @@ from tillwater.functions.numbers import round_as_written
 from tillwater.functions.risk import STANDARD_RISK, RiskRule
 from tillwater.operators.ordering import sort_evenly
 from tillwater.reporting import preview, report
-from tillwater.schemas import WATER_HEADERS, WATER_KEY
+from tillwater.schemas import WATER_FILE, WATER_HEADERS, WATER_KEY
 from tillwater.session import side_by_side
-from tillwater.sources.archive import restored_files
-from tillwater.sources.delimited import find_faulty_headers, read_water_files
+from tillwater.sources.archive import archived_name, restored_files
+from tillwater.sources.delimited import CsvFiles
 from tillwater.sources.sinks import require_apart, store_parquet
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import checkpoint, scratch_folder, working_folder
@@ -154,27 +154,31 @@ def _show_datasets(stored: Mapping[str, DataFrame], sizes: DataFrame) -> None:
 
 
 def run_water_report(
-    spark: SparkSession, input_path: str, output_dir: str, rule: RiskRule = STANDARD_RISK
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    rule: RiskRule = STANDARD_RISK,
+    file_name: Callable[[Column], Column] | None = None,
 ) -> dict[str, DataFrame]:
     """Turn water-use CSV files into the three datasets, replacing earlier ones.
 
-    The text is parsed once, into Parquet from which each analysis reads only its own columns.
-    Returns the stored rows by dataset name.
+    The text is scanned once, into Parquet from which each analysis reads only its own columns.
+    A file with a faulty header is reported by its path below the input, or by what ``file_name``
+    makes of that. Returns the stored rows by dataset name.
     """
     require_apart(spark, input_path, output_dir)
-    parsed = read_water_files(spark, input_path)
+    with scratch_folder(spark, "panel") as scratch:
+        files = CsvFiles(spark, input_path, WATER_FILE, scratch.path)
+        panel = files.rows().withColumnsRenamed(WATER_HEADERS)
 
-    def report_faulty_headers() -> None:
-        for file, names in find_faulty_headers(spark, input_path, WATER_HEADERS).toLocalIterator():
-            report(f"Header of {file} lacks", "; ".join(names))
+        def describe_input() -> None:
+            for file, names in files.faulty_headers(file_name).toLocalIterator():
+                report(f"Header of {file} lacks", "; ".join(names))
+            report("Rows read", panel.count())
+            report(f"Columns ({len(panel.columns)})", ", ".join(panel.columns))
 
-    with scratch_folder(spark, "panel") as scratch:
-        used = parsed.drop("industrial_use", "household_use")
-        store_panel = partial(store_parquet, used, f"{scratch.path}/rows")
-        panel, _ = side_by_side(spark, [store_panel, report_faulty_headers])
-        report("Rows read", panel.count())
-        report(f"Columns ({len(parsed.columns)})", ", ".join(parsed.columns))
-        stored = store_datasets(panel, output_dir, rule)
+        store = partial(store_datasets, panel, output_dir, rule)
+        stored, _ = side_by_side(spark, [store, describe_input])
     _show_datasets(stored, dataset_sizes(stored))
     return stored
 
@@ -232,7 +236,8 @@ def run_readback(spark: SparkSession, folder: str) -> DataFrame:
 def water_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole water job, from raw CSV files to every row of its three stored datasets."""
     with restored_files(read_table(spark, tables_dir, "water_lines"), with_header=True) as files:
-        return all_report_rows(run_water_report(spark, files, working_folder(spark, "water")))
+        output_dir = working_folder(spark, "water")
+        return all_report_rows(run_water_report(spark, files, output_dir, file_name=archived_name))
 
 
 def water_readback_report(spark: SparkSession, tables_dir: str) -> DataFrame:

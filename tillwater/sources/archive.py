@@ -7,11 +7,10 @@ line, and a job that reads files can be rerun over history.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater import limits
-from tillwater.functions.text import has_content
 from tillwater.operators.joins import join_lookup
 from tillwater.schemas import ARCHIVED_LINES
 from tillwater.session import session_settings
@@ -23,9 +22,6 @@ from tillwater.sources.workspace import scratch_folder
 _PIECES_PER_CORE = 4
 _SHORTEST_PIECE = 20_000
 
-# Stands in for a lost or blank header, so that readers don't skip a data line in its place.
-_NAMELESS_HEADER = ","
-
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Ids rise by one within each split of a file, so a count per split makes them positions."""
@@ -64,16 +60,14 @@ def archive_files(
 
 def _with_header_per_piece(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
-    headers = (
-        lines.where(is_header & has_content(F.col("line_text")))
-        .groupBy("source_file")
-        .agg(F.min("line_text").alias("line_text"))
-    )
+    first_lines = lines.where(is_header).groupBy("source_file")
+    headers = first_lines.agg(F.min("line_text").alias("line_text"))
+    # Where the archive has lost line 1, an empty line keeps its place.
     piece_headers = (
         lines.select("source_file", "piece")
         .distinct()
         .join(headers, "source_file", "left")
-        .fillna({"line_text": _NAMELESS_HEADER})
+        .fillna({"line_text": ""})
     )
     return lines.where(~is_header).unionByName(piece_headers, allowMissingColumns=True)
 
@@ -107,6 +101,13 @@ def restore_files(lines: DataFrame, folder: str, with_header: bool = False) -> s
     return path
 
 
+def archived_name(piece: Column) -> Column:
+    """The source file of a restored piece, from the piece's path below the restored folder."""
+    # The name was escaped once here and once more by Spark, as the value of a partition.
+    encoded = F.regexp_extract(piece, r"^file=([^/]*)-\d+/", 1)
+    return F.url_decode(F.url_decode(encoded))
+
+
 @contextmanager
 def restored_files(lines: DataFrame, with_header: bool = False) -> Iterator[str]:
     """Like ``restore_files``, but the files exist only for the length of a ``with`` block."""

@@ -4,8 +4,10 @@ Fields are taken by position. Missing or empty ones are null, extra ones are ign
 that does not fit its type becomes null, so no dirty line stops a job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,30 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tillwater.functions.numbers import is_finite
 from tillwater.functions.parsing import parse_as
 from tillwater.functions.text import has_content
+from tillwater.operators.joins import Lookup
 from tillwater.schemas import PURCHASE_FIELDS, WATER_FILE, WATER_HEADERS
 from tillwater.sources.filesystem import Folder
+from tillwater.sources.workspace import checkpoint, working_folder
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character. Spark's parser fails on
 # a line with more fields than maxColumns, which lines that ran together can reach at its default.
-CSV_DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
+_MAX_FIELDS = 1 << 20
+CSV_DIALECT = {"escape": '"', "maxColumns": str(_MAX_FIELDS)}
+
+FILES_PER_LOAD = 10_000
+
+
+def _parsed(line: Column, schema: StructType, separator: str) -> Column:
+    """The leading fields of a line. One that has more than the parser takes loses the surplus."""
+    shortened = F.substring_index(line, separator, _MAX_FIELDS - 1)
+    line = F.when(F.octet_length(line) < _MAX_FIELDS - 1, line).otherwise(shortened)
+    return F.from_csv(line, schema.toDDL(), {"sep": separator, **CSV_DIALECT})
 
 
 def quoted_fields(line: Column, separator: str, names: Sequence[str]) -> Column:
     """The leading fields of a line as a struct of text, honouring double quotes."""
     all_text = StructType([StructField(name, StringType()) for name in names])
-    return F.from_csv(line, all_text.toDDL(), {"sep": separator, **CSV_DIALECT})
+    return _parsed(line, all_text, separator)
 
 
 def count_csv_fields(line: Column) -> Column:
@@ -75,7 +89,7 @@ def _converted(field: StructField) -> Column:
 
 def typed_csv_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The typed, comma-separated fields of each non-blank ``line_text``, after ``keep``."""
-    fields = F.from_csv("line_text", _for_csv_parser(schema).toDDL(), CSV_DIALECT)
+    fields = _parsed(F.col("line_text"), _for_csv_parser(schema), ",")
     rows = lines.where(has_content(F.col("line_text"))).select(*keep, fields.alias("fields"))
     return rows.select(*keep, "fields.*").select(*keep, *map(_converted, schema))
 
@@ -89,24 +103,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _all_files(spark).schema("line_text string").text(path)
 
 
-def source_file(spark: SparkSession, path: str) -> Column:
+def source_file(spark: SparkSession, path: str, address: str = "_metadata.file_path") -> Column:
     """For rows read from a path, the name of their file, with any folders below that path."""
     root = Folder(spark, path).full_path
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    file = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     below_root = F.when(file.startswith(root), F.substr(file, F.lit(len(root) + 1)))
     return below_root.otherwise(F.substring_index(file, "/", -1)).alias("source_file")
 
 
-def read_new_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+def read_new_files(
+    spark: SparkSession, path: str, known: DataFrame, files_per_load: int = FILES_PER_LOAD
+) -> Iterator[DataFrame]:
     """``source_file`` and ``line_text`` of the files below a path that ``known`` does not name.
 
-    Only the listing is compared, so known files are never opened.
+    They come in groups of at most ``files_per_load`` files, so that no more paths are collected at
+    once. Only the listing is compared, so known files are never opened.
     """
     address = F.col("_metadata.file_path")
     listed = _all_files(spark).load(path, "binaryFile").select(source_file(spark, path), address)
-    new = [row.file_path for row in listed.join(known, "source_file", "left_anti").collect()]
-    lines = read_lines(spark, path).where(address.isin(new))
-    return lines.select(source_file(spark, path), "line_text")
+    waiting = new = checkpoint(listed.join(known, "source_file", "left_anti").select("file_path"))
+    lines = read_lines(spark, path)
+    while group := [row.file_path for row in waiting.orderBy("file_path").head(files_per_load)]:
+        yield lines.where(address.isin(group)).select(source_file(spark, path), "line_text")
+        waiting = new.where(F.col("file_path") > group[-1])
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -120,29 +139,61 @@ def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
     return typed_purchases(read_lines(spark, path))
 
 
+class CsvFiles:
+    """Comma-separated files, parsed in one scan into Parquet in a given folder.
+
+    Line 1 of each file is its header, whatever it says and even if it is blank. A scan can't tell
+    which line that is, but it numbers the lines of a split in rising order: the header is the
+    first line of a file's first split. Lines that hold a column's name keep their text until then.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, folder: str):
+        line, self._schema = F.col("line_text"), schema
+        names_a_column = reduce(or_, (line.contains(name) for name in schema.names))
+        notes = {
+            "_file": F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")),
+            "_place": F.monotonically_increasing_id(),
+            "_text": F.when(names_a_column, line),
+            "_filled": has_content(line),
+        }
+        parsed = (
+            read_lines(spark, path)
+            .withColumns({**notes, "fields": _parsed(line, _for_csv_parser(schema), ",")})
+            .select(*notes, "fields.*")
+            .select(*notes, *map(_converted, schema))
+        )
+        parsed.write.parquet(f"{folder}/lines")
+        self._lines = spark.read.schema(parsed.schema).parquet(f"{folder}/lines")
+        first = F.min("_place").alias("_place")
+        headers = self._lines.where(F.isnotnull("_file")).groupBy("_file").agg(first)
+        self._headers = Lookup(headers.select("_place"), ["_place"])
+        self._file_name = source_file(spark, path, "_file")
+
+    def rows(self) -> DataFrame:
+        """The typed fields of all lines but headers and blank ones."""
+        filled = self._lines.where("_filled")
+        return self._headers.join_to(filled, "left_anti").select(self._schema.names)
+
+    def faulty_headers(self, rename: Callable[[Column], Column] | None = None) -> DataFrame:
+        """Each ``source_file`` whose header lacks a name at its position, and the ``missing`` ones.
+
+        Files that ``rename`` gives the same name are reported once.
+        """
+        expected = self._schema.names
+        headers = self._headers.join_to(self._lines, "left_semi").select(
+            (rename(self._file_name) if rename else self._file_name).alias("source_file"),
+            quoted_fields(F.col("_text"), ",", expected).alias("header"),
+        )
+        lacking = (F.when(~F.col("header")[name].eqNullSafe(name), name) for name in expected)
+        faults = headers.select("source_file", F.array_compact(F.array(*lacking)).alias("missing"))
+        return faults.where(F.size("missing") > 0).distinct()
+
+
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Comma-separated files as typed rows; each file's header is skipped, whatever it says."""
-    rows = _all_files(spark).options(header=True, **CSV_DIALECT).csv(path, _for_csv_parser(schema))
-    return rows.select(*map(_converted, schema))
+    """Comma-separated files as typed rows; each file's first line is skipped, whatever it says."""
+    return CsvFiles(spark, path, schema, working_folder(spark, "parsed")).rows()
 
 
 def read_water_files(spark: SparkSession, path: str) -> DataFrame:
     """Water-use CSV files as typed rows of nine columns, under their short names."""
     return read_csv_files(spark, path, WATER_FILE).withColumnsRenamed(WATER_HEADERS)
-
-
-def find_faulty_headers(spark: SparkSession, path: str, expected: Sequence[str]) -> DataFrame:
-    """The CSV files whose header lacks an expected name at its position, with the names lacking.
-
-    This passes over the text once more, but only one line per file is shuffled and parsed.
-    """
-    headers = (
-        read_lines(spark, path)
-        .where((F.col("_metadata.file_block_start") == 0) & has_content(F.col("line_text")))
-        .select("_metadata.file_path", "line_text", F.monotonically_increasing_id().alias("place"))
-        .groupBy(F.xxhash64("file_path"), "file_path")
-        .agg(quoted_fields(F.min_by("line_text", "place"), ",", expected).alias("header"))
-    )
-    lacking = (F.when(~F.col("header")[name].eqNullSafe(name), name) for name in expected)
-    faults = headers.select("file_path", F.array_compact(F.array(*lacking)).alias("missing"))
-    return faults.where(F.size("missing") > 0)
