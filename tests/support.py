@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -153,3 +154,16 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def previews(printed: str) -> dict[str, list[list[str]]]:
+    """The cells of every printed table, without its header row, by the title above it."""
+    tables = re.findall(r"^(.*):\n((?:[+|].*\n)+)", printed, re.MULTILINE)
+    return {
+        title: [
+            [cell.strip() for cell in line.strip("|").split("|")]
+            for line in table.splitlines()
+            if line.startswith("|")
+        ][1:]
+        for title, table in tables
+    }
