@@ -93,7 +93,7 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
 
     def sketch(texts: pa.Array) -> list:
         found = TextTerms(texts)
-        min_hash = reduce_rows(np.minimum, *found.words.ngram_hashes(2))
+        min_hash = reduce_rows(np.minimum, *found.words.ngram_hashes(3))
         return [min_hash.view(np.int64), found.n_distinct]
 
     schema = "min_hash long, n_distinct long"

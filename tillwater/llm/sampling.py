@@ -12,7 +12,8 @@ _DRAWS = 1 << 62
 def sample_per_class(rows: DataFrame, label: str, size: int, identity: Column) -> DataFrame:
     """At most ``size`` rows per non-null value of ``label``, drawn by a hash of ``identity``.
 
-    Classes are counted first, so that the scan itself discards nearly all of the other rows.
+    Classes are counted first, so that the scan itself discards nearly all of the other rows. Rows
+    of equal identity are drawn once, lest the copies of one fill the sample.
     """
     share = F.least(F.lit(1.0), (size + 4 * size**0.5) / F.count("*"))
     shares = rows.groupBy(label).agg(share.alias("_share"))
@@ -20,4 +21,5 @@ def sample_per_class(rows: DataFrame, label: str, size: int, identity: Column) -
         "_draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS))
     )
     thinned = drawn.where(F.col("_draw") <= F.col("_share") * _DRAWS)
-    return top_per_group(thinned, [label], ["_draw"], size, "_number").select(rows.columns)
+    distinct = thinned.dropDuplicates([label, "_draw"])
+    return top_per_group(distinct, [label], ["_draw"], size, "_number").select(rows.columns)

@@ -80,7 +80,7 @@ def _examples(docs: DataFrame, targets: DataFrame, per_class: int) -> DataFrame:
     """The texts of a bounded sample of ``targets``, which has a key of ``docs`` and a target."""
     key = targets.columns[0]
     classed = targets.withColumn("class", F.round("target"))
-    sample = sample_per_class(classed, "class", per_class, F.col(key)).distinct()
+    sample = sample_per_class(classed, "class", per_class, F.col(key))
     return distinct_examples(docs.join(F.broadcast(sample), key))
 
 
