@@ -5,7 +5,7 @@ n-grams. A machine that only has to tell Spanish from Portuguese spends all its
 separates those two, and a text meets only the machines of its own family.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -47,21 +47,29 @@ _OTHER_FAMILY = "Other"
 _NGRAM_HASHES = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _TWO_SPACES = 0x2020
 _MAX_FEATURE_BITS, _MAX_WEIGHTS = 16, 1 << 24
-_PASSAGE_CHARS = 200
+_PASSAGE_CHARS, _BYTES_AT_ONCE = 200, 1 << 18
 _COST, _STEPS = 1.0, 30
 
 
-def _features(texts: pa.Array, bits: int) -> SparseRows:
-    """Hashed n-gram counts, scaled so that the evidence of a text grows with its root length."""
+def _ngram_counts(texts: pa.Array, bits: int, step: int | None = None) -> Iterator[SparseRows]:
+    """The hashed n-grams of each text, in instalments of ``step`` bytes or all at once."""
     data, offsets = text_bytes(pc.utf8_lower(texts), before=" ", after="   ")
-    grams = np.ndarray(len(data), "<u4", data.translate(AT_NON_LETTERS) + b"   ", strides=(1,))
-    # Leaving out what starts with two spaces also keeps each text apart from the next.
-    places = np.flatnonzero(grams & 0xFFFF != _TWO_SPACES)
-    grams, columns = grams[places], np.empty((len(places), len(_NGRAM_HASHES)), np.intp)
-    for index, (length, multiplier) in enumerate(_NGRAM_HASHES.items()):
-        columns[:, index] = (grams & (1 << 8 * length) - 1) * np.uint32(multiplier) >> 32 - bits
-    offsets = np.searchsorted(places, offsets) * len(_NGRAM_HASHES)
-    return SparseRows(columns.ravel(), offsets, np.maximum(1, np.diff(offsets)) ** -0.5)
+    windows = np.ndarray(len(data), "<u4", data.translate(AT_NON_LETTERS) + b"   ", strides=(1,))
+    for start in range(0, len(data), step or len(data)):
+        grams = windows[start:][:step]
+        # Leaving out what starts with two spaces also keeps each text apart from the next.
+        places = np.flatnonzero(grams & 0xFFFF != _TWO_SPACES)
+        grams, columns = grams[places], np.empty((len(places), len(_NGRAM_HASHES)), np.intp)
+        for index, (length, multiplier) in enumerate(_NGRAM_HASHES.items()):
+            leading = grams & ((1 << 8 * length) - 1)
+            columns[:, index] = (leading * np.uint32(multiplier)) >> (32 - bits)
+        row_offsets = np.searchsorted(places, offsets - start) * len(_NGRAM_HASHES)
+        yield SparseRows(columns.ravel(), row_offsets)
+
+
+def _scales(n_ngrams: np.ndarray) -> np.ndarray:
+    """Factors for the counts, under which the evidence of a text grows with its root length."""
+    return np.maximum(1, n_ngrams) ** -0.5
 
 
 @dataclass
@@ -75,9 +83,8 @@ class Tournament:
         """Each text's class with the most wins, and the chance that it won its closest duel."""
         wins = np.zeros((len(texts), len(self.classes)))
         closest = np.full(wins.shape, np.inf)
-        rows = _features(texts, bits) if self.machines else None
-        for pair, weights in self.machines.items():
-            margins = np.outer(rows.times(weights), [1, -1])
+        for pair, margin in zip(self.machines, self._margins(texts, bits)):
+            margins = np.outer(margin, [1, -1])
             wins[:, pair] += margins > 0
             closest[:, pair] = np.minimum(closest[:, pair], margins)
         # Near zero, a margin under the squared hinge loss estimates 2p - 1, as this curve does.
@@ -85,6 +92,13 @@ class Tournament:
         winner = np.argmax(wins + chance / 2, axis=1)
         return winner, chance[np.arange(len(texts)), winner]
 
+    def _margins(self, texts: pa.Array, bits: int) -> np.ndarray:
+        sums, n_ngrams = np.zeros((len(self.machines), len(texts))), np.zeros(len(texts))
+        for rows in _ngram_counts(texts, bits, _BYTES_AT_ONCE) if self.machines else ():
+            sums += [rows.times(weights.astype(np.float64)) for weights in self.machines.values()]
+            n_ngrams += np.diff(rows.offsets)
+        return sums * _scales(n_ngrams)
+
 
 @dataclass
 class LanguageModel:
@@ -167,7 +181,8 @@ def train_language_model(
         examples = examples.sort_by([("lang", "ascending"), ("number", "ascending")])
         signs = examples["sign"].to_numpy()
         balance = 0.5 / np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
-        rows = _features(examples["text"].combine_chunks(), bits)
+        [rows] = _ngram_counts(examples["text"].combine_chunks(), bits)
+        rows.scales = _scales(np.diff(rows.offsets))
         loss = squared_hinge(signs, _COST * balance)
         weights = fit_weights(rows, loss, np.ones(1 << bits), _STEPS).astype("<f4")
         return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
@@ -194,4 +209,4 @@ def identify_languages(
     def predict_languages(texts: pa.Array) -> list:
         return shared.get().predict(texts)
 
-    return annotate(docs, text, keep, predict_languages, "lang_pred string, score double", 1 << 20)
+    return annotate(docs, text, keep, predict_languages, "lang_pred string, score double")
