@@ -63,6 +63,7 @@ def test_repeats_equal_searching_every_page(pages, length):
             "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a>it</a> now",
             "see it now",
         ),
+        ("<p class='post comments-open'>a<p class='post comment'>reader", "a"),
         ("<h1>T</h1><div class=post>the long story</div><div>end</div>", "T the long story"),
         ("a<![if x]>b<![?]>&#" + "9" * 5000 + ";<a href='cut", "ab\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),

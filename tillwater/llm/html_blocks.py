@@ -48,6 +48,13 @@ _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+def _telling_words(names: str) -> list[str]:
+    """The words of some class names. Beside a plain "post", "comments-open" tells nothing."""
+    if _CONTENT_WORDS.intersection(whole := names.split()):
+        return [name for name in whole if name.isalpha()]
+    return re.findall("[a-z]+", _REMARK.sub("", names))
+
+
 class Block(NamedTuple):
     """Text between two block boundaries. Equal ``slot``s are the same place in a site's layout."""
 
@@ -70,7 +77,7 @@ class _Element(NamedTuple):
         """The element that a start tag opens within this one."""
         _, block_tag, slot, zone, omitted, in_link = self
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = re.findall("[a-z]+", _REMARK.sub("", names)) if tag not in ("html", "body") else []
+        words = _telling_words(names) if attributes and tag not in ("html", "body") else []
         role = attributes.get("role")
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
 
