@@ -31,7 +31,6 @@ from tillwater.operators.joins import join_lookup
 _TEMPLATE_SHARE = 0.8
 # The pages that it takes to overrule markup that calls a block part of the article.
 _OVERRULING_PAGES = 5
-_BYTES_PER_ROW = 200
 
 
 class _HostBlocks:
@@ -116,13 +115,14 @@ def extract_main_text(
     html: str = "html",
     keep: Sequence[str] = ("page_id", "url"),
     min_repeat: int = 6,
-    shard_bytes: int = 8 << 20,
+    shard_pages: int = 500,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add ``text``: the blocks of the article in page order, joined by single spaces.
 
     A repeat needs ``min_repeat`` tokens, which are words and the two edges of each block. Copies of
-    a page count as one page. A host with more than ``shard_bytes`` of HTML is dealt at random to as
-    many suffix arrays as it needs; a template shows in each of them.
+    a page count as one page. A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML
+    is dealt at random to as many suffix arrays as it needs; a template shows in each of them.
 
     Null or empty HTML gives the empty text, and broken HTML is read as far as it goes. A page whose
     URL is null or names no host is judged by its markup alone.
@@ -134,8 +134,8 @@ def extract_main_text(
         *numbered([column(name) for name in keep]),
     )
     carried = rows.columns[2:]
-    host_bytes = F.sum(F.zeroifnull(F.octet_length("html")) + _BYTES_PER_ROW)
-    large_hosts = rows.groupBy("host").agg(F.ceil(host_bytes / shard_bytes).alias("n_shards"))
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
     # The partition takes part so that even identical rows are spread.
     rows = rows.withColumn("draw", F.xxhash64("html", *carried[:1], F.spark_partition_id()))
 
@@ -153,7 +153,7 @@ def extract_main_text(
         return shard.select(carried).append_column("text", pa.array(texts).take(packed.indices))
 
     parsed = annotate(rows, "html", ["host", "draw", *carried], parse_pages, "blocks binary")
-    sized = join_lookup(parsed, large_hosts.where(F.col("n_shards") > 1), ["host"], "left")
+    sized = join_lookup(parsed, large_hosts, ["host"], "left")
     shard = F.pmod("draw", F.coalesce("n_shards", F.lit(1))).alias("shard")
     schema = StructType(rows.select(carried).schema.fields).add("text", "string")
     shards = sized.select("host", shard, "blocks", *carried).groupBy("host", "shard")
