@@ -58,35 +58,9 @@ class _SelfJoin:
         self._texts = docs.select(clean_text("text").alias("text"), F.col("doc_id").cast("long"))
         self._order = NgramOrder(self._texts, n, layout.n_fragments, layout.counter_bits)
         self._profiles = stored(self._profile(), scratch)
-
-        documents = (
-            self._profiles.where(F.col("doc_id").isNotNull())
-            .groupBy("doc_id")
-            .agg(F.max(F.struct("size", "fingerprint")).alias("set"), F.count("*").alias("n_rows"))
-            .select("doc_id", "set.*", "n_rows")
-        )
-        copied = (
-            documents.where(F.col("size") > 0)
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n_copies"))
-            .where(F.col("n_copies") > 1)
-        )
-        documents = join_lookup(documents, copied.drop("n_copies"), ["fingerprint"], "left")
-        self._documents = stored(
-            documents.withColumn("first_copy", F.coalesce("first_copy", "doc_id")), scratch
-        )
-
-        # From here on, the first of the documents with equal sets stands for them all.
-        is_first = F.col("first_copy") == F.col("doc_id")
-        exceptions = self._documents.where(~is_first | (F.col("n_rows") > 1)).select(
-            "doc_id", F.when(is_first, F.col("fingerprint")).otherwise(F.lit(b"")).alias("standing")
-        )
-        self._sets = join_lookup(self._profiles, exceptions, ["doc_id"], "left").where(
-            F.col("doc_id").isNotNull()
-            & (F.coalesce("standing", "fingerprint") == F.col("fingerprint"))
-        )
+        self._documents = stored(self._with_first_copies(), scratch)
+        self._sets = self._distinct_sets()
         self._postings = stored(shared_postings(self._sets, self._threshold), scratch)
-        self._bitmaps = self._sets.select("doc_id", "size", "bitmap").dropDuplicates(["doc_id"])
 
     def _profile(self) -> DataFrame:
         order, threshold = self._order, self._threshold
@@ -101,6 +75,35 @@ class _SelfJoin:
         schema = "size long, fingerprint binary, bitmap array<long>, prefix array<long>"
         return annotate(self._texts, "text", ["doc_id"], profile_sets, schema)
 
+    def _with_first_copies(self) -> DataFrame:
+        """One row per id, with the smallest id that has the same set."""
+        documents = (
+            self._profiles.where(F.col("doc_id").isNotNull())
+            .groupBy("doc_id")
+            .agg(F.max(F.struct("size", "fingerprint")).alias("set"), F.count("*").alias("n_rows"))
+            .select("doc_id", "set.*", "n_rows")
+        )
+        copied = (
+            documents.where(F.col("size") > 0)
+            .groupBy("fingerprint")
+            .agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n_copies"))
+            .where(F.col("n_copies") > 1)
+        )
+        documents = join_lookup(documents, copied.drop("n_copies"), ["fingerprint"], "left")
+        return documents.withColumn("first_copy", F.coalesce("first_copy", "doc_id"))
+
+    def _distinct_sets(self) -> DataFrame:
+        """One profile of each first copy. Only those of repeated rows need a shuffle for that."""
+        is_first, is_repeated = F.col("first_copy") == F.col("doc_id"), F.col("n_rows") > 1
+        named = self._profiles.where(F.col("doc_id").isNotNull())
+        exceptions = self._documents.where(~is_first | is_repeated).select("doc_id")
+        sets = join_lookup(named, exceptions, ["doc_id"], "left_anti")
+        repeated = self._documents.where(is_first & is_repeated).select("doc_id", "fingerprint")
+        if repeated.isEmpty():
+            return sets
+        standing = join_lookup(named, repeated, repeated.columns, "left_semi")
+        return sets.unionByName(standing.dropDuplicates(["doc_id"]))
+
     def _segments(self, doc_ids: DataFrame) -> DataFrame:
         """The n-grams that some documents have in each fragment, made anew from their texts."""
         order = self._order
@@ -140,7 +143,7 @@ class _SelfJoin:
 
     def between(self, groups: DataFrame | None) -> PairsBetweenGroups:
         """The candidates between the given components, or between all distinct sets."""
-        members = self._bitmaps.select("doc_id", "bitmap", F.col("doc_id").alias("group"))
+        members = self._sets.select("doc_id", "bitmap", F.col("doc_id").alias("group"))
         if groups is not None:
             members = members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
             members = members.select("doc_id", "bitmap", F.coalesce("root", "group").alias("group"))
@@ -152,7 +155,7 @@ class _SelfJoin:
         def linked(candidates: DataFrame) -> DataFrame:
             return stored(self.links(candidates).select("a", "b"), self._scratch)
 
-        likeliest = hub_pairs(self._postings, self._bitmaps, self._threshold)
+        likeliest = hub_pairs(self._postings, self._sets, self._threshold)
         groups = connected_components(linked(likeliest))
         # Large groups that belong together are joined by a few links before all are looked for.
         while (remaining := self.between(groups)).is_crowded():
