@@ -14,6 +14,9 @@ from tillwater.llm.batches import column
 from tillwater.llm.cover_tree import NO_SCORE, DualTreeSearch
 from tillwater.operators.ordering import top_per_group
 
+# To keep all cores busy, candidates are cut into blocks of as few rows as this.
+_SMALLEST_BLOCK = 2048
+
 
 def _quantised(rows: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
     """Id and whole-number vector of the rows that take part."""
@@ -52,7 +55,7 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector: str = "embedding",
     skip_own_id: bool = True,
-    block_values: int = 1 << 20,
+    block_values: int = 1 << 22,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -77,6 +80,8 @@ def top_inner_products(
     query_blocks, data_blocks = (
         max(1, -(-n_rows * width // block_values)) for n_rows in (n_queries, n_candidates)
     )
+    n_cores = candidates.sparkSession.sparkContext.defaultParallelism
+    data_blocks = max(data_blocks, min(n_cores, n_candidates // _SMALLEST_BLOCK))
 
     def search_blocks(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
         winners = [np.empty(0, np.int64)] * 3
