@@ -3,8 +3,12 @@
 Each stage takes the documents that its predecessor kept and a folder of corpus tables. All but the
 last return the columns of ``documents``, unchanged; other columns are dropped. No stage minds a
 null, and an empty table stays empty.
+
+    python corpus_pipeline.py <folder of tables> <new output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,12 @@ from tillwater.llm.decontamination import find_contamination
 from tillwater.llm.encoding import tokenizer_path
 from tillwater.llm.jaccard_join import drop_near_duplicates
 from tillwater.llm.language_id import identify_languages, train_language_model
-from tillwater.llm.packing import pack_documents
+from tillwater.llm.packing import pack_documents, write_buckets
 from tillwater.llm.queries import END_ID, PACKING_VOCABULARY, TOXIC_FROM
 from tillwater.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
 from tillwater.llm.toxicity import score_toxicity, train_toxicity_model
+from tillwater.session import build_session
+from tillwater.sources.sinks import require_free
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -72,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its sequences, one subfolder per bucket of equal lengths."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder to write")
+    args = parser.parse_args()
+    spark = build_session("tillwater corpus pipeline")
+    require_free(spark, args.output)
+    write_buckets(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
