@@ -20,9 +20,9 @@ from tillwater.schemas import TABLES
 QUERIES = named_queries()
 SQL = {
     name: getattr(module, name.upper())
-    for module in job_modules()
+    for module in job_modules(sql=True)
     for name in QUERIES
-    if module.__name__.endswith("_sql") and hasattr(module, name.upper())
+    if hasattr(module, name.upper())
 }
 
 

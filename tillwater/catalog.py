@@ -13,11 +13,12 @@ from tillwater import plans, streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def job_modules() -> Iterator[ModuleType]:
-    """The modules of the batch and streaming packages."""
+def job_modules(sql: bool = False) -> Iterator[ModuleType]:
+    """The modules of the batch and streaming jobs, or else those that restate them in SQL."""
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            yield importlib.import_module(module.name)
+            if module.name.endswith("_sql") == sql:
+                yield importlib.import_module(module.name)
 
 
 def named_queries() -> dict[str, Query]:
