@@ -1,11 +1,12 @@
 """A Spark session for the command line, and helpers that work on any session."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +42,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream on a copy of its session, in which some settings differ.
+
+    Whatever is derived from it runs under those, and the caller's session is never touched.
+    """
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        reader = own.readStream if rows.isStreaming else own.read
+        return reader.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

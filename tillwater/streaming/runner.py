@@ -1,12 +1,10 @@
 """Run streams into batch-numbered tables, exactly once."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwater import limits
 from tillwater.sources.batch_tables import BatchFolders
 from tillwater.sources.tables import no_rows
 
@@ -31,25 +29,6 @@ def into_table(
     return stream.writeStream.foreachBatch(sink)
 
 
-def with_few_state_partitions(stream: DataFrame) -> DataFrame:
-    """The same stream on a session of its own, so that the caller's settings are never touched.
-
-    State here is a few sums per category. Spread over all the shuffle partitions of a large
-    cluster, it would cost thousands of near-empty files in every batch.
-    """
-    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(key):
-            own.conf.set(key, value)
-    own.conf.set("spark.sql.shuffle.partitions", limits.state_partitions(spark))
-    stream.createGlobalTempView(view)
-    try:
-        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed all that has arrived.
 

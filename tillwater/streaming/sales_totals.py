@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwater import limits
 from tillwater.plans.sales.totals import strict_totals
+from tillwater.session import with_own_settings
 from tillwater.sources.archive import restored_files
 from tillwater.sources.batch_tables import PublishedResult
 from tillwater.sources.delimited import read_lines, stream_lines
 from tillwater.sources.replay import REPLAY_BATCHES
 from tillwater.sources.tables import read_table
 from tillwater.sources.workspace import working_folder
-from tillwater.streaming.runner import catch_up, into_table, with_few_state_partitions
+from tillwater.streaming.runner import catch_up, into_table
 
 
 def run_sales_totals(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -17,7 +19,10 @@ def run_sales_totals(lines: DataFrame, output_dir: str) -> DataFrame:
 
     The state is one unrounded sum per category; rounding happens only on the way out.
     """
-    totals = strict_totals(with_few_state_partitions(lines))
+    # Over all the shuffle partitions of a large cluster, so little state would cost thousands of
+    # near-empty files in every batch.
+    n_partitions = str(limits.state_partitions(lines.sparkSession))
+    totals = strict_totals(with_own_settings(lines, {"spark.sql.shuffle.partitions": n_partitions}))
     published = PublishedResult(lines.sparkSession, f"{output_dir}/totals", totals.schema)
     writer = into_table(totals, published, published.publish).outputMode("complete")
     catch_up(output_dir, totals=writer)
