@@ -83,7 +83,10 @@ def map_batches(
     layout = to_arrow_schema(fields)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, layout) for columns in work(batches))
+        for columns in work(batches):
+            yield as_batch(columns, layout)
+            # Workers outlive tasks, and Arrow would keep the most that any of them ever needed.
+            pa.default_memory_pool().release_unused()
 
     convert.__name__ = work.__name__
     return rows.mapInArrow(convert, fields)

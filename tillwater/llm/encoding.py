@@ -24,7 +24,7 @@ TEXT_BATCH_BYTES = 4 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _ENCODE_BYTES = 32 << 10
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 48 << 20
 
 # The characters before which texts may be cut, from the boldest choice to not cutting at all.
 _CUT_CHOICES = (b" \n,.!?", b" \n", b" ", b"")
@@ -104,8 +104,8 @@ class Encoder:
 
     def __init__(self, vocabulary: bytes, suffix: str, memo_bytes: int = _MEMO_BYTES):
         self._model, self._memo_bytes = _MODELS[suffix](vocabulary), memo_bytes
-        self._known = pa.array([], pa.large_string())
-        self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, "<u4")
+        self._known = pa.array([], pa.string())
+        self._sizes, self._ids = np.empty(0, np.int32), np.empty(0, "<u4")
         self.cut_before = next(filter(self._is_safe, _CUT_CHOICES), b"")
 
     def _is_safe(self, cut_before: bytes) -> bool:
@@ -120,8 +120,8 @@ class Encoder:
         """The segments of all texts, and the offsets of each text's segments."""
         data, text_offsets = text_bytes(texts, before=self._model.prefix)
         cuts = safe_cuts(data, text_offsets, cut_before)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
         return segments, np.searchsorted(cuts, text_offsets)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -153,7 +153,7 @@ class Encoder:
         sizes, ids = [self._sizes], [self._ids]
         for batch in balanced_slices(pc.binary_length(segments).to_numpy(), _ENCODE_BYTES):
             encoded = self._model.encode(segments[batch].to_pylist())
-            sizes.append(np.fromiter(map(len, encoded), np.int64))
+            sizes.append(np.fromiter(map(len, encoded), np.int32))
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
         self._known = pa.concat_arrays([self._known, segments])
         self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
