@@ -20,14 +20,22 @@ from tillwater.llm.packing import pack_documents, write_buckets
 from tillwater.llm.queries import END_ID, PACKING_VOCABULARY, TOXIC_FROM
 from tillwater.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
 from tillwater.llm.toxicity import score_toxicity, train_toxicity_model
-from tillwater.session import build_session
+from tillwater.session import build_session, with_own_settings
 from tillwater.sources.sinks import require_free
 
 MIN_LANGUAGE_SCORE = 0.5
 
+# Texts travel to Python and back, and each batch exists several times outside the JVM's heap.
+_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return with_own_settings(docs.select(*DOCUMENT_COLUMNS), _SETTINGS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject the documents that score as toxic. Without any labels, the built-in voters decide."""
+    docs = _documents(docs)
     model = train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs, model, keep=DOCUMENT_COLUMNS)
     return scored.where(F.col("score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
@@ -39,6 +47,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The languages are learnt from the documents' own ``lang``. If none has one, none can be judged
     and all stay.
     """
+    docs = _documents(docs)
     model = train_language_model(docs)
     if model.languages:
         identified = identify_languages(docs, model, keep=DOCUMENT_COLUMNS)
@@ -48,19 +57,19 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of exact and near copies, and one of any repeated rows."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), n=5, similarity=0.8)
+    return drop_near_duplicates(_documents(docs), n=5, similarity=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject the documents that hold a passage of the benchmark."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
-    found = find_contamination(docs, items, keep=DOCUMENT_COLUMNS)
+    found = find_contamination(_documents(docs), items, keep=DOCUMENT_COLUMNS)
     return found.where(F.col("n_hit") == 0).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into sequences of token ids whose lengths are powers of two."""
-    return pack_documents(docs, tokenizer_path(PACKING_VOCABULARY), end_id=END_ID)
+    return pack_documents(_documents(docs), tokenizer_path(PACKING_VOCABULARY), end_id=END_ID)
 
 
 STAGES = [
