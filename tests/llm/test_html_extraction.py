@@ -123,11 +123,28 @@ def test_odd_rows_each_get_a_text_and_hosts_stay_apart(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
-def test_the_query_returns_the_article_of_every_sample_page(spark, large_tables):
-    def article(source: str) -> str:
-        inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article(source: str) -> str:
+    inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+
+def test_repeats_alone_find_the_articles_of_the_largest_sample_host(large_tables):
+    def without_hints(source: str) -> str:
+        source = re.sub("</(nav|footer|article)>", "</div>", source.replace('"ad"', "xad"))
+        return re.sub("<(nav|footer|article)>", r"<div class=x\1>", source)
+
+    host = "split_part(url, '/', 3)"
+    sql = f"SELECT html FROM pages WHERE {host} = (SELECT mode({host}) FROM pages)"
+    sources = [source for (source,) in corpus_sql(sql, large_tables)]
+    pages = [page_blocks(without_hints(source)) for source in sources]
+    with_repeats, without = (
+        np.mean([text == article(s) for text, s in zip(main_texts(pages, min_repeat), sources)])
+        for min_repeat in (6, None)
+    )
+    assert with_repeats >= 0.98 and without == 0
 
+
+def test_the_query_returns_the_article_of_every_sample_page(spark, large_tables):
     pages = corpus_sql("SELECT page_id, url, html FROM pages", large_tables)
     expected = [(*keys, text := article(source), len(text)) for *keys, source in pages]
     assert_rows(queries.page_main_texts(spark, large_tables), expected)
