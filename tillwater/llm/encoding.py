@@ -20,11 +20,10 @@ from tillwater.llm.arrays import balanced_slices, offsets_of, ranges, reduce_row
 from tillwater.llm.batches import PerWorker
 from tillwater.llm.words import SPACE, text_bytes
 
-TEXT_BATCH_BYTES = 4 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _ENCODE_BYTES = 32 << 10
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 
 # The characters before which texts may be cut, from the boldest choice to not cutting at all.
 _CUT_CHOICES = (b" \n,.!?", b" \n", b" ", b"")
@@ -105,7 +104,7 @@ class Encoder:
     def __init__(self, vocabulary: bytes, suffix: str, memo_bytes: int = _MEMO_BYTES):
         self._model, self._memo_bytes = _MODELS[suffix](vocabulary), memo_bytes
         self._known = pa.array([], pa.string())
-        self._sizes, self._ids = np.empty(0, np.int32), np.empty(0, "<u4")
+        self._sizes, self._ids = np.empty(0, np.int32), np.empty(0, np.uint8)
         self.cut_before = next(filter(self._is_safe, _CUT_CHOICES), b"")
 
     def _is_safe(self, cut_before: bytes) -> bool:
@@ -134,7 +133,7 @@ class Encoder:
         entries, offsets = self._look_up(texts)
         sizes = self._sizes[entries]
         ids = self._ids[ranges(offsets_of(self._sizes)[entries], sizes)]
-        return ids, offsets_of(sizes)[offsets]
+        return ids.astype("<u4"), offsets_of(sizes)[offsets]
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The memo entry of every segment, and the offsets of each text's segments."""
@@ -154,7 +153,8 @@ class Encoder:
         for batch in balanced_slices(pc.binary_length(segments).to_numpy(), _ENCODE_BYTES):
             encoded = self._model.encode(segments[batch].to_pylist())
             sizes.append(np.fromiter(map(len, encoded), np.int32))
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+            new_ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            ids.append(new_ids.astype(np.min_scalar_type(new_ids.max(initial=0))))
         self._known = pa.concat_arrays([self._known, segments])
         self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
 

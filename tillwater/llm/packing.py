@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillwater.llm.arrays import offsets_of, ranges
 from tillwater.llm.batches import by_bytes, clean_text, column, map_batches, numbered, surviving
-from tillwater.llm.encoding import TEXT_BATCH_BYTES, shared_encoder
+from tillwater.llm.encoding import shared_encoder
 
 _SEQUENCE = (
     "start long, length long, doc_tokens long, ids binary, "
@@ -60,7 +60,7 @@ def pack_documents(
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         filled = np.zeros(top_bucket + 1, np.int64)
-        for batch in by_bytes(batches, TEXT_BATCH_BYTES):
+        for batch in by_bytes(batches):
             ids, offsets = encoder.get().ids(batch[0])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             document, bucket = binary_pieces(n_tokens, top_bucket)

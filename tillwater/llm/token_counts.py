@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillwater.llm.batches import annotate
-from tillwater.llm.encoding import TEXT_BATCH_BYTES, shared_encoder
+from tillwater.llm.batches import BATCH_BYTES, annotate
+from tillwater.llm.encoding import shared_encoder
 
 
 def count_tokens(
@@ -16,7 +16,7 @@ def count_tokens(
     *,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    batch_bytes: int = TEXT_BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, without begin or end tokens, in one scan and no shuffle.
 
