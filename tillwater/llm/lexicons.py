@@ -134,9 +134,10 @@ def learn_lexicon(examples: DataFrame, max_terms: int, suspects: np.ndarray) ->
         F.zeroifnull(hits * F.log(hits / (positive + negative + 1e-12) * sum(totals) / total))
         for hits, total in zip((positive, negative), totals)
     )
-    ratio = positive / (negative + 0.5) * totals[1] / totals[0]
     is_proven = (F.col("texts") > 1.5) & (evidence >= _MIN_EVIDENCE)
     is_suspect = F.col("term").isin(suspects.view(np.int64).tolist())
+    unseen_negatives = F.when(is_suspect, 0.1).otherwise(0.5)
+    ratio = positive / (negative + unseen_negatives) * totals[1] / totals[0]
     best = (
         counted.where((is_proven | is_suspect) & (ratio >= _MIN_RATIO))
         .orderBy(evidence.desc(), "term")

@@ -30,12 +30,11 @@ from tillwater.sources.workspace import checkpoint
 # This bounds the distinct patterns of votes, which are collected.
 MAX_VOTERS = 20
 
-# Steps at which the pooled features switch on: a term's ratio, the number of different words with
-# such a term, and their share of the text.
+# A pooled feature is on if terms of at least some ratio are found in so many different words, and
+# in such a share of the text.
 _RATIO_STEPS = (0, 30, 200)
-_COUNT_STEPS = (1, 2, 3)
-_SHARE_STEPS = (0.005, 0.01, 0.02)
-_N_POOLED = 1 + len(_RATIO_STEPS) * (len(_COUNT_STEPS) + len(_SHARE_STEPS))
+_AMOUNT_STEPS = ((1, 0), (1, 0.015), (2, 0), (2, 0.005), (2, 0.01), (2, 0.02), (3, 0))
+_N_POOLED = 1 + len(_RATIO_STEPS) * len(_AMOUNT_STEPS)
 _TERM_RIDGE, _POOLED_RIDGE, _STEPS = 1.0, 0.1, 200
 
 
@@ -50,8 +49,7 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> SparseRows:
     pooled = [np.ones(len(texts), bool)]
     for min_ratio in _RATIO_STEPS:
         n_words, of_text = found.count(ratio >= min_ratio), found.share(ratio >= min_ratio)
-        pooled += [n_words >= step for step in _COUNT_STEPS]
-        pooled += [(n_words > 1) & (of_text >= step) for step in _SHARE_STEPS]
+        pooled += [(n_words >= count) & (of_text >= part) for count, part in _AMOUNT_STEPS]
     pooled_text, pooled_column = np.nonzero(np.column_stack(pooled))
 
     hits = ratio[found.word] >= 0
