@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.catalog import named_queries
 from tillwater.functions.risk import STANDARD_RISK, RiskRule
-from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
+from tillwater.plans.sales.history import TARGET_FILE_BYTES, DailyTotals, PurchaseHistory
 from tillwater.plans.sales.totals import run_sales_report, run_strict_totals
+from tillwater.plans.water.editions import run_edition_changes
 from tillwater.plans.water.report import run_readback, run_water_report
 from tillwater.plans.water.revisions import RevisedPanel
 from tillwater.reporting import preview, report
 from tillwater.session import build_session
 from tillwater.sources.archive import archive_files
 from tillwater.sources.delimited import read_new_files, stream_lines
+from tillwater.sources.filesystem import Folder
 from tillwater.sources.sinks import require_apart, require_free, store_parquet
 from tillwater.sources.tables import read_as, stream_as
 from tillwater.streaming.distinct_purchases import run_distinct_purchases
@@ -66,6 +68,13 @@ def water_readback(spark: SparkSession, args: Namespace) -> None:
     run_readback(spark, args.input)
 
 
+def edition_changes(spark: SparkSession, args: Namespace) -> None:
+    """Store the country-years that new water-use CSV files add to, drop from or restate."""
+    changes = run_edition_changes(spark, args.input, args.panel, args.output)
+    kinds = changes.groupBy("change_kind").count().orderBy("change_kind")
+    preview(f"Stored in {args.output}", kinds, 3)
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Store raw text files as a table of numbered lines, which the named queries read."""
     stored = archive_files(spark, args.input, args.output, args.replace)
@@ -82,6 +91,16 @@ def append_files(spark: SparkSession, args: Namespace) -> None:
     report("Files loaded so far", history.loaded_files().count())
 
 
+def compact_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a stored purchase history, and list the folders to expire."""
+    if not Folder(spark, args.history).exists("purchases"):
+        raise FileNotFoundError(f"There is no purchase history in {args.history}")
+    history = PurchaseHistory(spark, args.history)
+    report("Months compacted", history.compact(args.target_bytes))
+    for path in history.superseded_paths():
+        report("Superseded", path)
+
+
 def daily_totals(spark: SparkSession, args: Namespace) -> None:
     """Merge one numbered batch of purchases into the stored totals per day and category."""
     DailyTotals(spark, args.output).add(args.batch, read_as(spark, args.input, "purchases"))
@@ -148,6 +167,7 @@ _ARGUMENTS = {
     "input": {"help": "file or folder to read"},
     "tables": {"help": "folder that holds each table as <name>.parquet"},
     "panel": {"help": "the water panel before any revision, as Parquet"},
+    "history": {"help": "folder of a stored purchase history"},
     "output": {"help": "folder to write"},
     "--output": {"help": "store the result here as Parquet"},
     "--replace": {"action": "store_true", "help": "replace an existing output"},
@@ -155,6 +175,7 @@ _ARGUMENTS = {
     "--batch": {"type": _batch_number, "required": True, "help": "rising; a known one is skipped"},
     "--start-from": {"help": "Parquet table of the purchases that precede the first load"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "default %(default)s"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "default %(default)s"},
     **_THRESHOLDS,
 }
 
@@ -163,8 +184,10 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     sales_report: ["input", "output"],
     water_report: ["input", "output", *_THRESHOLDS],
     water_readback: ["input"],
+    edition_changes: ["input", "panel", "output"],
     archive: ["input", "output", "--replace"],
     append_files: ["input", "output", "--start-from"],
+    compact_history: ["history", "--target-bytes"],
     daily_totals: ["input", "output", "--batch"],
     revise_panel: ["input", "panel", "output", "--batch"],
     stream_sales_totals: ["input", "output", "--files-per-batch"],

@@ -7,13 +7,15 @@ from pyspark.sql.types import StructType
 from tillwater.functions.dates import month_start
 from tillwater.functions.numbers import round_cents, rounded_total, sum_amounts
 from tillwater.operators.joins import Lookup
-from tillwater.schemas import ARCHIVED_LINES, PURCHASE_FIELDS
-from tillwater.sources.batch_tables import AppendTable, MergeTable, by_month, by_year
+from tillwater.schemas import ARCHIVED_LINES, PURCHASE_FIELDS, PURCHASES
+from tillwater.sources.batch_tables import AppendTable, MergeTable, PartitionSize, by_month, by_year
 from tillwater.sources.delimited import typed_purchases
 from tillwater.sources.replay import successive_batches
 from tillwater.sources.sinks import store_parquet
-from tillwater.sources.tables import no_rows, read_table
-from tillwater.sources.workspace import working_folder
+from tillwater.sources.tables import no_rows, read_table, small_table
+from tillwater.sources.workspace import scratch_folder, working_folder
+
+TARGET_FILE_BYTES = 128 << 20
 
 _LEDGER = StructType([ARCHIVED_LINES["source_file"]])
 
@@ -23,13 +25,15 @@ class PurchaseHistory:
 
     A load writes its ledger first and then its rows, and the one marker that commits the rows
     makes both count. Whatever a stopped load left behind is overwritten by the next.
+
+    Raw files have the six source fields. A history of typed deliveries may have a wider ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = PURCHASE_FIELDS):
         self._spark = spark
         self._ledgers = f"{path}/loaded_files"
         self._purchases = AppendTable(
-            spark, f"{path}/purchases", PURCHASE_FIELDS, by_month(F.col("date_achat"))
+            spark, f"{path}/purchases", schema, by_month(F.col("date_achat"))
         )
 
     def start_from(self, purchases: DataFrame) -> None:
@@ -39,6 +43,11 @@ class PurchaseHistory:
     def _last_load(self) -> int:
         return self._purchases.last_batch() or 0
 
+    def _begin_load(self, ledger: DataFrame) -> int:
+        load = self._last_load() + 1
+        store_parquet(ledger, f"{self._ledgers}/batch={load}")
+        return load
+
     def loaded_files(self) -> DataFrame:
         """The name of every file loaded so far."""
         load = self._last_load()
@@ -52,12 +61,37 @@ class PurchaseHistory:
         new_files = Lookup(lines.select("source_file").distinct().subtract(known), ["source_file"])
         if new_files.rows.isEmpty():
             return
-        load = self._last_load() + 1
-        store_parquet(known.unionByName(new_files.rows), f"{self._ledgers}/batch={load}")
+        load = self._begin_load(known.unionByName(new_files.rows))
         self._purchases.append(load, typed_purchases(new_files.join_to(lines, "left_semi")))
 
+    def add(self, delivery: str, purchases: DataFrame) -> None:
+        """Add purchases that are already typed, unless the ledger has a delivery of that name."""
+        known = self.loaded_files()
+        if known.where(F.col("source_file") == delivery).isEmpty():
+            entry = small_table(self._spark, [(delivery,)], _LEDGER.toDDL())
+            self._purchases.append(self._begin_load(known.unionByName(entry)), purchases)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the files of each month that has more than its bytes need; count those months.
+
+        Other months are not opened. The new files are committed like a load, so a stopped run
+        changes nothing. The old ones stay for running readers, and become ``superseded_paths``.
+        """
+        allowances = self._purchases.fragmented(target_bytes)
+        if allowances:
+            self._purchases.rewrite(self._begin_load(self.loaded_files()), allowances)
+        return len(allowances)
+
+    def sizes(self) -> dict[str, PartitionSize]:
+        """The data files and bytes of each month, by the label of its folders."""
+        return self._purchases.sizes()
+
+    def superseded_paths(self) -> list[str]:
+        """Folders whose rows are safely stored elsewhere, and that no new reader will open."""
+        return self._purchases.superseded_paths()
+
     def read(self) -> DataFrame:
-        """The six fields of every stored purchase."""
+        """Every stored purchase."""
         return self._purchases.read()
 
 
@@ -120,6 +154,31 @@ def purchases_append_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_totals(history.read())
 
 
+def purchases_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, sales and files per month of a history that is loaded in steps and then compacted."""
+    folder = scratch_folder(spark, "history")
+    history = PurchaseHistory(spark, folder.path, PURCHASES)
+    purchases = read_table(spark, tables_dir, "purchases")
+    for number, batch in enumerate(successive_batches(purchases, "received_at")):
+        history.add(f"delivery-{number}", batch)
+    before = history.sizes()
+    history.compact()
+    for path in history.superseded_paths():
+        folder.discard(path)
+    after = history.sizes()
+
+    files = small_table(
+        spark,
+        [(month, old.n_files, after[month].n_files, old.n_bytes) for month, old in before.items()],
+        "month string, files_before bigint, files_after bigint, bytes_before bigint",
+    )
+    by_month_start = history.read().groupBy(month_start("date_achat").alias("month_start"))
+    totals = by_month_start.agg(
+        F.count("*").alias("n_purchases"), rounded_total("montant").alias("total_ventes")
+    )
+    return totals.join(files, by_month(F.col("month_start")).label == files.month).drop("month")
+
+
 def sales_incremental_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily category totals built up batch by batch, in order of arrival."""
     totals = DailyTotals(spark, working_folder(spark, "daily-totals"))

@@ -12,3 +12,9 @@ SALES_INCREMENTAL_TOTALS = f"""
 SELECT date_achat, categorie, count(*) AS n_purchases, {total()} AS total_ventes,
     max(received_at) AS last_received_at
 FROM purchases GROUP BY date_achat, categorie"""
+
+# What compaction must leave as it is, however the files lie.
+SALES_PER_MONTH = f"""
+SELECT date_trunc('month', date_achat)::DATE AS month_start,
+    count(*) AS n_purchases, {total()} AS total_ventes
+FROM purchases GROUP BY 1"""

@@ -10,8 +10,8 @@ latest batch. Opening a table reads those two, however long its history.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillwater.functions.dates import month_start
 from tillwater.sources.filesystem import Folder
-from tillwater.sources.tables import no_rows
+from tillwater.sources.tables import no_rows, small_table
 from tillwater.sources.workspace import checkpoint
 
 _MARKER, _LATEST = "_COMMITTED", "_LATEST"
@@ -44,6 +44,17 @@ class Partitioning(NamedTuple):
         return F.coalesce(self.value.cast("string"), F.lit(NULL_LABEL))
 
 
+class PartitionSize(NamedTuple):
+    """The data files of a partition, and their bytes."""
+
+    n_files: int
+    n_bytes: int
+
+    def allowance(self, target_bytes: int) -> int:
+        """How many files of the target size it takes to hold the partition."""
+        return -(-self.n_bytes // target_bytes)
+
+
 def by_month(day: Column) -> Partitioning:
     """One partition per calendar month, and one for rows without a date."""
     return Partitioning("month", month_start(day.cast("date")))
@@ -149,6 +160,59 @@ class _PartitionedTable(BatchFolders):
         wanted = manifest.keys() if labels is None else manifest.keys() & set(labels)
         return self._read(self._folders({label: manifest[label] for label in wanted}))
 
+    def sizes(self) -> dict[str, PartitionSize]:
+        """The size of each partition, from a listing alone: no data file is opened."""
+        paths = [f"{self.path}/{folder}" for folder in self._folders(self.partitions())]
+        if not paths:
+            return {}
+        label = F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1)
+        files = self.spark.read.load(paths, "binaryFile")
+        totals = files.groupBy(label).agg(F.count("*"), F.sum("length"))
+        return {label: PartitionSize(*size) for label, *size in totals.collect()}
+
+    def fragmented(self, target_bytes: int) -> dict[str, int]:
+        """The partitions with more files than their bytes call for, and the allowance of each."""
+        if target_bytes < 1:
+            raise ValueError(f"The target file size must be positive, not {target_bytes}")
+        return {
+            label: size.allowance(target_bytes)
+            for label, size in self.sizes().items()
+            if size.n_files > size.allowance(target_bytes)
+        }
+
+    def rewrite(self, batch_id: int, n_files: Mapping[str, int]) -> None:
+        """As a batch of its own, store the rows of some partitions in at most so many files each.
+
+        Every stored column is kept, also one that this table's schema does not name. Rows are
+        dealt to the new files by their place in the old ones, so even copies of one row spread.
+        """
+        if not n_files or self.has_batch(batch_id):
+            return
+        manifest, (name, value) = self.partitions(), self.partitioning
+        folders = self._folders({label: manifest[label] for label in n_files})
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        # One row per partition, of which there are only as many as the manifest lists.
+        shares = small_table(
+            self.spark,
+            zip(n_files, n_files.values(), accumulate(n_files.values(), initial=0)),
+            "_label string, _n_files int, _first_file int",
+        )
+        place = F.hash("_metadata.file_path", "_metadata.row_index")
+        dealt = (
+            rows.withColumns({name: value, "_label": self.partitioning.label, "_place": place})
+            .join(F.broadcast(shares), "_label", "left")
+            .repartitionById(
+                sum(n_files.values()), F.col("_first_file") + F.pmod("_place", "_n_files")
+            )
+            .select(*rows.columns, name)
+        )
+        self._write(batch_id, dealt.sortWithinPartitions(name, *self._sort_by), name)
+        levels = {label: max(level for _, level in manifest.pop(label)) + 1 for label in n_files}
+        for label in self._written(batch_id):
+            manifest.setdefault(label, []).append((batch_id, levels.get(label, 0)))
+        self._commit(batch_id, manifest)
+
     def superseded_paths(self) -> list[str]:
         """Folders that no new reader will open, for a retention job to expire."""
         batches = sorted(filter(self.has_batch, map(int, self._labels("", "batch"))))

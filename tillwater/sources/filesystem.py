@@ -65,6 +65,13 @@ class TemporaryFolder(Folder):
         self.create()
         self._storage.deleteOnExit(self._root)
 
+    def discard(self, path: str) -> None:
+        """Remove, ahead of the rest, something that this run stored below the folder."""
+        target = self._new_path(path)
+        if not target.toString().startswith(f"{self._root.toString()}/"):
+            raise ValueError(f"{path} is not below the temporary folder {self.path}")
+        self._storage.delete(target, True)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 
