@@ -102,6 +102,21 @@ def test_the_suffix_array_removes_what_markup_does_not_reveal(spark):
     assert_rows(texts, [(n, " ".join(story)) for n, story in enumerate(stories)])
 
 
+def test_a_teaser_shown_once_goes_with_its_slot_but_a_lead_and_a_quote_stay():
+    def parts(n: int) -> list[str]:
+        quote = prose(15, 300 + max(n, 3))
+        return [prose(15, 100 + n), prose(60, n), quote, prose(60, 200 + n)]
+
+    def page(n: int) -> str:
+        lead, opening, quote, ending = parts(n)
+        body = f"{opening}<blockquote>{quote}</blockquote><p>{ending}"
+        return f"<div class=w>{lead}</div>{unmarked_page(body, teaser=max(n, 3))}"
+
+    texts = main_texts([page_blocks(page(n)) for n in range(12)], 6)
+    for n, text in enumerate(texts):
+        assert text == " ".join(parts(n))
+
+
 def test_copies_of_an_article_keep_their_text():
     story = prose(80, 1)
     versions = [f"{story} edit{n}" for n in range(9)]
@@ -128,11 +143,25 @@ def article(source: str) -> str:
     return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
 
-def test_repeats_alone_find_the_articles_of_the_largest_sample_host(large_tables):
-    def without_hints(source: str) -> str:
-        source = re.sub("</(nav|footer|article)>", "</div>", source.replace('"ad"', "xad"))
-        return re.sub("<(nav|footer|article)>", r"<div class=x\1>", source)
+def without_hints(source: str) -> str:
+    source = re.sub("</(nav|footer|article)>", "</div>", source.replace('"ad"', "xad"))
+    return re.sub("<(nav|footer|article)>", r"<div class=x\1>", source)
+
 
+def test_repeats_alone_find_the_articles_of_small_hosts_too(large_tables):
+    sql = "SELECT list(html) FROM pages GROUP BY lower(split_part(url, '/', 3))"
+    pairs = [
+        (text, article(source))
+        for (sources,) in corpus_sql(sql, large_tables)
+        for text, source in zip(
+            main_texts([page_blocks(without_hints(source)) for source in sources], 6), sources
+        )
+    ]
+    assert all(wanted in text for text, wanted in pairs)
+    assert np.mean([text == wanted for text, wanted in pairs]) >= 0.98
+
+
+def test_repeats_alone_find_the_articles_of_the_largest_sample_host(large_tables):
     host = "split_part(url, '/', 3)"
     sql = f"SELECT html FROM pages WHERE {host} = (SELECT mode({host}) FROM pages)"
     sources = [source for (source,) in corpus_sql(sql, large_tables)]

@@ -2,11 +2,13 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long runs that
 distinct pages share. Blocks that those runs cover are the site's template and go; the unique runs
-stay. Repeats alone would misjudge two things, so the markup has a say as well:
+stay. Judging each repeat by itself would go wrong in three ways:
 
-- A menu or advert may differ on every page. What the markup declares as such is never text.
 - Articles quote and copy each other. A repeat counts as template only in a slot of the layout that
   hardly ever holds unique text, or if nearly every page of the host has it.
+- Adverts rotate, and some are shown only once. A slot beside the main text that repeats far more
+  than that text does is template as a whole.
+- A host may have a single page. What the markup declares as furniture is never text.
 """
 
 import json
@@ -29,6 +31,9 @@ from tillwater.operators.joins import join_lookup
 
 # The share of a slot's tokens that must be repeats, or of a host's pages that must have a block.
 _TEMPLATE_SHARE = 0.8
+# Adverts and teasers rotate, so a small host shows most of them once. Their slot gives them away:
+# at least this share of its tokens are repeats, and so many times the share in the main text.
+_ROTATING_SHARE, _ROTATING_EXCESS = 0.15, 2.0
 # The pages that it takes to overrule markup that calls a block part of the article.
 _OVERRULING_PAGES = 5
 
@@ -48,6 +53,13 @@ class _HostBlocks:
         """For each block, a fold over all blocks of its page."""
         return reduce_rows(operation, values, self.offsets)[self.page]
 
+    def around(self, chosen: np.ndarray) -> np.ndarray:
+        """The blocks before the first or after the last chosen one, on pages that have one."""
+        place = np.arange(len(chosen))
+        first = self.per_page(np.minimum, np.where(chosen, place, len(place)))
+        last = self.per_page(np.maximum, np.where(chosen, place, -1))
+        return (first <= last) & ((place < first) | (place > last))
+
     def token_stream(self) -> tuple[np.ndarray, np.ndarray]:
         """Each block's words between two tokens for its slot, and the offsets of the blocks."""
         split = pc.split_pattern(self.text, " ")
@@ -68,13 +80,14 @@ def _is_template(blocks: _HostBlocks, min_repeat: int) -> np.ndarray:
     covered = mostly_on(2)
     repeated_share = np.bincount(blocks.slot, sizes * covered) / np.bincount(blocks.slot, sizes)
     template_slots = repeated_share >= _TEMPLATE_SHARE
-    if template_slots.all():
-        # The pages are all versions of one text, which fills the slot with the most tokens.
-        template_slots[np.bincount(blocks.slot, sizes).argmax()] = False
-    elif (sharing == 1).any():
-        own_tokens = reduce_rows(np.add, sharing == 1, offsets)
-        template_slots[np.bincount(blocks.slot, own_tokens).argmax()] = False
+    # If the pages are all versions of one text, that text fills the slot with the most tokens.
+    own_tokens = sizes if template_slots.all() else reduce_rows(np.add, sharing == 1, offsets)
+    main_slot = np.bincount(blocks.slot, own_tokens).argmax()
+    template_slots[main_slot] = False
     in_layout = covered & template_slots[blocks.slot]
+    rotates = repeated_share >= max(_ROTATING_SHARE, _ROTATING_EXCESS * repeated_share[main_slot])
+    beside_text = blocks.around((blocks.slot == main_slot) | blocks.is_title)
+    in_layout |= (rotates | template_slots)[blocks.slot] & beside_text
 
     everywhere = mostly_on(max(_OVERRULING_PAGES, _TEMPLATE_SHARE * (len(blocks.offsets) - 1)))
     in_article = blocks.zone == IN_ARTICLE
