@@ -92,3 +92,31 @@ def test_empty_tables(spark):
     assert_rows(judge_captures(captures, entries_of(spark)).select("decision"), [("unlisted",)])
     entries = entries_of(spark, ("spam", "example", None, "block", 1, None))
     assert judge_captures(captures.limit(0), entries).isEmpty()
+
+
+def test_other_spellings_of_a_path_meet_its_rule_and_unreadable_times_count_as_null(spark):
+    entries = small_table(
+        spark,
+        [
+            ("own", "a.example", "/bad/caf%C3%A9", "block", "2020-01-01", "never"),
+            ("own", "a.example", "/c++/100%", "block", "2020-01-01", None),
+            ("own", "a.example", None, "block", "some day", None),
+        ],
+        "list_name string, domain string, path string, action string, "
+        "effective_at string, expires_at string",
+    )
+    decisions = {
+        "/bad/café": "block",
+        "/%62ad/./caf%c3%a9/x": "block",
+        "/../good/%2E%2E/bad/café": "block",
+        "/c%2B+/100%25": "block",
+        "/bad/café/../tea": "unlisted",
+        "/bad%2Fcafé": "unlisted",
+        "/%2562ad/café": "unlisted",
+        "/%zz/%": "unlisted",
+    }
+    rows = [(path, f"http://a.example{path}", "2021-01-01") for path in decisions]
+    rows.append(("undated", "http://a.example/bad/café", "soon"))
+    captures = small_table(spark, rows, "spelling string, url string, fetched_at string")
+    judged = judge_captures(captures, entries, keep=["spelling"])
+    assert_rows(judged.select("spelling", "decision"), [*decisions.items(), ("undated", "unknown")])

@@ -6,7 +6,8 @@ each fetch. Everything runs in the JVM.
 
 An entry has ``list_name``, ``domain``, ``path`` (null: the whole site), ``action`` (``block``,
 ``allow`` or ``remove``), ``effective_at`` and ``expires_at`` (null: never). The first three are its
-rule. A rule covers subdomains, and paths that go on from its own after a slash.
+rule. A rule covers subdomains, and paths that go on from its own after a slash, however they
+are spelt: ``/a/../%62`` is ``/b``. A time that cannot be read counts as null.
 """
 
 from collections.abc import Sequence
@@ -42,16 +43,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     segments = path_segments(F.col("path"))
     action = F.lower("action")
     strength = F.array_position(F.lit(list(ACTIONS)), action)
-    expiry = F.col("expires_at").cast("timestamp_ntz")
+    start = F.col("effective_at").try_cast("timestamp_ntz")
+    expiry = F.col("expires_at").try_cast("timestamp_ntz")
     terms = F.struct(strength, expiry.isNull(), expiry.alias("expiry"), action.alias("action"))
     versions = (
-        entries.where(labels.isNotNull() & F.col("effective_at").isNotNull() & (strength > 0))
+        entries.where(labels.isNotNull() & start.isNotNull() & (strength > 0))
         .groupBy(
             F.coalesce("list_name", F.lit("")).alias("list_name"),
             _pattern(labels, segments).alias("pattern"),
             F.size(labels).alias("n_labels"),
             F.size(segments).alias("n_segments"),
-            F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
+            start.alias("valid_from"),
         )
         .agg(F.max(terms).alias("terms"))
     )
@@ -123,7 +125,7 @@ def judge_captures(
     rows = captures.select(
         url_host(column(url)).alias("host"),
         F.array_join(segments, "/").alias("path"),
-        column(fetched_at).cast("timestamp_ntz").alias("time"),
+        column(fetched_at).try_cast("timestamp_ntz").alias("time"),
         *numbered([column(name) for name in keep]),
     )
     patterns = _covering_patterns(rows.select(fetch).dropna(), max_labels or 1)

@@ -1,4 +1,7 @@
-"""The decisions of the URL filter in DuckDB SQL, over tables ``captures`` and ``entries``."""
+"""The decisions of the URL filter in DuckDB SQL, over tables ``captures`` and ``entries``.
+
+Paths must be plain: without percent escapes, and without the segments ``.`` and ``..``.
+"""
 
 JUDGED_CAPTURES = r"""
 WITH cleaned AS (

@@ -25,6 +25,25 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, _PARTS, 2)
 
 
+def _unescaped(segment: Column) -> Column:
+    """A segment in which only ``%`` and ``/`` are escaped, so a second pass changes nothing."""
+    decoded = F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+    return F.replace(F.replace(decoded, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+
+
+def _step(reached: Column, segment: Column) -> Column:
+    parent = F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0)))
+    return F.when(segment == "..", parent).otherwise(F.array_append(reached, segment))
+
+
 def path_segments(path: Column) -> Column:
-    """The non-empty parts of a path between its slashes; none for null."""
-    return F.array_remove(F.split(F.coalesce(path, F.lit("")), "/"), "")
+    """The non-empty parts of a path between its slashes, as a server reads them; none for null.
+
+    Percent escapes are decoded, and ``.`` and ``..`` are resolved. A segment with a malformed
+    escape is taken literally.
+    """
+    parts = F.array_remove(F.split(F.coalesce(path, F.lit("")), "/"), "")
+    named = F.array_remove(F.transform(parts, _unescaped), ".")
+    resolved = F.aggregate(named, F.array().cast("array<string>"), _step)
+    is_plain = ~path.rlike(r"%|(?:^|/)\.")
+    return F.when(is_plain, parts).when(F.array_contains(named, ".."), resolved).otherwise(named)
