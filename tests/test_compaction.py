@@ -21,7 +21,8 @@ def history(spark, tmp_path):
     """Three loads that each add a file to March and to the undated rows; only one touches May."""
     stored = PurchaseHistory(spark, str(tmp_path), PURCHASES)
     usual = [purchase(), purchase(), purchase(date_achat=None)]
-    for number, rows in enumerate([usual, [*usual, purchase(date_achat=dt.date(2024, 5, 2))], usual]):
+    in_may = purchase(date_achat=dt.date(2024, 5, 2))
+    for number, rows in enumerate([usual, [*usual, in_may], usual]):
         stored.add(f"load-{number}", frame(spark, "purchases", rows).coalesce(1))
     return stored
 

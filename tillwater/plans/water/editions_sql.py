@@ -4,7 +4,9 @@ from tillwater.plans.water.lines_sql import WATER_LOAD
 from tillwater.schemas import WATER_MEASURES
 
 _MEASURES = ", ".join(WATER_MEASURES)
-_VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {name})) AS {name}_set" for name in WATER_MEASURES)
+_VALUE_SETS = ", ".join(
+    f"list_sort(list(DISTINCT {name})) AS {name}_set" for name in WATER_MEASURES
+)
 _N_CHANGED = " + ".join(
     f"(o.{name}_set IS DISTINCT FROM n.{name}_set)::INTEGER" for name in WATER_MEASURES
 )
