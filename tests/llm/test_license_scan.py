@@ -49,6 +49,39 @@ def test_differences_in_wording_are_reported_and_decisive_ones_conflict():
     assert verdicts("He lost his license, and all the seats were reserved.") == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "This isn't licensed under the MIT License.",
+        "THIS ISN’T LICENSED UNDER THE MIT LICENSE.",
+        "It is no longer licensed under the MIT License.",
+        "It has never been\n * released under the MIT License.",
+        "It is not distributed under the MIT License.",
+        "No rights reserved.",
+        "Some rights reserved.",
+        "Licensed under CC SA 4.0.",
+        "SPDX-License-Identifier: Homemade",
+    ],
+)
+def test_a_denied_notice_or_one_of_another_name_conflicts(text):
+    assert [found.match for found in SCANNER.scan(text)] == ["conflicting"]
+
+
+@pytest.mark.parametrize("lead", ["Like it or not.", "If not,", "# DO NOT EDIT\n#", "Say no"])
+def test_a_negation_that_belongs_to_another_clause_denies_nothing(lead):
+    assert verdicts(f"{lead} Licensed under the MIT License.") == [("MIT", "exact", [], [])]
+
+
+def test_tags_and_versions_are_told_from_their_closest_relatives():
+    notices = {
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-only",
+        "LGPL-2.1-or-later": "# SPDX-License-Identifier: LGPL-2.1-or-later",
+        "GPL-2.0-or-later": "Licensed under the GNU General Public License, version 2 or later.",
+        "CC-BY-SA-3.0": "The text is licensed under CC BY-SA 3.0.",
+    }
+    assert verdicts("\n".join(notices.values())) == [(name, "exact", [], []) for name in notices]
+
+
 def test_every_notice_of_a_long_block_is_found_once():
     notices = [TEMPLATES[number * 7 % len(TEMPLATES)] for number in range(120)]
     found = SCANNER.scan(" And then: ".join(template.text for template in notices))

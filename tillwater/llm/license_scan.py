@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tillwater.llm.batches import PerWorker, annotate, surviving
 from tillwater.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_NEGATIONS = frozenset(["never", "not"])
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:['’][tT]\b)?")
+_CLAUSE_END = re.compile(r"[.,;:!?]")
+# What denies a notice if it begins at most so many words before it, in the same clause.
+_DENIAL, _DENIAL_REACH = re.compile(r"(?:cannot|neither|never|no longer|nor|not)\b"), 2
 _LEVEL, _N_WINNERS = 5, 4
 # Matching stretches that lie more words apart than this are not parts of one notice.
 _MAX_GAP = 8
@@ -46,7 +48,12 @@ class Finding(NamedTuple):
 
 
 def _normal(word: str) -> str:
-    return word.lower().replace("licenc", "licens").removesuffix(".0")
+    word = word.lower().replace("licenc", "licens").removesuffix(".0")
+    return "not" if word.endswith(("n't", "n’t")) else word
+
+
+def _words(text: str) -> list[str]:
+    return [_normal(word) for word in _WORD.findall(text)]
 
 
 def _encoded(words: Sequence[str]) -> bytes:
@@ -84,7 +91,8 @@ class LicenseScanner:
 
     def __init__(self, templates: list[tuple[str, str]], cues: str, min_similarity: float):
         self._licenses = [license_id for license_id, _ in templates]
-        self._wordings = [list(map(_normal, _WORD.findall(text))) for _, text in templates]
+        self._wordings = [_words(text) for _, text in templates]
+        self._names = [frozenset(_words(license_id)) for license_id in self._licenses]
         self._plain = _compressor()
         self._primed = [_compressor(_encoded(words)) for words in self._wordings]
         self._cues, self._min_similarity = re.compile(cues, re.IGNORECASE), min_similarity
@@ -129,16 +137,33 @@ class LicenseScanner:
         words = [_normal(match[0]) for match in matches]
         if not self._cues.search(" ".join(words)):
             return
-        ranking = [entry for entry in self.ranking(words) if entry[0] > 0]
+        if best := self._best_notice(words):
+            best = _with_denial(best, matches, words)
+            yield from self._notices(matches[: best.start])
+            first, last = matches[best.start], matches[best.end - 1]
+            yield best._replace(start=first.start(), end=last.end())
+            yield from self._notices(matches[best.end :])
+
+    def _best_notice(self, words: list[str]) -> Finding | None:
+        """Confirm a few winners of the ranking at a time, until the best of all is exact."""
+        present, confirmed, best = set(words), [], None
+        ranking = [
+            (saved, number)
+            for saved, number in self.ranking(words)
+            if saved > 0 and self._may_fit(self._wordings[number], present)
+        ]
         for skipped in range(0, len(ranking), _N_WINNERS):
             winners = ranking[skipped : skipped + _N_WINNERS]
-            if confirmed := [each for entry in winners if (each := self._confirm(words, *entry))]:
-                best = max(confirmed, key=_merit)
-                yield from self._notices(matches[: best.start])
-                first, last = matches[best.start], matches[best.end - 1]
-                yield best._replace(start=first.start(), end=last.end())
-                yield from self._notices(matches[best.end :])
-                return
+            confirmed += [each for entry in winners if (each := self._confirm(words, *entry))]
+            best = max(confirmed, key=_merit, default=None)
+            if best and best.match == "exact":
+                break
+        return best
+
+    def _may_fit(self, template: list[str], present: set[str]) -> bool:
+        """Whether enough of a template's words occur at all, which spares most alignments."""
+        n_shared = sum(map(present.__contains__, template))
+        return 2 * n_shared / (len(template) + n_shared) >= self._min_similarity
 
     def _confirm(self, words: list[str], saved: int, number: int) -> Finding | None:
         """Compare with a template word by word. The finding's span counts words."""
@@ -150,16 +175,29 @@ class LicenseScanner:
         similarity = 2 * len(in_words) / (len(template) + end - start)
         if similarity < self._min_similarity:
             return None
-        start -= start > 0 and words[start - 1] in _NEGATIONS
         missing = [word for at, word in enumerate(template) if at not in in_template]
         added = [words[at] for at in range(start, end) if at not in in_words]
-        if DECISIVE_WORDS.intersection(missing + added) or any(w[0].isdigit() for w in missing):
+        lacks_name = any(word[0].isdigit() or word in self._names[number] for word in missing)
+        if lacks_name or DECISIVE_WORDS.intersection(missing + added):
             match = "conflicting"
         else:
             match = "reworded" if missing or added else "exact"
         return Finding(start, end, self._licenses[number], match, similarity, saved, missing, added)
 
 
+def _with_denial(finding: Finding, matches: list[re.Match], words: list[str]) -> Finding:
+    """The finding, which conflicts and starts earlier if the words that lead up to it deny it."""
+    for start in reversed(range(max(0, finding.start - _DENIAL_REACH), finding.start)):
+        word, following = matches[start], matches[start + 1]
+        gap = word.string[word.end() : following.start()]
+        if _CLAUSE_END.search(gap) or ("\n" in gap and following[0].istitle()):
+            break
+        lead = words[start : finding.start]
+        if _DENIAL.match(" ".join(lead)):
+            return finding._replace(start=start, match="conflicting", added=lead + finding.added)
+    return finding
+
+
 def _merit(finding: Finding) -> tuple:
     n_equal = finding.end - finding.start - len(finding.added)
     return n_equal - len(finding.missing) - len(finding.added), finding.match != "conflicting"
@@ -177,9 +215,11 @@ def scan_licenses(
     """Add the ``findings`` of each text and its sorted, distinct ``licenses``, without a shuffle.
 
     A finding spans ``start`` to ``end`` in code points. Case, punctuation and white space aside,
-    its ``match`` is ``exact``, ``reworded``, or ``conflicting`` if a version or a decisive word
-    differs. Conflicting findings are for review and give no license. Of templates that fit equally
-    well, the one that saves more bytes wins, then the earlier. Null and empty texts have none.
+    its ``match`` is ``exact`` or ``reworded``. It is ``conflicting`` if a version, a word of the
+    license's identifier or a decisive word differs, or if the notice is denied, as by "isn't" or
+    "no longer". Conflicting findings are for review and give no license. Of templates that fit
+    equally well, the one that saves more bytes wins, then the earlier. Null and empty texts have
+    none.
     """
     cue_pattern = "|".join(map(re.escape, cues))
     unreachable = [name for name, wording in templates if not re.search(cue_pattern, wording, re.I)]

@@ -13,6 +13,9 @@ class Template(NamedTuple):
 def _gnu(license_id: str, name: str, version: str) -> list[Template]:
     return [
         Template(license_id, f"Licensed under the GNU {name}, version {version}."),
+        Template(
+            f"{license_id}-or-later", f"Licensed under the GNU {name}, version {version} or later."
+        ),
         Template(
             f"{license_id}-or-later",
             "This program is free software: you can redistribute it and/or modify it under the "
@@ -23,11 +26,14 @@ def _gnu(license_id: str, name: str, version: str) -> list[Template]:
 
 
 def _creative_commons(code: str, name: str) -> list[Template]:
+    editions = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
     return [
-        Template(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0."),
-        Template(
-            f"CC-{code}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License."
-        ),
+        Template(f"CC-{code}-{version}", wording)
+        for version, scope in editions.items()
+        for wording in (
+            f"Licensed under CC {code} {version}.",
+            f"Licensed under a Creative Commons {name} {version} {scope} License.",
+        )
     ]
 
 
@@ -41,7 +47,7 @@ _BSD_CLAUSES = (
 )
 
 # The customary one-line notices, standard headers and grant clauses of common licenses.
-TEMPLATES = (
+_NOTICES = (
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     Template(
         "Apache-2.0",
@@ -55,6 +61,7 @@ TEMPLATES = (
         "contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
     ),
+    Template("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     *_creative_commons("BY", "Attribution"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives"),
@@ -62,6 +69,11 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     Template("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
+    Template(
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0.",
+    ),
     *_gnu("GPL-2.0", "General Public License", "2"),
     *_gnu("GPL-3.0", "General Public License", "3"),
     *_gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
@@ -89,6 +101,14 @@ TEMPLATES = (
     Template(
         "Unlicense", "This is free and unencumbered software released into the public domain."
     ),
+)
+
+TEMPLATES = (
+    *_NOTICES,
+    *(
+        Template(license_id, f"SPDX-License-Identifier: {license_id}")
+        for license_id in dict.fromkeys(notice.license for notice in _NOTICES)
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
@@ -97,6 +117,6 @@ CUES = ("copyright", "domain", "licenc", "licens", "permission", "redistribut",
 
 # Words that make it another license, or none, if they are added or left out. So do numbers.
 DECISIVE_WORDS = frozenset(
-    "affero apache bsd gnu lesser mit mozilla nc nd neither never no noderivatives non "
-    "noncommercial not only sa sharealike".split()
+    "affero apache boost bsd eclipse gnu lesser mit mozilla nc nd neither never no noderivatives "
+    "noderivs non noncommercial not only sa sharealike".split()
 )
