@@ -1,6 +1,7 @@
 """Language identification on held-out texts."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -66,11 +67,24 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert [
         row.lang_pred == "und" for row in rows
     ] == [row.score == 0 for row in rows] == letterless
-    assert all(0 <= row.score <= 1 for row in rows)
+    assert all(0 <= row.score <= 1 and 0 <= row.familiarity <= 1 for row in rows)
+    assert not any(row.familiarity for row in rows if row.lang_pred == "und")
+
+
+def test_noise_and_unknown_scripts_are_unfamiliar_but_short_texts_are_not(model):
+    strange = [prose(5000, 1, string.ascii_letters + string.digits), prose(5000, 1, "αβγδεζηθ")]
+    known = [speech(lang, 500, n_words) for lang in ALPHABETS for n_words in (3, 60_000)]
+    assert model.familiarity(pa.array(strange)).max() < 0.1
+    assert model.familiarity(pa.array(known)).min() > 0.7
 
 
 @pytest.mark.parametrize(
-    ("rows", "expected"), [([], ("und", 0.0)), ([("fi", "sana")], ("fi", 1.0))]
+    ("rows", "expected"),
+    [
+        ([], ("und", 0.0, 0.0)),
+        ([("fi", "sana")], ("fi", 1.0, 0.0)),
+        ([("en", "word")], ("en", 1.0, 1.0)),
+    ],
 )
 def test_no_language_and_a_single_one(spark, rows, expected):
     few = train_language_model(small_table(spark, rows, "lang string, text string"))

@@ -3,6 +3,9 @@
 Each step is a tournament of one-versus-one linear support vector machines over hashed byte
 n-grams. A machine that only has to tell Spanish from Portuguese spends all its weights on what
 separates those two, and a text meets only the machines of its own family.
+
+Some language wins even if the text is noise or in a script that no machine has seen, and the longer
+the text, the more clearly. So the model also tells how much of a text is familiar at all.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.batches import annotate, clean_text, column, share
+from tillwater.llm.batches import annotate, clean_text, column, map_batches, share
 from tillwater.llm.linear import SparseRows, fit_weights, sigmoid, squared_hinge
 from tillwater.llm.sampling import sample_per_class
 from tillwater.llm.words import AT_NON_LETTERS, text_bytes
@@ -47,11 +50,15 @@ _OTHER_FAMILY = "Other"
 _NGRAM_HASHES = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _TWO_SPACES = 0x2020
 _MAX_FEATURE_BITS, _MAX_WEIGHTS = 16, 1 << 24
+# Only the longest n-grams tell what is familiar, since even noise is made of common short ones.
+_SEEN_LENGTHS, _SEEN_BITS = (4,), 22
 _PASSAGE_CHARS, _BYTES_AT_ONCE = 200, 1 << 18
 _COST, _STEPS = 1.0, 30
 
 
-def _ngram_counts(texts: pa.Array, bits: int, step: int | None = None) -> Iterator[SparseRows]:
+def _ngram_counts(
+    texts: pa.Array, bits: int, step: int | None = None, lengths: Sequence[int] = (*_NGRAM_HASHES,)
+) -> Iterator[SparseRows]:
     """The hashed n-grams of each text, in instalments of ``step`` bytes or all at once."""
     data, offsets = text_bytes(pc.utf8_lower(texts), before=" ", after="   ")
     windows = np.ndarray(len(data), "<u4", data.translate(AT_NON_LETTERS) + b"   ", strides=(1,))
@@ -59,11 +66,11 @@ def _ngram_counts(texts: pa.Array, bits: int, step: int | None = None) -> Iterat
         grams = windows[start:][:step]
         # Leaving out what starts with two spaces also keeps each text apart from the next.
         places = np.flatnonzero(grams & 0xFFFF != _TWO_SPACES)
-        grams, columns = grams[places], np.empty((len(places), len(_NGRAM_HASHES)), np.intp)
-        for index, (length, multiplier) in enumerate(_NGRAM_HASHES.items()):
+        grams, columns = grams[places], np.empty((len(places), len(lengths)), np.intp)
+        for index, length in enumerate(lengths):
             leading = grams & ((1 << 8 * length) - 1)
-            columns[:, index] = (leading * np.uint32(multiplier)) >> (32 - bits)
-        row_offsets = np.searchsorted(places, offsets - start) * len(_NGRAM_HASHES)
+            columns[:, index] = (leading * np.uint32(_NGRAM_HASHES[length])) >> (32 - bits)
+        row_offsets = np.searchsorted(places, offsets - start) * len(lengths)
         yield SparseRows(columns.ravel(), row_offsets)
 
 
@@ -102,11 +109,12 @@ class Tournament:
 
 @dataclass
 class LanguageModel:
-    """A tournament among families, and one among the languages of each."""
+    """A tournament among families, one among the languages of each, and the n-grams ``seen``."""
 
     families: Tournament
     languages: list[Tournament]
     feature_bits: int
+    seen: np.ndarray
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The language of each text, and the confidence in both steps together."""
@@ -121,6 +129,28 @@ class LanguageModel:
                 score[members] *= chance
         return [language, score]
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's n-grams that occur in the training passages of any language."""
+        n_seen, n_ngrams = np.zeros((2, len(texts)))
+        for rows in _ngram_counts(texts, _SEEN_BITS, _BYTES_AT_ONCE, _SEEN_LENGTHS):
+            n_seen += rows.times(self.seen)
+            n_ngrams += np.diff(rows.offsets)
+        return n_seen / np.maximum(1, n_ngrams)
+
+
+def _seen_ngrams(passages: DataFrame) -> np.ndarray:
+    """A flag for each of a fixed number of hash values: whether an n-gram of a passage has it."""
+
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for rows in _ngram_counts(batch["text"], _SEEN_BITS, _BYTES_AT_ONCE, _SEEN_LENGTHS):
+                yield [np.unique(rows.columns)]
+
+    found = map_batches(passages.select("text"), list_ngrams, "ngram int").distinct()
+    seen = np.zeros(1 << _SEEN_BITS, bool)
+    seen[found.toArrow()["ngram"].to_numpy()] = True
+    return seen
+
 
 def _training_passages(docs: DataFrame, n_documents: int, n_passages: int) -> DataFrame:
     """Short passages from anywhere in a sample of documents, so that short texts are learnt too."""
@@ -149,7 +179,7 @@ def train_language_model(
     Of each language, at most ``documents_per_language`` documents are cut into passages, and a
     machine sees at most ``passages_per_class`` of either side. Rows without a label or without a
     letter teach nothing; with no others, the model calls every text ``und``. The more machines,
-    the fewer features each gets, so that a model never exceeds 64 MB.
+    the fewer features each gets, so that a model never exceeds 68 MB.
     """
     spark = docs.sparkSession
     labelled = docs.select(
@@ -193,20 +223,23 @@ def train_language_model(
     for duel, weights in by_duel.applyInArrow(fit_machine, "duel int, weights binary").collect():
         tournament, pair = duels[duel]
         tournament.machines[pair] = np.frombuffer(weights, "<f4")
-    return LanguageModel(top, within, bits)
+    return LanguageModel(top, within, bits, _seen_ngrams(passages))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, text: str = "text", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, from the whole text and without a shuffle.
 
-    A text that is null or has no letter is ``und`` with score 0. A dead heat goes to the language
-    whose code sorts first.
+    ``score`` is the confidence in the choice among the learnt languages, and ``familiarity`` is
+    near 0 for a text that resembles none of them; both run from 0 to 1. A text that is null or has
+    no letter is ``und``, with 0 for both. A dead heat goes to the language whose code sorts first.
     """
     shared = share(docs.sparkSession, model)
 
     def predict_languages(texts: pa.Array) -> list:
-        return shared.get().predict(texts)
+        language, score = shared.get().predict(texts)
+        return [language, score, shared.get().familiarity(texts) * (score > 0)]
 
-    return annotate(docs, text, keep, predict_languages, "lang_pred string, score double")
+    schema = "lang_pred string, score double, familiarity double"
+    return annotate(docs, text, keep, predict_languages, schema)

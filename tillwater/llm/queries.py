@@ -85,7 +85,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen a held-out quarter of them."""
     docs, held_out = read_corpus_table(spark, tables_dir, "documents"), _in_fold(4, 2)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predicted.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiarity"
+    )
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
