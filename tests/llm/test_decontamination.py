@@ -69,6 +69,14 @@ def test_spans_point_into_the_original_text(spark):
     assert "Exchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize(("min_item_words", "n_hit"), [(1, [1, 5]), (4, [0, 4]), (5, [0, 0])])
+def test_short_answers_can_be_left_out_while_their_questions_count(spark, min_item_words, n_hit):
+    items = small_table(spark, [(1, "Is the sea salty?", "Yes")], "item_id int, q string, a string")
+    docs = documents(spark, ["Yes, we deliver.", "Is the sea salty? Yes."])
+    found = find_contamination(docs, items, item_texts=["q", "a"], min_item_words=min_item_words)
+    assert_rows(found.select("doc_id", "n_hit"), list(enumerate(n_hit)))
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), (["a b"], [])])
 def test_empty_tables_give_no_hits(spark, texts, items):
     found = find_contamination(documents(spark, texts), small_table(spark, items, ITEMS))

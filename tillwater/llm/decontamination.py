@@ -100,7 +100,9 @@ def _original_spans(words: Words, text: np.ndarray, first: np.ndarray, end: np.n
     )
 
 
-def item_windows(items: DataFrame, item_id: str, texts: Sequence[str], width: int) -> DataFrame:
+def item_windows(
+    items: DataFrame, item_id: str, texts: Sequence[str], width: int, min_words: int
+) -> DataFrame:
     """The distinct normalised windows of each item; a text with fewer words is one window."""
     fields = items.select(
         column(item_id).cast("string").alias("item_id"),
@@ -110,8 +112,8 @@ def item_windows(items: DataFrame, item_id: str, texts: Sequence[str], width: in
     split = fields.select("item_id", F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, width), " "))
-    exploded = split.select("item_id", F.explode(windows).alias("window"))
-    return exploded.where(F.col("window") != "").distinct()
+    telling = split.where(F.size("words") >= min_words)
+    return telling.select("item_id", F.explode(windows).alias("window")).distinct()
 
 
 def _joined(spans: Column) -> Column:
@@ -176,6 +178,7 @@ def find_contamination(
     items: DataFrame,
     *,
     window_words: int = 10,
+    min_item_words: int = 1,
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
     text: str = "text",
@@ -187,16 +190,17 @@ def find_contamination(
     ``item_texts`` names the columns of an item, such as its question and its answer; no window
     runs from one into the next. A span is a longest run of hit words, as half-open ranges from 0:
     ``first_word`` to ``end_word``, and ``start`` to ``end`` in code points of the original text.
-    ``item_ids`` are distinct and sorted, as strings.
+    ``item_ids`` are distinct and sorted, as strings. A column of an item with fewer than
+    ``min_item_words`` words matches nothing: raise that where answers are as short as "yes".
 
     The windows are measured before they are broadcast. Beyond ``automaton_bytes``, which take some
     80 times as much memory in a worker, they are dealt to several automata with a scan each; the
     result is the same. Texts and items that are null or have no words match nothing. An item
     without an id hits words but is not listed, and a repeated item counts once.
     """
-    if window_words < 1:
+    if min(window_words, min_item_words) < 1:
         raise ValueError("A window needs at least one word")
-    windows = item_windows(items, item_id, item_texts, window_words)
+    windows = item_windows(items, item_id, item_texts, window_words, min_item_words)
     row_bytes = F.octet_length(F.concat_ws(" ", "window", "item_id"))
     n_parts = -(-(windows.agg(F.sum(row_bytes)).first()[0] or 1) // automaton_bytes)
 
