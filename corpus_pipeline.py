@@ -4,10 +4,11 @@ Each stage takes the documents that its predecessor kept and a folder of corpus
 last return the columns of ``documents``, unchanged; other columns are dropped. No stage minds a
 null, and an empty table stays empty.
 
-    python corpus_pipeline.py <folder of tables> <new output folder>
+    python corpus_pipeline.py <folder of tables> <new output folder> [--stages <folder>]
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,15 @@ from tillwater.llm.jaccard_join import drop_near_duplicates
 from tillwater.llm.language_id import identify_languages, train_language_model
 from tillwater.llm.packing import pack_documents, write_buckets
 from tillwater.llm.queries import END_ID, PACKING_VOCABULARY, TOXIC_FROM
+from tillwater.llm.stage_results import StageResults
 from tillwater.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
 from tillwater.llm.toxicity import score_toxicity, train_toxicity_model
+from tillwater.reporting import report
 from tillwater.session import build_session, with_own_settings
-from tillwater.sources.sinks import require_free
+from tillwater.sources.sinks import require_apart, require_free
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.5
 
 # Texts travel to Python and back, and each batch exists several times outside the JVM's heap.
 _SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
@@ -45,13 +49,15 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Reject the documents in no recognisable language, among them all without a letter.
 
     The languages are learnt from the documents' own ``lang``. If none has one, none can be judged
-    and all stay.
+    and all stay. A few words give only a weak prediction, which is believed if ``lang`` agrees.
+    Noise and unknown scripts go whatever their score.
     """
     docs = _documents(docs)
     model = train_language_model(docs)
     if model.languages:
         identified = identify_languages(docs, model, keep=DOCUMENT_COLUMNS)
-        docs = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        believed = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.col("lang_pred") == F.col("lang"))
+        docs = identified.where(believed & (F.col("familiarity") >= MIN_FAMILIARITY))
     return docs.select(*DOCUMENT_COLUMNS)
 
 
@@ -89,15 +95,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like ``run``, but the results stay in a folder, and stages found there are not run again."""
+    results = StageResults(spark, stages_dir, sf_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = results.advance(name, partial(stage, spark, docs, sf_dir))
+        report(f"Rows after {name}", results.row_counts[name])
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and store its sequences, one subfolder per bucket of equal lengths."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="new folder to write")
+    parser.add_argument("--stages", help="folder that keeps finished stages for a later attempt")
     args = parser.parse_args()
     spark = build_session("tillwater corpus pipeline")
     require_free(spark, args.output)
-    write_buckets(run(spark, args.tables), args.output)
+    if args.stages:
+        require_apart(spark, args.stages, args.output)
+    sequences = resume(spark, args.tables, args.stages) if args.stages else run(spark, args.tables)
+    write_buckets(sequences, args.output)
 
 
 if __name__ == "__main__":
