@@ -1,14 +1,18 @@
 """The pipeline on a corpus with one planted reason to leave per stage."""
 
+import string
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import prose
+from tests.support import assert_rows
 from tests.test_recovery import lose_executors
 from tillwater.llm.encoding import tokenizer_path
-from tillwater.llm.tables import DOCUMENT_COLUMNS
+from tillwater.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from tillwater.sources.tables import small_table
 
 SCHEMAS = {
@@ -29,6 +33,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     letters, exam = {"en": "abcdefghij", "fr": "klmnopqrsé"}, prose(30, 999)
     langs = {n: "fr" if n % 2 else "en" for n in range(300)}
     texts = {n: prose(120, n, letters[langs[n]]) for n in range(200)}
+    # The insults are made up for the test.
     planted = {
         "toxicity": {n: f"{prose(90, n)} stupid worthless idiot" for n in range(200, 230)},
         "language_id": {240: None, 241: "", 242: "1234 --- 5678"},
@@ -69,5 +74,30 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 
+def test_the_language_stage_keeps_short_texts_and_rejects_long_noise(spark, sample_tables):
+    docs = read_corpus_table(spark, sample_tables, "documents")
+    openings = docs.withColumns(
+        {"doc_id": F.col("doc_id") + 10**9, "text": F.substring_index("text", " ", 5)}
+    )
+    # The noise is made up for the test.
+    alphabets = (string.ascii_letters + string.digits, "абвгдежзик", "天地玄黄宇宙洪荒")
+    noise = [(-n, prose(9000, n, alphabets[n % 3]), None, None, None) for n in range(1, 10)]
+    corpus = docs.union(openings).union(small_table(spark, noise, SCHEMAS["documents"]))
+    kept = corpus_pipeline.drop_unidentified(spark, corpus, sample_tables)
+    n_kept, smallest_id = kept.agg(F.count("*"), F.min("doc_id")).first()
+    assert smallest_id >= 0 and n_kept >= 0.99 * 2 * docs.count()
+
+
+def test_a_second_attempt_runs_only_the_stages_that_are_left(spark, tmp_path, monkeypatch, capsys):
+    rows = [(n, prose(20, n), "en", None, None) for n in range(3)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, prose(20, 0))])
+    cleaning, packing = corpus_pipeline.STAGES[-2:]
+    for stages in ([cleaning], [(cleaning[0], pytest.fail), packing]):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        result = corpus_pipeline.resume(spark, folder, str(tmp_path / "stages"))
+    assert_rows(result.where("start = 0").select("doc_id"), [(1,), (2,)])
+    assert capsys.readouterr().out.count("Rows after decontamination: 2") == 2
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
