@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose
 from tests.support import assert_rows
-from tillwater.llm import jaccard_join, queries, queries_sql
+from tillwater.llm import jaccard_candidates, jaccard_join, queries, queries_sql
 from tillwater.llm.jaccard_join import (
     JoinLayout,
     drop_near_duplicates,
@@ -42,8 +42,11 @@ def families() -> list[str | None]:
         altered(prose(n, n), draw.randint(0, 4), draw) for n in (8, 30, 70) for _ in range(25)
     ]
     tiny = [" ".join(draw.choices("abB", k=draw.randint(1, 7))) for _ in range(40)]
+    forms = [f"{prose(70, -1)} {prose(draw.randint(5, 20), 100 + n)}" for n in range(60)]
+    forms += [altered(form, 1, draw) for form in forms[:15]]
     on_the_threshold = ["p q r s t u", "p q r s t", "P  q\nr s"]
-    texts = [*chain, *copies, *tiny, *on_the_threshold, *ODD_TEXTS, prose(9000, 3), prose(8000, 3)]
+    texts = [*chain, *copies, *tiny, *forms, *on_the_threshold, *ODD_TEXTS]
+    texts += [prose(9000, 3), prose(8000, 3)]
     return draw.sample(texts, len(texts))
 
 
@@ -100,6 +103,23 @@ def test_a_large_group_of_near_copies_costs_few_pairs_per_member(spark, monkeypa
     assert sum(counted) < 4 * len(texts)
 
 
+def test_texts_that_share_a_template_but_are_not_similar_never_meet(spark, monkeypatch):
+    met, map_batches = [], jaccard_candidates.map_batches
+
+    def counting(rows, work, schema):
+        if "side" in rows.columns:
+            met.append(rows.count())
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr(jaccard_candidates, "map_batches", counting)
+    # Two texts share 196 n-grams, and so link if they have at most 49 words of their own together.
+    own_words = [18 + n % 40 for n in range(3000)]
+    texts = [f"{prose(200, 0)} own{n} {prose(own - 1, n + 1)}" for n, own in enumerate(own_words)]
+    groups = similarity_groups(documents(spark, texts)).select("doc_id", "component_id")
+    assert_rows(groups, [(n, 0 if own + 18 <= 49 else n) for n, own in enumerate(own_words)])
+    assert met and sum(met) < len(texts)
+
+
 def test_fragments_run_from_rare_to_common_with_equal_shares(spark):
     texts = [f"{prose(60, seed)} every text ends so" for seed in range(100)]
     order = NgramOrder(documents(spark, texts), n=4, n_fragments=4, counter_bits=16)

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.llm.arrays import balanced_slices, owners, ranges, run_offsets
@@ -19,6 +19,7 @@ from tillwater.llm.batches import arrays_of, map_batches, whole_groups
 from tillwater.llm.ngram_sets import BITMAP_WORDS
 from tillwater.operators.joins import Lookup
 from tillwater.operators.ordering import top_per_group
+from tillwater.sources.workspace import checkpoint
 
 _PAIRS_AT_ONCE = 1 << 18
 _HUBS_PER_SET = 2
@@ -131,36 +132,67 @@ class PairsBetweenGroups:
 
     ``members`` gives each set's ``doc_id``, ``bitmap`` and ``group``. An n-gram with more than
     ``block_size`` postings is split into blocks, and a task meets two blocks at a time, in a
-    *cell*. The blocks of the n-gram's largest group never meet each other, so a huge group of near
-    copies costs work in proportion to its size.
+    *cell*. The *major* blocks never meet each other. They hold the n-gram's largest group, or else
+    its *late* postings, whose rest is too short for any set as large as their own. So a huge group
+    of near copies costs work in proportion to its size, and texts that fill one template meet only
+    if it makes up nearly enough of them for a link.
     """
 
     def __init__(
         self, postings: DataFrame, members: DataFrame, threshold: Threshold, block_size: int
     ):
-        self._postings, self._threshold = postings.drop("hub").join(members, "doc_id"), threshold
-        total, largest = F.sum("count"), F.max("count")
+        self._postings = postings.drop("hub").join(members, "doc_id")
+        self._threshold, self._block_size = threshold, block_size
+        self._is_late = ~self._reaches(F.col("size"))
+        self._plan_blocks()
+        if self.is_crowded:
+            self._postings = checkpoint(self._promising_postings())
+            self._plan_blocks()
+
+    def _reaches(self, other_size: Column) -> Column:
+        """Whether a posting's rest is long enough to witness a link to a set of the given size."""
+        return self._threshold.met_by(F.col("rest") + _WITNESSES - 1, F.col("size"), other_size)
+
+    def _plan_blocks(self) -> None:
+        """Size the blocks of common n-grams; ``is_crowded`` if any has several minor ones."""
+        total, n_late, largest = F.sum("count"), F.sum("n_late"), F.max("count")
+        n_major = F.greatest(largest, n_late)
         per_ngram = (
             self._postings.groupBy("ngram", "group")
-            .count()
+            .agg(
+                F.count("*").alias("count"),
+                F.count_if(self._is_late).alias("n_late"),
+                F.min("size").alias("size"),
+            )
             .groupBy("ngram")
             .agg(
                 total.alias("total"),
+                F.min("size").alias("smallest"),
+                (n_late > largest).alias("late_are_major"),
                 F.max_by("group", "count").alias("largest_group"),
-                F.ceil((total - largest) / block_size).cast("int").alias("minor_blocks"),
-                F.ceil(largest / block_size).cast("int").alias("major_blocks"),
+                F.ceil((total - n_major) / self._block_size).cast("int").alias("minor_blocks"),
+                F.ceil(n_major / self._block_size).cast("int").alias("major_blocks"),
             )
         )
-        self._split = Lookup(per_ngram.where(F.col("total") > block_size), ["ngram"])
+        self._split = Lookup(per_ngram.where(F.col("total") > self._block_size), ["ngram"])
+        self.is_crowded = not self._split.rows.where(F.col("minor_blocks") > 1).isEmpty()
 
-    def is_crowded(self) -> bool:
-        """Whether some n-gram has more than a block of postings outside its largest group."""
-        return not self._split.rows.where(F.col("minor_blocks") > 1).isEmpty()
+    def _promising_postings(self) -> DataFrame:
+        """Those that reach at least their n-gram's smallest set, of sets with enough of them."""
+        smallest, n_left = F.col("smallest"), F.col("n_left")
+        return (
+            self._split.join_to(self._postings, "left")
+            .where(smallest.isNull() | self._reaches(smallest))
+            .withColumn("n_left", F.count("*").over(Window.partitionBy("doc_id")))
+            .where((n_left >= _WITNESSES) | self._threshold.met_by(n_left, F.col("size"), n_left))
+            .select(self._postings.columns)
+        )
 
     def pairs(self, best_only: bool = False) -> DataFrame:
         """All candidates ``a``, ``b``, or else only each group's likeliest in every batch."""
         minor, block, other = F.col("minor_blocks"), F.col("block"), F.col("other")
-        is_major = F.col("group").eqNullSafe(F.col("largest_group"))
+        in_largest_group = F.col("group").eqNullSafe(F.col("largest_group"))
+        is_major = F.when(F.col("late_are_major"), self._is_late).otherwise(in_largest_group)
         salt = F.hash("doc_id")
         own_block = F.when(is_major, minor + F.pmod(salt, F.col("major_blocks")))
         n_met = F.when(is_major, minor).otherwise(minor + F.col("major_blocks"))

@@ -158,7 +158,7 @@ class _SelfJoin:
         likeliest = hub_pairs(self._postings, self._sets, self._threshold)
         groups = connected_components(linked(likeliest))
         # Large groups that belong together are joined by a few links before all are looked for.
-        while (remaining := self.between(groups)).is_crowded():
+        while (remaining := self.between(groups)).is_crowded:
             if (bridges := linked(remaining.pairs(best_only=True))).isEmpty():
                 break
             groups = connected_components(groups.union(bridges))
