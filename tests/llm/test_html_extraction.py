@@ -66,6 +66,11 @@ def test_repeats_equal_searching_every_page(pages, length):
         ("<p class='post comments-open'>a<p class='post comment'>reader", "a"),
         ("<h1>T</h1><div class=post>the long story</div><div>end</div>", "T the long story"),
         ("a<![if x]>b<![?]>&#" + "9" * 5000 + ";<a href='cut", "ab\N{REPLACEMENT CHARACTER}"),
+        ("<pre>f() <span class=hljs-comment># why</span></pre><p class=comment>no", "f() # why"),
+        (
+            "<main><h2 id=binary-search>B</h2><h2><i id=Social_life>S</i></h2><h2 class=share>x",
+            "B S",
+        ),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],

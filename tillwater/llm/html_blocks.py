@@ -72,12 +72,25 @@ class _Element(NamedTuple):
     zone: int = ANYWHERE
     omitted: int = _SHOWN
     in_link: bool = False
+    in_code: bool = False
+
+    def _names(self, tag: str, attributes: dict[str, str | None]) -> str:
+        """What a child is called, as far as that can tell its part in the layout.
+
+        Classes within code only colour it, and a heading in the content gets its id from its words.
+        """
+        if self.in_code:
+            return ""
+        in_heading = tag in _HEADINGS or self.block_tag in _HEADINGS
+        is_anchor = in_heading and self.zone > ANYWHERE
+        telling = ("class", "role") if is_anchor else ("class", "id", "role")
+        return " ".join(attributes.get(name) or "" for name in telling).lower()
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
         """The element that a start tag opens within this one."""
-        _, block_tag, slot, zone, omitted, in_link = self
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = _telling_words(names) if attributes and tag not in ("html", "body") else []
+        _, block_tag, slot, zone, omitted, in_link, in_code = self
+        is_named = attributes and tag not in ("html", "body")
+        words = _telling_words(self._names(tag, attributes)) if is_named else []
         role = attributes.get("role")
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
 
@@ -96,7 +109,8 @@ class _Element(NamedTuple):
             omitted = _SHOWN
         if tag in _BLOCKS:
             block_tag, slot = tag, zlib.crc32(" ".join([tag, *words]).encode(), slot)
-        return _Element(tag, block_tag, slot, zone, omitted, in_link or tag == "a")
+        in_link, in_code = in_link or tag == "a", in_code or tag in ("code", "pre")
+        return _Element(tag, block_tag, slot, zone, omitted, in_link, in_code)
 
 
 class _BlockParser(HTMLParser):
