@@ -49,6 +49,9 @@ def test_the_most_specific_entry_in_force_at_the_fetch_decides(spark):
         ("HTTPS://user@www.BAD.example.:8443/a?b#c", 19, "block"),
         ("http://notbad.example/bad.example", 12, "unlisted"),
         ("http://bad.example@good.example/", 12, "unlisted"),
+        ("http://bad.example\\@good.example/", 12, "block"),
+        ("http://bad.example/docs\\..\\a", 12, "block"),
+        ("http://bad.example/docs\\a", 12, "allow"),
         ("http://bad.example/docs/a/b", 12, "allow"),
         ("http://bad.example/docs/a/b", 15, "block"),
         ("http://bad.example/docs2", 12, "block"),

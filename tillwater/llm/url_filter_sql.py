@@ -1,6 +1,6 @@
 """The decisions of the URL filter in DuckDB SQL, over tables ``captures`` and ``entries``.
 
-Paths must be plain: without percent escapes, and without the segments ``.`` and ``..``.
+Paths must be plain: without backslashes, percent escapes and the segments ``.`` and ``..``.
 """
 
 JUDGED_CAPTURES = r"""

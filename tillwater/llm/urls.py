@@ -15,14 +15,19 @@ def normal_host(host: Column) -> Column:
     return F.nullif(F.btrim(F.lower(host), F.lit(". ")), F.lit(""))
 
 
+def _part(url: Column, number: int) -> Column:
+    # Browsers read a backslash as a slash, so one before an "@" ends the host instead of hiding it.
+    return F.regexp_extract(F.replace(url, F.lit("\\"), F.lit("/")), _PARTS, number)
+
+
 def url_host(url: Column) -> Column:
     """The host, without user and port; null if the URL names none."""
-    return normal_host(F.regexp_extract(url, _PARTS, 1))
+    return normal_host(_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
     """The path, without query and fragment."""
-    return F.regexp_extract(url, _PARTS, 2)
+    return _part(url, 2)
 
 
 def _unescaped(segment: Column) -> Column:
