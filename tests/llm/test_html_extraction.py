@@ -107,6 +107,46 @@ def test_the_suffix_array_removes_what_markup_does_not_reveal(spark):
     assert_rows(texts, [(n, " ".join(story)) for n, story in enumerate(stories)])
 
 
+def test_a_rare_notice_goes_although_its_pages_lie_in_different_shards(spark):
+    stories, notice = [prose(60, n) for n in range(60)], f"<div class=w>{prose(20, 1000)}</div>"
+    rows = [
+        (n, "http://a.example/", unmarked_page(story) + notice * (n < 3))
+        for n, story in enumerate(stories)
+    ]
+    texts = extract_main_text(small_table(spark, rows, PAGES), keep=["page_id"], shard_pages=10)
+    assert_rows(texts, list(enumerate(stories)))
+
+
+def test_copies_and_empty_rows_do_not_keep_the_pages_of_a_host_apart(spark):
+    stories, bare = [prose(60, n) for n in range(8)], ["Gone", "", None] * 100
+    sources = [*map(unmarked_page, stories), *bare]
+    pages = small_table(spark, [(n, "http://a.example/", s) for n, s in enumerate(sources)], PAGES)
+    texts = extract_main_text(pages, keep=["page_id"], shard_pages=10)
+    assert_rows(texts, [(n, text or "") for n, text in enumerate(stories + bare)])
+
+
+def test_sharded_and_unsharded_texts_are_equal(spark, either_method):
+    draw, tags = np.random.default_rng(0), ["div", "p", "h1", "article", "section", "main"]
+
+    def mixed_page(n_phrases: int) -> str:
+        def block(kind: int) -> str:
+            seeds = draw.integers(0, 1 + n_phrases * kind**2, draw.integers(1, 4)).tolist()
+            text = " ".join(prose(1 + (seed + 7) % 13, seed) for seed in seeds)
+            return f"<{tags[kind]}>{text}</{tags[kind]}>"
+
+        return "".join(map(block, draw.integers(0, len(tags), draw.integers(0, 7))))
+
+    hosts = {f"http://h{n}.example/": [mixed_page(n) for _ in range(40)] * 2 for n in (1, 4, 50)}
+    hosts["http://versions.example/"] = [unmarked_page(f"{prose(80, 1)} v{n}") for n in range(9)]
+    hosts["http://short.example/"] = [f"word{n}" for n in range(9)]
+    hosts["http://small.example/"] = [unmarked_page(prose(60, n)) for n in range(3)]
+    hosts[None] = [unmarked_page(prose(60, n)) for n in range(9)]
+    rows = [(url, source) for url, sources in hosts.items() for source in sources]
+    pages = small_table(spark, [(n, *row) for n, row in enumerate(rows)], PAGES)
+    unsharded = list(map(tuple, extract_main_text(pages).collect()))
+    assert_rows(extract_main_text(pages, shard_pages=4), unsharded)
+
+
 def test_a_teaser_shown_once_goes_with_its_slot_but_a_lead_and_a_quote_stay():
     def parts(n: int) -> list[str]:
         quote = prose(15, 300 + max(n, 3))

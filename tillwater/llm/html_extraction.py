@@ -9,25 +9,39 @@ stay. Judging each repeat by itself would go wrong in three ways:
 - Adverts rotate, and some are shown only once. A slot beside the main text that repeats far more
   than that text does is template as a whole.
 - A host may have a single page. What the markup declares as furniture is never text.
+
+A host too large for one task has several suffix arrays. Their counts are summed before any block is
+judged, so the texts are those that a single array would give.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwater.llm.arrays import offsets_of, owners, reduce_rows
-from tillwater.llm.batches import annotate, column, numbered, surviving
+from tillwater.llm.arrays import offsets_of, owners, reduce_rows, run_offsets
+from tillwater.llm.batches import (
+    annotate,
+    arrays_of,
+    by_bytes,
+    column,
+    map_batches,
+    numbered,
+    surviving,
+)
 from tillwater.llm.html_blocks import IN_ARTICLE, IN_CONTENT, page_blocks
-from tillwater.llm.suffix_array import pages_sharing
+from tillwater.llm.suffix_array import PageRuns, pages_sharing
 from tillwater.llm.urls import url_host
-from tillwater.operators.joins import join_lookup
+from tillwater.operators.joins import Lookup, join_lookup
+from tillwater.sources.workspace import checkpoint
 
 # The share of a slot's tokens that must be repeats, or of a host's pages that must have a block.
 _TEMPLATE_SHARE = 0.8
@@ -36,6 +50,8 @@ _TEMPLATE_SHARE = 0.8
 _ROTATING_SHARE, _ROTATING_EXCESS = 0.15, 2.0
 # The pages that it takes to overrule markup that calls a block part of the article.
 _OVERRULING_PAGES = 5
+# A block's spread: most of it is on two pages, on enough to overrule, or on nearly all of a host.
+_REPEATED, _OVERRULING, _EVERYWHERE = 1, 2, 3
 
 
 class _HostBlocks:
@@ -46,7 +62,8 @@ class _HostBlocks:
         self.page = owners(self.offsets)
         text, slot, *flags = zip(*(block for blocks in pages for block in blocks))
         self.text = pa.array(text, pa.large_string())
-        self.slot = np.unique(slot, return_inverse=True)[1]
+        self.sizes = pc.count_substring(self.text, " ").to_numpy() + 3
+        self.slot_ids, self.slot = np.unique(slot, return_inverse=True)
         self.zone, self.is_title, self.is_links = map(np.array, flags)
 
     def per_page(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -60,52 +77,72 @@ class _HostBlocks:
         last = self.per_page(np.maximum, np.where(chosen, place, -1))
         return (first <= last) & ((place < first) | (place > last))
 
-    def token_stream(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's words between two tokens for its slot, and the offsets of the blocks."""
+    def token_stream(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each block's words between two tokens for its slot, page offsets, and distinct words."""
         split = pc.split_pattern(self.text, " ")
         words, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
         marks = np.repeat(len(words.dictionary) + self.slot, 2)
-        return np.insert(words.indices.to_numpy(), edges, marks), offsets_of(np.diff(offsets) + 2)
+        tokens = np.insert(words.indices.to_numpy(), edges, marks)
+        return tokens, offsets_of(self.sizes)[self.offsets], words.dictionary
 
+    def hashed_runs(self, min_repeat: int) -> tuple[PageRuns, np.ndarray, np.ndarray]:
+        """The runs of these pages, those that other pages could share, and their hashes."""
+        tokens, page_offsets, words = self.token_stream()
+        # No word holds a space, so none is taken for a slot.
+        names = [*words.to_pylist(), *(f" {slot}" for slot in self.slot_ids)]
+        token_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, names)), np.uint64)
+        runs = PageRuns(tokens, page_offsets, min_repeat)
+        return runs, *runs.hashes(token_hashes)
 
-def _is_template(blocks: _HostBlocks, min_repeat: int) -> np.ndarray:
-    """Which blocks are covered by repeats that belong to the site rather than to an article."""
-    tokens, offsets = blocks.token_stream()
-    sharing, sizes = pages_sharing(tokens, offsets[blocks.offsets], min_repeat), np.diff(offsets)
+    def repeats(self, sharing: np.ndarray, n_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's spread on a host of ``n_pages``, and its tokens that are in no repeat."""
+        offsets = offsets_of(self.sizes)
+        steps = (2, _OVERRULING_PAGES, max(_OVERRULING_PAGES, _TEMPLATE_SHARE * n_pages))
+        spread = sum(2 * reduce_rows(np.add, sharing >= n, offsets) > self.sizes for n in steps)
+        return spread, reduce_rows(np.add, sharing == 1, offsets)
 
-    def mostly_on(n_pages: float) -> np.ndarray:
-        return 2 * reduce_rows(np.add, sharing >= n_pages, offsets) > sizes
 
-    covered = mostly_on(2)
-    repeated_share = np.bincount(blocks.slot, sizes * covered) / np.bincount(blocks.slot, sizes)
-    template_slots = repeated_share >= _TEMPLATE_SHARE
-    # If the pages are all versions of one text, that text fills the slot with the most tokens.
-    own_tokens = sizes if template_slots.all() else reduce_rows(np.add, sharing == 1, offsets)
-    main_slot = np.bincount(blocks.slot, own_tokens).argmax()
-    template_slots[main_slot] = False
-    in_layout = covered & template_slots[blocks.slot]
-    rotates = repeated_share >= max(_ROTATING_SHARE, _ROTATING_EXCESS * repeated_share[main_slot])
-    beside_text = blocks.around((blocks.slot == main_slot) | blocks.is_title)
-    in_layout |= (rotates | template_slots)[blocks.slot] & beside_text
-
-    everywhere = mostly_on(max(_OVERRULING_PAGES, _TEMPLATE_SHARE * (len(blocks.offsets) - 1)))
-    in_article = blocks.zone == IN_ARTICLE
-    certain = in_layout & ~in_article
-    doubtful = (everywhere | in_layout & mostly_on(_OVERRULING_PAGES)) & ~certain & ~blocks.is_title
-    in_doubt, remaining = (blocks.per_page(np.add, sizes * part) for part in (doubtful, ~certain))
+def _is_template(
+    blocks: _HostBlocks,
+    spread: np.ndarray,
+    slot_share: np.ndarray,
+    in_main_slot: np.ndarray,
+    main_share: np.ndarray | float,
+) -> np.ndarray:
+    """Which blocks are covered by repeats that belong to the site rather than to an article.
+
+    The shares are those of repeats in each block's slot and in the main slot, on the whole host.
+    """
+    in_template_slot = (slot_share >= _TEMPLATE_SHARE) & ~in_main_slot
+    in_layout = (spread >= _REPEATED) & in_template_slot
+    rotates = slot_share >= np.maximum(_ROTATING_SHARE, _ROTATING_EXCESS * main_share)
+    in_layout |= (rotates | in_template_slot) & blocks.around(in_main_slot | blocks.is_title)
+
+    certain = in_layout & (blocks.zone != IN_ARTICLE)
+    widespread = (spread >= _EVERYWHERE) | in_layout & (spread >= _OVERRULING)
+    doubtful = widespread & ~certain & ~blocks.is_title
+    in_doubt, remaining = (
+        blocks.per_page(np.add, blocks.sizes * part) for part in (doubtful, ~certain)
+    )
     return certain | doubtful & (2 * in_doubt < remaining)
 
 
-def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
-    """The main text of some distinct pages, each a list of blocks. None: ignore their repeats."""
-    filled = [blocks for blocks in pages if blocks]
-    if not filled:
-        return [""] * len(pages)
-    blocks = _HostBlocks(filled)
-    kept = ~blocks.is_links | (blocks.zone == IN_ARTICLE)
-    if min_repeat:
-        kept &= ~_is_template(blocks, min_repeat)
+def _host_template(blocks: _HostBlocks, min_repeat: int) -> np.ndarray:
+    """The template blocks of a host whose pages are all here."""
+    tokens, page_offsets, _ = blocks.token_stream()
+    sharing, sizes = pages_sharing(tokens, page_offsets, min_repeat), blocks.sizes
+    spread, own = blocks.repeats(sharing, len(page_offsets) - 1)
+    repeated = np.bincount(blocks.slot, sizes * (spread >= _REPEATED))
+    share = repeated / np.bincount(blocks.slot, sizes)
+    # If the pages are all versions of one text, that text fills the slot with the most tokens.
+    main = np.bincount(blocks.slot, sizes if share.min() >= _TEMPLATE_SHARE else own).argmax()
+    return _is_template(blocks, spread, share[blocks.slot], blocks.slot == main, share[main])
+
+
+def _texts_without(blocks: _HostBlocks, template: np.ndarray) -> list[str]:
+    """The main text of each page, given its template blocks."""
+    kept = (~blocks.is_links | (blocks.zone == IN_ARTICLE)) & ~template
 
     # Keep the innermost zone that has text. A mere class name must hold most of it to count.
     lengths = pc.binary_length(blocks.text).to_numpy() * kept
@@ -117,10 +154,177 @@ def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
     kept &= inside | is_only_title | (best_zone == IN_CONTENT) & ~holds_most
 
     runs = pa.LargeListArray.from_arrays(offsets_of(kept)[blocks.offsets], blocks.text.filter(kept))
-    texts = map(" ".join, runs.to_pylist())
+    return list(map(" ".join, runs.to_pylist()))
+
+
+def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
+    """The main text of some distinct pages, each a list of blocks. None: ignore their repeats."""
+    filled = [blocks for blocks in pages if blocks]
+    if not filled:
+        return [""] * len(pages)
+    blocks = _HostBlocks(filled)
+    template = _host_template(blocks, min_repeat) if min_repeat else np.zeros_like(blocks.is_title)
+    texts = iter(_texts_without(blocks, template))
     return [next(texts) if blocks else "" for blocks in pages]
 
 
+def _parsed(rows: DataFrame, carried: list[str]) -> DataFrame:
+    """Each page's compressed ``blocks``, and their ``n_bytes`` unpacked, zero if it has none."""
+
+    def parse_pages(sources: pa.Array) -> list:
+        pack = zstandard.ZstdCompressor(1).compress
+        parsed = map(page_blocks, sources.to_pylist())
+        pages = [json.dumps(blocks, ensure_ascii=False).encode() for blocks in parsed]
+        return [list(map(pack, pages)), [len(page) - len("[]") for page in pages]]
+
+    return annotate(rows, "html", ["host", *carried], parse_pages, "blocks binary, n_bytes long")
+
+
+def _unpacked(pages: pa.Array | pa.ChunkedArray) -> list[list]:
+    return [json.loads(zstandard.decompress(page)) for page in pages.to_pylist()]
+
+
+def _flat(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in names]
+
+
+def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(offsets, each) for each in values]
+
+
+def _n_shards(n_bytes: Column, shard_pages: int, shard_bytes: int) -> Column:
+    load = F.greatest(F.count("*") / shard_pages, F.sum(n_bytes) / shard_bytes)
+    return F.ceil(load).alias("n_shards")
+
+
+def _shards(parsed: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """One copy of each page that has a host and blocks, in a ``shard`` drawn by its content."""
+    pages, keys = parsed.where("host != '' AND n_bytes > 0"), ["host", "page"]
+    distinct = pages.groupBy(*keys, "n_bytes").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n_rows")
+    )
+    copied = distinct.where("n_rows > 1").select(*keys, "first_row")
+    hosts = distinct.groupBy("host").agg(
+        F.count("*").alias("n_pages"), _n_shards(F.col("n_bytes"), shard_pages, shard_bytes)
+    )
+    is_first = F.col("row") == F.coalesce("first_row", "row")
+    sized = join_lookup(join_lookup(pages, copied, keys, "left").where(is_first), hosts, ["host"])
+    shard = F.pmod(F.xxhash64("page"), "n_shards").alias("shard")
+    return sized.select("host", shard, "n_shards", "n_pages", "page", "blocks")
+
+
+def _block_repeats(shards: DataFrame, min_repeat: int) -> DataFrame:
+    """For each page, lists of its blocks' slots, sizes, spreads and own tokens on the whole host.
+
+    Each shard sends the page counts of its runs to as many buckets as its host has shards, and
+    gets back the totals of those that other shards have too.
+    """
+
+    def count_runs(shard: pa.Table) -> pa.Table:
+        runs, whole, hashes = _HostBlocks(_unpacked(shard["blocks"])).hashed_runs(min_repeat)
+        bucket = hashes % shard["n_shards"][0].as_py()
+        order = np.argsort(bucket)
+        offsets = run_offsets(bucket[order])
+        sender = [pa.repeat(shard[name][0], len(offsets) - 1) for name in ("host", "shard")]
+        counts = _lists(offsets, hashes[order], runs.n_pages[whole[order]])
+        names = ["host", "shard", "bucket", "hashes", "counts"]
+        return pa.table([*sender, bucket[order[offsets[:-1]]], *counts], names)
+
+    def sum_runs(bucket: pa.Table) -> pa.Table:
+        hashes, counts = _flat(bucket, "hashes", "counts")
+        run = pd.factorize(hashes)[0]
+        totals = np.bincount(run, counts).astype(np.int64)[run]
+        elsewhere = totals > counts
+        sent = offsets_of(pc.list_value_length(bucket["hashes"]).to_numpy())
+        lists = _lists(offsets_of(elsewhere)[sent], hashes[elsewhere], totals[elsewhere])
+        names = ["host", "shard", "hashes", "counts"]
+        answers = pa.table([bucket["host"], bucket["shard"], *lists], names)
+        return answers.filter(reduce_rows(np.maximum, elsewhere, sent))
+
+    def measure_blocks(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        blocks = _HostBlocks(_unpacked(shard["blocks"]))
+        runs, whole, hashes = blocks.hashed_runs(min_repeat)
+        shared, totals = _flat(answers, "hashes", "counts")
+        place = pc.index_in(hashes, pa.array(shared)).fill_null(-1).to_numpy()
+        runs.n_pages[whole[place >= 0]] = totals[place[place >= 0]]
+        repeats = blocks.repeats(runs.sharing(), shard["n_pages"][0].as_py())
+        lists = _lists(blocks.offsets, blocks.slot_ids[blocks.slot], blocks.sizes, *repeats)
+        names = ["host", "page", "slot", "size", "spread", "own"]
+        return pa.table([shard["host"], shard["page"], *lists], names)
+
+    counts = "hashes array<long>, counts array<long>"
+    counted = shards.groupBy("host", "shard").applyInArrow(
+        count_runs, f"host string, shard long, bucket long, {counts}"
+    )
+    summed = counted.groupBy("host", "bucket").applyInArrow(
+        sum_runs, f"host string, shard long, {counts}"
+    )
+    answered = shards.groupBy("host", "shard").cogroup(summed.groupBy("host", "shard"))
+    measures = "slot array<long>, size array<long>, spread array<long>, own array<long>"
+    return answered.applyInArrow(measure_blocks, f"host string, page string, {measures}")
+
+
+def _with_slot_shares(repeats: DataFrame) -> DataFrame:
+    """For each page, its blocks' ``spread`` and their slots' ``share``, and the main slot."""
+    listed = F.posexplode(F.arrays_zip("slot", "size", "spread", "own")).alias("place", "block")
+    blocks = repeats.select("host", "page", listed).select("host", "page", "place", "block.*")
+    repeated = F.sum(F.when(F.col("spread") >= _REPEATED, F.col("size")).otherwise(0))
+    totals = [F.sum(name).alias(f"slot_{name}") for name in ("size", "own")]
+    keys = ["host", "slot"]
+    share = (repeated / F.sum("size")).alias("share")
+    slots = Lookup(blocks.groupBy(*keys).agg(share, *totals), keys)
+
+    slot = F.struct(F.col("slot").alias("main_slot"), F.col("share").alias("main_share"))
+    fullest, most_own = (
+        F.max_by(slot, F.struct(total, -F.col("slot"))) for total in ("slot_size", "slot_own")
+    )
+    main = F.when(F.min("share") >= _TEMPLATE_SHARE, fullest).otherwise(most_own)
+    hosts = slots.rows.groupBy("host").agg(main.alias("main")).select("host", "main.*")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "spread", "share")))
+    pages = slots.join_to(blocks).groupBy("host", "page").agg(in_order.alias("block"))
+    return join_lookup(pages.select("host", "page", "block.spread", "block.share"), hosts, ["host"])
+
+
+def _small_host_texts(parsed: DataFrame, schema: StructType, min_repeat: int) -> DataFrame:
+    """The texts of hosts that each fit one task."""
+    carried = schema.names[:-1]
+
+    def remove_template(host: pa.Table) -> pa.Table:
+        packed = host["blocks"].combine_chunks().dictionary_encode()
+        distinct = _unpacked(packed.dictionary)
+        texts = main_texts(distinct, min_repeat if host["host"][0].as_py() else None)
+        return host.select(carried).append_column("text", pa.array(texts).take(packed.indices))
+
+    return parsed.groupBy("host").applyInArrow(remove_template, schema)
+
+
+def _large_host_texts(
+    parsed: DataFrame, schema: StructType, min_repeat: int, shard_pages: int, shard_bytes: int
+) -> DataFrame:
+    """The same texts for hosts of any size. Copies stay where they are and look up their counts."""
+    carried = schema.names[:-1]
+
+    def remove_counted_template(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in by_bytes(batches):
+            if len(pages := batch.filter(batch["spread"].is_null())):
+                yield [*pages.select(carried).columns, main_texts(_unpacked(pages["blocks"]), None)]
+            if len(pages := batch.filter(batch["spread"].is_valid())):
+                blocks = _HostBlocks(_unpacked(pages["blocks"]))
+                main_slot, main_share = arrays_of(pages, "main_slot", "main_share")
+                in_main_slot = blocks.slot_ids[blocks.slot] == main_slot[blocks.page]
+                template = _is_template(
+                    blocks, *_flat(pages, "spread", "share"), in_main_slot, main_share[blocks.page]
+                )
+                yield [*pages.select(carried).columns, _texts_without(blocks, template)]
+
+    names = {"page": F.sha2("blocks", 256), "row": F.monotonically_increasing_id()}
+    parsed = checkpoint(parsed.withColumns(names))
+    repeats = checkpoint(_block_repeats(_shards(parsed, shard_pages, shard_bytes), min_repeat))
+    counted = join_lookup(parsed, _with_slot_shares(repeats), ["host", "page"], "left")
+    inputs = counted.select("blocks", "spread", "share", "main_slot", "main_share", *carried)
+    return map_batches(inputs, remove_counted_template, schema)
+
+
 def extract_main_text(
     pages: DataFrame,
     *,
@@ -134,8 +338,8 @@ def extract_main_text(
     """Add ``text``: the blocks of the article in page order, joined by single spaces.
 
     A repeat needs ``min_repeat`` tokens, which are words and the two edges of each block. Copies of
-    a page count as one page. A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML
-    is dealt at random to as many suffix arrays as it needs; a template shows in each of them.
+    a page count as one page. A suffix array holds about ``shard_pages`` pages or ``shard_bytes`` at
+    most. Neither changes a text: repeats are counted over all arrays of a host, by 64-bit hashes.
 
     Null or empty HTML gives the empty text, and broken HTML is read as far as it goes. A page whose
     URL is null or names no host is judged by its markup alone.
@@ -147,27 +351,13 @@ def extract_main_text(
         *numbered([column(name) for name in keep]),
     )
     carried = rows.columns[2:]
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
-    # The partition takes part so that even identical rows are spread.
-    rows = rows.withColumn("draw", F.xxhash64("html", *carried[:1], F.spark_partition_id()))
-
-    def parse_pages(sources: pa.Array) -> list:
-        pack = zstandard.ZstdCompressor(1).compress
-        parsed = map(page_blocks, sources.to_pylist())
-        return [[pack(json.dumps(blocks, ensure_ascii=False).encode()) for blocks in parsed]]
-
-    def remove_template(shard: pa.Table) -> pa.Table:
-        packed = shard["blocks"].combine_chunks().dictionary_encode()
-        distinct = [
-            json.loads(zstandard.decompress(page)) for page in packed.dictionary.to_pylist()
-        ]
-        texts = main_texts(distinct, min_repeat if shard["host"][0].as_py() else None)
-        return shard.select(carried).append_column("text", pa.array(texts).take(packed.indices))
-
-    parsed = annotate(rows, "html", ["host", "draw", *carried], parse_pages, "blocks binary")
-    sized = join_lookup(parsed, large_hosts, ["host"], "left")
-    shard = F.pmod("draw", F.coalesce("n_shards", F.lit(1))).alias("shard")
     schema = StructType(rows.select(carried).schema.fields).add("text", "string")
-    shards = sized.select("host", shard, "blocks", *carried).groupBy("host", "shard")
-    return shards.applyInArrow(remove_template, schema).toDF(*keep, "text")
+    sized = rows.groupBy("host").agg(_n_shards(F.octet_length("html"), shard_pages, shard_bytes))
+    large_hosts = Lookup(sized.where("n_shards > 1").select("host"), ["host"])
+
+    small = _parsed(large_hosts.join_to(rows, "left_anti"), carried)
+    texts = _small_host_texts(small, schema, min_repeat)
+    if not large_hosts.rows.isEmpty():
+        large = _parsed(large_hosts.join_to(rows, "left_semi"), carried)
+        texts = texts.union(_large_host_texts(large, schema, min_repeat, shard_pages, shard_bytes))
+    return texts.toDF(*keep, "text")

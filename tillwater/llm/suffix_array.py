@@ -4,6 +4,8 @@ import numpy as np
 
 from tillwater.llm.arrays import owners, reduce_rows, run_offsets
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes by their first ``depth`` tokens, by prefix doubling. Tokens are from 0 to 2³¹.
@@ -22,25 +24,46 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, run_offsets(rank)
 
 
-def pages_sharing(tokens: np.ndarray, page_offsets: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages that share one run of ``min_length`` or more around it.
+class PageRuns:
+    """The distinct runs of ``length`` tokens on some pages; run ``i`` is on ``n_pages[i]`` of them.
 
     Any longer repeat is covered by its pieces of that length, so no deeper sort is needed.
     """
-    n_pages = len(page_offsets) - 1
-    # A separator of its own after each page keeps repeats from running into the next.
-    separators = tokens.max(initial=0) + 1 + np.arange(n_pages)
-    stream = np.insert(tokens.astype(np.int64), page_offsets[1:], separators)
-    stream_offsets = page_offsets + np.arange(n_pages + 1)
-    order, intervals = suffix_array(stream, min_length)
-
-    interval, page = owners(intervals), owners(stream_offsets)[order]
-    new_page = np.zeros(len(order), bool)
-    new_page[run_offsets(interval, page)[:-1]] = True
-    starting_here = np.empty(len(stream), np.int64)
-    starting_here[order] = reduce_rows(np.add, new_page, intervals)[interval]
-
-    covering = starting_here.copy()
-    for distance in range(1, min_length):
-        covering[distance:] = np.maximum(covering[distance:], starting_here[:-distance])
-    return np.delete(covering, stream_offsets[1:] - 1)
+
+    def __init__(self, tokens: np.ndarray, page_offsets: np.ndarray, length: int):
+        n_pages, self._length = len(page_offsets) - 1, length
+        # A separator of its own after each page keeps repeats from running into the next.
+        separators = tokens.max(initial=0) + 1 + np.arange(n_pages)
+        self._stream = np.insert(tokens.astype(np.int64), page_offsets[1:], separators)
+        stream_offsets = page_offsets + np.arange(n_pages + 1)
+        self._order, intervals = suffix_array(self._stream, length)
+
+        self._run, page = owners(intervals), owners(stream_offsets)[self._order]
+        new_page = np.zeros(len(page), bool)
+        new_page[run_offsets(self._run, page)[:-1]] = True
+        self.n_pages = reduce_rows(np.add, new_page, intervals)
+        self._starts, self._page_ends = self._order[intervals[:-1]], stream_offsets[1:] - 1
+        self._is_whole = self._starts + length <= self._page_ends[page[intervals[:-1]]]
+
+    def hashes(self, token_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs that lie within a page, and 64 bits by which other suffix arrays know them."""
+        runs = np.flatnonzero(self._is_whole)
+        starts, hashes = self._starts[runs], np.zeros(len(runs), np.uint64)
+        for step in range(self._length):
+            hashes = (hashes ^ token_hashes[self._stream[starts + step]]) * _MIXER
+            hashes ^= hashes >> 32
+        return runs, hashes.view(np.int64)
+
+    def sharing(self) -> np.ndarray:
+        """For each token, the largest ``n_pages`` among the runs around it."""
+        starting_here = np.empty(len(self._stream), np.int64)
+        starting_here[self._order] = self.n_pages[self._run]
+        covering = starting_here.copy()
+        for distance in range(1, self._length):
+            covering[distance:] = np.maximum(covering[distance:], starting_here[:-distance])
+        return np.delete(covering, self._page_ends)
+
+
+def pages_sharing(tokens: np.ndarray, page_offsets: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, the most pages that share one run of ``min_length`` or more around it."""
+    return PageRuns(tokens, page_offsets, min_length).sharing()
