@@ -35,6 +35,12 @@ def test_the_right_template_saves_the_most_bytes():
     assert TEMPLATES[best].license == "Unlicense" and most > 2 * second_most
 
 
+def test_a_verbatim_notice_is_found_where_noise_outweighs_its_saving():
+    lead, before, after, end = (prose(150, seed) for seed in (134, 135, 17, 18))
+    text = f"{lead[:400]} domain {before} All rights reserved. {after} domain {end[:400]}"
+    assert verdicts(text) == [("LicenseRef-All-Rights-Reserved", "exact", [], [])]
+
+
 def test_differences_in_wording_are_reported_and_decisive_ones_conflict():
     assert verdicts("Distributed under the MIT licence.")[0][:2] == ("MIT", "reworded")
     assert verdicts("Licensed under the terms of the Apache License, Version 2.0") == [

@@ -147,10 +147,11 @@ class LicenseScanner:
     def _best_notice(self, words: list[str]) -> Finding | None:
         """Confirm a few winners of the ranking at a time, until the best of all is exact."""
         present, confirmed, best = set(words), [], None
+        # Savings only order the templates: in a long block, noise can outweigh a short one's.
         ranking = [
             (saved, number)
             for saved, number in self.ranking(words)
-            if saved > 0 and self._may_fit(self._wordings[number], present)
+            if self._may_fit(self._wordings[number], present)
         ]
         for skipped in range(0, len(ranking), _N_WINNERS):
             winners = ranking[skipped : skipped + _N_WINNERS]
