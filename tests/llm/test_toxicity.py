@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tillwater.llm import queries
 from tillwater.llm.label_model import fit_label_model
-from tillwater.llm.lexicons import Lexicon
+from tillwater.llm.lexicons import Lexicon, word_terms
 from tillwater.llm.tables import read_corpus_table
 from tillwater.llm.toxicity import score_toxicity, train_toxicity_model
 from tillwater.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
@@ -91,6 +91,17 @@ def test_a_few_labels_teach_another_language_despite_odd_rows(spark):
     assert model.score(pa.array([at_the_very_end]))[0] >= 0.7
 
 
+def test_copies_do_not_crowd_other_examples_out_of_the_sample(spark):
+    # The abusive words are made up for the test.
+    rare = [sprinkled(n, "zorgle", "wuzzock", "quuxer") for n in range(20)]
+    copies = [sprinkled(50, "yurxt", "vrozz", *[f"v{n}"] * (n % 2)) for n in range(1000)]
+    texts = [*rare, *copies, *(sprinkled(n) for n in range(100, 400))]
+    labels = [(n, int(n < len(rare + copies))) for n in range(len(texts))]
+    labels = small_table(spark, labels, "doc_id long, toxic int")
+    model = train_toxicity_model(documents(spark, texts), labels, examples_per_class=50)
+    assert np.isin(word_terms(["zorgle", "wuzzock", "quuxer"]), model.lexicon.terms).all()
+
+
 def test_a_model_of_no_documents_is_undecided(spark):
     model = train_toxicity_model(documents(spark, []))
     assert model.score(pa.array(["", "idiot"])) == pytest.approx([0.5, 0.5])

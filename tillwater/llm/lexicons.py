@@ -85,6 +85,11 @@ class Lexicon:
     ratios: np.ndarray
 
 
+def min_hashes(words: Words) -> np.ndarray:
+    """The least hash of three consecutive words in each text, which most near copies share."""
+    return reduce_rows(np.minimum, *words.ngram_hashes(3)).view(np.int64)
+
+
 def distinct_examples(examples: DataFrame) -> DataFrame:
     """``text``, ``target`` and ``n_distinct`` words, with most near copies of an example left out.
 
@@ -93,8 +98,7 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
 
     def sketch(texts: pa.Array) -> list:
         found = TextTerms(texts)
-        min_hash = reduce_rows(np.minimum, *found.words.ngram_hashes(3))
-        return [min_hash.view(np.int64), found.n_distinct]
+        return [min_hashes(found.words), found.n_distinct]
 
     schema = "min_hash long, n_distinct long"
     sketched = annotate(examples, "text", ["text", "target"], sketch, schema)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,10 +21,18 @@ from pyspark.sql.types import StructType
 from tillwater.llm.arrays import offsets_of
 from tillwater.llm.batches import annotate, clean_text, share
 from tillwater.llm.label_model import LabelModel, fit_label_model
-from tillwater.llm.lexicons import Lexicon, TextTerms, distinct_examples, learn_lexicon, word_terms
+from tillwater.llm.lexicons import (
+    Lexicon,
+    TextTerms,
+    distinct_examples,
+    learn_lexicon,
+    min_hashes,
+    word_terms,
+)
 from tillwater.llm.linear import SparseRows, cross_entropy, fit_weights, sigmoid
 from tillwater.llm.sampling import sample_per_class
 from tillwater.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
+from tillwater.llm.words import AT_PUNCTUATION, Words
 from tillwater.sources.tables import no_rows, small_table
 from tillwater.sources.workspace import checkpoint
 
@@ -74,12 +83,28 @@ class ToxicityModel:
         return sigmoid(_features(texts, self.lexicon).times(self.weights))
 
 
-def _examples(docs: DataFrame, targets: DataFrame, per_class: int) -> DataFrame:
-    """The texts of a bounded sample of ``targets``, which has a key of ``docs`` and a target."""
-    key = targets.columns[0]
-    classed = targets.withColumn("class", F.round("target"))
-    sample = sample_per_class(classed, "class", per_class, F.col(key))
-    return distinct_examples(docs.join(F.broadcast(sample), key))
+def _sketches(docs: DataFrame) -> DataFrame:
+    """Each distinct document's ``doc_id``, ``key`` and ``min_hash``."""
+
+    def sketch(texts: pa.Array) -> list:
+        return [min_hashes(Words(pc.utf8_lower(texts), AT_PUNCTUATION))]
+
+    return checkpoint(annotate(docs, "text", ["doc_id", "key"], sketch, "min_hash long").distinct())
+
+
+def _examples(
+    docs: DataFrame, sketches: DataFrame, targets: DataFrame, per_class: int
+) -> DataFrame:
+    """The texts of a bounded sample of ``targets``, which has a key of ``docs`` and a target.
+
+    Copies and most near copies collapse before the draw, so that a group of them takes one place.
+    """
+    sketched = sketches.join(targets, targets.columns[0])
+    alike = sketched.groupBy("min_hash", F.round("target").alias("class"))
+    first = F.min(F.struct("key", "target")).alias("example")
+    distinct = alike.agg(first).select("class", "example.*")
+    sample = sample_per_class(distinct, "class", per_class, F.col("key"))
+    return distinct_examples(docs.join(F.broadcast(sample), "key"))
 
 
 def _posterior_labels(
@@ -135,7 +160,7 @@ def train_toxicity_model(
     """Train on ``docs`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     All documents vote, and the label model is fitted to all votes. Lexicons of up to ``max_terms``
-    terms and the classifier are fitted on at most ``examples_per_class`` documents of each class.
+    terms and the classifier are fitted on at most ``examples_per_class`` distinct texts a class.
     Null labels and labels of no document are ignored; a document that is labelled both ways counts
     as toxic. A model trained on no documents scores every text 0.5.
     """
@@ -146,15 +171,16 @@ def train_toxicity_model(
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("double")
     known = labels.groupBy("doc_id").agg(is_toxic.alias("target")).dropna()
     known = checkpoint(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sketches = _sketches(docs)
 
     listed = np.unique(word_terms([word for words in word_lists.values() for word in words]))
-    learnt = learn_lexicon(_examples(docs, known, examples_per_class), max_terms, listed)
+    learnt = learn_lexicon(_examples(docs, sketches, known, examples_per_class), max_terms, listed)
     voters = Voters(word_lists, patterns, learnt)
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are supported, not {len(voters.names)}")
     posteriors, label_model = _posterior_labels(docs, known, voters)
 
-    examples = _examples(docs, posteriors, examples_per_class)
+    examples = _examples(docs, sketches, posteriors, examples_per_class)
     wider = learn_lexicon(examples, max_terms, listed)
     # Listed words that the examples do not bear out still count, among the weakest terms.
     unproven = np.setdiff1d(listed, wider.terms)
