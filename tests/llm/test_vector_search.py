@@ -82,7 +82,6 @@ def test_odd_vectors_and_empty_sides(spark):
         (8, [1, None]),
         (9, [math.nan]),
         (10, [-math.inf]),
-        (11, [1e30]),
         (None, [9]),
     ]
     rows = [
@@ -102,6 +101,27 @@ def test_odd_vectors_and_empty_sides(spark):
     assert top_inner_products(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_very_long_vectors_are_asked_and_offered_with_exact_scores(spark):
+    points = np.array([[1, 2], [10**7, 1], [-3, 1], [2, -1], [5, -(10**7)], [0, 0]])
+    vectors = small_table(spark, enumerate(points.astype(float).tolist()), SCHEMA)
+    expected = [
+        (query, rank, *entry)
+        for query, point in enumerate(1024 * points)
+        for rank, entry in enumerate(best_of_all(query, point, 1024 * points, 3), start=1)
+    ]
+    assert_rows(top_inner_products(vectors, vectors, k=3, block_values=4), expected)
+
+
+def test_only_a_returned_score_must_fit_a_long(spark):
+    asked = small_table(spark, [(0, [1.0, 1.0, 1.0])], SCHEMA)
+    rows = [(1, [1e308, 3.0, -1e308]), (2, [-2.0]), (3, [-1e30]), (4, [1e30])]
+    offered = small_table(spark, rows, SCHEMA)
+    found = top_inner_products(asked, offered.where("vec_id < 4"), k=2, scale=2)
+    assert_rows(found, [(0, 1, 1, 12), (0, 2, 2, -8)])
+    with pytest.raises(Exception, match="Score of 4 for query 0 does not fit a long"):
+        top_inner_products(asked, offered, k=2, scale=2).collect()
+
+
 def test_the_query_equals_its_sql(spark, large_tables):
     expected = corpus_sql(queries_sql.NEAREST_VECTORS, large_tables)
     assert_rows(queries.nearest_vectors(spark, large_tables), expected)

@@ -2,8 +2,14 @@
 
 Queries and candidates are dealt into blocks of bounded size. For each pair of blocks, a task
 indexes both sides as cover trees and searches them together; a window merges the blocks' winners.
+Vectors so long that a score might overflow 64 bits are scored apart, in integers of any width.
 """
 
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,17 +22,26 @@ from tillwater.operators.ordering import top_per_group
 
 # To keep all cores busy, candidates are cut into blocks of as few rows as this.
 _SMALLEST_BLOCK = 2048
+# Wide integers are Python objects, so only this many vectors of a side are converted at a time.
+_WIDE_ROWS = 512
+# The overflow is 1 for a score above the range of a long, -1 for one below, and otherwise 0.
+_WINNERS = ["query_id", "vec_id", "score", "overflow"]
 
 
 def _quantised(rows: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
-    """Id and whole-number vector of the rows that take part."""
-    scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
-    # Null and NaN components spoil this sum, and the comparison then fails as for infinite ones.
+    """Id and whole-number vector of the rows that take part; the original too if ``oversized``."""
+    given = column(vector).cast("array<double>").alias("given")
+    # The comparison fails for null and NaN components as for infinite ones.
+    is_finite = F.forall("given", lambda x: F.abs(x) < math.inf)
+    # Large doubles are whole already, and floor() would cut them to a long.
+    whole = F.transform("vector", lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
     return (
-        rows.select(column(id_column).cast("long").alias("id"), scaled.alias("vector"))
-        .where(F.col("id").isNotNull() & (squared < 2.0**63))
-        .withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+        rows.select(column(id_column).cast("long").alias("id"), given)
+        .where(F.col("id").isNotNull() & is_finite)
+        .withColumn("vector", F.transform("given", lambda x: x * scale))
+        .withColumn("oversized", F.when(squared >= 2.0**63, F.col("given")))
+        .select("id", whole.alias("vector"), "oversized")
     )
 
 
@@ -37,6 +52,34 @@ def _matrix(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return block["id"].to_numpy(), matrix
 
 
+def _wide_matrices(block: pa.Table, width: int, scale: int) -> Iterator[tuple[list, np.ndarray]]:
+    """Ids and vectors in Python integers, exact even where scaling leaves the range of a double."""
+    for batch in block.to_batches(_WIDE_ROWS):
+        matrix = np.zeros((len(batch), width), object)
+        for values, row in zip(matrix, batch.to_pylist()):
+            for at, x in enumerate(row["vector"]):
+                values[at] = int(x) if math.isfinite(x) else int(row["oversized"][at]) * scale
+        yield batch["id"].to_pylist(), matrix
+
+
+def _wide_winners(
+    asked: pa.Table, offered: pa.Table, width: int, scale: int, k: int, skip_own_id: bool
+) -> Iterator[tuple[int, int, int, int]]:
+    """Each query's ``k`` best candidates by scoring every pair, as rows of ``_WINNERS``."""
+    if not (len(asked) and len(offered)):
+        return
+    best = defaultdict(list)
+    for ids, candidates in _wide_matrices(offered, width, scale):
+        for query_ids, queries in _wide_matrices(asked, width, scale):
+            for query, negated in zip(query_ids, -queries @ candidates.T):
+                new = [pair for pair in zip(negated, ids) if not skip_own_id or pair[1] != query]
+                best[query] = heapq.nsmallest(k, best[query] + new)
+    for query, pairs in best.items():
+        for negated, other in pairs:
+            overflow = (-negated >= 2**63) - (-negated < -(2**63))
+            yield query, other, 0 if overflow else -negated, overflow
+
+
 def _own_block(n_blocks: int) -> Column:
     # The partition takes part so that even identical rows are spread.
     return F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), F.lit(n_blocks)).cast("int")
@@ -62,8 +105,8 @@ def top_inner_products(
     A component x counts as floor(``scale`` * x), so scores are exact integers, and ties go to the
     smaller id. A task holds about ``block_values`` components of either side.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long that a score could overflow 64 bits. Shorter vectors are padded with
+    Rows take no part if their id or vector is null, or if a component is null or not finite. The
+    search fails if a score to be returned does not fit a long. Shorter vectors are padded with
     zeros. Each candidate row counts, repeated or not; a repeated query id is answered once, for
     its greatest vector. With fewer than ``k`` candidates all are returned, with none no row is.
     """
@@ -71,7 +114,8 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     offered = _quantised(candidates, id_column, vector, scale)
     asked = _quantised(queries, id_column, vector, scale)
-    asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
+    greatest = F.max(F.struct("vector", "oversized")).alias("greatest")
+    asked = asked.groupBy("id").agg(greatest).select("id", "greatest.*")
     (n_queries, query_width), (n_candidates, candidate_width) = (
         side.agg(F.count("*"), F.max(F.array_size(column(vector)))).first()
         for side in (queries, candidates)
@@ -84,13 +128,22 @@ def top_inner_products(
     data_blocks = max(data_blocks, min(n_cores, n_candidates // _SMALLEST_BLOCK))
 
     def search_blocks(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        winners = [np.empty(0, np.int64)] * 3
-        if len(query_block) and len(data_block):
-            sides = _matrix(query_block, width), _matrix(data_block, width)
+        (usual_queries, long_queries), (usual_data, long_data) = (
+            [block.filter(test(block["oversized"])) for test in (pc.is_null, pc.is_valid)]
+            for block in (query_block, data_block)
+        )
+        wide = [
+            *_wide_winners(long_queries, data_block, width, scale, k, skip_own_id),
+            *_wide_winners(usual_queries, long_data, width, scale, k, skip_own_id),
+        ]
+        winners = np.array(wide, np.int64).reshape(-1, len(_WINNERS)).T
+        if len(usual_queries) and len(usual_data):
+            sides = _matrix(usual_queries, width), _matrix(usual_data, width)
             search = DualTreeSearch(*sides, k, skip_own_id).run()
             row, rank = np.nonzero(search.scores != NO_SCORE)
-            winners = [search.query_ids[row], search.found[row, rank], search.scores[row, rank]]
-        return pa.table(winners, ["query_id", "vec_id", "score"])
+            found = [search.query_ids[row], search.found[row, rank], search.scores[row, rank]]
+            winners = np.hstack([winners, [*found, np.zeros_like(row)]])
+        return pa.table(list(winners), _WINNERS)
 
     asked = asked.withColumn("query_block", _own_block(query_blocks))
     asked = asked.withColumn("data_block", _every_block(data_blocks))
@@ -100,7 +153,12 @@ def top_inner_products(
     winners = (
         asked.groupBy(*cell)
         .cogroup(offered.groupBy(*cell))
-        .applyInArrow(search_blocks, "query_id long, vec_id long, score long")
+        .applyInArrow(search_blocks, ", ".join(f"{name} long" for name in _WINNERS))
     )
-    ranked = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("overflow"), F.desc("score"), "vec_id"]
+    ranked = top_per_group(winners, ["query_id"], order, k, "rank")
+    # Spark may test this before it cuts at rank k.
+    fits = (F.col("overflow") == 0) | (F.col("rank") > k)
+    error = F.format_string("Score of %d for query %d does not fit a long", "vec_id", "query_id")
+    checked = ranked.where(F.when(fits, True).otherwise(F.raise_error(error)))
+    return checked.select("query_id", "rank", "vec_id", "score")
