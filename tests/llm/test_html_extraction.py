@@ -1,9 +1,15 @@
 """HTML extraction on pages whose main text is known."""
 
 import html
+import os
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,8 +19,9 @@ from tests.llm.support import corpus_sql, prose
 from tests.support import assert_rows
 from tillwater.llm import queries
 from tillwater.llm.arrays import offsets_of
+from tillwater.llm.fingerprints import in_common, pack, unpack
 from tillwater.llm.html_blocks import page_blocks
-from tillwater.llm.html_extraction import extract_main_text, main_texts
+from tillwater.llm.html_extraction import _shards, extract_main_text, main_texts
 from tillwater.llm.suffix_array import pages_sharing, suffix_array
 from tillwater.sources.tables import small_table
 
@@ -147,6 +154,70 @@ def test_sharded_and_unsharded_texts_are_equal(spark, either_method):
     assert_rows(extract_main_text(pages, shard_pages=4), unsharded)
 
 
+@given(st.lists(st.sets(st.integers(0, 300) | st.integers(0, 2**32 - 1)), min_size=1, max_size=4))
+def test_packed_sets_give_exactly_what_they_have_in_common(sets):
+    found = in_common([pack(np.array(sorted(values), np.int64)) for values in sets])
+    expected = [sorted(n for n in own if sum(n in other for other in sets) > 1) for own in sets]
+    assert [unpack(part).tolist() if part else [] for part in found] == expected
+
+
+def with_peak_disk(spark, action: Callable[[], list]) -> tuple[list, int]:
+    """An action's result, and the most bytes that its shuffles and checkpoints took at once."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    folders = [*(folder.getPath() for folder in local), spark.conf.get("spark.checkpoint.dir")]
+
+    def files() -> set[str]:
+        found = (entry for folder in folders for entry in os.walk(folder))
+        return {os.path.join(parent, name) for parent, _, names in found for name in names}
+
+    before, peak, done = files(), 0, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while not done:
+            done = wait([running], 0.05).done
+            with suppress(FileNotFoundError):
+                peak = max(peak, sum(map(os.path.getsize, files() - before)))
+    return running.result(), peak
+
+
+def test_a_large_host_takes_little_more_disk_than_its_compressed_pages(spark, tmp_path):
+    stories, path = [prose(1500, n) for n in range(600)], tmp_path / "pages.parquet"
+    sources = {"url": ["http://a.example/"] * 600, "html": list(map(unmarked_page, stories))}
+    pq.write_table(pa.table(sources), path, compression="snappy")
+    pages = spark.read.parquet(str(path))
+    rows, peak = with_peak_disk(spark, lambda: extract_main_text(pages, keep=[]).collect())
+    assert sorted(row.text for row in rows) == sorted(stories)
+    assert 0.5 < peak / path.stat().st_size < 1.2
+
+
+def test_a_much_copied_page_counts_once_and_is_judged_like_any_other(spark, either_method):
+    stories, notice = [prose(60, n) for n in range(30)], f"<div class=w>{prose(20, 1000)}</div>"
+    leads = [prose(15, 100 + n) for n in range(30)]
+    sources = [
+        f"<section>{leads[n]}</section>{unmarked_page(story)}{notice * (n < 2)}"
+        for n, story in enumerate(stories)
+    ]
+    shown = [0, 1, 2] * 100 + list(range(30))
+    pages = small_table(spark, [(n, "http://a.example/", sources[n]) for n in shown], PAGES)
+    texts = extract_main_text(pages, keep=["page_id"], shard_bytes=8000)
+    assert_rows(texts, [(n, f"{leads[n]} {stories[n]}") for n in shown])
+
+
+def test_identical_rows_do_not_gather_in_one_shard(spark):
+    values = {"host": "a.example", "html": "Gone", "n_shards": 40, "host_bytes": 16_000}
+    rows = spark.range(4000, numPartitions=1).select(*(F.lit(values[k]).alias(k) for k in values))
+    shards = _shards(rows, [], shard_pages=100, shard_bytes=1 << 20).toPandas()
+    assert shards.is_counted.sum() == 1 and (~shards.is_stand_in).sum() == 4000
+    assert shards.shard.value_counts().max() < 300
+
+
+def test_a_timestamp_is_kept_on_hosts_of_any_size(spark):
+    rows = [(n, f"http://h{min(n, 1)}.example/", f"word{n}") for n in range(9)]
+    pages = small_table(spark, rows, PAGES).withColumn("at", F.timestamp_seconds("page_id"))
+    texts = extract_main_text(pages, keep=["at"], shard_pages=4)
+    assert_rows(texts.select(F.unix_seconds("at"), "text"), [(n, text) for n, _, text in rows])
+
+
 def test_a_teaser_shown_once_goes_with_its_slot_but_a_lead_and_a_quote_stay():
     def parts(n: int) -> list[str]:
         quote = prose(15, 300 + max(n, 3))

@@ -11,11 +11,12 @@ stay. Judging each repeat by itself would go wrong in three ways:
 - A host may have a single page. What the markup declares as furniture is never text.
 
 A host too large for one task has several suffix arrays. Their counts are summed before any block is
-judged, so the texts are those that a single array would give.
+judged, so the texts are those that a single array would give. Its pages are shuffled once, and each
+pass reads that shuffle again; only fingerprints, counts and totals travel between the passes.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,20 +26,14 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwater.llm.arrays import offsets_of, owners, reduce_rows, run_offsets
-from tillwater.llm.batches import (
-    annotate,
-    arrays_of,
-    by_bytes,
-    column,
-    map_batches,
-    numbered,
-    surviving,
-)
+from tillwater.llm.batches import annotate, arrays_of, as_batch, column, numbered, surviving
+from tillwater.llm.fingerprints import Fingerprints, in_common
 from tillwater.llm.html_blocks import IN_ARTICLE, IN_CONTENT, page_blocks
-from tillwater.llm.suffix_array import PageRuns, pages_sharing
+from tillwater.llm.suffix_array import PageRuns, pages_sharing, run_hashes
 from tillwater.llm.urls import url_host
 from tillwater.operators.joins import Lookup, join_lookup
 from tillwater.sources.workspace import checkpoint
@@ -52,6 +47,13 @@ _ROTATING_SHARE, _ROTATING_EXCESS = 0.15, 2.0
 _OVERRULING_PAGES = 5
 # A block's spread: most of it is on two pages, on enough to overrule, or on nearly all of a host.
 _REPEATED, _OVERRULING, _EVERYWHERE = 1, 2, 3
+# Fingerprints for each byte of a host's HTML. In plain prose, one run in 50 then matches by chance.
+_FINGERPRINTS_PER_BYTE = 8
+# The hash of the run of no tokens. Every page has it, so its count is the number of pages.
+_EMPTY_RUN = 0
+# The rows that are probed, for each shard's worth of them, to find pages with very many copies.
+_PROBES_PER_SHARD = 4
+_SHARD = ["host", "shard"]
 
 
 class _HostBlocks:
@@ -86,13 +88,21 @@ class _HostBlocks:
         tokens = np.insert(words.indices.to_numpy(), edges, marks)
         return tokens, offsets_of(self.sizes)[self.offsets], words.dictionary
 
-    def hashed_runs(self, min_repeat: int) -> tuple[PageRuns, np.ndarray, np.ndarray]:
-        """The runs of these pages, those that other pages could share, and their hashes."""
+    def hashed_stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens, page offsets, and for each token a hash that is the same in every shard."""
         tokens, page_offsets, words = self.token_stream()
         # No word holds a space, so none is taken for a slot.
-        names = [*words.to_pylist(), *(f" {slot}" for slot in self.slot_ids)]
-        token_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, names)), np.uint64)
-        runs = PageRuns(tokens, page_offsets, min_repeat)
+        names = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        names += [b" %d" % slot for slot in self.slot_ids]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64)
+        return tokens, page_offsets, hashes[tokens]
+
+    def hashed_runs(
+        self, min_repeat: int, counted: np.ndarray
+    ) -> tuple[PageRuns, np.ndarray, np.ndarray]:
+        """The runs of these pages, those that other pages could share, and their hashes."""
+        tokens, page_offsets, token_hashes = self.hashed_stream()
+        runs = PageRuns(tokens, page_offsets, min_repeat, counted)
         return runs, *runs.hashes(token_hashes)
 
     def repeats(self, sharing: np.ndarray, n_pages: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,27 +167,31 @@ def _texts_without(blocks: _HostBlocks, template: np.ndarray) -> list[str]:
     return list(map(" ".join, runs.to_pylist()))
 
 
-def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
-    """The main text of some distinct pages, each a list of blocks. None: ignore their repeats."""
+def _judged_texts(pages: list[list], template_of: Callable[[_HostBlocks], np.ndarray]) -> list[str]:
     filled = [blocks for blocks in pages if blocks]
     if not filled:
         return [""] * len(pages)
     blocks = _HostBlocks(filled)
-    template = _host_template(blocks, min_repeat) if min_repeat else np.zeros_like(blocks.is_title)
-    texts = iter(_texts_without(blocks, template))
+    texts = iter(_texts_without(blocks, template_of(blocks)))
     return [next(texts) if blocks else "" for blocks in pages]
 
 
-def _parsed(rows: DataFrame, carried: list[str]) -> DataFrame:
-    """Each page's compressed ``blocks``, and their ``n_bytes`` unpacked, zero if it has none."""
+def main_texts(pages: list[list], min_repeat: int | None) -> list[str]:
+    """The main text of some distinct pages, each a list of blocks. None: ignore their repeats."""
+    if min_repeat:
+        return _judged_texts(pages, lambda blocks: _host_template(blocks, min_repeat))
+    return _judged_texts(pages, lambda blocks: np.zeros_like(blocks.is_title))
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """The rows with each page's compressed ``blocks`` in place of its ``html``."""
 
     def parse_pages(sources: pa.Array) -> list:
         pack = zstandard.ZstdCompressor(1).compress
         parsed = map(page_blocks, sources.to_pylist())
-        pages = [json.dumps(blocks, ensure_ascii=False).encode() for blocks in parsed]
-        return [list(map(pack, pages)), [len(page) - len("[]") for page in pages]]
+        return [[pack(json.dumps(blocks, ensure_ascii=False).encode()) for blocks in parsed]]
 
-    return annotate(rows, "html", ["host", *carried], parse_pages, "blocks binary, n_bytes long")
+    return annotate(rows, "html", rows.drop("html").columns, parse_pages, "blocks binary")
 
 
 def _unpacked(pages: pa.Array | pa.ChunkedArray) -> list[list]:
@@ -192,48 +206,120 @@ def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, each) for each in values]
 
 
-def _n_shards(n_bytes: Column, shard_pages: int, shard_bytes: int) -> Column:
-    load = F.greatest(F.count("*") / shard_pages, F.sum(n_bytes) / shard_bytes)
-    return F.ceil(load).alias("n_shards")
+def _totals(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For each item, the sums over all items with its key."""
+    group = pd.factorize(keys)[0]
+    return [np.bincount(group, each).astype(np.int64)[group] for each in values]
 
 
-def _shards(parsed: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
-    """One copy of each page that has a host and blocks, in a ``shard`` drawn by its content."""
-    pages, keys = parsed.where("host != '' AND n_bytes > 0"), ["host", "page"]
-    distinct = pages.groupBy(*keys, "n_bytes").agg(
-        F.min("row").alias("first_row"), F.count("*").alias("n_rows")
-    )
-    copied = distinct.where("n_rows > 1").select(*keys, "first_row")
-    hosts = distinct.groupBy("host").agg(
-        F.count("*").alias("n_pages"), _n_shards(F.col("n_bytes"), shard_pages, shard_bytes)
+def _load(n_pages: Column, n_bytes: Column, shard_pages: int, shard_bytes: int) -> Column:
+    """How many shards some pages fill."""
+    return F.greatest(n_pages / shard_pages, n_bytes / shard_bytes)
+
+
+def _much_copied(rows: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """The pages whose copies would overfill a shard, and the ``n_salts`` shards that they need.
+
+    This is an estimate from a few probes. It only decides where rows go, and changes no text.
+    """
+    load = _load(F.lit(1), F.octet_length("html"), shard_pages, shard_bytes)
+    keys = ["host", "n_shards", "host_bytes"]
+    loads = rows.select(*keys, "html", load.alias("load"))
+    probes = _parsed(loads.where(F.rand(0) < F.col("load") * _PROBES_PER_SHARD))
+    n_salts = F.ceil(F.sum(F.greatest("load", F.lit(1 / _PROBES_PER_SHARD)))).alias("n_salts")
+    pages = probes.groupBy(*keys, "blocks").agg(n_salts, F.count("*").alias("n_probes"))
+    return checkpoint(pages.where("n_salts > 1 AND n_probes > 1"))
+
+
+def _shards(rows: DataFrame, carried: list[str], shard_pages: int, shard_bytes: int) -> DataFrame:
+    """The parsed rows, each in a ``shard`` drawn by its content, where its copies count as one.
+
+    The rows of a much-copied page are spread over several shards instead, and none of them
+    ``is_counted``. One more row, which ``is_stand_in`` and gets no text, is counted for them all.
+    """
+    copied, page = _much_copied(rows, shard_pages, shard_bytes), F.sha2("blocks", 256).alias("page")
+    # Numbers separate even identical rows, and after a sort a retried task assigns them alike.
+    order = F.xxhash64("blocks", F.struct("host", *carried).cast("string"))
+    salt = F.xxhash64(F.monotonically_increasing_id()).alias("salt")
+    parsed = _parsed(rows).sortWithinPartitions(order).select("*", page, salt)
+    salted = join_lookup(parsed, copied.select("host", page, "n_salts"), ["host", "page"], "left")
+    real = salted.withColumns({"is_counted": F.isnull("n_salts"), "is_stand_in": F.lit(False)})
+    stand_ins = copied.withColumns({"is_counted": F.lit(True), "is_stand_in": F.lit(True)})
+    home, away = F.pmod(F.xxhash64("blocks"), "n_shards"), F.zeroifnull(F.pmod("salt", "n_salts"))
+    shard = F.pmod(home + away, "n_shards").alias("shard")
+    return real.unionByName(stand_ins, allowMissingColumns=True).select(
+        "host", shard, "n_shards", "host_bytes", "is_counted", "is_stand_in", "blocks", *carried
     )
-    is_first = F.col("row") == F.coalesce("first_row", "row")
-    sized = join_lookup(join_lookup(pages, copied, keys, "left").where(is_first), hosts, ["host"])
-    shard = F.pmod(F.xxhash64("page"), "n_shards").alias("shard")
-    return sized.select("host", shard, "n_shards", "n_pages", "page", "blocks")
 
 
-def _block_repeats(shards: DataFrame, min_repeat: int) -> DataFrame:
-    """For each page, lists of its blocks' slots, sizes, spreads and own tokens on the whole host.
+def _distinct_pages(shard: pa.Table) -> tuple[list[list], np.ndarray]:
+    """A shard's pages, in the same order however its rows arrive, and the page of each row."""
+    packed = shard["blocks"].unique().sort()
+    return _unpacked(packed), pc.index_in(shard["blocks"], packed).to_numpy()
+
 
-    Each shard sends the page counts of its runs to as many buckets as its host has shards, and
-    gets back the totals of those that other shards have too.
+def _shard_pass(
+    shards: DataFrame, answers: DataFrame | None, work: Callable[..., list], schema: str
+) -> DataFrame:
+    """The columns that ``work`` makes of each shard with a host and blocks, after the shard's keys.
+
+    It is given the shard's rows, its blocks, which pages count here, and any answers to the shard.
+    """
+    fields = StructType.fromDDL(f"host string, shard long, {schema}")
+    layout = to_arrow_schema(fields)
+
+    def visit(shard: pa.Table, answered: pa.Table | None) -> pa.Table:
+        pages, page = _distinct_pages(shard)
+        filled = [index for index, blocks in enumerate(pages) if blocks]
+        if not filled or not shard["host"][0].as_py():
+            return layout.empty_table()
+        counted = np.isin(filled, page[shard["is_counted"].to_numpy()])
+        columns = work(shard, _HostBlocks([pages[index] for index in filled]), counted, answered)
+        keys = [pa.repeat(shard[name][0], len(columns[0])) for name in _SHARD]
+        return pa.Table.from_batches([as_batch([*keys, *columns], layout)])
+
+    if answers is None:
+        return shards.groupBy(_SHARD).applyInArrow(lambda shard: visit(shard, None), fields)
+    return shards.groupBy(_SHARD).cogroup(answers.groupBy(_SHARD)).applyInArrow(visit, fields)
+
+
+def _run_totals(shards: DataFrame, min_repeat: int, shard_bytes: int) -> DataFrame:
+    """For each shard, the ``hashes`` of runs that others have too, and their host-wide ``counts``.
+
+    Most runs are in one shard only, and their hashes would take thrice the space of the text. So
+    shards first compare short fingerprints, and then sum the page counts of the runs that matched.
+    Both happen in buckets, of which a host has one for every ``shard_bytes``.
     """
 
-    def count_runs(shard: pa.Table) -> pa.Table:
-        runs, whole, hashes = _HostBlocks(_unpacked(shard["blocks"])).hashed_runs(min_repeat)
-        bucket = hashes % shard["n_shards"][0].as_py()
+    def fingerprints(shard: pa.Table) -> Fingerprints:
+        n_bytes = shard["host_bytes"][0].as_py()
+        n_buckets = -(-n_bytes // shard_bytes)
+        return Fingerprints(n_buckets, min(_FINGERPRINTS_PER_BYTE * n_bytes // n_buckets, 1 << 32))
+
+    def list_runs(shard: pa.Table, blocks: _HostBlocks, *_) -> list:
+        _, page_offsets, token_hashes = blocks.hashed_stream()
+        return [*fingerprints(shard).by_bucket(run_hashes(token_hashes, page_offsets, min_repeat))]
+
+    def match_runs(bucket: pa.Table) -> pa.Table:
+        common = pa.array(in_common(bucket["places"].to_pylist()), bucket["places"].type)
+        return bucket.drop_columns("places").append_column("places", common).drop_null()
+
+    def count_runs(
+        shard: pa.Table, blocks: _HostBlocks, counted: np.ndarray, matched: pa.Table
+    ) -> list:
+        runs, whole, hashes = blocks.hashed_runs(min_repeat, counted)
+        common = [matched[name].to_pylist() for name in ("bucket", "places")]
+        chosen = fingerprints(shard).matches(hashes, *common)
+        hashes = np.append(hashes[chosen], _EMPTY_RUN)
+        counts = np.append(runs.n_pages[whole[chosen]], counted.sum())
+        bucket = hashes % fingerprints(shard).n_buckets
         order = np.argsort(bucket)
         offsets = run_offsets(bucket[order])
-        sender = [pa.repeat(shard[name][0], len(offsets) - 1) for name in ("host", "shard")]
-        counts = _lists(offsets, hashes[order], runs.n_pages[whole[order]])
-        names = ["host", "shard", "bucket", "hashes", "counts"]
-        return pa.table([*sender, bucket[order[offsets[:-1]]], *counts], names)
+        return [bucket[order[offsets[:-1]]], *_lists(offsets, hashes[order], counts[order])]
 
     def sum_runs(bucket: pa.Table) -> pa.Table:
         hashes, counts = _flat(bucket, "hashes", "counts")
-        run = pd.factorize(hashes)[0]
-        totals = np.bincount(run, counts).astype(np.int64)[run]
+        (totals,) = _totals(hashes, counts)
         elsewhere = totals > counts
         sent = offsets_of(pc.list_value_length(bucket["hashes"]).to_numpy())
         lists = _lists(offsets_of(elsewhere)[sent], hashes[elsewhere], totals[elsewhere])
@@ -241,88 +327,108 @@ def _block_repeats(shards: DataFrame, min_repeat: int) -> DataFrame:
         answers = pa.table([bucket["host"], bucket["shard"], *lists], names)
         return answers.filter(reduce_rows(np.maximum, elsewhere, sent))
 
-    def measure_blocks(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        blocks = _HostBlocks(_unpacked(shard["blocks"]))
-        runs, whole, hashes = blocks.hashed_runs(min_repeat)
-        shared, totals = _flat(answers, "hashes", "counts")
-        place = pc.index_in(hashes, pa.array(shared)).fill_null(-1).to_numpy()
-        runs.n_pages[whole[place >= 0]] = totals[place[place >= 0]]
-        repeats = blocks.repeats(runs.sharing(), shard["n_pages"][0].as_py())
-        lists = _lists(blocks.offsets, blocks.slot_ids[blocks.slot], blocks.sizes, *repeats)
-        names = ["host", "page", "slot", "size", "spread", "own"]
-        return pa.table([shard["host"], shard["page"], *lists], names)
-
+    listed = _shard_pass(shards, None, list_runs, "bucket long, places binary")
+    matched = listed.groupBy("host", "bucket").applyInArrow(match_runs, listed.schema)
     counts = "hashes array<long>, counts array<long>"
-    counted = shards.groupBy("host", "shard").applyInArrow(
-        count_runs, f"host string, shard long, bucket long, {counts}"
-    )
-    summed = counted.groupBy("host", "bucket").applyInArrow(
+    counted = _shard_pass(shards, matched, count_runs, f"bucket long, {counts}")
+    return counted.groupBy("host", "bucket").applyInArrow(
         sum_runs, f"host string, shard long, {counts}"
     )
-    answered = shards.groupBy("host", "shard").cogroup(summed.groupBy("host", "shard"))
-    measures = "slot array<long>, size array<long>, spread array<long>, own array<long>"
-    return answered.applyInArrow(measure_blocks, f"host string, page string, {measures}")
-
-
-def _with_slot_shares(repeats: DataFrame) -> DataFrame:
-    """For each page, its blocks' ``spread`` and their slots' ``share``, and the main slot."""
-    listed = F.posexplode(F.arrays_zip("slot", "size", "spread", "own")).alias("place", "block")
-    blocks = repeats.select("host", "page", listed).select("host", "page", "place", "block.*")
-    repeated = F.sum(F.when(F.col("spread") >= _REPEATED, F.col("size")).otherwise(0))
-    totals = [F.sum(name).alias(f"slot_{name}") for name in ("size", "own")]
-    keys = ["host", "slot"]
-    share = (repeated / F.sum("size")).alias("share")
-    slots = Lookup(blocks.groupBy(*keys).agg(share, *totals), keys)
-
-    slot = F.struct(F.col("slot").alias("main_slot"), F.col("share").alias("main_share"))
+
+
+def _slot_repeats(shards: DataFrame, run_totals: DataFrame, min_repeat: int) -> DataFrame:
+    """For each slot of each shard, its blocks' compressed ``spreads``, and its host-wide totals."""
+
+    def measure_blocks(
+        shard: pa.Table, blocks: _HostBlocks, counted: np.ndarray, answers: pa.Table
+    ) -> list:
+        runs, whole, hashes = blocks.hashed_runs(min_repeat, counted)
+        shared, totals = _flat(answers, "hashes", "counts")
+        place = pc.index_in(hashes, pa.array(shared)).fill_null(-1).to_numpy()
+        runs.n_pages[whole[place >= 0]] = totals[place[place >= 0]]
+        n_pages = totals[shared == _EMPTY_RUN].max(initial=counted.sum())
+        spread, own = blocks.repeats(runs.sharing(), n_pages)
+
+        order = np.argsort(blocks.slot, kind="stable")
+        offsets, pack = run_offsets(blocks.slot[order]), zstandard.ZstdCompressor(1).compress
+        spreads = list(map(pack, np.split(spread[order].astype(np.uint8), offsets[1:-1])))
+        sums = [
+            reduce_rows(np.add, (tokens * counted[blocks.page])[order], offsets)
+            for tokens in (blocks.sizes, blocks.sizes * (spread >= _REPEATED), own)
+        ]
+        return [pa.repeat(shard["n_shards"][0], len(spreads)), blocks.slot_ids, spreads, *sums]
+
+    def sum_slots(bucket: pa.Table) -> pa.Table:
+        totals = _totals(*arrays_of(bucket, "slot", "size", "repeated", "own"))
+        return pa.table([*bucket.columns[: -len(totals)], *totals], bucket.column_names)
+
+    measures = "n_shards long, slot long, spreads binary, size long, repeated long, own long"
+    measured = _shard_pass(shards, run_totals, measure_blocks, measures)
+    slots = measured.select(F.pmod("slot", "n_shards").alias("bucket"), "*")
+    return slots.groupBy("host", "bucket").applyInArrow(sum_slots, slots.schema)
+
+
+def _slot_shares(repeats: DataFrame) -> DataFrame:
+    """Each shard's slots with their ``share``, and its host's main slot, which has no spreads."""
+    slots = repeats.withColumn("share", F.col("repeated") / F.col("size"))
     fullest, most_own = (
-        F.max_by(slot, F.struct(total, -F.col("slot"))) for total in ("slot_size", "slot_own")
+        F.max_by(F.struct("slot", "share"), F.struct(total, -F.col("slot")))
+        for total in ("size", "own")
     )
     main = F.when(F.min("share") >= _TEMPLATE_SHARE, fullest).otherwise(most_own)
-    hosts = slots.rows.groupBy("host").agg(main.alias("main")).select("host", "main.*")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "spread", "share")))
-    pages = slots.join_to(blocks).groupBy("host", "page").agg(in_order.alias("block"))
-    return join_lookup(pages.select("host", "page", "block.spread", "block.share"), hosts, ["host"])
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+    hosts = slots.groupBy("host", "n_shards").agg(main.alias("main"))
+    return slots.select(*_SHARD, "slot", "share", "spreads").unionByName(
+        hosts.select("host", every_shard, "main.*"), allowMissingColumns=True
+    )
+
+
+def _with_texts(rows: pa.Table, texts: pa.Array, layout: pa.Schema) -> pa.Table:
+    return rows.select(layout.names[:-1]).append_column("text", texts).cast(layout)
 
 
 def _small_host_texts(parsed: DataFrame, schema: StructType, min_repeat: int) -> DataFrame:
     """The texts of hosts that each fit one task."""
-    carried = schema.names[:-1]
+    layout = to_arrow_schema(schema)
 
     def remove_template(host: pa.Table) -> pa.Table:
         packed = host["blocks"].combine_chunks().dictionary_encode()
         distinct = _unpacked(packed.dictionary)
         texts = main_texts(distinct, min_repeat if host["host"][0].as_py() else None)
-        return host.select(carried).append_column("text", pa.array(texts).take(packed.indices))
+        return _with_texts(host, pa.array(texts).take(packed.indices), layout)
 
     return parsed.groupBy("host").applyInArrow(remove_template, schema)
 
 
 def _large_host_texts(
-    parsed: DataFrame, schema: StructType, min_repeat: int, shard_pages: int, shard_bytes: int
+    rows: DataFrame, schema: StructType, min_repeat: int, shard_pages: int, shard_bytes: int
 ) -> DataFrame:
-    """The same texts for hosts of any size. Copies stay where they are and look up their counts."""
-    carried = schema.names[:-1]
-
-    def remove_counted_template(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in by_bytes(batches):
-            if len(pages := batch.filter(batch["spread"].is_null())):
-                yield [*pages.select(carried).columns, main_texts(_unpacked(pages["blocks"]), None)]
-            if len(pages := batch.filter(batch["spread"].is_valid())):
-                blocks = _HostBlocks(_unpacked(pages["blocks"]))
-                main_slot, main_share = arrays_of(pages, "main_slot", "main_share")
-                in_main_slot = blocks.slot_ids[blocks.slot] == main_slot[blocks.page]
-                template = _is_template(
-                    blocks, *_flat(pages, "spread", "share"), in_main_slot, main_share[blocks.page]
-                )
-                yield [*pages.select(carried).columns, _texts_without(blocks, template)]
-
-    names = {"page": F.sha2("blocks", 256), "row": F.monotonically_increasing_id()}
-    parsed = checkpoint(parsed.withColumns(names))
-    repeats = checkpoint(_block_repeats(_shards(parsed, shard_pages, shard_bytes), min_repeat))
-    counted = join_lookup(parsed, _with_slot_shares(repeats), ["host", "page"], "left")
-    inputs = counted.select("blocks", "spread", "share", "main_slot", "main_share", *carried)
-    return map_batches(inputs, remove_counted_template, schema)
+    """The same texts for hosts of any size."""
+    carried, layout = schema.names[:-1], to_arrow_schema(schema)
+
+    def counted_template(blocks: _HostBlocks, shares: pa.Table) -> np.ndarray:
+        (main,) = shares.filter(shares["spreads"].is_null()).to_pylist()
+        slots = shares.drop_null().sort_by("slot")
+        by_slot = b"".join(map(zstandard.decompress, slots["spreads"].to_pylist()))
+        spread = np.empty(len(blocks.slot), np.uint8)
+        spread[np.argsort(blocks.slot, kind="stable")] = np.frombuffer(by_slot, np.uint8)
+        share, is_main = slots["share"].to_numpy(), blocks.slot_ids == main["slot"]
+        return _is_template(blocks, spread, share[blocks.slot], is_main[blocks.slot], main["share"])
+
+    def remove_counted_template(shard: pa.Table, shares: pa.Table) -> pa.Table:
+        pages, page = _distinct_pages(shard)
+        if len(shares):
+            texts = _judged_texts(pages, lambda blocks: counted_template(blocks, shares))
+        else:
+            texts = main_texts(pages, None)
+        real = ~shard["is_stand_in"].to_numpy()
+        return _with_texts(shard.filter(real), pa.array(texts, "string").take(page[real]), layout)
+
+    # All passes are one plan and take every column of the shards, so that they share one shuffle.
+    shards = _shards(rows, carried, shard_pages, shard_bytes)
+    repeats = _slot_repeats(shards, _run_totals(shards, min_repeat, shard_bytes), min_repeat)
+    answered = shards.groupBy(_SHARD).cogroup(_slot_shares(repeats).groupBy(_SHARD))
+    return answered.applyInArrow(remove_counted_template, schema)
 
 
 def extract_main_text(
@@ -352,12 +458,13 @@ def extract_main_text(
     )
     carried = rows.columns[2:]
     schema = StructType(rows.select(carried).schema.fields).add("text", "string")
-    sized = rows.groupBy("host").agg(_n_shards(F.octet_length("html"), shard_pages, shard_bytes))
-    large_hosts = Lookup(sized.where("n_shards > 1").select("host"), ["host"])
+    n_bytes = F.sum(F.octet_length("html"))
+    n_shards = F.ceil(_load(F.count("*"), n_bytes, shard_pages, shard_bytes))
+    sized = rows.groupBy("host").agg(n_shards.alias("n_shards"), n_bytes.alias("host_bytes"))
+    large_hosts = Lookup(sized.where("n_shards > 1"), ["host"])
 
-    small = _parsed(large_hosts.join_to(rows, "left_anti"), carried)
-    texts = _small_host_texts(small, schema, min_repeat)
+    texts = _small_host_texts(_parsed(large_hosts.join_to(rows, "left_anti")), schema, min_repeat)
     if not large_hosts.rows.isEmpty():
-        large = _parsed(large_hosts.join_to(rows, "left_semi"), carried)
+        large = large_hosts.join_to(rows)
         texts = texts.union(_large_host_texts(large, schema, min_repeat, shard_pages, shard_bytes))
     return texts.toDF(*keep, "text")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillwater.llm.arrays import owners, reduce_rows, run_offsets
+from tillwater.llm.arrays import owners, ranges, reduce_rows, run_offsets
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,13 +24,35 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, run_offsets(rank)
 
 
+def _hashes_by_start(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(token_hashes) - length + 1), np.uint64)
+    for step in range(length):
+        hashes ^= token_hashes[step : step + len(hashes)]
+        hashes *= _MIXER
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
+
+
+def run_hashes(token_hashes: np.ndarray, page_offsets: np.ndarray, length: int) -> np.ndarray:
+    """64 bits for each occurrence of a run within a page, given a hash in place of each token."""
+    starts = ranges(page_offsets[:-1], np.maximum(0, np.diff(page_offsets) - length + 1))
+    return _hashes_by_start(token_hashes, length)[starts]
+
+
 class PageRuns:
     """The distinct runs of ``length`` tokens on some pages; run ``i`` is on ``n_pages[i]`` of them.
 
-    Any longer repeat is covered by its pieces of that length, so no deeper sort is needed.
+    Any longer repeat is covered by its pieces of that length, so no deeper sort is needed. Pages
+    that are not ``counted`` have their runs listed, but add nothing to ``n_pages``.
     """
 
-    def __init__(self, tokens: np.ndarray, page_offsets: np.ndarray, length: int):
+    def __init__(
+        self,
+        tokens: np.ndarray,
+        page_offsets: np.ndarray,
+        length: int,
+        counted: np.ndarray | None = None,
+    ):
         n_pages, self._length = len(page_offsets) - 1, length
         # A separator of its own after each page keeps repeats from running into the next.
         separators = tokens.max(initial=0) + 1 + np.arange(n_pages)
@@ -41,18 +63,17 @@ class PageRuns:
         self._run, page = owners(intervals), owners(stream_offsets)[self._order]
         new_page = np.zeros(len(page), bool)
         new_page[run_offsets(self._run, page)[:-1]] = True
+        if counted is not None:
+            new_page &= counted[page]
         self.n_pages = reduce_rows(np.add, new_page, intervals)
-        self._starts, self._page_ends = self._order[intervals[:-1]], stream_offsets[1:] - 1
-        self._is_whole = self._starts + length <= self._page_ends[page[intervals[:-1]]]
+        first_page, self._page_ends = page[intervals[:-1]], stream_offsets[1:] - 1
+        self._starts = self._order[intervals[:-1]] - first_page
+        self._is_whole = self._starts + length <= page_offsets[1:][first_page]
 
     def hashes(self, token_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The runs that lie within a page, and 64 bits by which other suffix arrays know them."""
+        """The runs that lie within a page, and the ``run_hashes`` by which others know them."""
         runs = np.flatnonzero(self._is_whole)
-        starts, hashes = self._starts[runs], np.zeros(len(runs), np.uint64)
-        for step in range(self._length):
-            hashes = (hashes ^ token_hashes[self._stream[starts + step]]) * _MIXER
-            hashes ^= hashes >> 32
-        return runs, hashes.view(np.int64)
+        return runs, _hashes_by_start(token_hashes, self._length)[self._starts[runs]]
 
     def sharing(self) -> np.ndarray:
         """For each token, the largest ``n_pages`` among the runs around it."""
