@@ -156,6 +156,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_made_by(step: str, rows: DataFrame) -> int:
+    """Compute the rows, and count those that all plan steps of one name put out on the way."""
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name == step else 0
+        return own + sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def previews(printed: str) -> dict[str, list[list[str]]]:
     """The cells of every printed table, without its header row, by the title above it."""
     tables = re.findall(r"^(.*):\n((?:[+|].*\n)+)", printed, re.MULTILINE)

@@ -1,9 +1,11 @@
 """Comparing a new edition of the water files with the loaded panel."""
 
+from math import inf, nan
+
 import pytest
 
 from tests.odd_rows import WATER_HEADER
-from tests.support import assert_rows, deliver, frame, water, write_table
+from tests.support import assert_rows, deliver, frame, rows_made_by, water, write_table
 from tillwater.cli import main
 from tillwater.plans.water.editions import edition_changes
 
@@ -31,6 +33,43 @@ def test_editions_are_compared_as_sets_of_rows_and_of_values(spark):
     )
 
 
+def test_only_repeated_country_years_are_expanded_into_sets(spark):
+    old = [figures(f"Land {number}", 1.0) for number in range(100)]
+    new = [figures(f"Land {number}", 2.0) for number in range(100)] + [figures("Land 0", 3.0)] * 2
+    changes = edition_changes(frame(spark, "water_panel", old), frame(spark, "water_panel", new))
+    # The four rows of Land 0, each once as a whole and once per measure.
+    assert rows_made_by("Expand", changes) == 4 * 8
+    assert changes.count() == 100
+
+
+@pytest.mark.parametrize(("old_copies", "new_copies"), [(1, 1), (2, 1), (1, 2)])
+def test_odd_values_compare_alike_in_single_and_repeated_rows(spark, old_copies, new_copies):
+    pairs = {
+        "Null": (None, None),
+        "NaN": (nan, nan),
+        "Zero": (0.0, -0.0),
+        "Filled": (None, -0.0),
+        "": (nan, inf),
+    }
+    old = [figures(country, before) for country, (before, _) in pairs.items()]
+    new = [figures(country, after) for country, (_, after) in pairs.items()]
+    old += [{"country": "Bare", "report_year": 2010}, figures(None, 1.0)]
+    new += [{"country": "Bare", "report_year": 2011}, water("Undated", None)]
+    changes = edition_changes(
+        frame(spark, "water_panel", old * old_copies), frame(spark, "water_panel", new * new_copies)
+    ).collect()
+    assert_rows(
+        changes,
+        [
+            ("Filled", 2010, "restated", 1, 1, None, 0.0, 1),
+            ("", 2010, "restated", 1, 1, nan, inf, 1),
+            ("Bare", 2010, "dropped", 1, 0, None, None, None),
+            ("Bare", 2011, "added", 0, 1, None, None, None),
+        ],
+    )
+    assert "-0.0" not in str(changes)
+
+
 @pytest.fixture
 def panel(tmp_path):
     file = tmp_path / "panel" / "part-0.parquet"

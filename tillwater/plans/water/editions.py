water_edition_changes: build value sets only for repeated country-years

Symptom: Comparing two large editions fills task memory and spills to disk.
Evidence: Every row became eight set members before any grouping: on 25 MB of input, 766,668 rows made 6,014,542 aggregate entries and one task held 235 MB.
Fix: Country-years with at most one row per edition are compared directly; only repeated ones are expanded into sets, after being spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 766 -> 485 s, shuffle 3.60 -> 1.56 GB, spill 0.09 -> 0.00 GB, read 0.90 -> 1.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 2909 -> 1573 s, shuffle 21.07 -> 9.33 GB, spill 6.56 -> 0.00 GB, read 5.38 -> 7.07 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 1510 -> 604 MB; with hot keys, at 1 GB of input CPU 588 -> 481 s, shuffle 3.60 -> 1.56 GB, spill 0.09 -> 0.00 GB, read 0.90 -> 1.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -18,25 +18,62 @@ from tillwater.sources.tables import read_as, read_table, table_path
 from tillwater.sources.workspace import working_folder
 
 
-def _members(old: DataFrame, new: DataFrame) -> DataFrame:
+def _compared_as_rows(both: DataFrame) -> DataFrame:
+    """Compare the country-years that have at most one row in each edition."""
+    is_old, is_new = ~F.col("is_new"), F.col("is_new")
+    n_old, n_new = F.count_if(is_old), F.count_if(is_new)
+    old = {measure: F.max(F.when(is_old, F.col(measure))) for measure in WATER_MEASURES}
+    new = {measure: F.max(F.when(is_new, F.col(measure))) for measure in WATER_MEASURES}
+    n_changed = sum((~old[name].eqNullSafe(new[name])).cast("int") for name in WATER_MEASURES)
+    compared = both.groupBy(WATER_KEY).agg(
+        ((n_old != n_new) | (n_changed > 0)).alias("differs"),
+        n_old.alias("n_old"),
+        n_new.alias("n_new"),
+        # Adding zero turns -0.0 into 0.0, as taking a mean does.
+        (old["total_consumption"] + 0.0).alias("old_consumption"),
+        (new["total_consumption"] + 0.0).alias("new_consumption"),
+        n_changed.alias("n_changed"),
+    )
+    return compared.where(F.greatest("n_old", "n_new") == 1)
+
+
+def _repeated(both: DataFrame) -> DataFrame:
+    """All rows of the country-years that have several in either edition."""
+    repeats = both.groupBy(*WATER_KEY, "is_new").count().where(F.col("count") > 1)
+    # The join brings a large country-year together: deal it out again before it is expanded.
+    return both.join(repeats, WATER_KEY, "left_semi").hint("rebalance", *WATER_KEY, *WATER_MEASURES)
+
+
+def _members(both: DataFrame) -> DataFrame:
     """Per country-year, each distinct row and each distinct value of a measure, and who has it.
 
     ``facet`` is 0 for whole rows and another number for each measure. The sets stay spread over
     rows, so that a country-year of any size is never gathered in one task.
     """
     columns = [*WATER_KEY, *WATER_MEASURES]
-    both = old.select(*columns, F.lit(False).alias("is_new")).unionByName(
-        new.select(*columns, F.lit(True).alias("is_new"))
-    )
     facets = [columns, *([*WATER_KEY, measure] for measure in WATER_MEASURES)]
-    return (
-        both.where(reduce(and_, map(F.isnotnull, WATER_KEY)))
-        .groupingSets(facets, *columns)
-        .agg(
-            F.grouping_id().alias("facet"),
-            F.bool_or(~F.col("is_new")).alias("in_old"),
-            F.bool_or("is_new").alias("in_new"),
-        )
+    return both.groupingSets(facets, *columns).agg(
+        F.grouping_id().alias("facet"),
+        F.bool_or(~F.col("is_new")).alias("in_old"),
+        F.bool_or("is_new").alias("in_new"),
+    )
+
+
+def _compared_as_sets(both: DataFrame) -> DataFrame:
+    """Compare country-years of any number of rows by their ``_members``."""
+    is_row, in_old, in_new = F.col("facet") == 0, F.col("in_old"), F.col("in_new")
+    consumption, differs = F.col("total_consumption"), in_old != in_new
+    # A measure's facet has the bits of all other measures set, so its complement is one bit.
+    measure_bit = F.col("facet").bitwiseXOR((1 << len(WATER_MEASURES)) - 1)
+    changed_bits = F.bit_or(F.when(~is_row & differs, measure_bit).otherwise(0))
+    members = _members(both)
+    return members.groupBy(WATER_KEY).agg(
+        F.bool_or(differs).alias("differs"),
+        F.count_if(is_row & in_old).alias("n_old"),
+        F.count_if(is_row & in_new).alias("n_new"),
+        F.avg(F.when(is_row & in_old, consumption)).alias("old_consumption"),
+        F.avg(F.when(is_row & in_new, consumption)).alias("new_consumption"),
+        F.bit_count(changed_bits).alias("n_changed"),
     )
 
 
@@ -47,22 +84,14 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ``n_changed`` counts the measures whose sets of values differ, and is null unless restated.
     Values compare exactly, and null equals only null. Rows without a country or year are left out.
     """
-    is_row, in_old, in_new = F.col("facet") == 0, F.col("in_old"), F.col("in_new")
-    consumption, differs = F.col("total_consumption"), in_old != in_new
-    # A measure's facet has the bits of all other measures set, so its complement is one bit.
-    measure_bit = F.col("facet").bitwiseXOR((1 << len(WATER_MEASURES)) - 1)
-    compared = (
-        _members(old, new)
-        .groupBy(WATER_KEY)
-        .agg(
-            F.bool_or(differs).alias("differs"),
-            F.count_if(is_row & in_old).alias("n_old"),
-            F.count_if(is_row & in_new).alias("n_new"),
-            F.avg(F.when(is_row & in_old, consumption)).alias("old_consumption"),
-            F.avg(F.when(is_row & in_new, consumption)).alias("new_consumption"),
-            F.bit_or(F.when(~is_row & differs, measure_bit).otherwise(0)).alias("changed_bits"),
-        )
+    columns = [*WATER_KEY, *WATER_MEASURES]
+    both = (
+        old.select(*columns, F.lit(False).alias("is_new"))
+        .unionByName(new.select(*columns, F.lit(True).alias("is_new")))
+        .where(reduce(and_, map(F.isnotnull, WATER_KEY)))
     )
+    # Sets take eight members per row, so only country-years that an edition repeats get them.
+    compared = _compared_as_rows(both).unionByName(_compared_as_sets(_repeated(both)))
     kind = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "dropped")
     return compared.where("differs").select(
         *WATER_KEY,
@@ -71,7 +100,7 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "n_new",
         "old_consumption",
         "new_consumption",
-        F.when(kind.isNull(), F.bit_count("changed_bits")).alias("n_changed"),
+        F.when(kind.isNull(), F.col("n_changed")).alias("n_changed"),
     )
 
 
