@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import archive, assert_rows, deliver, frame, purchase, revision, water
+from tests.support import archive, assert_rows, deliver, frame, plan_of, purchase, revision, water
 from tillwater.plans.sales.history import DailyTotals, PurchaseHistory
 from tillwater.plans.water.revisions import RevisedPanel
+from tillwater.schemas import PURCHASE_FIELDS
+from tillwater.session import session_settings
 from tillwater.sources.batch_tables import NULL_LABEL, AppendTable, Partitioning
 from tillwater.sources.delimited import read_new_files
 from tillwater.sources.filesystem import Folder
@@ -49,6 +51,37 @@ def test_history_loads_each_file_once_even_after_a_stop(spark, tmp_path, stop_be
     assert data_files(tmp_path, f"month={NULL_LABEL}")
 
 
+def test_history_stores_rows_without_sorting_or_shuffling_them(spark, tmp_path, monkeypatch):
+    setting, write, writes = "spark.sql.maxConcurrentOutputFileWriters", AppendTable._write, []
+
+    def record(table: AppendTable, batch_id: int, rows, *partition_by: str) -> None:
+        writes.append((plan_of(rows), int(rows.sparkSession.conf.get(setting))))
+        assert spark.conf.get(setting) == "0"
+        write(table, batch_id, rows, *partition_by)
+
+    monkeypatch.setattr(AppendTable, "_write", record)
+    history = PurchaseHistory(spark, str(tmp_path))
+    history.start_from(frame(spark, "purchases", [purchase()] * 2))
+    history.load(frame(spark, "purchase_lines", archive(week=[line("2025-01-02", 3)] * 2)))
+    assert len(writes) == 2
+    for plan, n_writers in writes:
+        # Without concurrent writers, Spark would add a sort of its own.
+        assert "Sort" not in plan and ") Exchange" not in plan and n_writers > 0
+
+
+@pytest.mark.parametrize("open_files", ["0", "2", "64"])
+def test_history_keeps_every_row_however_many_files_may_be_open(spark, tmp_path, open_files):
+    days = [None, *(dt.date(2024, month, 9) for month in (5, 1, 3, 2))]
+    rows = [purchase(date_achat=day, categorie=name) for name in ("", None, None) for day in days]
+    known, history = frame(spark, "purchases", rows), PurchaseHistory(spark, str(tmp_path))
+    with session_settings(spark, {"spark.tillwater.openFiles": open_files}):
+        history.start_from(known.coalesce(1))
+        history.load(frame(spark, "purchase_lines", archive(blank=["", " "])))
+    assert_rows(history.read(), known.select(PURCHASE_FIELDS.names))
+    assert_rows(history.loaded_files(), [("blank",)])
+    assert [size.n_files for size in history.sizes().values()] == [1] * len(days)
+
+
 def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path):
     # Made up to fail if it were read: the name promises compression that the content lacks.
     inbox = deliver(tmp_path, **{"old.gz": ["plain text"], "new week": ["a line"]})

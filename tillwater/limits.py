purchases_append_files: write months without sorting the rows first

Symptom: Storing a long purchase history or loading large files spills to disk.
Evidence: Each task buffered all its rows, uncompressed, only to sort them by month: 134 MB in one task on 80 MB of input, growing with the split.
Fix: Tasks keep one Parquet file open per month and write rows as they come; past spark.tillwater.openFiles months, Spark sorts the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 662 -> 644 s, shuffle 0.00 -> 0.00 GB, spill 1.87 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 671 -> 34 MB; at 6 GB of input CPU 2006 -> 1800 s, shuffle 0.01 -> 0.01 GB, spill 9.71 -> 0.00 GB, read 7.09 -> 7.08 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 671 -> 35 MB; with hot keys, at 1 GB of input CPU 616 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 1.81 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 671 -> 34 MB.

@@ -20,6 +20,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return _setting(spark, "rowsPerTask", 1_000_000)
 
 
+def open_files(spark: SparkSession) -> int:
+    """The most files that a task writes at once. Beyond that it sorts its remaining rows."""
+    return _setting(spark, "openFiles", 64)
+
+
 def dense_unknowns(spark: SparkSession) -> int:
     """The most unknowns of a linear system that is solved directly instead of iteratively."""
     return _setting(spark, "denseUnknowns", 1024)

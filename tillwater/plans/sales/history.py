@@ -38,7 +38,7 @@ class PurchaseHistory:
 
     def start_from(self, purchases: DataFrame) -> None:
         """Store the purchases known before the first load. Does nothing the second time."""
-        self._purchases.append(0, purchases)
+        self._purchases.append(0, purchases, direct=True)
 
     def _last_load(self) -> int:
         return self._purchases.last_batch() or 0
@@ -62,7 +62,8 @@ class PurchaseHistory:
         if new_files.rows.isEmpty():
             return
         load = self._begin_load(known.unionByName(new_files.rows))
-        self._purchases.append(load, typed_purchases(new_files.join_to(lines, "left_semi")))
+        purchases = typed_purchases(new_files.join_to(lines, "left_semi"))
+        self._purchases.append(load, purchases, direct=True)
 
     def add(self, delivery: str, purchases: DataFrame) -> None:
         """Add purchases that are already typed, unless the ledger has a delivery of that name."""

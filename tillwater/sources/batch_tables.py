@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwater import limits
 from tillwater.functions.dates import month_start
+from tillwater.session import with_own_settings
 from tillwater.sources.filesystem import Folder
 from tillwater.sources.tables import no_rows, small_table
 from tillwater.sources.workspace import checkpoint
 
 _MARKER, _LATEST = "_COMMITTED", "_LATEST"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # What Spark calls the folder of a partition whose value is null.
 NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -231,11 +234,16 @@ class _PartitionedTable(BatchFolders):
         labels = self._labels(f"batch={batch_id}", self.partitioning.name)
         return {label: [(batch_id, 0)] for label in labels}
 
-    def _write_partitions(self, batch_id: int, rows: DataFrame) -> Manifest:
+    def _write_partitions(self, batch_id: int, rows: DataFrame, direct: bool = False) -> Manifest:
         # No shuffle: each task writes its own share of every partition, however hot that is.
         name, value = self.partitioning
         labelled = rows.select(*self.schema.names, value.alias(name))
-        self._write(batch_id, labelled.sortWithinPartitions(name, *self._sort_by), name)
+        if direct and not self._sort_by:
+            n_files = str(limits.open_files(self.spark))
+            rows = with_own_settings(labelled, {_OPEN_FILES_SETTING: n_files})
+        else:
+            rows = labelled.sortWithinPartitions(name, *self._sort_by)
+        self._write(batch_id, rows, name)
         return self._written(batch_id)
 
 
@@ -261,15 +269,20 @@ class AppendTable(_PartitionedTable):
         super().__init__(spark, path, schema, partitioning, sort_by)
         self._tidy = tidy
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows, unless this batch is already in the table."""
+    def append(self, batch_id: int, rows: DataFrame, direct: bool = False) -> None:
+        """Add the rows, unless this batch is already in the table.
+
+        A task sorts its rows by partition, and for that holds them all, uncompressed. With
+        ``direct`` and no ``sort_by``, it keeps a file open per partition instead, and holds only
+        their encoded pages. That suits long batches of few columns.
+        """
         if self.has_batch(batch_id):
             return
         manifest = self.partitions()
         if due := self._due_for_compaction(manifest):
             earlier = self._tidy(self._read(self._folders(due)))
             rows = rows.select(self.schema.names).unionByName(earlier)
-        written = self._write_partitions(batch_id, rows)
+        written = self._write_partitions(batch_id, rows, direct)
         for label, entries in due.items():
             del manifest[label][-len(entries) :]
         for label in written:
