@@ -1,12 +1,15 @@
 """The general operators against brute force, on skewed and degenerate inputs."""
 
+import re
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
-from tillwater.operators import neighbours
+from tillwater.operators import correlation, joins, neighbours, ordering
 from tillwater.operators.fixed_effects import unit_effects
 from tillwater.operators.intervals import merge_intervals
 from tillwater.operators.joins import Lookup, salted_join
@@ -57,6 +60,47 @@ def test_scans_equal_plain_windows_across_slices(skewed, as_if_huge, keys):
     assert_rows(scanned, skewed.select("*", *sums, *adjacent))
 
 
+@pytest.mark.parametrize(
+    "numbers", [[], [np.nan], [np.inf], [np.nan, np.inf, -np.inf, *map(float, range(-90, 90))]]
+)
+def test_scans_by_quantiles_equal_plain_windows(spark, as_if_huge, numbers):
+    entries = [(key, x, n % 5 or None) for key in ("a", None) for n, x in enumerate(numbers)]
+    rows, value = small_table(spark, entries, "key string, x double, value int"), F.col("value")
+    scanned = scan_groups(
+        rows, ["key"], ["x"], running={"sum": value}, previous={"before": value}, by_quantiles=True
+    )
+    in_order = Window.partitionBy("key").orderBy("x")
+    expected = F.zeroifnull(F.sum(value).over(in_order)), F.lag(value).over(in_order)
+    assert_rows(scanned, rows.select("*", *expected))
+
+
+def test_correlations_rank_ties_and_copies_among_the_rows_of_each_pair(skewed, either_method):
+    rows = skewed.union(skewed.where("id < 50")).selectExpr(
+        "double(value) AS x",
+        "IF(key = 'hot', IF(id % 4 = 0, 0D, -0D), id * 37 % 101 + length(key)) AS y",
+        "IF(id % 5 > 0, double(id), NULL) AS z",
+    )
+    data, expected = rows.toPandas(), []
+    for a, b in combinations(AXES, 2):
+        pair = data[[a, b]].dropna()
+        expected.append((a, b, len(pair), pair.corr()[a][b], pair.rank().corr()[a][b]))
+    assert_rows(correlation.pairwise_correlations(rows, AXES), expected)
+
+
+def test_correlations_count_and_order_the_values_only_once(skewed, as_if_huge, monkeypatch):
+    shuffles = []
+
+    def record(rows):
+        shuffles.extend(re.findall(r"Arguments: (hash|range)partitioning", plan_of(rows)))
+        return checkpoint(rows)
+
+    for module in (correlation, joins, ordering):
+        monkeypatch.setattr(module, "checkpoint", record)
+    correlation.pairwise_correlations(skewed, ["id", "value"])
+    # One to count values, one to order them, two for the totals of slices, and two per join.
+    assert shuffles == ["hash"] * 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(spark, skewed, as_if_huge, how):
     entries = [("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("unused", 5)]
@@ -69,6 +113,15 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge):
     assert joined.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_given_counts_spread_hot_and_null_keys_too(spark, skewed, as_if_huge):
+    counts = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    lookup = small_table(spark, [["hot"]], "key string")
+    joined = salted_join(skewed, lookup, ["key"], "left", key_counts=counts)
+    places = set(joined.select("key", F.spark_partition_id()).collect())
+    for key in ("hot", None):
+        assert sum(place.key == key for place in places) > 2
+
+
 def test_lookups_are_measured_in_bytes_not_rows(spark):
     with session_settings(spark, {"spark.tillwater.broadcastBytes": "1000"}):
         assert Lookup(small_table(spark, [["a"]] * 10, "key string"), ["key"]).is_small

water_measure_correlations: shuffle less to rank the values

Symptom: Rank correlations shuffle several times the bytes of the panel.
Evidence: On 13 MB of input, the distinct values were shuffled three times (to count, to sort and for the window), and range sampling read the first shuffle again; large rank joins counted them once more.
Fix: Values are counted once; the stored counts give the slices for the window and the hot keys for the joins, and ranks travel as one rank with small offsets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 474 s, shuffle 1.21 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 220 -> 186 MB; at 6 GB of input CPU 1901 -> 1132 s, shuffle 6.66 -> 5.10 GB, spill 0.22 -> 0.00 GB, read 1.68 -> 1.47 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 367 -> 413 s, shuffle 1.21 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 220 -> 186 MB.

@@ -2,7 +2,8 @@
 
 A value's rank depends on the partner column, since that decides which rows take part. Instead of
 sorting once per pair, the distinct values of all columns are sorted once, carrying one count per
-partner, and the running counts give every rank.
+partner, and the running counts give every rank. They travel as one rank and an offset per partner:
+offsets count only missing values, so they are small or zero and compress well in a shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,36 +18,52 @@ from tillwater.sources.tables import small_table
 from tillwater.sources.workspace import checkpoint
 
 
-def _mean_ranks(rows: DataFrame) -> DataFrame:
-    """Per column and distinct value, its mean rank among the rows that have each partner."""
-    presence = {f"with_{name}": F.isnotnull(name) for name in rows.columns}
-    counts = (
-        rows.withColumns(presence)
-        .unpivot(list(presence), rows.columns, "column", "value")
-        .where(F.isnotnull("value"))
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Per column number and value, null too, its ``n_rows`` and how many lack each partner."""
+    absence = {f"without_{name}": F.isnull(name) for name in rows.columns}
+    return (
+        rows.withColumns(absence)
+        .select(*absence, F.posexplode(F.array(*rows.columns)).alias("column", "value"))
         .groupBy("column", "value")
-        .agg(*(F.count_if(flag).alias(flag) for flag in presence))
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(flag).alias(flag) for flag in absence))
     )
-    running = {f"{flag}_so_far": F.col(flag) for flag in presence}
-    ranks = (F.col(so_far) - (count - 1) / 2 for so_far, count in running.items())
-    ranked = scan_groups(counts, ["column"], ["value"], running=running)
-    return ranked.select("column", "value", F.array(*ranks).alias("ranks"))
+
+
+def _mean_ranks(counts: DataFrame, partners: Sequence[str]) -> DataFrame:
+    """Each value's mean ``rank`` in its column, and by how much it is lower beside each partner."""
+    running = {f"{count}_so_far": F.col(count) for count in counts.drop("column", "value").columns}
+    present = counts.where(F.isnotnull("value"))
+    ranked = scan_groups(present, ["column"], ["value"], running=running, by_quantiles=True)
+    rank = F.col("n_rows_so_far") - (F.col("n_rows") - 1) / 2
+    offsets = (
+        (F.col(f"without_{name}_so_far") - F.col(f"without_{name}") / 2).alias(f"offset_{name}")
+        for name in partners
+    )
+    return ranked.select("column", "value", rank.alias("rank"), *offsets)
 
 
 def _with_ranks(rows: DataFrame) -> DataFrame:
-    """Add ``<column>_ranks`` for every column: its rank beside each partner, in column order."""
-    ranks = checkpoint(_mean_ranks(rows))
+    """Add ``<column>_rank`` for every column, and ``<column>_offset_<partner>`` for every pair."""
+    columns = rows.columns
+    counts = checkpoint(_value_counts(rows))
+    ranks = checkpoint(_mean_ranks(counts, columns))
     is_small = dict(ranks.groupBy("column").agg(fits_broadcast(ranks)).collect())
 
+    def values_of(name: str, table: DataFrame) -> DataFrame:
+        own = table.where(F.col("column") == columns.index(name))
+        return own.drop("column").withColumnRenamed("value", name)
+
     def ranks_of(name: str) -> DataFrame:
-        return ranks.where(F.col("column") == name).drop("column").toDF(name, f"{name}_ranks")
+        own = values_of(name, ranks).drop(f"offset_{name}")
+        return own.toDF(name, *(f"{name}_{part}" for part in own.columns[1:]))
 
     # Columns with many distinct values need a shuffle; they go first, while rows are narrow.
-    for name in sorted(rows.columns, key=lambda name: is_small.get(name, True)):
-        if is_small.get(name, True):
+    for number, name in sorted(enumerate(columns), key=lambda entry: is_small.get(entry[0], True)):
+        if is_small.get(number, True):
             rows = rows.join(F.broadcast(ranks_of(name)), name, "left")
         else:
-            rows = checkpoint(salted_join(rows, ranks_of(name), [name], "left"))
+            sizes = values_of(name, counts)
+            rows = checkpoint(salted_join(rows, ranks_of(name), [name], "left", key_counts=sizes))
     return rows
 
 
@@ -60,10 +77,10 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Both are null when a column is constant on the pair's rows, or there are fewer than two.
     """
     columns = sorted(columns)
-    pairs = list(combinations(enumerate(columns), 2))
+    pairs = list(combinations(columns, 2))
     observations = ", ".join(
-        f"{pair}, `{a}`, `{b}`, `{a}_ranks`[{j}], `{b}_ranks`[{i}]"
-        for pair, ((i, a), (j, b)) in enumerate(pairs)
+        f"{pair}, `{a}`, `{b}`, `{a}_rank` - `{a}_offset_{b}`, `{b}_rank` - `{b}_offset_{a}`"
+        for pair, (a, b) in enumerate(pairs)
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     measured = (
@@ -77,6 +94,6 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(both_vary, _correlation("x_rank", "y_rank")).alias("spearman"),
         )
     )
-    names = [(pair, a, b) for pair, ((_, a), (_, b)) in enumerate(pairs)]
+    names = [(pair, a, b) for pair, (a, b) in enumerate(pairs)]
     every_pair = small_table(rows.sparkSession, names, "pair int, column_a string, column_b string")
     return every_pair.join(measured, "pair", "left").drop("pair").fillna({"n_rows": 0})

@@ -40,18 +40,28 @@ def fits_broadcast(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the lookup rows of hot keys are replicated. The salt comes from a row's partition: it
     separates even identical rows, and a retried task assigns it the same way.
+
+    ``key_counts`` may give the ``n_rows`` of each key, null ones too, which saves counting them.
     """
     keys = list(keys)
     rows_per_task = limits.rows_per_task(rows.sparkSession)
+    key = F.struct(*keys).alias("_key")
+    if key_counts is None:
+        counted = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+    else:
+        counted = key_counts.select(key, "n_rows")
     hot_keys = checkpoint(
-        rows.groupBy(F.struct(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_n_salts"))
+        counted.select("_key", F.ceil(counted.n_rows / rows_per_task).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
         .limit(_SALTED_KEYS)

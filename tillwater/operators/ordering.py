@@ -8,6 +8,7 @@ ordinary size. Each slice is handled on its own and then corrected by what the o
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ _SLICE, _POSITION, _GROUP = "_slice", "_position", "_group"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _POSITION_BITS = (1 << 33) - 1
 
+# Slices are dealt to tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 8
+
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample: without the checkpoint, each use could cut differently.
@@ -28,6 +32,17 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
 
+def _quantile_slices(rows: DataFrame, number: str) -> DataFrame:
+    """Mark slices where the rows lie: fixed bounds need neither a shuffle nor a checkpoint."""
+    n_slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [step / n_slices for step in range(1, n_slices)]
+    bounds = rows.approxQuantile(number, shares, 0.5 / n_slices)
+    # Zero ensures the two buckets that Bucketizer needs. NaN gets a last one, as it sorts last.
+    splits = sorted({-np.inf, 0.0, *bounds, np.inf})
+    slicer = Bucketizer(splits=splits, inputCol=number, outputCol=_SLICE, handleInvalid="keep")
+    return slicer.transform(rows).withColumn(_SLICE, F.col(_SLICE).cast("int"))
+
+
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Like ``orderBy``, but rows that tie, even identical ones, can go to different tasks."""
     return rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*order, _SLICE).drop(_SLICE)
@@ -63,15 +78,27 @@ def scan_groups(
     total: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    by_quantiles: bool = False,
 ) -> DataFrame:
     """Add window columns per group of ``keys`` (none: the whole table), in the given order.
 
     Each mapping goes from the name of a new column to the value that it is made of: ``running``
     sums the value up to and including the row and ``total`` over the whole group, both taking
     nulls as zero; ``previous`` and ``following`` take it from the adjacent row of the group.
+
+    ``by_quantiles`` shuffles the rows once instead of twice, but reads them three times. It is for
+    stored rows of a few groups, where ``order`` names one numeric column that is never null or
+    repeated within a group.
     """
     group = F.struct(*keys) if keys else F.lit(0)
-    sliced = _sorted_slices(rows.withColumn(_GROUP, group), [*keys, *order])
+    if by_quantiles:
+        [number] = order
+        cut, marks = _quantile_slices(rows, number), {_GROUP: group, _POSITION: F.col(number)}
+        sliced = cut.withColumns(marks)
+        # This is the window's shuffle, made before marks and corrections widen the rows.
+        to_scan = cut.repartition(*keys, _SLICE).withColumns(marks)
+    else:
+        to_scan = sliced = _sorted_slices(rows.withColumn(_GROUP, group), [*keys, *order])
 
     piece = Window.partitionBy(*keys, _SLICE).orderBy(_POSITION)
     piece_so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -95,12 +122,13 @@ def scan_groups(
             result[name] = F.when(at_edge, F.col(name)).otherwise(shift(value).over(piece))
 
     # Only the first and last group of a slice can go on in another: at most two rows per slice.
+    # Quantiles cut all groups alike, which gives one row per slice for each of the few groups.
     corrections = (
         sliced.groupBy(_GROUP, _SLICE)
         .agg(*(value.alias(name) for name, value in offered.items()))
         .withColumns({**carried, "_n_pieces": F.count("*").over(all_pieces)})
         .where(F.col("_n_pieces") > 1)
     )
-    return sliced.join(F.broadcast(corrections), [_GROUP, _SLICE], "left").select(
+    return to_scan.join(F.broadcast(corrections), [_GROUP, _SLICE], "left").select(
         *rows.columns, *(value.alias(name) for name, value in result.items())
     )
